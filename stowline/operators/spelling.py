@@ -4,9 +4,9 @@ Cut a target text into eight segments. Two edits touch at most two of them, so t
 unchanged in any close text, at most two places further left or right. Each choice of two segments
 to leave out thus gives a *block* key, and only texts that share a block are compared.
 
-Texts that differ only in a short code all share one block. Where a block is crowded, its members
-are blocked again by the same rule, on just the part that was left out. So no match is missed, and
-no target is compared with more than a few probes per block.
+Texts that differ only in a short code all share one block. Where comparing a block's pairs would
+cost more than cutting its members again, they are blocked again by the same rule, on just the part
+that was left out. So no match is missed, and the pairs compared grow in step with the texts.
 """
 
 from functools import reduce
@@ -22,7 +22,8 @@ from stowline.sources.scratch import materialize
 
 MAX_EDITS = 2
 SEGMENTS = 8
-CROWD = 32
+# How many block keys can be made for the cost of comparing one pair.
+PAIR_COST = 4
 
 # A cut is two segments to leave out, and by how many characters each is longer in the probe.
 _TARGET_CUTS = [(first, second, 0, 0) for first, second in combinations(range(SEGMENTS), 2)]
@@ -35,32 +36,33 @@ _PROBE_CUTS = [
 ]
 
 
-def close_pairs(probes: DataFrame, targets: DataFrame, crowd: int = CROWD) -> DataFrame:
-    """Every ``probe_id`` and ``target_id`` whose texts' ``edit_distance`` is at most two.
+def close_pairs(probes: DataFrame, targets: DataFrame, pair_cost: int = PAIR_COST) -> DataFrame:
+    """The id and text of every ``probe_`` and ``target_`` whose ``edit_distance`` is at most two.
 
-    Both inputs have a unique ``id`` and a non-null ``text``. They are read several times, and
-    ``probes`` should be the smaller one.
+    Both inputs have an ``id`` and a ``text``, each unique and never null. They are read several
+    times, and ``probes`` should be the smaller one.
     """
     distance = F.levenshtein("probe_text", "target_text", MAX_EDITS)
-    suspects = _block_mates(probes, targets, crowd)
+    suspects = block_mates(probes, targets, pair_cost)
     for side, texts in (("probe", probes), ("target", targets)):
         named = texts.select(F.col("id").alias(f"{side}_id"), F.col("text").alias(f"{side}_text"))
         suspects = join_skewed(suspects, named, f"{side}_id")
-    measured = suspects.select("probe_id", "target_id", distance.alias("edit_distance"))
-    return measured.where(F.col("edit_distance") >= 0)
+    return suspects.withColumn("edit_distance", distance).where(F.col("edit_distance") >= 0)
 
 
-def _block_mates(probes: DataFrame, targets: DataFrame, crowd: int) -> DataFrame:
+def block_mates(probes: DataFrame, targets: DataFrame, pair_cost: int = PAIR_COST) -> DataFrame:
+    """The pairs of ``probe_id`` and ``target_id`` that are worth comparing."""
     probes, targets = (side.withColumn("block", F.lit(0)) for side in (probes, targets))
     found = []
     while True:
-        probe_keys, target_keys = _blocks(probes, _PROBE_CUTS), _blocks(targets, _TARGET_CUTS)
-        sizes = probe_keys.where("divisible").groupBy("block").count()
-        crowded = materialize(sizes.where(F.col("count") > crowd).select("block"), "crowded")
-        roomy = probe_keys.join(crowded, "block", "left_anti")
+        probe_keys = materialize(_blocks(probes, _PROBE_CUTS), "probe-keys")
+        target_keys = _blocks(targets, _TARGET_CUTS).join(probe_keys, "block", "left_semi")
+        target_keys = materialize(target_keys, "target-keys")
+        crowded = materialize(_crowded(probe_keys, target_keys, pair_cost), "crowded")
+        roomy = target_keys.join(crowded, "block", "left_anti")
         found.append(
-            target_keys.select("block", F.col("id").alias("target_id")).join(
-                roomy.select("block", F.col("id").alias("probe_id")), "block"
+            probe_keys.select("block", F.col("id").alias("probe_id")).join(
+                roomy.select("block", F.col("id").alias("target_id")), "block"
             )
         )
         if crowded.isEmpty():
@@ -71,37 +73,58 @@ def _block_mates(probes: DataFrame, targets: DataFrame, crowd: int) -> DataFrame
         )
 
 
+def _crowded(probe_keys: DataFrame, target_keys: DataFrame, pair_cost: int) -> DataFrame:
+    probes, targets = F.col("probes"), F.col("targets")
+    cutting_cost = probes * len(_PROBE_CUTS) + targets * len(_TARGET_CUTS)
+    return (
+        target_keys.where("divisible")
+        .groupBy("block")
+        .agg(F.count("*").alias("targets"))
+        .join(probe_keys.groupBy("block").agg(F.count("*").alias("probes")), "block")
+        .where(probes.cast("double") * targets * pair_cost > cutting_cost)
+        .select("block")
+    )
+
+
 def _blocks(texts: DataFrame, cuts: list[tuple[int, int, int, int]]) -> DataFrame:
     """Per text and cut: the ``block`` key of what is kept, and the ``text`` that is left out."""
+
+    def between(start: str, end: str) -> Column:
+        return F.col("text").substr(F.col(start) + 1, F.col(end) - F.col(start))
+
+    measured = texts.select("id", "block", "text", F.length("text").alias("length"))
+    layouts = _layouts(measured.select("length").distinct(), cuts)
+    head, middle = F.left("text", "head_end"), between("middle_start", "middle_end")
+    return join_skewed(spread(measured), layouts, "length").select(
+        "id",
+        F.xxhash64("block", "shape", head, middle, between("tail_start", "length")).alias("block"),
+        F.concat(between("head_end", "middle_start"), between("middle_end", "tail_start")).alias("text"),
+        "divisible",
+    )
+
+
+def _layouts(lengths: DataFrame, cuts: list[tuple[int, int, int, int]]) -> DataFrame:
+    """Per text ``length`` and cut, where the kept head, middle and tail lie."""
     cut_rows = F.expr(f"inline(array({', '.join(f'struct{cut}' for cut in cuts)}))")
     first, second = F.col("first"), F.col("second")
     growth = F.col("first_growth") + F.col("second_growth")
+    target_length = (F.col("length") - growth).cast("long")
 
     def border(segment: Column) -> Column:
-        return quotient(F.col("target_length") * segment, SEGMENTS).cast("int")
-
-    def between(start: Column, end: Column) -> Column:
-        return F.col("text").substr(start + 1, end - start)
-
-    head_end, tail_start = border(first), border(second + 1) + growth
-    middle_start = F.greatest(head_end, border(first + 1) + F.col("first_growth"))
-    middle_end = middle_start + border(second) - border(first + 1)
-    kept = [
-        between(F.lit(0), head_end),
-        between(middle_start, middle_end),
-        between(tail_start, F.col("length")),
-    ]
-    left_out = F.concat(between(head_end, middle_start), between(middle_end, tail_start))
+        return quotient(target_length * segment, SEGMENTS).cast("int")
+
+    middle_start = F.greatest(border(first), border(first + 1) + F.col("first_growth"))
     return (
-        spread(texts)
-        .withColumn("length", F.length("text"))
-        .select("*", cut_rows.alias("first", "second", "first_growth", "second_growth"))
-        .withColumn("target_length", (F.col("length") - growth).cast("long"))
-        .where((F.col("target_length") >= 0) & (tail_start >= middle_end))
+        lengths.select("length", cut_rows.alias("first", "second", "first_growth", "second_growth"))
+        .where(target_length >= 0)
         .select(
-            "id",
-            F.xxhash64("block", "target_length", first, second, *kept).alias("block"),
-            left_out.alias("text"),
-            (F.col("target_length") > SEGMENTS).alias("divisible"),
+            "length",
+            F.xxhash64(target_length, first, second).alias("shape"),
+            border(first).alias("head_end"),
+            middle_start.alias("middle_start"),
+            (middle_start + border(second) - border(first + 1)).alias("middle_end"),
+            (border(second + 1) + growth).alias("tail_start"),
+            (target_length > SEGMENTS).alias("divisible"),
         )
+        .where(F.col("tail_start") >= F.col("middle_end"))
     )

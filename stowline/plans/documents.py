@@ -102,20 +102,17 @@ def unknown_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables.parquet(spark, data_dir)
     known = documents.name_directory(tables.products)
     unknown = documents.names_in_use(tables.receipt_texts).join(known, "product_name", "left_anti")
-    unknown = materialize(unknown.withColumn("id", F.monotonically_increasing_id()), "unknown")
-    spellings = (
+    unknown = materialize(unknown.withColumn("text", F.lower("product_name")), "unknown-names")
+    typed = unknown.select("text").distinct().withColumn("id", F.monotonically_increasing_id())
+    listed = (
         tables.products.where(F.col("name").isNotNull())
         .groupBy(F.lower("name").alias("text"))
         .agg(F.min("product_id").alias("id"))
     )
-    close = close_pairs(
-        unknown.select("id", F.lower("product_name").alias("text")),
-        materialize(spellings, "spellings"),
-    )
-    closest = close.groupBy(F.col("probe_id").alias("id")).agg(
-        F.min(F.struct("edit_distance", "target_id")).alias("best")
-    )
-    return unknown.join(closest, "id", "left").select(
+    typed, listed = materialize(typed, "typed-names"), materialize(listed, "listed-names")
+    best = F.min(F.struct("edit_distance", "target_id")).alias("best")
+    closest = close_pairs(typed, listed).groupBy(F.col("probe_text").alias("text")).agg(best)
+    return unknown.join(closest, "text", "left").select(
         "product_name",
         "document_count",
         F.col("best.target_id").alias("suggested_product_id"),

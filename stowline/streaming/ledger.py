@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowline.jobs.assign import apply_updates
-from stowline.jobs.ingest import append_deliveries, ingest_files, judge_once
+from stowline.jobs.ingest import append_deliveries, ingest_files, judge_once, rejected_so_far
 from stowline.model.features import candidate_rows
 from stowline.model.store import load_model
 from stowline.operators.documents import accepted, rejected
@@ -35,7 +35,8 @@ def book_folder(
     spark: SparkSession, folder: str, products: DataFrame, ledger: WrittenTable, run: StreamRun
 ) -> None:
     """``book_files`` for a real folder. Files that streams cannot see are swept at each start."""
-    ingest_files(overlooked_files(spark, folder), products, ledger, once=True)
+    unreported = overlooked_files(spark, folder).join(rejected_so_far(ledger), "path", "left_anti")
+    ingest_files(unreported, products, ledger, once=True)
     book_files(arriving_files(spark, folder), products, ledger, run)
 
 
