@@ -61,7 +61,8 @@ def decide_pending(
 ) -> Decisions:
     """Decide every pending receipt once, and log the outcome."""
     scored = model.score(pending_candidate_rows(tables))
-    rows = materialize(decide(pending(tables.receipts), tables.products, scored, percent), "decided")
+    decided = decide(pending(tables.receipts), tables.products, scored, percent)
+    rows = materialize(decided, "decided")
     decisions = Decisions(rows, status_counts(rows))
     log.info("%d receipts pending: %s", sum(decisions.counts.values()), describe(decisions.counts))
     if NO_ACCEPTING_WAREHOUSE in decisions.counts:
@@ -83,8 +84,11 @@ def apply_updates(ledger: WrittenTable, updates: DataFrame, tag: str = "") -> Da
 def _alert_on_categories(decided: DataFrame, products: DataFrame) -> None:
     """Log the categories that block the most receipts; the written report lists every receipt."""
     blocked = decided.where(F.col("status") == NO_ACCEPTING_WAREHOUSE).groupBy("product_id").count()
-    by_category = blocked.join(products, "product_id").groupBy("category").agg(
-        F.sum("count").alias("receipts")
+    worst_first = (
+        blocked.join(products, "product_id")
+        .groupBy("category")
+        .agg(F.sum("count").alias("receipts"))
+        .orderBy(F.desc("receipts"), "category")
     )
-    for category, receipts in by_category.orderBy(F.desc("receipts"), "category").take(ALERTS_LOGGED):
+    for category, receipts in worst_first.take(ALERTS_LOGGED):
         log.warning("No warehouse accepts the category %r; %d receipts wait", category, receipts)

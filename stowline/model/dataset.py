@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stowline.model.features import training_rows
 from stowline.model.labels import SEED, Labels, Split
 from stowline.model.preprocessor import Preprocessor
+from stowline.operators.concurrency import side_by_side
 from stowline.sources.scratch import materialize
 from stowline.sources.tables import Tables
 
@@ -25,7 +26,10 @@ class Dataset:
     @classmethod
     def prepare(cls, tables: Tables, plain_sales: bool = False, seed: int = SEED) -> Dataset:
         rows = materialize(training_rows(tables, plain_sales), "training-rows")
-        return cls(rows, Preprocessor.fit(rows), Split.fit(rows, seed))
+        fitted = side_by_side(
+            tables.spark, lambda: Preprocessor.fit(rows), lambda: Split.fit(rows, seed)
+        )
+        return cls(rows, *fitted)
 
     @property
     def labels(self) -> Labels:

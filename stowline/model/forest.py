@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from stowline.model.dataset import Dataset
 from stowline.model.labels import SEED, TRAIN, Labels
-from stowline.model.preprocessor import ENCODED_COLUMNS, Feature, Preprocessor
+from stowline.model.preprocessor import (
+    ENCODED_COLUMNS,
+    INDEX_COLUMNS,
+    SCALED_COLUMNS,
+    Feature,
+    Preprocessor,
+)
 from stowline.operators.sizing import fan_out
 
 # The bootstrap is seeded per partition, so their number follows the data and never the cluster.
@@ -56,7 +62,12 @@ class PlacementModel:
             weightCol="weight",
             cacheNodeIds=True,
         )
-        return cls(classifier.fit(_examples(data)), data.preprocessor, data.labels)
+        # MLlib evaluates its input several times before it caches a binned copy of its own.
+        arranged = _arranged(data).persist()
+        try:
+            return cls(classifier.fit(_examples(arranged, data)), data.preprocessor, data.labels)
+        finally:
+            arranged.unpersist()
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
         """Add the array ``probabilities`` to feature rows, one for each label index."""
@@ -98,23 +109,27 @@ def most_probable() -> Column:
     return F.array_position("probabilities", F.array_max("probabilities")) - 1
 
 
-def _examples(data: Dataset) -> DataFrame:
-    """The train rows as ``label``, ``weight`` and ``features``, in a repeatable layout."""
-    labels, preprocessor = data.labels, data.preprocessor
-    partitions = max(_MIN_PARTITIONS, math.ceil(labels.train_rows / _ROWS_PER_PARTITION))
-    # Weights on this binary grid add up exactly, in whatever order the tasks happen to finish.
-    grid = 2.0 ** (48 - labels.train_rows.bit_length())
-    # With the sizes declared, MLlib does not scan for them, and accepts over 100 classes.
-    classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(labels.entries), 2)}}
-    width = {"ml_attr": {"num_attrs": preprocessor.width}}
+def _arranged(data: Dataset) -> DataFrame:
+    """The encoded train rows, in partitions and an order that depend on their content alone."""
+    partitions = max(_MIN_PARTITIONS, math.ceil(data.labels.train_rows / _ROWS_PER_PARTITION))
     return (
-        labels.attach(preprocessor.encode(data.side(TRAIN)), "label_index", "weight")
+        data.labels.attach(data.preprocessor.encode(data.side(TRAIN)), "label_index", "weight")
         .repartition(partitions, "product_id", "label_index")
+        .select("label_index", "weight", *ENCODED_COLUMNS)
         # Alike rows fall into the same tree nodes; side by side they are far faster to count.
-        .sortWithinPartitions("label_index", "category_index", *ENCODED_COLUMNS)
-        .select(
-            F.col("label_index").cast("double").alias("label", metadata=classes),
-            (F.rint(F.col("weight") * grid) / grid).alias("weight"),
-            preprocessor.vector().alias("features", metadata=width),
-        )
+        .sortWithinPartitions("label_index", *INDEX_COLUMNS.values(), *SCALED_COLUMNS)
+    )
+
+
+def _examples(arranged: DataFrame, data: Dataset) -> DataFrame:
+    """The rows as MLlib takes them: ``label``, ``weight`` and ``features``."""
+    # Weights on this binary grid add up exactly, in whatever order the tasks happen to finish.
+    grid = 2.0 ** (48 - data.labels.train_rows.bit_length())
+    # With the sizes declared, MLlib does not scan for them, and accepts over 100 classes.
+    classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(data.labels.entries), 2)}}
+    width = {"ml_attr": {"num_attrs": data.preprocessor.width}}
+    return arranged.select(
+        F.col("label_index").cast("double").alias("label", metadata=classes),
+        (F.rint(F.col("weight") * grid) / grid).alias("weight"),
+        data.preprocessor.vector().alias("features", metadata=width),
     )

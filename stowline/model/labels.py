@@ -77,7 +77,7 @@ class Labels:
         return local_frame(spark, self.entries, LABEL_SCHEMA)
 
     def attach(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """Add columns of the dictionary by ``warehouse_id``; null for a warehouse that is no class."""
+        """Add columns of the dictionary by ``warehouse_id``; null where that is no class."""
         wanted = self.frame(rows.sparkSession).select("warehouse_id", *columns)
         return rows.join(F.broadcast(wanted), "warehouse_id", "left")
 
@@ -118,7 +118,7 @@ class Split:
 
     @classmethod
     def fit(cls, rows: DataFrame, seed: int = SEED) -> Split:
-        """Find the cut-offs. Only the one bucket per class that holds its cut-off is ever sorted."""
+        """Find the cut-offs. Of each class, only the bucket that holds its cut-off is sorted."""
         labels = Labels.fit(rows)
         if labels.one_sided:
             log.warning("Too few rows to both train and test on: warehouses %s", labels.one_sided)

@@ -29,9 +29,8 @@ _SAMPLES_PER_CELL = 32
 _MAX_SAMPLES = 500_000
 _NEIGHBOUR_LIST = "array<struct<distance:double, product_id:long, warehouse_id:long>>"
 _FOUND_SCHEMA = f"product_id long, warehouse_id long, neighbours {_NEIGHBOUR_LIST}"
-_HOME_SCHEMA = ", ".join(
-    [_FOUND_SCHEMA, *(f"{name} double" for name in [*ENCODED_COLUMNS, "radius"]), "cells array<long>"]
-)
+_VECTOR_SCHEMA = ", ".join(f"{name} double" for name in ENCODED_COLUMNS)
+_HOME_SCHEMA = f"{_FOUND_SCHEMA}, {_VECTOR_SCHEMA}, radius double, cells array<long>"
 
 
 def nearest_neighbours(
@@ -137,7 +136,7 @@ def _by_cell(
     search: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """Bring queries and points of each cell together. A popular cell is salted over several tasks."""
+    """Bring each cell's queries and points together, salting a popular cell over several tasks."""
     demand = queries.groupBy("cell").agg(F.ceil(F.count("*") / task_size).alias("salts"))
 
     def salted(side: DataFrame, salt: Column) -> GroupedData:
@@ -147,7 +146,8 @@ def _by_cell(
 
     one_salt = F.pmod(F.hash(*PAIR), "salts")
     every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
-    return salted(queries, one_salt).cogroup(salted(points, every_salt)).applyInArrow(search, schema)
+    together = salted(queries, one_salt).cogroup(salted(points, every_salt))
+    return together.applyInArrow(search, schema)
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
@@ -172,7 +172,12 @@ def _search(
 
 
 def _with_onward_cells(
-    found: pa.Table, asking: pa.Table, reach: np.ndarray, cells: BoxTree, count: int, tolerance: float
+    found: pa.Table,
+    asking: pa.Table,
+    reach: np.ndarray,
+    cells: BoxTree,
+    count: int,
+    tolerance: float,
 ) -> pa.Table:
     """Add each query's vector, its search ``radius``, and the other ``cells`` within it."""
     vectors = _matrix(asking)

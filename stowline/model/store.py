@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from stowline.model.forest import PlacementModel
 from stowline.model.labels import LABEL_SCHEMA, Labels
 from stowline.model.preprocessor import FEATURE_SCHEMA, Preprocessor
+from stowline.operators.concurrency import side_by_side
 from stowline.sources.commits import CommitLog
 
 FOREST, PREPROCESSOR, LABELS = "forest", "preprocessor", "labels"
@@ -35,9 +36,12 @@ def save_model(spark: SparkSession, model: PlacementModel, model_dir: str) -> No
         raise ValueError("A model that had nothing to train on cannot be saved")
     versions = CommitLog(spark, model_dir)
     version = versions.draft("model")
-    model.forest.save(version.part(FOREST))
-    save_preprocessor(spark, model.preprocessor, version.part(PREPROCESSOR))
-    model.labels.frame(spark).coalesce(1).write.parquet(version.part(LABELS))
+    side_by_side(
+        spark,
+        lambda: model.forest.write().session(spark).save(version.part(FOREST)),
+        lambda: save_preprocessor(spark, model.preprocessor, version.part(PREPROCESSOR)),
+        lambda: model.labels.frame(spark).coalesce(1).write.parquet(version.part(LABELS)),
+    )
     versions.publish(version)
 
 
@@ -48,9 +52,13 @@ def load_model(spark: SparkSession, model_dir: str) -> PlacementModel:
         raise ModelUnavailableError(f"No model has been saved in {model_dir}; train one first")
     latest = versions[-1]
     try:
-        labels = Labels.from_frame(spark.read.schema(LABEL_SCHEMA).parquet(latest.part(LABELS)))
-        preprocessor = load_preprocessor(spark, latest.part(PREPROCESSOR))
-        forest = RandomForestClassificationModel.load(latest.part(FOREST))
+        saved_labels = spark.read.schema(LABEL_SCHEMA).parquet(latest.part(LABELS))
+        forest, preprocessor, labels = side_by_side(
+            spark,
+            lambda: RandomForestClassificationModel.read().session(spark).load(latest.part(FOREST)),
+            lambda: load_preprocessor(spark, latest.part(PREPROCESSOR)),
+            lambda: Labels.from_frame(saved_labels),
+        )
     except (PySparkException, Py4JJavaError) as error:
         raise ModelUnavailableError(f"The model in {latest.folder} cannot be read") from error
     fitted_for = (forest.numFeatures, forest.numClasses)

@@ -1,24 +1,16 @@
 """Running independent Spark work side by side."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
 
-
-def side_by_side(
-    spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]
-) -> list[Result]:
-    """Map ``work`` over a few items at once, so one's stages fill the gaps between another's."""
-    with ThreadPoolExecutor(len(items)) as threads:
-        running = [
-            threads.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
-            for item in items
-        ]
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of a few steps run at once, so that one's stages fill the gaps of another's."""
+    with ThreadPoolExecutor(len(steps)) as threads:
+        inheriting = map(inheritable_thread_target(spark), steps)
+        running = [threads.submit(copy_context().run, step) for step in inheriting]
         return [future.result() for future in running]

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.functions import receipt_fields
-from stowline.functions.pdf import first_page_text
+from stowline.functions.pdf import PageReader, first_page_text, read_first_page
 from stowline.operators.joins import join_skewed
 from stowline.operators.sizing import spread
 from stowline.sources.inbox import scanned_files
@@ -13,10 +13,10 @@ from stowline.sources.schemas import DELIVERY
 ACCEPTED = "accepted"
 
 
-def page_texts(inbox: DataFrame) -> DataFrame:
+def page_texts(inbox: DataFrame, read: PageReader = read_first_page) -> DataFrame:
     """The scanned files, with their first page's ``text`` in place of their ``content``."""
     pdfs = spread(scanned_files(inbox))
-    return pdfs.withColumn("text", first_page_text(F.col("content"))).drop("content")
+    return pdfs.withColumn("text", first_page_text(F.col("content"), read)).drop("content")
 
 
 def with_fields(documents: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def with_fields(documents: DataFrame) -> DataFrame:
 
 
 def name_directory(products: DataFrame) -> DataFrame:
-    """Per ``product_name`` in the catalogue its ``match_count``, and ``product_id`` if that is 1."""
+    """Per catalogue ``product_name``, its ``match_count``, and ``product_id`` if that is 1."""
     return (
         products.where(F.col("name").isNotNull())
         .groupBy(F.col("name").alias("product_name"))

@@ -20,6 +20,8 @@ def join_skewed(
     eligible.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if any(facts.schema[key].dataType != lookup.schema[key].dataType for key in keys):
+        raise TypeError(f"The keys {keys} must have the same types on both sides to hash alike")
     route = F.hash(*keys)
     return (
         facts.withColumn(_ROUTE, route)

@@ -47,12 +47,14 @@ def reserve(
     """Per ``receipt_id``, served in that order: ``status``, ``warehouse_id``, ``stock_after``."""
     limited = scored.withColumn("limit", capacity.stock_limit(F.col("max_units")))
     offered = materialize(placement.offers(limited, "limit", "stock"), "offers")
-    screened = placement.with_offers(receipts, products, offered)
-    screened = materialize(screened.select("receipt_id", "product_id", "quantity", "obstacle"), "queue")
+    receipts = receipts.select("receipt_id", "product_id", "quantity")
+    screened = placement.with_offers(receipts, products, offered).drop("offers")
+    screened = materialize(screened, "screened")
 
     queued = screened.where(F.col("obstacle").isNull()).drop("obstacle")
     served = _served(_opened_blocks(queued, offered, block_rows))
-    outcomes = F.arrays_zip(F.col("queue.receipt_id").alias("receipt_id"), "choices", "stocks_after")
+    receipt_ids = F.col("queue.receipt_id").alias("receipt_id")
+    outcomes = F.arrays_zip(receipt_ids, "choices", "stocks_after")
     warehouse_id = F.get("offers.warehouse_id", F.col("choices").cast("int"))
     decided = served.select("offers", F.inline(outcomes)).select(
         "receipt_id",

@@ -14,8 +14,7 @@ class TooManyRowsError(ValueError):
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """All of the rows, or an error if there are more than ``limit``."""
-    # One partition makes the check one job instead of a series of growing ones.
-    collected = rows.repartition(1).limit(limit + 1).collect()
+    collected = rows.take(limit + 1)
     if len(collected) > limit:
         raise TooManyRowsError(f"There are more than {limit:,} {what}")
     return collected

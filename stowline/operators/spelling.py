@@ -95,10 +95,11 @@ def _blocks(texts: DataFrame, cuts: list[tuple[int, int, int, int]]) -> DataFram
     measured = texts.select("id", "block", "text", F.length("text").alias("length"))
     layouts = _layouts(measured.select("length").distinct(), cuts)
     head, middle = F.left("text", "head_end"), between("middle_start", "middle_end")
+    gaps = between("head_end", "middle_start"), between("middle_end", "tail_start")
     return join_skewed(spread(measured), layouts, "length").select(
         "id",
         F.xxhash64("block", "shape", head, middle, between("tail_start", "length")).alias("block"),
-        F.concat(between("head_end", "middle_start"), between("middle_end", "tail_start")).alias("text"),
+        F.concat(*gaps).alias("text"),
         "divisible",
     )
 

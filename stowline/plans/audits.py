@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stowline.functions.capacity import room
 from stowline.functions.categories import category_key, category_tokens, has_category
 from stowline.functions.numbers import or_zero, total
 from stowline.functions.text import strip
 from stowline.operators import pairs
 from stowline.operators.joins import join_skewed
 from stowline.operators.numbering import number_within
+from stowline.operators.placement import INVALID_QUANTITY, NO_CAPACITY, NO_CATEGORY
+from stowline.operators.updates import latest_requests
 from stowline.sources.schemas import DELIVERY, PAIR
 from stowline.sources.tables import Tables
 
@@ -122,21 +125,12 @@ def past_assignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*PAIR, (or_zero("quantity") > 0).alias("needs_room"))
         .count()
     )
-    lists = tables.warehouses.select(
-        "warehouse_id", category_tokens(F.col("accepted_categories")).alias("tokens")
-    )
-    verdict = (
-        F.when(F.col("tokens").isNull(), "unknown_warehouse")
-        .when(~has_category(F.col("category")), "no_category")
-        .when(~F.array_contains("tokens", category_key(F.col("category"))), "not_accepted")
-        .when(F.col("needs_room") & (or_zero("max_units") <= 0), "capacity_undefined")
-        .otherwise("ok")
-    )
+    lacks_capacity = F.col("needs_room") & (or_zero("max_units") <= 0)
+    verdict = F.coalesce("fault", F.when(lacks_capacity, "capacity_undefined"), F.lit("ok"))
     in_warehouse = F.sum("receipt_count").over(Window.partitionBy("warehouse_id"))
+    limits = pairs.pair_figures(pairs.capacity_facts(tables.capacities))
     return (
-        assigned.join(pairs.pair_figures(pairs.capacity_facts(tables.capacities)), PAIR, "left")
-        .join(tables.products, "product_id", "left")
-        .join(lists, "warehouse_id", "left")
+        _with_category_fault(assigned.join(limits, PAIR, "left"), tables)
         .groupBy("warehouse_id", verdict.alias("verdict"))
         .agg(
             F.sum("count").alias("receipt_count"),
@@ -144,3 +138,41 @@ def past_assignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .withColumn("share", F.col("receipt_count") / in_warehouse)
     )
+
+
+def update_request_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each receipt's winning update, judged by the placement rules that applying it would skip."""
+    tables = Tables.parquet(spark, data_dir)
+    booked = tables.receipts.drop("warehouse_id").withColumn("booked", F.lit(True))
+    requests = latest_requests(tables.assignment_updates).select("receipt_id", "latest.*")
+    figures = pairs.pair_figures(
+        pairs.capacity_facts(tables.capacities), pairs.stock_facts(tables.inventory)
+    )
+    asked = _with_category_fault(requests.join(booked, "receipt_id", "left"), tables)
+    verdict = (
+        F.when(F.col("booked").isNull(), "unknown_receipt")
+        .when(F.col("fault").isNotNull(), F.col("fault"))
+        .when(F.col("quantity").isNull(), INVALID_QUANTITY)
+        .when(F.col("quantity") > room(or_zero("max_units"), or_zero("stock")), NO_CAPACITY)
+        .otherwise("ok")
+    )
+    return join_skewed(asked, figures, PAIR, "left").select(
+        "receipt_id", "update_id", "warehouse_id", verdict.alias("verdict")
+    )
+
+
+def _with_category_fault(placements: DataFrame, tables: Tables) -> DataFrame:
+    """Add ``fault``: why the warehouse may not hold the product at all, or null if it may."""
+    lists = tables.warehouses.select(
+        "warehouse_id", category_tokens(F.col("accepted_categories")).alias("tokens")
+    )
+    fault = (
+        F.when(F.col("tokens").isNull(), "unknown_warehouse")
+        .when(~has_category(F.col("category")), NO_CATEGORY)
+        .when(~F.array_contains("tokens", category_key(F.col("category"))), "not_accepted")
+    )
+    return (
+        join_skewed(placements, tables.products, "product_id", "left")
+        .join(lists, "warehouse_id", "left")
+        .select(*placements.columns, fault.alias("fault"))
+    )

@@ -83,3 +83,20 @@ SELECT warehouse_id, verdict, count(*) AS receipt_count,
        count(*) / sum(count(*)) OVER (PARTITION BY warehouse_id) AS share
 FROM judged GROUP BY warehouse_id, verdict
 """
+
+REQUEST_VERDICTS = f"""{VIEWS}
+SELECT u.receipt_id, update_id, u.warehouse_id, CASE
+    WHEN r.receipt_id IS NULL THEN 'unknown_receipt'
+    WHEN u.warehouse_id NOT IN (SELECT warehouse_id FROM warehouses) THEN 'unknown_warehouse'
+    WHEN coalesce(p.category, '') = '' THEN 'no_category'
+    WHEN c.product_id IS NULL THEN 'not_accepted'
+    WHEN quantity IS NULL THEN 'invalid_quantity'
+    WHEN if(max_units > 0, (stock + quantity) / max_units > 0.95, quantity > 0) THEN 'no_capacity'
+    ELSE 'ok' END AS verdict
+FROM assignment_updates u
+LEFT JOIN receipts r ON r.receipt_id = u.receipt_id
+LEFT JOIN products p ON p.product_id = r.product_id
+LEFT JOIN catalogue_pairs c ON c.product_id = r.product_id AND c.warehouse_id = u.warehouse_id
+WHERE u.receipt_id IS NOT NULL AND u.warehouse_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY u.receipt_id ORDER BY issued_at DESC, update_id DESC) = 1
+"""

@@ -7,6 +7,7 @@ from stowline.jobs.assign import apply_updates, assign
 from stowline.jobs.cycle import run_cycle
 from stowline.jobs.ingest import ingest_files, ingest_texts
 from stowline.plans.trial import trial_ledger, trial_model_dir
+from stowline.sources.inbox import open_inbox
 from stowline.sources.schemas import SCHEMAS
 from stowline.sources.scratch import scratch_folder
 from stowline.sources.tables import Tables
@@ -14,10 +15,11 @@ from stowline.sources.tables import Tables
 RECEIPT_COLUMNS = SCHEMAS["receipts"].names
 
 
-def ingest_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_receipts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Book the inbox's PDFs; for each, its new receipt or the reason why it was turned down."""
     tables = Tables.parquet(spark, data_dir)
-    return ingest_files(tables.receipt_files, tables.products, trial_ledger(tables)).outcomes()
+    inbox = open_inbox(tables, folder)
+    return ingest_files(inbox, tables.products, trial_ledger(tables)).outcomes()
 
 
 def receipt_append(spark: SparkSession, data_dir: str) -> DataFrame:

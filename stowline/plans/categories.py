@@ -86,17 +86,20 @@ def category_list_change_impact(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def category_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Categories that a warehouse seems to list, but refuses over punctuation, padding or accents."""
+    """Categories that a warehouse seems to list, but refuses over braces, padding or accents."""
     tables = Tables.parquet(spark, data_dir)
-    categories = _with_pending_count(tables).groupBy("category").agg(
-        F.count("*").alias("product_count"), total("pending_count").alias("pending_count")
+    categories = (
+        _with_pending_count(tables)
+        .groupBy("category")
+        .agg(F.count("*").alias("product_count"), total("pending_count").alias("pending_count"))
     )
     category, token = F.col("category"), F.col("token")
     look_alike = (loose_form(category) == loose_form(token)) & (loose_form(token) != "")
+    accepts = F.bool_or(token == category_key(category))
     return (
         categories.join(accepted_tokens(tables.warehouses), look_alike)
         .groupBy("category", "warehouse_id", "product_count", "pending_count")
-        .agg(F.min(token).alias("token"), F.bool_or(token == category_key(category)).alias("accepts"))
+        .agg(F.min(token).alias("token"), accepts.alias("accepts"))
         .where(~F.col("accepts"))
         .select("category", "warehouse_id", "token", "product_count", "pending_count")
     )

@@ -50,7 +50,8 @@ FROM changes LEFT JOIN stocks USING (product_id, warehouse_id)
 
 NEAR_MISSES = f"""{VIEWS},
 categories AS (
-    SELECT category, count(DISTINCT product_id) AS product_count, count(receipt_id) AS pending_count,
+    SELECT category, count(DISTINCT product_id) AS product_count,
+           count(receipt_id) AS pending_count,
            regexp_replace(translate(lower(category), 'áéíóúüñ', 'aeiouun'), '[^a-z0-9]', '', 'g')
                AS loose
     FROM products LEFT JOIN pending USING (product_id) GROUP BY category

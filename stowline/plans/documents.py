@@ -8,7 +8,7 @@ from stowline.functions.numbers import or_zero, total, utc_day, whole_seconds_be
 from stowline.operators import documents
 from stowline.operators.joins import join_skewed
 from stowline.operators.spelling import close_pairs
-from stowline.sources.inbox import is_scanned, scanned_files
+from stowline.sources.inbox import is_scanned, open_inbox, scanned_files
 from stowline.sources.schemas import DELIVERY
 from stowline.sources.scratch import materialize
 from stowline.sources.tables import Tables
@@ -16,9 +16,9 @@ from stowline.sources.tables import Tables
 NOT_SCANNED = "not_scanned"
 
 
-def pdf_first_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def pdf_first_page_text(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The first page's text of every PDF in the inbox. A damaged file is marked unreadable."""
-    texts = documents.page_texts(Tables.parquet(spark, data_dir).receipt_files)
+    texts = documents.page_texts(open_inbox(Tables.parquet(spark, data_dir), folder))
     return texts.select("path", F.col("text").isNotNull().alias("readable"), "text")
 
 
@@ -60,6 +60,14 @@ def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rejected_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run for the scanned texts: those that would be refused, why, and the name as read."""
+    tables = Tables.parquet(spark, data_dir)
+    texts = tables.receipt_texts.withColumn("name_read", receipt_fields.product_name(F.col("text")))
+    verdicts = documents.judge(texts, tables.products)
+    return verdicts.where(F.col("status") != documents.ACCEPTED).drop(*DELIVERY)
+
+
 def resent_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """PDFs that are byte copies of an earlier one, and that ingest would thus book again."""
     pdfs = scanned_files(Tables.parquet(spark, data_dir).receipt_files)

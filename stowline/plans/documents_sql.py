@@ -15,6 +15,19 @@ WHERE product_name IS NOT NULL
 GROUP BY product_name
 """
 
+REFUSED_TEXTS = f"""{VIEWS}
+SELECT path, product_name AS name_read, CASE
+    WHEN text IS NULL THEN 'unreadable'
+    WHEN NOT complete THEN 'incomplete'
+    WHEN count(product_id) = 0 THEN 'unknown_product'
+    WHEN count(product_id) > 1 THEN 'ambiguous_product'
+    WHEN min(product_id) = 0 THEN 'invalid_product_id'
+    ELSE 'invalid_date' END AS status
+FROM receipt_texts JOIN fields USING (path) LEFT JOIN products ON name = product_name
+WHERE path NOT IN (SELECT path FROM accepted_documents)
+GROUP BY path, product_name, text, complete
+"""
+
 RESENT_FILES = """
 SELECT path, first_value(path) OVER earliest AS original_path,
        count(*) OVER (PARTITION BY content) - 1 AS copy_count,
@@ -52,7 +65,8 @@ unmatched AS (
 ),
 near AS (
     SELECT product_name, product_id, levenshtein(
-               translate(lower(name), wide, stand_ins), translate(lower(product_name), wide, stand_ins)
+               translate(lower(name), wide, stand_ins),
+               translate(lower(product_name), wide, stand_ins)
            )::INT AS edit_distance
     FROM unmatched
     JOIN products ON abs(length(lower(name)) - length(lower(product_name))) <= 2,

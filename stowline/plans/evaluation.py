@@ -3,6 +3,7 @@
 import datetime
 from dataclasses import replace
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from stowline.model.labels import TEST, TRAIN
 from stowline.model.metrics import class_report, confusion_counts, is_correct
 from stowline.operators import pairs, placement
 from stowline.operators.concurrency import side_by_side
-from stowline.operators.history import known_pairs
+from stowline.operators.history import known_pairs, scored_by_history
 from stowline.operators.sizing import local_frame
 from stowline.plans.trial import through_storage
 from stowline.sources.schemas import PAIR
@@ -55,17 +56,34 @@ def forest_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def forest_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy by the forest's confidence, in steps of 10%: what a score is worth."""
+    data = Dataset.prepare(Tables.parquet(spark, data_dir))
+    step = F.least(F.floor(F.col("probability") * 10), F.lit(9)).cast("int") * 10
+    return (
+        PlacementModel.fit(data)
+        .predict(data.side(TEST))
+        .groupBy(step.alias("from_percent"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.avg("probability").alias("mean_probability"),
+            F.avg(is_correct().cast("int")).alias("accuracy"),
+        )
+    )
+
+
 def forest_depth_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy at three tree depths, selecting the smallest within a point of the best."""
     data = Dataset.prepare(Tables.parquet(spark, data_dir))
     train_rows, test_rows = data.labels.train_rows, data.labels.test_rows
 
     def hits(depth: int) -> tuple[int, int]:
-        predicted = PlacementModel.fit(data, ForestSettings(max_depth=depth)).predict(data.with_split())
+        model = PlacementModel.fit(data, ForestSettings(max_depth=depth))
         sides = (F.count_if(is_correct() & (F.col("split") == side)) for side in (TRAIN, TEST))
-        return predicted.agg(*sides).first()
+        return model.predict(data.with_split()).agg(*sides).first()
 
-    results = dict(zip(DEPTHS, side_by_side(spark, hits, DEPTHS), strict=True))
+    counted = side_by_side(spark, *(partial(hits, depth) for depth in DEPTHS))
+    results = dict(zip(DEPTHS, counted, strict=True))
     enough = max(test_hits for _, test_hits in results.values()) - ACCEPTABLE_LOSS * test_rows
     selected = min(depth for depth, (_, test_hits) in results.items() if test_hits >= enough)
     counts = local_frame(
@@ -84,7 +102,9 @@ def forest_depth_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recall and accuracy as they are, with plain sales, and without the warehouse's list."""
     tables = Tables.parquet(spark, data_dir)
-    standard, plain = side_by_side(spark, lambda flag: Dataset.prepare(tables, flag), [False, True])
+    standard, plain = side_by_side(
+        spark, lambda: Dataset.prepare(tables), lambda: Dataset.prepare(tables, plain_sales=True)
+    )
     no_list = replace(standard, preprocessor=standard.preprocessor.without("accepted_categories"))
     variants = {"standard": standard, "plain_sales": plain, "no_list": no_list}
     classes = standard.labels.frame(spark)
@@ -101,7 +121,8 @@ def forest_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     overall = Window.partitionBy("variant")
-    return pairs.stack(*side_by_side(spark, recalls, list(variants))).withColumns(
+    per_variant = side_by_side(spark, *(partial(recalls, variant) for variant in variants))
+    return pairs.stack(*per_variant).withColumns(
         {
             "recall_score": share("correct", "support"),
             "accuracy": share(F.sum("correct").over(overall), F.sum("support").over(overall)),
@@ -115,19 +136,37 @@ def placement_backtest(
     """Train on earlier receipts, place the later ones afresh, and compare with where they went."""
     tables = Tables.parquet(spark, data_dir)
     model = PlacementModel.fit(Dataset.prepare(_before(tables, cut_off)))
-    actual = F.col("actual_warehouse_id")
-    later = tables.receipts.withColumnRenamed("warehouse_id", "actual_warehouse_id").where(
-        (F.col("received_on") >= cut_off) & actual.isNotNull()
+    later = _placed_since(tables, cut_off)
+    return _replayed(later, tables, model.score(candidate_rows(tables, later)))
+
+
+def scorer_comparison(
+    spark: SparkSession, data_dir: str, cut_off: datetime.date = CUT_OFF
+) -> DataFrame:
+    """Is the forest worth it? How often it, the history rule and no score match later receipts.
+
+    Unlike held-out accuracy, this gives the forest no hint of the warehouse that is to be guessed.
+    """
+    tables = Tables.parquet(spark, data_dir)
+    earlier, later = _before(tables, cut_off), _placed_since(tables, cut_off)
+    scorers = {
+        "forest": PlacementModel.fit(Dataset.prepare(earlier)).score(candidate_rows(tables, later)),
+        "history": scored_by_history(earlier, later),
+        "lowest_id": placement.candidates(tables, later).withColumn("score", F.lit(0.0)),
+    }
+    replays = (
+        _replayed(later, tables, scored).withColumn("scorer", F.lit(name))
+        for name, scored in scorers.items()
     )
-    offers = placement.offers(model.score(candidate_rows(tables, later)), "score")
-    allowed = F.array_contains(placement.fitting_offers()["warehouse_id"], actual)
-    return placement.take_best_offer(placement.with_offers(later, tables.products, offers)).select(
-        "receipt_id",
-        actual,
-        "status",
-        F.coalesce(allowed, F.lit(False)).alias("actual_allowed"),
-        F.col("warehouse_id").alias("suggested_warehouse_id"),
-        actual.eqNullSafe(F.col("warehouse_id")).alias("agrees"),
+    return (
+        pairs.stack(*replays)
+        .groupBy("scorer")
+        .agg(
+            F.count("*").alias("receipt_count"),
+            F.count_if("actual_allowed").alias("allowed_count"),
+            F.count_if("agrees").alias("agree_count"),
+        )
+        .withColumn("agreement", share("agree_count", "allowed_count"))
     )
 
 
@@ -136,16 +175,19 @@ def retrain_impact(
 ) -> DataFrame:
     """Where pending receipts go under a model of earlier receipts, and under its replacement."""
     tables = Tables.parquet(spark, data_dir)
-    histories = [_before(tables, cut_off), tables]
-    fitted = side_by_side(spark, lambda past: PlacementModel.fit(Dataset.prepare(past)), histories)
+    fitted = side_by_side(
+        spark,
+        lambda: PlacementModel.fit(Dataset.prepare(_before(tables, cut_off))),
+        lambda: PlacementModel.fit(Dataset.prepare(tables)),
+    )
     model_dir = scratch_folder(spark, "model")
     old, new = (through_storage(tables, model, model_dir) for model in fitted)
     scored = new.score(old.score(pending_candidate_rows(tables), "old"), "new")
 
     def best(score: str) -> Column:
         def ranked(offer: Column) -> Column:
-            own = offer[score]
-            return F.struct((-own).alias("rank"), offer["warehouse_id"].alias("id"), own.alias("score"))
+            own, warehouse_id = offer[score], offer["warehouse_id"]
+            return F.struct((-own).alias("rank"), warehouse_id.alias("id"), own.alias("score"))
 
         return F.array_min(F.transform("fitting", ranked))
 
@@ -198,3 +240,23 @@ def _held_out_confusion(data: Dataset) -> DataFrame:
 
 def _before(tables: Tables, day: datetime.date) -> Tables:
     return tables.replace(receipts=tables.receipts.where(F.col("received_on") < day))
+
+
+def _placed_since(tables: Tables, day: datetime.date) -> DataFrame:
+    placed = tables.receipts.where(F.col("received_on") >= day).dropna(subset="warehouse_id")
+    return placed.withColumnRenamed("warehouse_id", "actual_warehouse_id")
+
+
+def _replayed(placed: DataFrame, tables: Tables, scored: DataFrame) -> DataFrame:
+    """Decide placed receipts as if they were pending, and compare with what really happened."""
+    actual = F.col("actual_warehouse_id")
+    offered = placement.with_offers(placed, tables.products, placement.offers(scored, "score"))
+    allowed = F.array_contains(placement.fitting_offers()["warehouse_id"], actual)
+    return placement.take_best_offer(offered).select(
+        "receipt_id",
+        actual,
+        "status",
+        F.coalesce(allowed, F.lit(False)).alias("actual_allowed"),
+        F.col("warehouse_id").alias("suggested_warehouse_id"),
+        actual.eqNullSafe(F.col("warehouse_id")).alias("agrees"),
+    )

@@ -17,7 +17,8 @@ guesses AS (
 ),
 classes AS (
     SELECT class::VARCHAR AS label,
-           count(*) FILTER (actual = class) AS support, count(*) FILTER (guess = class) AS predicted,
+           count(*) FILTER (actual = class) AS support,
+           count(*) FILTER (guess = class) AS predicted,
            count(*) FILTER (actual = class AND guess = class) AS correct,
            coalesce(correct / nullif(predicted, 0), 0) AS precision_score,
            coalesce(correct / nullif(support, 0), 0) AS recall_score,

@@ -8,6 +8,7 @@ from stowline.model.dataset import Dataset
 from stowline.model.features import candidate_rows, pending_candidate_rows
 from stowline.model.forest import PlacementModel, most_probable
 from stowline.operators import placement
+from stowline.operators.reservation import reserve
 from stowline.operators.sizing import local_frame
 from stowline.plans.trial import through_storage
 from stowline.sources.schemas import PAIR
@@ -44,11 +45,18 @@ def suggest_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def forest_assign_with_reservation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place receipts by the forest's scores in booking order, each taking up room."""
+    tables = Tables.parquet(spark, data_dir)
+    scored = PlacementModel.fit(Dataset.prepare(tables)).score(pending_candidate_rows(tables))
+    return reserve(placement.pending(tables.receipts), tables.products, scored)
+
+
 def forest_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each candidate, the forest's probability of every warehouse that it knows."""
     tables = Tables.parquet(spark, data_dir)
     model = PlacementModel.fit(Dataset.prepare(tables))
-    classes = F.posexplode(F.col("probabilities").cast("array<double>"))
+    classes = F.posexplode("probabilities")
     return (
         model.with_probabilities(pending_candidate_rows(tables))
         .withColumn("best_index", most_probable())

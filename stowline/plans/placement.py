@@ -66,13 +66,14 @@ def capacity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     queue = placement.pending(tables.receipts)
     max_units, stock, quantity = F.col("max_units"), F.col("stock"), F.col("quantity")
     broken = capacity.broken_rules(max_units, stock, quantity)
+    reasons = (F.when(applies, rule) for rule, applies in broken.items())
     return placement.beside(queue, placement.candidates(tables, queue)).select(
         "receipt_id",
         "warehouse_id",
         F.try_add(stock, quantity).alias("units_after"),
         capacity.occupancy(max_units, stock, quantity).alias("occupancy"),
         capacity.free_space(max_units, stock).alias("free_space"),
-        F.concat_ws(",", *(F.when(applies, rule) for rule, applies in broken.items())).alias("reasons"),
+        F.concat_ws(",", *reasons).alias("reasons"),
         (quantity <= capacity.room(max_units, stock)).alias("fits"),
     )
 
@@ -91,7 +92,8 @@ def fallback_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
     queue = placement.pending(tables.receipts)
     offers = placement.offers(scored_by_history(tables, queue), "score", "max_units", "stock")
     choices = F.posexplode(F.slice(placement.fitting_offers(), 1, FALLBACK_CHOICES))
-    occupancy = capacity.occupancy(F.col("offer.max_units"), F.col("offer.stock"), F.col("quantity"))
+    offer = F.col("offer")
+    occupancy = capacity.occupancy(offer["max_units"], offer["stock"], F.col("quantity"))
     return (
         placement.beside(queue, offers)
         .select("receipt_id", "quantity", choices.alias("position", "offer"))

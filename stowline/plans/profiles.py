@@ -170,7 +170,9 @@ def approx_top_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("warehouse_id")
         .agg(leaders.alias("leaders"), F.count("*").alias("warehouse_rows"))
         .select(
-            "warehouse_id", F.inline("leaders").alias("product_id", "estimated_rows"), "warehouse_rows"
+            "warehouse_id",
+            F.inline("leaders").alias("product_id", "estimated_rows"),
+            "warehouse_rows",
         )
         .where(F.col("estimated_rows") >= F.col("warehouse_rows") * TOP_SELLER_SHARE)
     )

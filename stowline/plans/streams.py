@@ -9,7 +9,12 @@ from stowline.sources.scratch import scratch_folder
 from stowline.sources.tables import Tables
 from stowline.sources.written import WrittenTable
 from stowline.streaming import totals
-from stowline.streaming.ledger import book_files, book_new_deliveries, decide_arrivals, merge_updates
+from stowline.streaming.ledger import (
+    book_files,
+    book_new_deliveries,
+    decide_arrivals,
+    merge_updates,
+)
 from stowline.streaming.runner import StreamRun, arriving_tables
 
 

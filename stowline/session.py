@@ -8,6 +8,9 @@ SETTINGS = {
     # Joins on a best-selling product count on adaptive execution to split its partition.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The jobs run many short stages; these spare them recompiling code and tracing call sites.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

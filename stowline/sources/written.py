@@ -122,6 +122,6 @@ class WrittenTable:
 
 
 def open_ledger(root: str, receipts: DataFrame) -> WrittenTable:
-    """The receipts table that the jobs write to. On first use it starts as a copy of ``receipts``."""
+    """The receipts table that the jobs write to. A new one starts as a copy of ``receipts``."""
     ledger = WrittenTable(receipts.sparkSession, root, LEDGER_SCHEMA, ["receipt_id"])
     return ledger.start_from(receipts)

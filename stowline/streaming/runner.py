@@ -25,6 +25,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -44,7 +45,7 @@ def arriving_tables(spark: SparkSession, data_dir: str) -> Tables:
 def arriving_files(spark: SparkSession, folder: str) -> DataFrame:
     """A real inbox folder as a stream, without the files in ``inbox.overlooked_files``."""
     reader = spark.readStream.format("binaryFile").schema(inbox.BINARY_FILE_SCHEMA)
-    reader = reader.options(**inbox.folder_options(), **_FILE_OPTIONS)
+    reader = reader.options(**inbox.FOLDER_OPTIONS, **_FILE_OPTIONS)
     return inbox.from_binary_files(reader.load(files.escape_glob(folder)), folder)
 
 

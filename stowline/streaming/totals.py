@@ -113,7 +113,12 @@ def keep_category_alerts(
 ) -> WrittenTable:
     """Keep one alert per category that has pending receipts and that no warehouse accepts."""
     target = WrittenTable(tables.spark, target_dir, ALERT_SCHEMA, ["category"])
-    combine = {"receipt_count": F.sum, "units": F.sum, "first_receipt_id": F.min, "oldest_on": F.min}
+    combine = {
+        "receipt_count": F.sum,
+        "units": F.sum,
+        "first_receipt_id": F.min,
+        "oldest_on": F.min,
+    }
     categorized = tables.products.where(has_category(F.col("category")))
     homeless = accepted_nowhere(categorized, tables.warehouses)
 

@@ -77,15 +77,20 @@ def decisions(data_dir: str, scored: dict[tuple[int, int], float]) -> dict[int,
     }
 
 
-def reservations(data_dir: str) -> list[tuple]:
-    """Each pending receipt's status, warehouse and stock after it, served in order."""
-    options = defaultdict(list)
-    ranked = f"""{VIEWS}
-        SELECT receipt_id, product_id, warehouse_id, quantity, max_units, stock
-        FROM candidates LEFT JOIN shares USING (category, warehouse_id)
-        ORDER BY coalesce(share, 0) DESC, warehouse_id
+def history_scores(data_dir: str) -> dict[tuple[int, int], float]:
+    shares = f"""{VIEWS}
+        SELECT product_id, warehouse_id, coalesce(share, 0)
+        FROM accepting LEFT JOIN shares USING (category, warehouse_id)
     """
-    for receipt_id, *option in sql_rows(data_dir, ranked):
+    return {row[:2]: row[2] for row in sql_rows(data_dir, shares)}
+
+
+def reservations(data_dir: str, scored: dict[tuple[int, int], float] | None = None) -> list[tuple]:
+    """Each pending receipt's status, warehouse and stock after it, served in order."""
+    scored, options = scored or history_scores(data_dir), defaultdict(list)
+    columns = "receipt_id, product_id, warehouse_id, quantity, max_units, stock"
+    candidates = sql_rows(data_dir, f"{VIEWS} SELECT {columns} FROM candidates")
+    for receipt_id, *option in sorted(candidates, key=lambda row: (-scored[row[1:3]], row[2])):
         options[receipt_id].append(option)
     added, served = defaultdict(int), []
     for receipt_id, status in sorted(sql_rows(data_dir, f"{VIEWS} FROM statuses")):

@@ -19,6 +19,12 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         # Far from UTC, so that a result which depends on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Kiritimati",
+        # The tests run thousands of tiny stages, whose cost is mostly this bookkeeping.
+        "spark.sql.ui.explainMode": "simple",
+        "spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version": "2",
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     }
     os.environ.setdefault("SPARK_DRIVER_MEMORY", "6g")
     session = build_session("local[*]", settings)

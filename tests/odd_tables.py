@@ -9,7 +9,7 @@ HOT_PRODUCT = 1
 
 WAREHOUSES = [
     (1, '["Calzado", "Ropa"]'),
-    (2, " calzado ,JUGUETES,, baño\t"),
+    (2, " calzado ,JUGUETES,,\u00a0baño\t"),
     (3, '["Calzado", "Ropa"]'),
     (10, "['Juguetes', \"Men's\", 'None']"),
     (11, None),
@@ -28,7 +28,7 @@ WAREHOUSE_LISTS = [
 ]
 CATEGORIES = [
     *["Calzado", "Ropa", "Juguetes"] * 3,
-    *["CALZADO", "Calzado ", "Baño", "Bano", "Baño", "Hogar", "Men's", "None", "", None],
+    *["CALZADO", "Calzado ", "Baño", "Bano", "Ban\u0303o", "Hogar", "Men's", "None", "", None],
 ]
 NAMED_PRODUCTS = [
     (0, "Cero", "Calzado"),
@@ -64,7 +64,7 @@ ODD_TEXTS = [
     receipt_text().lower(),
     receipt_text().replace("\n", "\r\n"),
     receipt_text().replace("\n", "\r"),
-    receipt_text().replace(": ", ": \t"),
+    receipt_text().replace(": ", ":\u00a0\t"),
     "Observaciones: " + "sin novedad " * 3000 + "\n" + receipt_text(),
     "Cantidad: 3\nFecha de Ingreso: 05-03-2024\nProducto: \n",
     *map(receipt_text, ["Cero", "Cable", "botas", "Bota", "Lampará", "Gorra", "Zz", "Sombrilla"]),
@@ -103,7 +103,9 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     ]
     names = [name for _, name, _ in products if name and name.isprintable()]
     texts = ODD_TEXTS + [
-        receipt_text(rng.choice(["Botas", rng.choice(names)]), rng.choice([5, 10, 70]), "01-09-2024")
+        receipt_text(
+            rng.choice(["Botas", rng.choice(names)]), rng.choice([5, 10, 70]), "01-09-2024"
+        )
         for _ in range(60)
     ]
     encodings = ["plain", "flate", "ascii85"]

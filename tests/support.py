@@ -111,7 +111,7 @@ def drawing_of(text: str) -> bytes:
     )
 
 
-def stream_object(data: bytes, encoding: str = "plain", entries: bytes = b"") -> bytes:
+def stream_object(data: bytes, encoding: str = "plain") -> bytes:
     filters, encoded = {
         "plain": (b"", data),
         "flate": (b"/Filter /FlateDecode", zlib.compress(data)),
@@ -120,7 +120,7 @@ def stream_object(data: bytes, encoding: str = "plain", entries: bytes = b"") ->
             base64.a85encode(zlib.compress(data), wrapcol=72) + b"~>",
         ),
     }[encoding]
-    return b"<< %b %b /Length %d >>\nstream\n%b\nendstream" % (entries, filters, len(encoded), encoded)
+    return b"<< %b /Length %d >>\nstream\n%b\nendstream" % (filters, len(encoded), encoded)
 
 
 def pdf_of_objects(objects: dict[int, bytes]) -> bytes:

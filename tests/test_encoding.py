@@ -32,7 +32,7 @@ FEATURES = (
 def test_quotas_go_by_largest_remainder_and_weights_balance_them(sizes, quotas):
     labels = Labels.from_sizes(sizes).entries
     assert [label.train_rows for label in labels] == quotas
-    assert [(label.label_index, label.warehouse_id) for label in labels] == [*enumerate(sorted(sizes))]
+    assert [label[:2] for label in labels] == [(key, n) for n, key in enumerate(sorted(sizes))]
     masses = [label.weight * label.train_rows for label in labels if label.train_rows]
     assert masses == pytest.approx([sum(quotas) / len(masses) for _ in masses])
     assert all(label.weight is None for label in labels if not label.train_rows)
@@ -40,7 +40,8 @@ def test_quotas_go_by_largest_remainder_and_weights_balance_them(sizes, quotas):
 
 def test_split_meets_every_quota_exactly(spark, data_dir):
     rows = stratified_split(spark, data_dir).collect()
-    quotas = {w: (train + test, train) for w, _, train, test, _ in sql_rows(data_dir, features_sql.LABEL_DICTIONARY)}
+    labels = sql_rows(data_dir, features_sql.LABEL_DICTIONARY)
+    quotas = {key: (train + test, train) for key, _, train, test, _ in labels}
     training = sql_rows(data_dir, features_sql.TRAINING_ROWS)
     assert_rows([row[:2] for row in rows], [(row[0], row[2]) for row in training])
     assert all((r.class_rows, r.class_train_rows) == quotas[r.warehouse_id] for r in rows)
@@ -75,7 +76,8 @@ def test_vectors_are_scaled_unclipped_and_all_zero_for_unseen_texts(spark):
     without_sales = local_frame(spark, fresh, FEATURES).drop("units_sold")
 
     def vectors(fitted):
-        return [v.toArray().tolist() for (v,) in fitted.encode(without_sales).select(fitted.vector()).collect()]
+        rows = fitted.encode(without_sales).select(fitted.vector()).collect()
+        return [vector.toArray().tolist() for (vector,) in rows]
 
     expected = [
         [2.0, 2.0, -1.0, -0.5, 0, 0, 0, 0, 1],

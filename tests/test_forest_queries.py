@@ -58,7 +58,8 @@ def test_forest_keeps_up_with_guessing_by_the_warehouse_list(sample_dir, predict
 def test_every_training_row_is_split_labelled_and_predicted(spark, sample_dir, predictions):
     classes = sorted({row.warehouse_id for row in predictions})
     split = features.stratified_split(spark, sample_dir).collect()
-    assert_rows([r[:4] for r in predictions], [(*r[:2], classes.index(r[1]), r.split) for r in split])
+    expected = [(*row[:2], classes.index(row.warehouse_id), row.split) for row in split]
+    assert_rows([row[:4] for row in predictions], expected)
     assert all(r.predicted_warehouse_id in classes and 0 < r.probability <= 1 for r in predictions)
 
 
@@ -87,24 +88,26 @@ def test_confusion_has_a_cell_for_every_two_classes(spark, sample_dir, predictio
 
 
 def test_depth_search_selects_the_smallest_depth_near_the_best(spark, sample_dir, predictions):
-    rows = {row.max_depth: row for row in evaluation.forest_depth_search(spark, sample_dir).collect()}
+    rows = {r.max_depth: r for r in evaluation.forest_depth_search(spark, sample_dir).collect()}
     test_rows = math.ceil(len(predictions) / 5)
     hits = Counter(r.split for r in predictions if r.warehouse_id == r.predicted_warehouse_id)
     assert sorted(rows) == [4, 8, 12]
     assert {row[1:3] for row in rows.values()} == {(len(predictions) - test_rows, test_rows)}
-    assert rows[DEFAULT_SETTINGS.max_depth][3:6] == (hits["train"], hits["test"], hits["test"] / test_rows)
+    usual = rows[DEFAULT_SETTINGS.max_depth]
+    assert usual[3:6] == (hits["train"], hits["test"], hits["test"] / test_rows)
     best = max(row.test_accuracy for row in rows.values())
     good_enough = min(depth for depth, row in rows.items() if row.test_accuracy >= best - 0.01)
     assert [depth for depth, row in rows.items() if row.selected] == [good_enough]
 
 
-def test_ablation_shows_that_the_list_gives_the_label_away(spark, sample_dir, predictions, held_out):
+def test_ablation_shows_that_the_list_leaks_the_label(spark, sample_dir, predictions, held_out):
     rows = evaluation.forest_feature_ablation(spark, sample_dir).collect()
     support = Counter(true for true, _ in held_out)
     accuracy = {row.variant: row.accuracy for row in rows}
     classes = {row.warehouse_id for row in predictions}
     variants = ["standard", "plain_sales", "no_list"]
-    assert_rows([r[:3] for r in rows], [(v, key, support[key]) for v in variants for key in classes])
+    expected = [(variant, key, support[key]) for variant in variants for key in classes]
+    assert_rows([row[:3] for row in rows], expected)
     assert accuracy["standard"] == pytest.approx(mean(true == guess for true, guess in held_out))
     assert accuracy["no_list"] < accuracy["standard"]
 
@@ -120,7 +123,8 @@ def test_probabilities_form_a_distribution_per_candidate(spark, sample_dir, pred
         assert [row[2:4] for row in rows] == classes
         assert sum(chances.values()) == pytest.approx(1)
         assert chances.get(pair[1], 0) == pytest.approx(scores[pair])
-        assert [r.class_warehouse_id for r in rows if r.predicted] == [max(chances, key=chances.get)]
+        marked = [row.class_warehouse_id for row in rows if row.predicted]
+        assert marked == [max(chances, key=chances.get)]
 
 
 def test_loading_the_model_changes_no_score(spark, sample_dir, predictions, scores):
@@ -141,12 +145,27 @@ def test_importances_rank_every_feature(spark, sample_dir):
 def test_suggestions_mark_the_best_candidate_with_room(spark, sample_dir, scores):
     decided = by_hand.decisions(sample_dir, scores)
     candidates = f"{VIEWS} SELECT receipt_id, warehouse_id, product_id, fits FROM candidates"
+    expected = []
+    for receipt_id, warehouse_id, product_id, fits in sql_rows(sample_dir, candidates):
+        score, chosen = scores[product_id, warehouse_id], decided[receipt_id][1] == warehouse_id
+        expected.append((receipt_id, warehouse_id, product_id, fits, score, chosen))
+    assert_rows(forest.suggest_warehouses(spark, sample_dir), expected)
+
+
+def test_reservation_follows_the_forests_scores(spark, sample_dir, scores):
+    reserved = forest.forest_assign_with_reservation(spark, sample_dir)
+    assert_rows(reserved, by_hand.reservations(sample_dir, scores))
+
+
+def test_calibration_groups_held_out_rows_by_confidence(spark, sample_dir, predictions):
+    steps = defaultdict(list)
+    for row in predictions:
+        if row.split == "test":
+            correct = float(row.warehouse_id == row.predicted_warehouse_id)
+            steps[min(int(row.probability * 10), 9) * 10].append((row.probability, correct))
     assert_rows(
-        forest.suggest_warehouses(spark, sample_dir),
-        [
-            (receipt, warehouse, product, fits, scores[product, warehouse], decided[receipt][1] == warehouse)
-            for receipt, warehouse, product, fits in sql_rows(sample_dir, candidates)
-        ],
+        evaluation.forest_calibration(spark, sample_dir),
+        [(step, len(rows), *map(mean, zip(*rows, strict=True))) for step, rows in steps.items()],
     )
 
 
@@ -157,7 +176,8 @@ def test_batch_and_stream_place_pending_receipts_alike(spark, sample_dir, scores
         status, warehouse_id, _ = decided.get(receipt[0], ("already_assigned", warehouse_id, None))
         after.append((*receipt, warehouse_id, status))
     assert_rows(booking.assign_pending(spark, sample_dir), after)
-    assert_rows(streams.incremental_assign(spark, sample_dir), [(k, *v) for k, v in decided.items()])
+    streamed = streams.incremental_assign(spark, sample_dir)
+    assert_rows(streamed, [(key, *decision) for key, decision in decided.items()])
 
 
 def test_cycle_places_the_new_receipts(spark, sample_dir, scores, tmp_path):
@@ -170,20 +190,41 @@ def test_cycle_places_the_new_receipts(spark, sample_dir, scores, tmp_path):
     assert [row[5:] for row in booked] == [decided[row.receipt_id][:2] for row in booked]
 
 
-def test_backtest_places_later_receipts_by_an_earlier_model(
-    spark, sample_dir, earlier_scores, tmp_path
-):
-    later = sql_rows(sample_dir, "FROM receipts WHERE received_on >= '2024-09-01' AND warehouse_id NOTNULL")
-    as_pending = with_receipts(sample_dir, tmp_path, [(*row[:4], None) for row in later])
-    decided, fitting = by_hand.decisions(as_pending, earlier_scores), sql_rows(as_pending, FITTING)
-    expected = []
+def replayed(data_dir, folder, scored):
+    placed = "FROM receipts WHERE received_on >= '2024-09-01' AND warehouse_id IS NOT NULL"
+    later = sql_rows(data_dir, placed)
+    as_pending = with_receipts(data_dir, folder, [(*row[:4], None) for row in later])
+    decided, fitting = by_hand.decisions(as_pending, scored), sql_rows(as_pending, FITTING)
     for receipt_id, *_, actual in later:
         status, suggested, _ = decided[receipt_id]
         allowed = (receipt_id, actual) in fitting
-        expected.append((receipt_id, actual, status, allowed, suggested, suggested == actual))
+        yield receipt_id, actual, status, allowed, suggested, suggested == actual
+
+
+def test_backtest_places_later_receipts_by_an_earlier_model(
+    spark, sample_dir, earlier_scores, tmp_path
+):
+    expected = replayed(sample_dir, tmp_path, earlier_scores)
     assert_rows(evaluation.placement_backtest(spark, sample_dir), expected)
 
 
+def test_scorers_are_compared_on_the_same_later_receipts(
+    spark, sample_dir, earlier_scores, tmp_path
+):
+    earlier = sql_rows(sample_dir, "FROM receipts WHERE received_on < '2024-09-01'")
+    scorers = {
+        "forest": earlier_scores,
+        "history": by_hand.history_scores(with_receipts(sample_dir, tmp_path / "past", earlier)),
+        "lowest_id": defaultdict(float),
+    }
+    expected = []
+    for name, scored in scorers.items():
+        rows = list(replayed(sample_dir, tmp_path / name, scored))
+        allowed, agreeing = sum(row[3] for row in rows), sum(row[5] for row in rows)
+        expected.append((name, len(rows), allowed, agreeing, agreeing / allowed))
+    assert_rows(evaluation.scorer_comparison(spark, sample_dir), expected)
+
+
 def test_retraining_compares_the_choices_of_both_models(spark, sample_dir, earlier_scores, scores):
     old, new = (by_hand.decisions(sample_dir, scored) for scored in (earlier_scores, scores))
     options = Counter(receipt_id for receipt_id, _ in sql_rows(sample_dir, FITTING))

@@ -21,7 +21,7 @@ VERDICTS = {
     receipt_text(): ("accepted", 10),
     receipt_text(quantity="1,500"): ("accepted", 1),
     receipt_text(quantity="12.7"): ("accepted", 12),
-    receipt_text(quantity=" 007"): ("accepted", 7),
+    receipt_text(quantity="\u00a0007"): ("accepted", 7),
     receipt_text(quantity="x\nCantidad: 7\nCantidad: 8"): ("accepted", 7),
     receipt_text(quantity=2**63 - 1): ("accepted", 2**63 - 1),
     receipt_text(day="29-02-2024"): ("accepted", 10),
@@ -55,7 +55,8 @@ def test_every_pdf_gets_its_verdict_and_accepted_ones_get_new_ids(spark, data_di
     booked = sorted(path for path, (status, *_) in expected.items() if status == "accepted")
     ids = {path: number for number, path in enumerate(booked, start=highest + 1)}
     assert_rows(
-        outcomes, [(path, status, ids.get(path), *rest) for path, (status, *rest) in expected.items()]
+        outcomes,
+        [(path, status, ids.get(path), *rest) for path, (status, *rest) in expected.items()],
     )
 
 

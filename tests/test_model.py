@@ -147,7 +147,8 @@ def test_cycle_resumes_without_booking_twice_and_traces_every_pdf(
             for path, (status, product_id, quantity, _) in verdicts.items()
         ],
     )
-    written = {row.receipt_id: row for row in open_ledger(folders[1], odd.receipts).read().collect()}
-    assert len(written) == odd.receipts.count() + len(new)
+    rows = open_ledger(folders[1], odd.receipts).read().collect()
+    written = {row.receipt_id: row for row in rows}
+    assert len(rows) == len(written) == odd.receipts.count() + len(new)
     for receipt_id, (_, warehouse_id, _) in by_hand.decisions(odd_dir, odd_scores).items():
         assert written[receipt_id].warehouse_id == warehouse_id

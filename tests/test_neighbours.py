@@ -56,7 +56,9 @@ def vote_ranges(apart: np.ndarray, classes: np.ndarray) -> tuple[Counter, Counte
     """The votes that each class gets for certain, those it could get by ties, and the reach."""
     reach = np.sort(apart)[4]
     certain, possible = apart < reach - TOLERANCE, apart <= reach + TOLERANCE
-    return Counter(classes[possible if possible.sum() == 5 else certain]), Counter(classes[possible]), reach
+    if possible.sum() == 5:
+        certain = possible
+    return Counter(classes[certain]), Counter(classes[possible]), reach
 
 
 def train_side(spark, data_dir):
@@ -77,7 +79,9 @@ def test_approximate_placements_are_nearly_all_exact(spark, medium_dir):
     assert hit_rate(found, *vectors) >= 0.9
 
 
-@pytest.mark.parametrize(("tolerance", "least"), [(0.0, 1.0), (neighbours.APPROXIMATE_TOLERANCE, 0.9)])
+@pytest.mark.parametrize(
+    ("tolerance", "least"), [(0.0, 1.0), (neighbours.APPROXIMATE_TOLERANCE, 0.9)]
+)
 def test_many_cells_with_copies_outliers_and_unseen_values(spark, monkeypatch, tolerance, least):
     rng = np.random.default_rng(6)
 
@@ -121,7 +125,8 @@ def test_a_rerun_breaks_ties_the_same_way(spark, odd_dir, configure):
 def test_receipts_go_to_the_fitting_warehouse_with_the_most_own_neighbours(spark, data_dir):
     points, classes, _ = train_side(spark, data_dir)
     truth = distances(sql_rows(data_dir, CANDIDATE_VECTORS), points)
-    decided = {r.receipt_id: r for r in neighbours.knn_suggest_warehouses(spark, data_dir).collect()}
+    rows = neighbours.knn_suggest_warehouses(spark, data_dir).collect()
+    decided = {row.receipt_id: row for row in rows}
     statuses = dict(sql_rows(data_dir, f"{VIEWS} FROM statuses"))
     assert {key: row.status for key, row in decided.items()} == statuses
 
@@ -151,7 +156,11 @@ def test_fewer_than_five_past_placements_are_all_returned(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "query",
-    [neighbours.knn_classify, neighbours.nearest_past_placements, neighbours.knn_suggest_warehouses],
+    [
+        neighbours.knn_classify,
+        neighbours.nearest_past_placements,
+        neighbours.knn_suggest_warehouses,
+    ],
 )
 def test_empty_tables_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()

@@ -37,7 +37,12 @@ def tables(spark, tmp_path_factory):
     folder = write_tables(
         tmp_path_factory.mktemp("rules"),
         products=[(1, "a", "Calzado"), (2, "b", "Juguetes"), (3, "c", "Hogar"), (4, "d", None)],
-        warehouses=[(1, '["Calzado"]'), (2, " calzado ,JUGUETES,"), (10, "['Juguetes']"), (11, None)],
+        warehouses=[
+            (1, '["Calzado"]'),
+            (2, " calzado ,JUGUETES,"),
+            (10, "['Juguetes']"),
+            (11, None),
+        ],
         warehouse_lists=[(1, ["Calzado"]), (2, ["calzado", "JUGUETES"]), (10, ["Juguetes", None])],
         capacities=[(1, 1, 100, 10), (1, 1, 90, None), (2, 1, 200, 20), (2, 2, 20, 0)],
         inventory=[(1, 1, 85), (1, 1, 85), (2, 1, 50), (2, 2, 5)],
@@ -82,7 +87,7 @@ def test_training_counts_sales_once_per_receipt_but_scoring_does_not(tables):
 def test_lists_are_split_without_being_parsed(spark):
     expected = {
         '["Calzado", "Ropa"]': ["calzado", "ropa"],
-        " calzado\t,BAÑO,,Calzado": ["calzado", "baño"],
+        "\u00a0calzado\t,BAÑO,,Calzado": ["calzado", "baño"],
         "['Men\\'s', 'Línea  Blanca']": ["men\\s", "línea  blanca"],
         "{Calzado,Ropa}": ["{calzado", "ropa}"],
         "[]": [],

@@ -31,6 +31,7 @@ DEFINITIONS = {
     booking.assignment_update: booking_sql.RECEIPTS_AFTER_UPDATES,
     documents.extract_receipt_fields: documents_sql.RECEIPT_FIELDS,
     documents.resolve_product_names: documents_sql.NAME_RESOLUTIONS,
+    documents.rejected_scans: documents_sql.REFUSED_TEXTS,
     documents.resent_documents: documents_sql.RESENT_FILES,
     documents.loose_match_audit: documents_sql.MISREADINGS,
     documents.unknown_name_suggestions: documents_sql.CLOSEST_NAMES,
@@ -57,6 +58,7 @@ DEFINITIONS = {
     audits.duplicate_receipts: audits_sql.REPEATED_BOOKINGS,
     audits.unreachable_products: audits_sql.UNBOOKABLE_PRODUCTS,
     audits.past_assignment_audit: audits_sql.PAST_VERDICTS,
+    audits.update_request_audit: audits_sql.REQUEST_VERDICTS,
     features.training_set: features_sql.TRAINING_ROWS,
     features.candidate_features: features_sql.CANDIDATE_ROWS,
     features.class_weights: features_sql.LABEL_DICTIONARY,

@@ -109,7 +109,9 @@ def assert_ids_are_new(booked, data_dir):
 
 
 def test_sales_totals(feed, odd_dir, target, run):
-    table = feed(["sales_history"], lambda new: totals.keep_sales_totals(new.sales_history, target, run))
+    table = feed(
+        ["sales_history"], lambda new: totals.keep_sales_totals(new.sales_history, target, run)
+    )
     assert_matches_sql(table.read(), odd_dir, streams_sql.SALES_TOTALS)
 
 
@@ -137,7 +139,9 @@ def test_daily_intake(feed, odd, odd_dir, target, run):
 
 
 def test_category_alerts(feed, odd, odd_dir, target, run):
-    table = feed(["receipts"], lambda new: totals.keep_category_alerts(new.receipts, odd, target, run))
+    table = feed(
+        ["receipts"], lambda new: totals.keep_category_alerts(new.receipts, odd, target, run)
+    )
     assert_matches_sql(table.read(), odd_dir, streams_sql.CATEGORY_ALERTS)
 
 
@@ -159,7 +163,7 @@ def test_decisions(feed, odd, odd_dir, trained, odd_scores, target, run):
     assert_rows(table.read(), [(key, *decision) for key, decision in expected.items()])
 
 
-def test_decisions_need_a_model_before_anything_is_written(spark, odd, odd_dir, tmp_path, target, run):
+def test_decisions_need_a_model_before_any_write(spark, odd, odd_dir, tmp_path, target, run):
     receipts = arriving_tables(spark, odd_dir).receipts
     with pytest.raises(ModelUnavailableError):
         ledger_streams.decide_arrivals(receipts, odd, str(tmp_path / "no model"), target, run)
@@ -180,10 +184,8 @@ def test_files(feed, odd, odd_dir, ledger, run):
 
 
 def test_new_deliveries(feed, odd, odd_dir, ledger, run):
-    feed(
-        ["receipt_texts"],
-        lambda new: ledger_streams.book_new_deliveries(new.receipt_texts, odd.products, ledger, run),
-    )
+    book = ledger_streams.book_new_deliveries
+    feed(["receipt_texts"], lambda new: book(new.receipt_texts, odd.products, ledger, run))
     assert_each_new_delivery_is_booked_once(ledger.read().dropna(subset="path"), odd_dir)
 
 
@@ -191,9 +193,9 @@ def test_a_real_folder_is_booked_once_even_if_the_checkpoint_is_lost(
     spark, odd, odd_dir, ledger, run, tmp_path
 ):
     files = read_table(odd_dir, "receipt_files")
-    years_late = [(path, at - datetime.timedelta(900), content) for path, at, content in files[1::2]]
+    overdue = [(path, at - datetime.timedelta(900), content) for path, at, content in files[1::2]]
     afresh = StreamRun(str(tmp_path / "another checkpoint"))
-    for arriving, progress in [(files[::2], run), (years_late, run), ([], afresh)]:
+    for arriving, progress in [(files[::2], run), (overdue, run), ([], afresh)]:
         folder = write_inbox(tmp_path / "inbox", arriving)
         ledger_streams.book_folder(spark, folder, odd.products, ledger, progress)
     assert_each_accepted_file_is_booked_once(ledger.read().dropna(subset="path"), odd_dir)
@@ -204,6 +206,7 @@ def test_a_real_folder_is_booked_once_even_if_the_checkpoint_is_lost(
 
 
 def test_booking_queries_return_the_appended_receipts(spark, sample_dir):
-    assert_each_accepted_file_is_booked_once(streams.incremental_ingest(spark, sample_dir), sample_dir)
+    files = streams.incremental_ingest(spark, sample_dir)
+    assert_each_accepted_file_is_booked_once(files, sample_dir)
     deliveries = streams.stream_ingest_new_deliveries(spark, sample_dir)
     assert_each_new_delivery_is_booked_once(deliveries, sample_dir)
