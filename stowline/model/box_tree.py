@@ -125,7 +125,7 @@ class BoxTree:
         homes = self.leaf_of(queries)
         by_home = np.argsort(homes, kind="stable")
         leaves, starts = np.unique(homes[by_home], return_index=True)
-        for leaf, asking in zip(leaves, np.split(by_home, starts[1:]), strict=True):
+        for leaf, asking in zip(leaves, np.split(by_home, starts)[1:], strict=True):
             compare(leaf, asking)
         for leaf, asking in self.other_leaves_within(queries, radii):
             compare(leaf, asking)

@@ -14,6 +14,7 @@ from stowline.model.labels import LABEL_SCHEMA, Labels
 from stowline.model.preprocessor import FEATURE_SCHEMA, Preprocessor
 from stowline.operators.concurrency import side_by_side
 from stowline.sources.commits import CommitLog
+from stowline.sources.files import read_parquet
 
 FOREST, PREPROCESSOR, LABELS = "forest", "preprocessor", "labels"
 
@@ -27,7 +28,7 @@ def save_preprocessor(spark: SparkSession, preprocessor: Preprocessor, path: str
 
 
 def load_preprocessor(spark: SparkSession, path: str) -> Preprocessor:
-    return Preprocessor.from_frame(spark.read.schema(FEATURE_SCHEMA).parquet(path))
+    return Preprocessor.from_frame(read_parquet(spark, FEATURE_SCHEMA, path))
 
 
 def save_model(spark: SparkSession, model: PlacementModel, model_dir: str) -> None:
@@ -52,7 +53,7 @@ def load_model(spark: SparkSession, model_dir: str) -> PlacementModel:
         raise ModelUnavailableError(f"No model has been saved in {model_dir}; train one first")
     latest = versions[-1]
     try:
-        saved_labels = spark.read.schema(LABEL_SCHEMA).parquet(latest.part(LABELS))
+        saved_labels = read_parquet(spark, LABEL_SCHEMA, latest.part(LABELS))
         forest, preprocessor, labels = side_by_side(
             spark,
             lambda: RandomForestClassificationModel.read().session(spark).load(latest.part(FOREST)),

@@ -143,7 +143,9 @@ def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     def estimate(wanted: Column) -> Column:
-        return F.hll_sketch_estimate(F.hll_union_agg(F.when(wanted, F.col("products"))))
+        sketch = F.hll_union_agg(F.when(wanted, F.col("products")))
+        # A sketch that was never merged estimates by a rule that depends on the order of its rows.
+        return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
     sold, received = F.col("is_sale"), ~F.col("is_sale")
     estimates = (

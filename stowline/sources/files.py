@@ -2,13 +2,19 @@
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
+    """Read under a declared schema, taking the paths literally instead of as patterns."""
+    return spark.read.schema(schema).parquet(*map(escape_glob, paths))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = locate(spark, path)
     return system.exists(location)

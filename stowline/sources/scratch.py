@@ -46,7 +46,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def write_and_reopen(rows: DataFrame, path: str, spark: SparkSession | None = None) -> DataFrame:
     """Write rows to a new path, and return a frame that reads them, in ``spark`` if given."""
     rows.write.parquet(path)
-    return (spark or rows.sparkSession).read.schema(rows.schema).parquet(files.escape_glob(path))
+    return files.read_parquet(spark or rows.sparkSession, rows.schema, path)
 
 
 def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None) -> DataFrame:

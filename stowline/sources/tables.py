@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stowline.sources.files import read_parquet
 from stowline.sources.schemas import SCHEMAS
 
 
@@ -35,9 +36,11 @@ class Tables:
     @classmethod
     def parquet(cls, spark: SparkSession, data_dir: str) -> Tables:
         """Tables stored as ``<data_dir>/<name>.parquet``, each a file or a folder of files."""
-        return cls(
-            spark, lambda name: spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-        )
+
+        def read(name: str) -> DataFrame:
+            return read_parquet(spark, SCHEMAS[name], table_path(data_dir, name))
+
+        return cls(spark, read)
 
     def replace(self, **frames: DataFrame) -> Tables:
         """The same tables, but with the given frames in place of their namesakes."""

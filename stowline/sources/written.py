@@ -60,6 +60,10 @@ class WrittenTable:
         untouched = added.join(changed_keys, self.key, "left_anti")
         return self._latest_versions(upserts).unionByName(untouched)
 
+    def versions(self) -> DataFrame:
+        """The current rows among older versions: cheaper to read, for columns that never change."""
+        return self._scan(self._live(), ROWS, self.schema)
+
     def reports(self, kind: str, schema: StructType) -> DataFrame:
         """The reports filed with all commits of one kind."""
         filed = [
@@ -106,18 +110,17 @@ class WrittenTable:
     def _scan(self, commits: list[Commit], part: str, schema: StructType) -> DataFrame:
         if not commits:
             return local_frame(self.spark, [], schema)
-        folders = [files.escape_glob(commit.part(part)) for commit in commits]
-        return self.spark.read.schema(schema).parquet(*folders)
+        return files.read_parquet(self.spark, schema, *(commit.part(part) for commit in commits))
 
     def _latest_versions(self, upserts: list[Commit]) -> DataFrame:
         if len(upserts) == 1:
             return self._scan(upserts, ROWS, self.schema)
-        versions = (
+        numbered = (
             self._scan([commit], ROWS, self.schema).withColumn("version", F.lit(commit.number))
             for commit in upserts
         )
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
-        newest = reduce(DataFrame.union, versions).withColumn("age", age).where(F.col("age") == 1)
+        newest = reduce(DataFrame.union, numbered).withColumn("age", age).where(F.col("age") == 1)
         return newest.select(*self.schema.names)
 
 

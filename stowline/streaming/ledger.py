@@ -13,7 +13,7 @@ from stowline.operators.documents import accepted, rejected
 from stowline.operators.joins import join_skewed
 from stowline.operators.placement import decide, pending
 from stowline.sources.inbox import overlooked_files, scanned_files
-from stowline.sources.schemas import DELIVERY, DOUBLE, LONG, PAIR, TEXT, schema_of
+from stowline.sources.schemas import DELIVERY, DOUBLE, LONG, TEXT, schema_of
 from stowline.sources.scratch import materialize, scratch_folder, write_and_reopen
 from stowline.sources.tables import Tables
 from stowline.sources.written import WrittenTable
@@ -50,7 +50,7 @@ def book_new_deliveries(
         offered = accepted(verdicts).groupBy(*DELIVERY).agg(F.min("path").alias("path"))
         offered = materialize(offered, "deliveries")
         # Narrowed to the batch's deliveries first, so that a small batch never shuffles the ledger.
-        known = join_skewed(ledger.read().select(*DELIVERY), offered, DELIVERY, "left_semi")
+        known = join_skewed(ledger.versions().select(*DELIVERY), offered, DELIVERY, "left_semi")
         new = offered.join(known.distinct(), DELIVERY, "left_anti")
         append_deliveries(ledger, new, rejected(verdicts), tag)
 
@@ -69,15 +69,16 @@ def decide_arrivals(
     spark = tables.spark
     model = load_model(spark, model_dir)
     decisions = WrittenTable(spark, target_dir, DECISION_SCHEMA, ["receipt_id"])
-    kept_for_run = scratch_folder(spark, "sales-totals")
+    kept_for_run = scratch_folder(spark, "candidates")
 
     @cache
-    def with_sales_summed() -> Tables:
-        totals = tables.sales_history.groupBy(*PAIR).agg(F.sum("quantity").alias("quantity"))
-        return tables.replace(sales_history=write_and_reopen(totals, f"{kept_for_run}/rows"))
+    def catalogue() -> DataFrame:
+        """The features of all products, built by the first batch so that no other rereads sales."""
+        return write_and_reopen(candidate_rows(tables, None), f"{kept_for_run}/rows")
 
     def place(batch: DataFrame, tag: str) -> None:
-        scored = model.score(candidate_rows(with_sales_summed(), batch))
+        wanted = batch.select("product_id").distinct()
+        scored = model.score(catalogue().join(wanted, "product_id", "left_semi"))
         decisions.append(decide(batch, tables.products, scored), tag)
 
     run.for_each_batch(pending(receipts).drop("received_on"), decisions, place)

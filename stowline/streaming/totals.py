@@ -49,11 +49,15 @@ def keep_training_rows(
     """Keep the training rows. Sales that come before a pair's first receipt wait in the state."""
     target = WrittenTable(tables.spark, target_dir, TRAINING_SCHEMA, PAIR)
     activity = pairs.pair_figures(pairs.sales_facts(sales), pairs.receipt_facts(receipts))
-    run.upsert_totals(
-        activity.where(F.col("receipt_count") > 0),
-        target,
-        lambda changed: training_rows_from(changed, tables),
-    )
+
+    def with_features(changed: DataFrame) -> DataFrame:
+        affected = tables.replace(
+            capacities=tables.capacities.join(changed, PAIR, "left_semi"),
+            inventory=tables.inventory.join(changed, PAIR, "left_semi"),
+        )
+        return training_rows_from(changed, affected)
+
+    run.upsert_totals(activity.where(F.col("receipt_count") > 0), target, with_features)
     return target
 
 

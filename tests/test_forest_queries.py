@@ -19,6 +19,22 @@ from tests.support import assert_rows, read_table, sql_rows, write_tables
 FITTING = f"{VIEWS} SELECT receipt_id, warehouse_id FROM candidates WHERE fits"
 
 
+@pytest.fixture(scope="module", autouse=True)
+def each_forest_is_fitted_once():
+    """Fitting is repeatable, as ``test_model`` shows, so the queries here can share forests."""
+    fit, fitted = PlacementModel.fit, {}
+
+    def remembering(data, settings=DEFAULT_SETTINGS):
+        key = data.preprocessor, data.split, settings
+        if key not in fitted:
+            fitted[key] = fit(data, settings)
+        return fitted[key]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(PlacementModel, "fit", remembering)
+        yield
+
+
 @pytest.fixture(scope="module")
 def predictions(spark, sample_dir):
     return forest.train_model(spark, sample_dir).collect()

@@ -2,6 +2,7 @@
 
 import bisect
 import random
+import shutil
 from collections import Counter, defaultdict
 
 import pytest
@@ -9,7 +10,7 @@ import pytest
 from stowline.model.features import NUMERIC_FEATURES
 from stowline.plans import profiles
 from stowline.plans.common_sql import VIEWS
-from tests.support import DAY, read_table, sql_rows, write_tables
+from tests.support import DAY, add_rows, read_table, sql_rows, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -69,6 +70,14 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
         assert row[3:] == pytest.approx(truth[3:], rel=0.05)
 
 
+def test_repeating_and_reordering_rows_changes_no_distinct_count(spark, wide_dir, tmp_path):
+    copy = shutil.copytree(wide_dir, str(tmp_path / "copy"))
+    for table in ["sales_history", "receipts"]:
+        add_rows(copy, table, reversed(read_table(wide_dir, table)))
+    once, twice = (profiles.approx_distinct_products(spark, d).first() for d in (wide_dir, copy))
+    assert once[3:] == twice[3:]
+
+
 def test_top_sellers_include_all_above_one_percent_and_none_below_half(spark, data_dir):
     sales = [row[:2] for row in read_table(data_dir, "sales_history") if None not in row[:2]]
     per_pair, per_warehouse = Counter(sales), Counter(warehouse_id for warehouse_id, _ in sales)

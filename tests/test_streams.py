@@ -205,6 +205,16 @@ def test_a_real_folder_is_booked_once_even_if_the_checkpoint_is_lost(
     assert ledger.commits == commits
 
 
+def test_batches_are_planned_adaptively_so_that_hot_keys_are_split(spark, odd_dir, ledger, run):
+    settings = []
+    run.for_each_batch(
+        arriving_tables(spark, odd_dir).receipts,
+        ledger,
+        lambda batch, _: settings.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled")),
+    )
+    assert settings == ["true"]
+
+
 def test_booking_queries_return_the_appended_receipts(spark, sample_dir):
     files = streams.incremental_ingest(spark, sample_dir)
     assert_each_accepted_file_is_booked_once(files, sample_dir)
