@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from stowline.functions.capacity import LIMIT_PERCENT
 from stowline.jobs.reporting import describe, status_counts
-from stowline.model.features import pending_candidate_rows
+from stowline.model.features import contender_rows
 from stowline.model.forest import PlacementModel
 from stowline.model.store import load_model
-from stowline.operators.placement import ASSIGNED, NO_ACCEPTING_WAREHOUSE, decide, pending
+from stowline.operators import placement
+from stowline.operators.placement import ASSIGNED, NO_ACCEPTING_WAREHOUSE
 from stowline.operators.updates import updated_receipts
 from stowline.sources.scratch import materialize
 from stowline.sources.tables import Tables
@@ -60,9 +61,9 @@ def decide_pending(
     tables: Tables, model: PlacementModel, percent: int = LIMIT_PERCENT
 ) -> Decisions:
     """Decide every pending receipt once, and log the outcome."""
-    scored = model.score(pending_candidate_rows(tables))
-    decided = decide(pending(tables.receipts), tables.products, scored, percent)
-    rows = materialize(decided, "decided")
+    queue = placement.pending(tables.receipts)
+    scored = model.score(contender_rows(tables, queue, percent))
+    rows = materialize(placement.decide(queue, tables, scored, percent), "decided")
     decisions = Decisions(rows, status_counts(rows))
     log.info("%d receipts pending: %s", sum(decisions.counts.values()), describe(decisions.counts))
     if NO_ACCEPTING_WAREHOUSE in decisions.counts:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stowline.functions.capacity import LIMIT_PERCENT
 from stowline.functions.numbers import or_zero
 from stowline.operators import pairs, placement
 from stowline.operators.history import known_pairs
@@ -61,3 +62,8 @@ def candidate_rows(tables: Tables, wanted: DataFrame | None) -> DataFrame:
 def pending_candidate_rows(tables: Tables) -> DataFrame:
     """``candidate_rows`` for the products that have a pending receipt."""
     return candidate_rows(tables, placement.pending(tables.receipts))
+
+
+def contender_rows(tables: Tables, receipts: DataFrame, percent: int = LIMIT_PERCENT) -> DataFrame:
+    """``candidate_rows`` for just the pairs that have room for one of the receipts."""
+    return placement.contenders(candidate_rows(tables, receipts), receipts, percent)

@@ -5,13 +5,13 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.model.dataset import Dataset
 from stowline.model.labels import SEED, TRAIN, Labels
+from stowline.model.mllib import Forest, ForestClassifier
 from stowline.model.preprocessor import (
     ENCODED_COLUMNS,
     INDEX_COLUMNS,
@@ -45,7 +45,7 @@ class PlacementModel:
     If there was nothing to train on, ``forest`` is ``None``: it predicts nothing and scores 0.
     """
 
-    forest: RandomForestClassificationModel | None
+    forest: Forest | None
     preprocessor: Preprocessor
     labels: Labels
 
@@ -54,13 +54,15 @@ class PlacementModel:
         """Fit on the train rows, with balanced classes. Equal input gives an equal forest."""
         if data.labels.train_rows == 0:
             return cls(None, data.preprocessor, data.labels)
-        classifier = RandomForestClassifier(
+        classifier = ForestClassifier(
             numTrees=settings.trees,
             maxDepth=settings.max_depth,
             seed=settings.seed,
             featureSubsetStrategy="sqrt",
             weightCol="weight",
             cacheNodeIds=True,
+            rawPredictionCol="",
+            predictionCol="",
         )
         # MLlib evaluates its input several times before it caches a binned copy of its own.
         arranged = _arranged(data).persist()
@@ -74,10 +76,7 @@ class PlacementModel:
         if self.forest is None:
             return rows.withColumn("probabilities", F.lit(None).cast("array<double>"))
         encoded = fan_out(self.preprocessor.encode(rows), "product_id")
-        only_probability = {self.forest.rawPredictionCol: "", self.forest.predictionCol: ""}
-        scored = self.forest.transform(
-            encoded.withColumn("features", self.preprocessor.vector()), only_probability
-        )
+        scored = self.forest.transform(encoded.withColumn("features", self.preprocessor.vector()))
         probabilities = F.slice(vector_to_array("probability"), 1, len(self.labels.entries))
         return scored.select(*rows.columns, probabilities.alias("probabilities"))
 

@@ -6,11 +6,11 @@ save replaces the model in one step, and a load never mixes pieces of two models
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import SparkSession
 
 from stowline.model.forest import PlacementModel
 from stowline.model.labels import LABEL_SCHEMA, Labels
+from stowline.model.mllib import Forest
 from stowline.model.preprocessor import FEATURE_SCHEMA, Preprocessor
 from stowline.operators.concurrency import side_by_side
 from stowline.sources.commits import CommitLog
@@ -56,7 +56,7 @@ def load_model(spark: SparkSession, model_dir: str) -> PlacementModel:
         saved_labels = read_parquet(spark, LABEL_SCHEMA, latest.part(LABELS))
         forest, preprocessor, labels = side_by_side(
             spark,
-            lambda: RandomForestClassificationModel.read().session(spark).load(latest.part(FOREST)),
+            lambda: Forest.read_from(spark, latest.part(FOREST)),
             lambda: load_preprocessor(spark, latest.part(PREPROCESSOR)),
             lambda: Labels.from_frame(saved_labels),
         )

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.functions import capacity
-from stowline.functions.categories import has_category
+from stowline.functions.categories import category_key, has_category
 from stowline.operators.joins import join_skewed
 from stowline.operators.pairs import capacity_facts, pair_figures, stock_facts
-from stowline.operators.warehouses import with_accepting_warehouses
+from stowline.operators.warehouses import accepted_tokens, with_accepting_warehouses
 from stowline.sources.schemas import PAIR
 from stowline.sources.tables import Tables
 
@@ -53,6 +53,17 @@ def candidates(tables: Tables, wanted: DataFrame | None, *more_facts: DataFrame)
     )
 
 
+def contenders(
+    pairs: DataFrame, receipts: DataFrame, percent: int = capacity.LIMIT_PERCENT
+) -> DataFrame:
+    """The candidates with room for at least one of the receipts; no other is worth scoring."""
+    smallest = receipts.groupBy(F.col("product_id").alias("wanted_id")).agg(
+        F.min("quantity").alias("smallest")
+    )
+    has_room = F.col("smallest") <= capacity.room(F.col("max_units"), F.col("stock"), percent)
+    return pairs.join(smallest, (F.col("product_id") == F.col("wanted_id")) & has_room, "left_semi")
+
+
 def beside(receipts: DataFrame, by_product: DataFrame) -> DataFrame:
     """Each receipt that has a quantity beside its product's candidates, or its list of offers."""
     return join_skewed(receipts.where(F.col("quantity").isNotNull()), by_product, "product_id")
@@ -74,16 +85,18 @@ def fitting_offers() -> Column:
     return F.filter("offers", lambda offer: F.col("quantity") <= offer["room"])
 
 
-def with_offers(receipts: DataFrame, products: DataFrame, offered: DataFrame) -> DataFrame:
+def with_offers(receipts: DataFrame, tables: Tables, offered: DataFrame) -> DataFrame:
     """Add each receipt's ``offers``, and the ``obstacle`` that rules it out whatever the room."""
+    tokens = accepted_tokens(tables.warehouses).select("token").distinct()
     catalogue = (
-        products.where(has_category(F.col("category")))
-        .select("product_id", F.lit(True).alias("categorized"))
+        tables.products.where(has_category(F.col("category")))
+        .join(tokens, category_key(F.col("category")) == F.col("token"), "left")
+        .select("product_id", F.col("token").isNotNull().alias("accepted"))
         .join(offered, "product_id", "left")
     )
     obstacle = (
-        F.when(F.col("categorized").isNull(), NO_CATEGORY)
-        .when(F.col("offers").isNull(), NO_ACCEPTING_WAREHOUSE)
+        F.when(F.col("accepted").isNull(), NO_CATEGORY)
+        .when(~F.col("accepted"), NO_ACCEPTING_WAREHOUSE)
         .when(F.col("quantity").isNull(), INVALID_QUANTITY)
     )
     joined = join_skewed(receipts, catalogue, "product_id", "left")
@@ -106,14 +119,11 @@ def take_best_offer(offered: DataFrame) -> DataFrame:
 
 
 def decide(
-    receipts: DataFrame,
-    products: DataFrame,
-    scored: DataFrame,
-    percent: int = capacity.LIMIT_PERCENT,
+    receipts: DataFrame, tables: Tables, scored: DataFrame, percent: int = capacity.LIMIT_PERCENT
 ) -> DataFrame:
     """Add ``status``, and the ``warehouse_id`` and ``score`` of the best candidate with room.
 
     Each receipt is judged alone against today's stock: it reserves no room.
     """
-    offered = with_offers(receipts, products, offers(scored, "score", percent=percent))
+    offered = with_offers(receipts, tables, offers(scored, "score", percent=percent))
     return take_best_offer(offered).drop("offers")

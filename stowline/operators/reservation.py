@@ -25,6 +25,7 @@ from stowline.operators.joins import join_skewed
 from stowline.operators.numbering import number_within
 from stowline.operators.sizing import fan_out
 from stowline.sources.scratch import materialize
+from stowline.sources.tables import Tables
 
 BLOCK_ROWS = 10_000
 
@@ -42,13 +43,13 @@ class Service(NamedTuple):
 
 
 def reserve(
-    receipts: DataFrame, products: DataFrame, scored: DataFrame, block_rows: int = BLOCK_ROWS
+    receipts: DataFrame, tables: Tables, scored: DataFrame, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Per ``receipt_id``, served in that order: ``status``, ``warehouse_id``, ``stock_after``."""
     limited = scored.withColumn("limit", capacity.stock_limit(F.col("max_units")))
     offered = materialize(placement.offers(limited, "limit", "stock"), "offers")
     receipts = receipts.select("receipt_id", "product_id", "quantity")
-    screened = placement.with_offers(receipts, products, offered).drop("offers")
+    screened = placement.with_offers(receipts, tables, offered).drop("offers")
     screened = materialize(screened, "screened")
 
     queued = screened.where(F.col("obstacle").isNull()).drop("obstacle")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stowline.functions.numbers import or_zero, share, total
 from stowline.model.dataset import Dataset
-from stowline.model.features import candidate_rows, pending_candidate_rows
+from stowline.model.features import contender_rows
 from stowline.model.forest import ForestSettings, PlacementModel
 from stowline.model.labels import TEST, TRAIN
 from stowline.model.metrics import class_report, confusion_counts, is_correct
@@ -137,7 +137,7 @@ def placement_backtest(
     tables = Tables.parquet(spark, data_dir)
     model = PlacementModel.fit(Dataset.prepare(_before(tables, cut_off)))
     later = _placed_since(tables, cut_off)
-    return _replayed(later, tables, model.score(candidate_rows(tables, later)))
+    return _replayed(later, tables, model.score(contender_rows(tables, later)))
 
 
 def scorer_comparison(
@@ -150,7 +150,7 @@ def scorer_comparison(
     tables = Tables.parquet(spark, data_dir)
     earlier, later = _before(tables, cut_off), _placed_since(tables, cut_off)
     scorers = {
-        "forest": PlacementModel.fit(Dataset.prepare(earlier)).score(candidate_rows(tables, later)),
+        "forest": PlacementModel.fit(Dataset.prepare(earlier)).score(contender_rows(tables, later)),
         "history": scored_by_history(earlier, later),
         "lowest_id": placement.candidates(tables, later).withColumn("score", F.lit(0.0)),
     }
@@ -182,7 +182,8 @@ def retrain_impact(
     )
     model_dir = scratch_folder(spark, "model")
     old, new = (through_storage(tables, model, model_dir) for model in fitted)
-    scored = new.score(old.score(pending_candidate_rows(tables), "old"), "new")
+    queue = placement.pending(tables.receipts)
+    scored = new.score(old.score(contender_rows(tables, queue), "old"), "new")
 
     def best(score: str) -> Column:
         def ranked(offer: Column) -> Column:
@@ -192,7 +193,7 @@ def retrain_impact(
         return F.array_min(F.transform("fitting", ranked))
 
     return (
-        placement.beside(placement.pending(tables.receipts), placement.offers(scored, "old", "new"))
+        placement.beside(queue, placement.offers(scored, "old", "new"))
         .where(F.col("quantity") <= F.array_max("offers.room"))
         .withColumn("fitting", placement.fitting_offers())
         .withColumns({"old": best("old"), "new": best("new")})
@@ -250,7 +251,7 @@ def _placed_since(tables: Tables, day: datetime.date) -> DataFrame:
 def _replayed(placed: DataFrame, tables: Tables, scored: DataFrame) -> DataFrame:
     """Decide placed receipts as if they were pending, and compare with what really happened."""
     actual = F.col("actual_warehouse_id")
-    offered = placement.with_offers(placed, tables.products, placement.offers(scored, "score"))
+    offered = placement.with_offers(placed, tables, placement.offers(scored, "score"))
     allowed = F.array_contains(placement.fitting_offers()["warehouse_id"], actual)
     return placement.take_best_offer(offered).select(
         "receipt_id",

@@ -49,7 +49,7 @@ def forest_assign_with_reservation(spark: SparkSession, data_dir: str) -> DataFr
     """Place receipts by the forest's scores in booking order, each taking up room."""
     tables = Tables.parquet(spark, data_dir)
     scored = PlacementModel.fit(Dataset.prepare(tables)).score(pending_candidate_rows(tables))
-    return reserve(placement.pending(tables.receipts), tables.products, scored)
+    return reserve(placement.pending(tables.receipts), tables, scored)
 
 
 def forest_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:

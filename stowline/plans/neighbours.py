@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stowline.functions.numbers import share
 from stowline.model.dataset import Dataset
-from stowline.model.features import pending_candidate_rows, training_rows
+from stowline.model.features import contender_rows, pending_candidate_rows, training_rows
 from stowline.model.labels import TEST, TRAIN
 from stowline.model.neighbours import majority, nearest_neighbours, votes_for
 from stowline.model.preprocessor import Preprocessor
@@ -51,12 +51,12 @@ def knn_suggest_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables.parquet(spark, data_dir)
     data = Dataset.prepare(tables)
     encode = data.preprocessor.encode
-    candidates = materialize(pending_candidate_rows(tables), "candidates")
+    queue = placement.pending(tables.receipts)
+    candidates = materialize(contender_rows(tables, queue), "candidates")
     scores = nearest_neighbours(encode(candidates), encode(data.side(TRAIN))).select(
         *PAIR, share(votes_for(F.col("warehouse_id")), F.size("neighbours")).alias("score")
     )
-    queue = placement.pending(tables.receipts)
-    decided = placement.decide(queue, tables.products, candidates.join(scores, PAIR))
+    decided = placement.decide(queue, tables, candidates.join(scores, PAIR))
     return decided.select("receipt_id", "status", "warehouse_id", "score")
 
 

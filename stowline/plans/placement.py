@@ -82,7 +82,7 @@ def best_warehouse_by_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place receipts without a model: where there is room, and their category went most often."""
     tables = Tables.parquet(spark, data_dir)
     queue = placement.pending(tables.receipts)
-    decided = placement.decide(queue, tables.products, scored_by_history(tables, queue))
+    decided = placement.decide(queue, tables, scored_by_history(tables, queue))
     return decided.select("receipt_id", "status", "warehouse_id", "score")
 
 
@@ -111,4 +111,4 @@ def assign_with_reservation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place receipts by history in booking order, each taking up room, so that none overfills."""
     tables = Tables.parquet(spark, data_dir)
     queue = placement.pending(tables.receipts)
-    return reserve(queue, tables.products, scored_by_history(tables, queue))
+    return reserve(queue, tables, scored_by_history(tables, queue))

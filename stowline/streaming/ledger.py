@@ -11,7 +11,7 @@ from stowline.model.features import candidate_rows
 from stowline.model.store import load_model
 from stowline.operators.documents import accepted, rejected
 from stowline.operators.joins import join_skewed
-from stowline.operators.placement import decide, pending
+from stowline.operators.placement import contenders, decide, pending
 from stowline.sources.inbox import overlooked_files, scanned_files
 from stowline.sources.schemas import DELIVERY, DOUBLE, LONG, TEXT, schema_of
 from stowline.sources.scratch import materialize, scratch_folder, write_and_reopen
@@ -77,9 +77,8 @@ def decide_arrivals(
         return write_and_reopen(candidate_rows(tables, None), f"{kept_for_run}/rows")
 
     def place(batch: DataFrame, tag: str) -> None:
-        wanted = batch.select("product_id").distinct()
-        scored = model.score(catalogue().join(wanted, "product_id", "left_semi"))
-        decisions.append(decide(batch, tables.products, scored), tag)
+        scored = model.score(contenders(catalogue(), batch))
+        decisions.append(decide(batch, tables, scored), tag)
 
     run.for_each_batch(pending(receipts).drop("received_on"), decisions, place)
     return decisions

@@ -15,7 +15,7 @@ from tests.support import DAY, assert_rows, write_tables
 def reserve_in_blocks(spark, data_dir, block_rows):
     tables = Tables.parquet(spark, data_dir)
     queue = placement.pending(tables.receipts)
-    return reservation.reserve(queue, tables.products, scored_by_history(tables, queue), block_rows)
+    return reservation.reserve(queue, tables, scored_by_history(tables, queue), block_rows)
 
 
 def test_equals_serving_receipts_in_order(spark, data_dir):

@@ -56,7 +56,7 @@ def decide(tables, scores, **options):
     queue = placement.pending(tables.receipts)
     given = local_frame(tables.spark, scores.items(), "warehouse_id long, score double")
     scored = placement.candidates(tables, queue).join(given, "warehouse_id")
-    decided = placement.decide(queue, tables.products, scored, **options).collect()
+    decided = placement.decide(queue, tables, scored, **options).collect()
     return {(r.receipt_id, r.product_id, r.quantity): (r.status, r.warehouse_id) for r in decided}
 
 
