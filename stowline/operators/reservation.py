@@ -7,8 +7,8 @@ find. A block also reports the range of opening stock for which its decisions wo
 Chaining these short reports shows which blocks hold and gives the others a better guess. When all
 hold, the result is exactly that of serving the queue in order.
 
-Each pass settles at least the first open block. In practice it settles everything up to the next
-warehouse that fills up, so the number of passes follows the warehouses, not the receipts.
+A pass usually settles everything up to the next warehouse that fills up, so a handful suffice. At
+worst, when a leftover of a few units keeps tipping decisions, a pass settles just one more block.
 """
 
 import math
@@ -127,7 +127,14 @@ def _settled(blocks: DataFrame) -> DataFrame:
 
     def trials(tried: DataFrame) -> DataFrame:
         figures = ["opening", "closing", "lowest_opening", "highest_opening"]
-        return _served(tried).select(*_BLOCK, F.col("offers.limit").alias("limits"), *figures)
+        median = F.get(F.sort_array("queue.quantity"), F.shiftright(F.size("queue"), 1))
+        return _served(tried).select(
+            *_BLOCK,
+            *figures,
+            F.col("offers.limit").alias("limits"),
+            F.size("queue").alias("receipts"),
+            median.alias("usual_quantity"),
+        )
 
     reports = trials(blocks)
     schema = f"{reports.schema.toNullable().toDDL()}, handed_over array<long>, holds boolean"
@@ -173,9 +180,11 @@ def _chained(reports: pa.Table) -> pa.Table:
 
 def _stock_left(report: dict, offer: int, units: int, holds: bool) -> int:
     """What a block leaves of an opening stock: exactly if it holds, otherwise a good guess."""
-    closing, limit = report["closing"][offer], report["limits"][offer]
-    shifted = units + closing - report["opening"][offer]
+    opening, closing, limit = (report[name][offer] for name in ("opening", "closing", "limits"))
+    shifted = units + closing - opening
     if holds or limit is None:
         return shifted
-    # A warehouse that is full by the end of a block has forgotten how it began.
-    return closing if closing >= limit else min(shifted, max(limit, units))
+    # A warehouse that refused a delivery by a small margin ran full, and so forgot how it began.
+    if opening - report["lowest_opening"][offer] < report["usual_quantity"]:
+        return min(closing, units + report["usual_quantity"] * report["receipts"])
+    return min(shifted, max(limit, units))

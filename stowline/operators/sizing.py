@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_SMALL_BYTES_PER_CORE = 16 * 2**20
+
 
 class TooManyRowsError(ValueError):
     """Something that has to be small, such as a model's class list, is not."""
@@ -30,13 +32,14 @@ def local_frame(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give costly per-row work to all cores if the scan has too few partitions to reach them.
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small input out to all cores before costly per-row work.
 
-    A large input has enough partitions and is not shuffled.
+    A large input is read in enough partitions anyway, and is not shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return rows.repartition(cores) if estimated_bytes < cores * _SMALL_BYTES_PER_CORE else rows
 
 
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:

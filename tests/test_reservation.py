@@ -11,6 +11,8 @@ from stowline.sources.tables import Tables
 from tests import by_hand
 from tests.support import DAY, assert_rows, write_tables
 
+MIXED_SIZES = [1, 2, 5, 12, 40, 0, -6]
+
 
 def reserve_in_blocks(spark, data_dir, block_rows):
     tables = Tables.parquet(spark, data_dir)
@@ -37,15 +39,19 @@ def test_a_return_frees_room_and_a_refusal_blocks_nobody():
 
 
 @pytest.mark.parametrize(
-    "max_units",
-    [[50, 80, 30], [10**9] * 3, [9_000, 14_000, 7_000], [0, 20_000, None]],
-    ids=["full at once", "never full", "filling up in turn", "partly undefined"],
+    ("max_units", "sizes"),
+    [
+        pytest.param([50, 80, 30], MIXED_SIZES, id="full at once"),
+        pytest.param([10**9] * 3, MIXED_SIZES, id="never full"),
+        pytest.param([9_000, 14_000, 7_000], MIXED_SIZES, id="filling up in turn"),
+        pytest.param([0, 20_000, None], MIXED_SIZES, id="partly undefined"),
+        pytest.param([50, 80, 30], [12, 12, 24, 24, 48, 0, -12], id="never exactly full"),
+    ],
 )
 def test_a_long_queue_settles_in_far_fewer_passes_than_it_has_blocks(
-    spark, tmp_path, monkeypatch, max_units
+    spark, tmp_path, monkeypatch, max_units, sizes
 ):
-    rng = random.Random(5)
-    quantities = rng.choices([1, 2, 5, 12, 40, 0, -6], weights=[9, 9, 9, 9, 4, 1, 1], k=4900)
+    quantities = random.Random(5).choices(sizes, weights=[9, 9, 9, 9, 4, 1, 1], k=4900)
     data_dir = write_tables(
         tmp_path,
         products=[(1, "Botas", "Calzado")],
