@@ -7,7 +7,7 @@ from stowline.functions.capacity import LIMIT_PERCENT
 from stowline.functions.numbers import or_zero
 from stowline.operators import pairs, placement
 from stowline.operators.history import known_pairs
-from stowline.operators.warehouses import listed_as_text
+from stowline.operators.warehouses import with_list_text
 from stowline.sources.schemas import LONG, PAIR, TEXT, schema_of
 from stowline.sources.tables import Tables
 
@@ -42,9 +42,9 @@ def training_rows_from(activity: DataFrame, tables: Tables, plain_sales: bool =
         activity, pairs.capacity_facts(tables.capacities), pairs.stock_facts(tables.inventory)
     )
     units_sold = or_zero("units_sold") * (1 if plain_sales else F.col("receipt_count"))
+    placed = known_pairs(figures.where(F.col("receipt_count") > 0), tables)
     return (
-        known_pairs(figures.where(F.col("receipt_count") > 0), tables)
-        .join(listed_as_text(tables.warehouses), "warehouse_id")
+        with_list_text(placed, tables.warehouses)
         .withColumns({"stock": or_zero("stock"), "units_sold": units_sold})
         .select(*TRAINING_SCHEMA.names)
     )
@@ -52,10 +52,9 @@ def training_rows_from(activity: DataFrame, tables: Tables, plain_sales: bool =
 
 def candidate_rows(tables: Tables, wanted: DataFrame | None) -> DataFrame:
     """The features of each wanted product (all, for ``None``) in each accepting warehouse."""
-    return (
-        placement.candidates(tables, wanted, pairs.sales_facts(tables.sales_history))
-        .join(listed_as_text(tables.warehouses), "warehouse_id")
-        .select(*PAIR, *TEXT_FEATURES, *NUMERIC_FEATURES)
+    figures = placement.candidates(tables, wanted, pairs.sales_facts(tables.sales_history))
+    return with_list_text(figures, tables.warehouses).select(
+        *PAIR, *TEXT_FEATURES, *NUMERIC_FEATURES
     )
 
 

@@ -25,6 +25,7 @@ NEIGHBOURS = 5
 POINTS_PER_CELL = 4096
 QUERIES_PER_TASK = 50_000
 
+_POINTS_PER_LEAF = 128
 _SAMPLES_PER_CELL = 32
 _MAX_SAMPLES = 500_000
 _NEIGHBOUR_LIST = "array<struct<distance:double, product_id:long, warehouse_id:long>>"
@@ -163,7 +164,8 @@ def _search(
 ) -> tuple[pa.Table, np.ndarray]:
     """The queries' neighbours among one cell's points, and the squared distance of the last."""
     local = local.sort_by([(name, "ascending") for name in PAIR])
-    apart, numbers = BoxTree.build(_matrix(local), 64).nearest(_matrix(asking), count, radii)
+    tree = BoxTree.build(_matrix(local), _POINTS_PER_LEAF)
+    apart, numbers = tree.nearest(_matrix(asking), count, radii)
     found = np.isfinite(apart)
     fields = [np.sqrt(apart[found]), *(local[name].to_numpy()[numbers[found]] for name in PAIR)]
     neighbours = pa.StructArray.from_arrays(fields, ["distance", *PAIR])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stowline.functions.categories import MISSING_TEXT, model_token
 from stowline.functions.numbers import or_zero
 from stowline.model.features import NUMERIC_FEATURES, TEXT_FEATURES
-from stowline.operators.sizing import collect_at_most, local_frame
+from stowline.operators.sizing import broadcast_if_small, collect_at_most, local_frame
 from stowline.sources.schemas import INT, LONG, TEXT, schema_of
 
 MAX_FEATURES = 200_000
@@ -115,7 +115,7 @@ class Preprocessor:
         for name, index_column in INDEX_COLUMNS.items():
             known = [(feature.value, feature.feature_index) for feature in self._block(name)]
             schema = schema_of(known_value=TEXT, **{index_column: INT})
-            vocabulary = local_frame(rows.sparkSession, known, schema)
+            vocabulary = broadcast_if_small(local_frame(rows.sparkSession, known, schema))
             matches = _text(name).eqNullSafe(F.col("known_value"))
             rows = rows.join(vocabulary, matches, "left").drop("known_value")
         return rows

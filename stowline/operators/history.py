@@ -7,12 +7,14 @@ from stowline.functions.numbers import or_zero
 from stowline.operators.joins import join_skewed
 from stowline.operators.pairs import pair_figures, receipt_facts
 from stowline.operators.placement import candidates
+from stowline.operators.sizing import broadcast_if_small
 from stowline.sources.tables import Tables
 
 
 def known_pairs(pairs: DataFrame, tables: Tables) -> DataFrame:
     """The pairs whose product and warehouse both exist, with the product's ``category``."""
-    return pairs.join(tables.warehouses, "warehouse_id", "left_semi").join(
+    warehouse_ids = broadcast_if_small(tables.warehouses.select("warehouse_id"))
+    return pairs.join(warehouse_ids, "warehouse_id", "left_semi").join(
         tables.products.select("product_id", "category"), "product_id"
     )
 

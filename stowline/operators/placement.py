@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.functions import capacity
-from stowline.functions.categories import category_key, has_category
+from stowline.functions.categories import has_category
 from stowline.operators.joins import join_skewed
 from stowline.operators.pairs import capacity_facts, pair_figures, stock_facts
-from stowline.operators.warehouses import accepted_tokens, with_accepting_warehouses
+from stowline.operators.warehouses import with_acceptance, with_accepting_warehouses
 from stowline.sources.schemas import PAIR
 from stowline.sources.tables import Tables
 
@@ -87,11 +87,9 @@ def fitting_offers() -> Column:
 
 def with_offers(receipts: DataFrame, tables: Tables, offered: DataFrame) -> DataFrame:
     """Add each receipt's ``offers``, and the ``obstacle`` that rules it out whatever the room."""
-    tokens = accepted_tokens(tables.warehouses).select("token").distinct()
     catalogue = (
-        tables.products.where(has_category(F.col("category")))
-        .join(tokens, category_key(F.col("category")) == F.col("token"), "left")
-        .select("product_id", F.col("token").isNotNull().alias("accepted"))
+        with_acceptance(tables.products.where(has_category(F.col("category"))), tables.warehouses)
+        .select("product_id", "accepted")
         .join(offered, "product_id", "left")
     )
     obstacle = (

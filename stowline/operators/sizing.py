@@ -4,9 +4,11 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_BROADCAST_BYTES = 8 * 2**20
 _SMALL_BYTES_PER_CORE = 16 * 2**20
 
 
@@ -32,14 +34,19 @@ def local_frame(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a join's lookup side for broadcast if its size allows; otherwise it is shuffled."""
+    return F.broadcast(rows) if _estimated_bytes(rows) <= _BROADCAST_BYTES else rows
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores before costly per-row work.
 
     A large input is read in enough partitions anyway, and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows.repartition(cores) if estimated_bytes < cores * _SMALL_BYTES_PER_CORE else rows
+    is_small = _estimated_bytes(rows) < cores * _SMALL_BYTES_PER_CORE
+    return rows.repartition(cores) if is_small else rows
 
 
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
@@ -50,3 +57,8 @@ def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     spark = rows.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """Catalyst's size estimate, which comes from file sizes and runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

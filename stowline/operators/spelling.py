@@ -9,7 +9,6 @@ cost more than cutting its members again, they are blocked again by the same rul
 that was left out. So no match is missed, and the pairs compared grow in step with the texts.
 """
 
-from functools import reduce
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
@@ -37,7 +36,7 @@ _PROBE_CUTS = [
 
 
 def close_pairs(probes: DataFrame, targets: DataFrame, pair_cost: int = PAIR_COST) -> DataFrame:
-    """The id and text of every ``probe_`` and ``target_`` whose ``edit_distance`` is at most two.
+    """All close pairs, as ``probe_id``, ``target_id``, their texts and their ``edit_distance``.
 
     Both inputs have an ``id`` and a ``text``, each unique and never null. They are read several
     times, and ``probes`` should be the smaller one.
@@ -53,34 +52,40 @@ def close_pairs(probes: DataFrame, targets: DataFrame, pair_cost: int = PAIR_COS
 def block_mates(probes: DataFrame, targets: DataFrame, pair_cost: int = PAIR_COST) -> DataFrame:
     """The pairs of ``probe_id`` and ``target_id`` that are worth comparing."""
     probes, targets = (side.withColumn("block", F.lit(0)) for side in (probes, targets))
-    found = []
-    while True:
-        probe_keys = materialize(_blocks(probes, _PROBE_CUTS), "probe-keys")
-        target_keys = _blocks(targets, _TARGET_CUTS).join(probe_keys, "block", "left_semi")
-        target_keys = materialize(target_keys, "target-keys")
-        crowded = materialize(_crowded(probe_keys, target_keys, pair_cost), "crowded")
-        roomy = target_keys.join(crowded, "block", "left_anti")
-        found.append(
-            probe_keys.select("block", F.col("id").alias("probe_id")).join(
-                roomy.select("block", F.col("id").alias("target_id")), "block"
-            )
-        )
-        if crowded.isEmpty():
-            return reduce(DataFrame.union, found).select("probe_id", "target_id").distinct()
-        probes, targets = (
-            materialize(keys.join(crowded, "block", "left_semi").distinct(), "left-out")
-            for keys in (probe_keys, target_keys)
-        )
+    return _mates(probes, targets, pair_cost).select("probe_id", "target_id").distinct()
+
+
+def _mates(probes: DataFrame, targets: DataFrame, pair_cost: int) -> DataFrame:
+    """Pair texts by block. Each level of recursion works on a quarter of the text before it."""
+    probe_keys = materialize(_blocks(probes, _PROBE_CUTS), "probe-keys")
+    probed = probe_keys.groupBy("block").agg(F.count("*").alias("probes"))
+    target_keys = join_skewed(_blocks(targets, _TARGET_CUTS), probed, "block")
+    target_keys = materialize(target_keys, "target-keys")
+
+    def paired(keys: DataFrame) -> DataFrame:
+        probe_ids = probe_keys.select("block", F.col("id").alias("probe_id"))
+        return join_skewed(keys.select("block", F.col("id").alias("target_id")), probe_ids, "block")
+
+    crowded = _crowded(target_keys, pair_cost)
+    if crowded.isEmpty():
+        return paired(target_keys)
+    crowded = materialize(crowded, "crowded")
+    left_out = (
+        materialize(join_skewed(keys, crowded, "block", "left_semi").distinct(), "left-out")
+        for keys in (probe_keys, target_keys)
+    )
+    roomy = join_skewed(target_keys, crowded, "block", "left_anti")
+    return paired(roomy).union(_mates(*left_out, pair_cost))
 
 
-def _crowded(probe_keys: DataFrame, target_keys: DataFrame, pair_cost: int) -> DataFrame:
+def _crowded(target_keys: DataFrame, pair_cost: int) -> DataFrame:
+    """The blocks that are cheaper to cut again than to compare."""
     probes, targets = F.col("probes"), F.col("targets")
     cutting_cost = probes * len(_PROBE_CUTS) + targets * len(_TARGET_CUTS)
     return (
         target_keys.where("divisible")
-        .groupBy("block")
+        .groupBy("block", "probes")
         .agg(F.count("*").alias("targets"))
-        .join(probe_keys.groupBy("block").agg(F.count("*").alias("probes")), "block")
         .where(probes.cast("double") * targets * pair_cost > cutting_cost)
         .select("block")
     )

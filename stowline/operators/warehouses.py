@@ -1,10 +1,11 @@
 """Which warehouses accept which products. The master's lists may be text or native arrays."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from stowline.functions.categories import category_key, category_tokens, list_as_text
+from stowline.operators.sizing import broadcast_if_small
 
 
 def accepted_tokens(warehouses: DataFrame) -> DataFrame:
@@ -15,14 +16,23 @@ def accepted_tokens(warehouses: DataFrame) -> DataFrame:
 
 def with_accepting_warehouses(rows: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Repeat each row for every ``warehouse_id`` that accepts its ``category``."""
-    listed = category_key(F.col("category")) == F.col("token")
-    return rows.join(accepted_tokens(warehouses), listed).drop("token")
+    return rows.join(broadcast_if_small(accepted_tokens(warehouses)), _is_listed()).drop("token")
+
+
+def with_acceptance(rows: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """Add ``accepted``: whether any warehouse accepts the row's ``category``."""
+    tokens = broadcast_if_small(accepted_tokens(warehouses).select("token").distinct())
+    accepted = F.col("token").isNotNull().alias("accepted")
+    return rows.join(tokens, _is_listed(), "left").select(*rows.columns, accepted)
 
 
 def accepted_nowhere(rows: DataFrame, warehouses: DataFrame) -> DataFrame:
-    """The rows whose ``category`` no warehouse accepts."""
-    listed = category_key(F.col("category")) == F.col("token")
-    return rows.join(accepted_tokens(warehouses).select("token"), listed, "left_anti")
+    return with_acceptance(rows, warehouses).where(~F.col("accepted")).drop("accepted")
+
+
+def with_list_text(rows: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """Add the ``accepted_categories`` text of each row's warehouse, dropping unknown ones."""
+    return rows.join(broadcast_if_small(listed_as_text(warehouses)), "warehouse_id")
 
 
 def listed_as_text(warehouses: DataFrame) -> DataFrame:
@@ -36,3 +46,7 @@ def listed_as_text(warehouses: DataFrame) -> DataFrame:
 def for_every_warehouse(counts: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Counts per ``warehouse_id`` for exactly the warehouses of the master; 0 where missing."""
     return warehouses.select("warehouse_id").join(counts, "warehouse_id", "left").fillna(0)
+
+
+def _is_listed() -> Column:
+    return category_key(F.col("category")) == F.col("token")

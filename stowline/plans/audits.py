@@ -11,6 +11,7 @@ from stowline.operators import pairs
 from stowline.operators.joins import join_skewed
 from stowline.operators.numbering import number_within
 from stowline.operators.placement import INVALID_QUANTITY, NO_CAPACITY, NO_CATEGORY
+from stowline.operators.sizing import broadcast_if_small
 from stowline.operators.updates import latest_requests
 from stowline.sources.schemas import DELIVERY, PAIR
 from stowline.sources.tables import Tables
@@ -173,6 +174,6 @@ def _with_category_fault(placements: DataFrame, tables: Tables) -> DataFrame:
     )
     return (
         join_skewed(placements, tables.products, "product_id", "left")
-        .join(lists, "warehouse_id", "left")
+        .join(broadcast_if_small(lists), "warehouse_id", "left")
         .select(*placements.columns, fault.alias("fault"))
     )

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,20 +20,26 @@ ROWS, REPORT = "rows", "report"
 # After this many changes the table is written out whole again, which keeps reads simple.
 CHANGES_PER_SNAPSHOT = 50
 
+
+class Layout(NamedTuple):
+    key: list[str]
+    schema: StructType
+
+
 # Receipts, with the document that each came from and the update that last set its warehouse.
-LEDGER_SCHEMA = StructType(
-    [*SCHEMAS["receipts"], *schema_of(path=TEXT, update_id=LONG, issued_at=TIMESTAMP)]
+LEDGER = Layout(
+    ["receipt_id"],
+    StructType([*SCHEMAS["receipts"], *schema_of(path=TEXT, update_id=LONG, issued_at=TIMESTAMP)]),
 )
 
 
 class WrittenTable:
     """A table made of its latest snapshot and the appends and upserts published since."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: Sequence[str]):
+    def __init__(self, spark: SparkSession, root: str, layout: Layout):
         self.spark = spark
         self.root = root
-        self.schema = schema
-        self.key = list(key)
+        self.key, self.schema = layout
         self._log = CommitLog(spark, root)
 
     @property
@@ -126,5 +132,4 @@ class WrittenTable:
 
 def open_ledger(root: str, receipts: DataFrame) -> WrittenTable:
     """The receipts table that the jobs write to. A new one starts as a copy of ``receipts``."""
-    ledger = WrittenTable(receipts.sparkSession, root, LEDGER_SCHEMA, ["receipt_id"])
-    return ledger.start_from(receipts)
+    return WrittenTable(receipts.sparkSession, root, LEDGER).start_from(receipts)

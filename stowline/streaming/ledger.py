@@ -16,10 +16,12 @@ from stowline.sources.inbox import overlooked_files, scanned_files
 from stowline.sources.schemas import DELIVERY, DOUBLE, LONG, TEXT, schema_of
 from stowline.sources.scratch import materialize, scratch_folder, write_and_reopen
 from stowline.sources.tables import Tables
-from stowline.sources.written import WrittenTable
+from stowline.sources.written import Layout, WrittenTable
 from stowline.streaming.runner import StreamRun, arriving_files
 
-DECISION_SCHEMA = schema_of(receipt_id=LONG, status=TEXT, warehouse_id=LONG, score=DOUBLE)
+DECISIONS = Layout(
+    ["receipt_id"], schema_of(receipt_id=LONG, status=TEXT, warehouse_id=LONG, score=DOUBLE)
+)
 
 
 def book_files(files: DataFrame, products: DataFrame, ledger: WrittenTable, run: StreamRun) -> None:
@@ -68,7 +70,7 @@ def decide_arrivals(
     """Decide each arriving pending receipt once with the saved model, into a table of decisions."""
     spark = tables.spark
     model = load_model(spark, model_dir)
-    decisions = WrittenTable(spark, target_dir, DECISION_SCHEMA, ["receipt_id"])
+    decisions = WrittenTable(spark, target_dir, DECISIONS)
     kept_for_run = scratch_folder(spark, "candidates")
 
     @cache

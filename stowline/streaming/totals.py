@@ -18,22 +18,29 @@ from stowline.operators.placement import pending
 from stowline.operators.warehouses import accepted_nowhere
 from stowline.sources.schemas import DATE, INT, LONG, PAIR, TEXT, schema_of
 from stowline.sources.tables import Tables
-from stowline.sources.written import WrittenTable
+from stowline.sources.written import Layout, WrittenTable
 from stowline.streaming.runner import StreamRun
 
-SALES_SCHEMA = schema_of(warehouse_id=LONG, product_id=LONG, sale_count=LONG, units_sold=LONG)
-WAIT_SCHEMA = schema_of(receipt_id=LONG, update_id=LONG, warehouse_id=LONG, days_waited=INT)
-INTAKE_SCHEMA = schema_of(
-    received_on=DATE, category=TEXT, receipt_count=LONG, pending_count=LONG, units=LONG
+SALES_TOTALS = Layout(
+    PAIR, schema_of(warehouse_id=LONG, product_id=LONG, sale_count=LONG, units_sold=LONG)
 )
-ALERT_SCHEMA = schema_of(
-    category=TEXT, receipt_count=LONG, units=LONG, first_receipt_id=LONG, oldest_on=DATE
+TRAINING_SET = Layout(PAIR, TRAINING_SCHEMA)
+WAITING_TIMES = Layout(
+    ["receipt_id"], schema_of(receipt_id=LONG, update_id=LONG, warehouse_id=LONG, days_waited=INT)
+)
+DAILY_INTAKE = Layout(
+    ["received_on", "category"],
+    schema_of(received_on=DATE, category=TEXT, receipt_count=LONG, pending_count=LONG, units=LONG),
+)
+CATEGORY_ALERTS = Layout(
+    ["category"],
+    schema_of(category=TEXT, receipt_count=LONG, units=LONG, first_receipt_id=LONG, oldest_on=DATE),
 )
 
 
 def keep_sales_totals(sales: DataFrame, target_dir: str, run: StreamRun) -> WrittenTable:
     """Keep each pair's number of sales and units sold."""
-    target = WrittenTable(sales.sparkSession, target_dir, SALES_SCHEMA, PAIR)
+    target = WrittenTable(sales.sparkSession, target_dir, SALES_TOTALS)
     totals = (
         pairs.with_both_ids(sales)
         .groupBy(*PAIR)
@@ -47,7 +54,7 @@ def keep_training_rows(
     receipts: DataFrame, sales: DataFrame, tables: Tables, target_dir: str, run: StreamRun
 ) -> WrittenTable:
     """Keep the training rows. Sales that come before a pair's first receipt wait in the state."""
-    target = WrittenTable(tables.spark, target_dir, TRAINING_SCHEMA, PAIR)
+    target = WrittenTable(tables.spark, target_dir, TRAINING_SET)
     activity = pairs.pair_figures(pairs.sales_facts(sales), pairs.receipt_facts(receipts))
 
     def with_features(changed: DataFrame) -> DataFrame:
@@ -69,7 +76,7 @@ def keep_waiting_times(
     Both streams feed one aggregation, whose state is one row per receipt however many updates
     there are; a stream-to-stream join would have to remember them all.
     """
-    target = WrittenTable(receipts.sparkSession, target_dir, WAIT_SCHEMA, ["receipt_id"])
+    target = WrittenTable(receipts.sparkSession, target_dir, WAITING_TIMES)
     events = pairs.stack(
         pending(receipts).select("receipt_id", "received_on", F.lit(True).alias("booked")),
         updates.usable(requests).select("receipt_id", updates.request().alias("first")),
@@ -93,8 +100,7 @@ def keep_daily_intake(
     receipts: DataFrame, products: DataFrame, target_dir: str, run: StreamRun
 ) -> WrittenTable:
     """Keep receipts and units per delivery day and lower-cased category."""
-    spark = receipts.sparkSession
-    target = WrittenTable(spark, target_dir, INTAKE_SCHEMA, ["received_on", "category"])
+    target = WrittenTable(receipts.sparkSession, target_dir, DAILY_INTAKE)
     combine = {"receipt_count": F.sum, "pending_count": F.sum, "units": F.sum}
 
     def add(batch: DataFrame, tag: str) -> None:
@@ -116,7 +122,7 @@ def keep_category_alerts(
     receipts: DataFrame, tables: Tables, target_dir: str, run: StreamRun
 ) -> WrittenTable:
     """Keep one alert per category that has pending receipts and that no warehouse accepts."""
-    target = WrittenTable(tables.spark, target_dir, ALERT_SCHEMA, ["category"])
+    target = WrittenTable(tables.spark, target_dir, CATEGORY_ALERTS)
     combine = {
         "receipt_count": F.sum,
         "units": F.sum,

@@ -27,6 +27,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     }
     os.environ.setdefault("SPARK_DRIVER_MEMORY", "6g")
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:+UseParallelGC")
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -1,11 +1,13 @@
 """The physical plans have the shape that large, skewed tables need."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 
 from stowline.operators.joins import join_skewed
-from stowline.plans import audits, capacity, documents, features, placement
-from tests.support import DAY, NOON, add_rows, receipt_text, write_tables
+from stowline.plans import audits, capacity, documents, features, placement, placement_sql
+from tests.support import DAY, NOON, add_rows, assert_matches_sql, receipt_text, write_tables
 
 HOT = 1
 
@@ -49,13 +51,23 @@ def physical_plan(rows: DataFrame) -> str:
         audits.unreachable_products,
     ],
 )
-def test_a_hot_key_is_split_and_nothing_has_to_be_broadcast(spark, skewed_dir, configure, query):
+def test_a_hot_key_is_split_and_only_the_master_is_broadcast(spark, skewed_dir, configure, query):
     configure(AS_IF_LARGE)
     rows = query(spark, skewed_dir)
     rows.collect()
     plan = physical_plan(rows)
     assert "skew=true" in plan
-    assert not any(step in plan for step in ["Broadcast", "CartesianProduct", "SinglePartition"])
+    assert not any(step in plan for step in ["NestedLoop", "CartesianProduct", "SinglePartition"])
+    broadcast_keys = re.findall(r"BroadcastHashJoin \[.*?\], \[(.*?)#\d+L?\]", plan)
+    assert set(broadcast_keys) <= {"token", "warehouse_id"}
+
+
+def test_a_master_too_large_to_broadcast_is_shuffled(spark, odd_dir, configure, monkeypatch):
+    configure(AS_IF_LARGE)
+    monkeypatch.setattr("stowline.operators.sizing._BROADCAST_BYTES", 0)
+    rows = placement.best_warehouse_by_history(spark, odd_dir)
+    assert_matches_sql(rows, odd_dir, placement_sql.BEST_BY_HISTORY)
+    assert "Broadcast" not in physical_plan(rows)
 
 
 def test_each_pdf_is_decoded_once_even_under_a_filter(spark, odd_dir):

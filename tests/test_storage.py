@@ -14,7 +14,7 @@ from stowline.sources import files, written
 from stowline.sources.commits import ConcurrentWriteError
 from stowline.sources.schemas import LONG, TEXT, schema_of
 from stowline.sources.scratch import scratch_folder, scratch_scope
-from stowline.sources.written import WrittenTable, open_ledger
+from stowline.sources.written import Layout, WrittenTable, open_ledger
 from tests.support import assert_rows
 
 SCHEMA = schema_of(id=LONG, value=TEXT)
@@ -22,7 +22,7 @@ SCHEMA = schema_of(id=LONG, value=TEXT)
 
 @pytest.fixture
 def reopen(spark, tmp_path):
-    return lambda: WrittenTable(spark, str(tmp_path / "my table [1]"), SCHEMA, ["id"])
+    return lambda: WrittenTable(spark, str(tmp_path / "my table [1]"), Layout(["id"], SCHEMA))
 
 
 @pytest.fixture
