@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stowline.functions.numbers import LONG_MAX, LONG_MIN
 from stowline.model.box_tree import UNSEEN, BoxTree
 from stowline.model.preprocessor import ENCODED_COLUMNS
-from stowline.operators.sizing import collect_at_most, fan_out
+from stowline.operators.sizing import collect_at_most, task_count
 from stowline.sources.schemas import PAIR
 from stowline.sources.scratch import materialize
 
@@ -139,11 +139,12 @@ def _by_cell(
 ) -> DataFrame:
     """Bring each cell's queries and points together, salting a popular cell over several tasks."""
     demand = queries.groupBy("cell").agg(F.ceil(F.count("*") / task_size).alias("salts"))
+    tasks = task_count(queries, points)
 
     def salted(side: DataFrame, salt: Column) -> GroupedData:
         # There is one row of demand per cell, and no more cells than sampled points.
         side = side.join(F.broadcast(demand), "cell").withColumn("salt", salt).drop("salts")
-        return fan_out(side, "cell", "salt").groupBy("cell", "salt")
+        return side.repartition(tasks, "cell", "salt").groupBy("cell", "salt")
 
     one_salt = F.pmod(F.hash(*PAIR), "salts")
     every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))

@@ -23,7 +23,7 @@ from stowline.functions.numbers import LONG_MAX, LONG_MIN, quotient
 from stowline.operators import placement
 from stowline.operators.joins import join_skewed
 from stowline.operators.numbering import number_within
-from stowline.operators.sizing import fan_out
+from stowline.operators.sizing import task_count
 from stowline.sources.scratch import materialize
 from stowline.sources.tables import Tables
 
@@ -107,7 +107,7 @@ def _opened_blocks(queued: DataFrame, offered: DataFrame, block_rows: int) -> Da
     long = number_within(
         join_skewed(queued, busy, "product_id", "left_semi"), ["product_id"], "receipt_id", "turn"
     ).withColumn("block", quotient(F.col("turn") - 1, block_rows))
-    blocks = materialize(_gathered(fan_out(long, *_BLOCK), offered), "blocks")
+    blocks = materialize(_gathered(long.repartition(task_count(long), *_BLOCK), offered), "blocks")
     return _gathered(short, offered).unionByName(_settled(blocks))
 
 

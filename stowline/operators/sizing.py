@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 _BROADCAST_BYTES = 8 * 2**20
 _SMALL_BYTES_PER_CORE = 16 * 2**20
+_LEAST_BYTES_PER_TASK = 2**20
 
 
 class TooManyRowsError(ValueError):
@@ -35,8 +36,8 @@ def local_frame(
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a join's lookup side for broadcast if its size allows; otherwise it is shuffled."""
-    return F.broadcast(rows) if _estimated_bytes(rows) <= _BROADCAST_BYTES else rows
+    """Mark a lookup from one table for broadcast if that table is small; else it is shuffled."""
+    return F.broadcast(rows) if _input_bytes(rows) <= _BROADCAST_BYTES else rows
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -45,20 +46,21 @@ def spread(rows: DataFrame) -> DataFrame:
     A large input is read in enough partitions anyway, and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = _estimated_bytes(rows) < cores * _SMALL_BYTES_PER_CORE
-    return rows.repartition(cores) if is_small else rows
+    return rows.repartition(cores) if _input_bytes(rows) < cores * _SMALL_BYTES_PER_CORE else rows
 
 
-def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition rows by key for work whose cost is computing time rather than bytes.
+def task_count(*inputs: DataFrame) -> int:
+    """How many partitions to ask for when the cost is computing time rather than bytes.
 
     Adaptive execution merges partitions by size, which would leave such work to a few cores.
     """
-    spark = rows.sparkSession
+    spark = inputs[0].sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    worthwhile = sum(map(_input_bytes, inputs)) // _LEAST_BYTES_PER_TASK
+    return max(min(configured, worthwhile), spark.sparkContext.defaultParallelism)
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """Catalyst's size estimate, which comes from file sizes and runs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the files that a frame reads. This runs no job."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
