@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stowline.operators.sizing import task_count
 from stowline.plans.trial import trial_ledger, trial_model_dir
 from stowline.sources.schemas import DELIVERY, SCHEMAS
 from stowline.sources.scratch import scratch_folder
@@ -51,14 +52,16 @@ def incremental_assign(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's sales total, kept current so that scoring need not reread the history."""
     sales = arriving_tables(spark, data_dir).sales_history
-    return totals.keep_sales_totals(sales, _new_target(spark), _new_run(spark)).read()
+    run = _new_run(spark, Tables.parquet(spark, data_dir).sales_history)
+    return totals.keep_sales_totals(sales, _new_target(spark), run).read()
 
 
 def stream_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table, kept current as receipts and sales arrive."""
     tables, arriving = Tables.parquet(spark, data_dir), arriving_tables(spark, data_dir)
+    run = _new_run(spark, tables.receipts, tables.sales_history)
     return totals.keep_training_rows(
-        arriving.receipts, arriving.sales_history, tables, _new_target(spark), _new_run(spark)
+        arriving.receipts, arriving.sales_history, tables, _new_target(spark), run
     ).read()
 
 
@@ -80,14 +83,17 @@ def stream_category_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_time_to_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days each pending receipt waited for its first warehouse decision."""
-    arriving = arriving_tables(spark, data_dir)
+    tables, arriving = Tables.parquet(spark, data_dir), arriving_tables(spark, data_dir)
+    run = _new_run(spark, tables.receipts, tables.assignment_updates)
     return totals.keep_waiting_times(
-        arriving.receipts, arriving.assignment_updates, _new_target(spark), _new_run(spark)
+        arriving.receipts, arriving.assignment_updates, _new_target(spark), run
     ).read()
 
 
-def _new_run(spark: SparkSession) -> StreamRun:
-    return StreamRun(scratch_folder(spark, "checkpoint"))
+def _new_run(spark: SparkSession, *feeding_state: DataFrame) -> StreamRun:
+    """A first and only run, so its state can be sized by the tables that feed it."""
+    partitions = task_count(*feeding_state) if feeding_state else None
+    return StreamRun(scratch_folder(spark, "checkpoint"), state_partitions=partitions)
 
 
 def _new_target(spark: SparkSession) -> str:

@@ -27,6 +27,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_RELEASE_STATE = "spark.sql.streaming.stateStore.unloadOnCommit"
 
 
 def arriving_tables(spark: SparkSession, data_dir: str) -> Tables:
@@ -55,10 +56,12 @@ class StreamRun:
 
     Without ``poll`` it ends once all input that has arrived is processed. With an interval such as
     ``"1 minute"`` it goes on watching. Either way, the next run resumes where this one ended.
+    ``state_partitions`` is fixed by the first run; it defaults to the session's shuffle partitions.
     """
 
     checkpoint_dir: str
     poll: str | None = None
+    state_partitions: int | None = None
 
     def for_each_batch(
         self, rows: DataFrame, target: WrittenTable, apply: Callable[[DataFrame, str], object]
@@ -75,7 +78,7 @@ class StreamRun:
                 with scratch_scope(spark):
                     apply(batch, tag)
 
-        self._run(rows, "append", handle)
+        self._run(rows, "append", handle, {})
 
     def upsert_totals(
         self,
@@ -94,18 +97,26 @@ class StreamRun:
                 rows = finish(materialize(batch, "totals", spark)) if finish else batch
                 target.refresh().upsert(rows, _tag(spark, batch_id))
 
-        self._run(totals, "update", handle, _STATE_SETTINGS)
+        self._run(totals, "update", handle, self._state_settings(spark))
+
+    def _state_settings(self, spark: SparkSession) -> dict[str, str]:
+        # A run that ends would otherwise leave its state stores open on the executors.
+        wanted = {**_STATE_SETTINGS, _RELEASE_STATE: "false" if self.poll else "true"}
+        settings = {name: spark.conf.get(name, value) for name, value in wanted.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        return settings
 
     def _run(
         self,
         rows: DataFrame,
         mode: str,
         handle: Callable[[DataFrame, int], None],
-        defaults: Mapping[str, str] | None = None,
+        settings: Mapping[str, str],
     ) -> None:
         trigger = {"processingTime": self.poll} if self.poll else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(handle)
-        with _defaults(rows.sparkSession, defaults or {}):
+        with _configured(rows.sparkSession, settings):
             query = writer.start(checkpointLocation=self.checkpoint_dir)
         try:
             query.awaitTermination()
@@ -118,13 +129,16 @@ def _tag(spark: SparkSession, batch_id: int) -> str:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the user has not chosen. A stream copies them as it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of the block. A stream copies them as it starts."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

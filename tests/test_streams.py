@@ -215,6 +215,15 @@ def test_batches_are_planned_adaptively_so_that_hot_keys_are_split(spark, odd_di
     assert settings == ["true"]
 
 
+def test_state_is_partitioned_as_asked_and_the_session_is_left_alone(
+    spark, odd_dir, target, tmp_path
+):
+    before, run = spark.conf.getAll, StreamRun(str(tmp_path / "progress"), state_partitions=3)
+    totals.keep_sales_totals(arriving_tables(spark, odd_dir).sales_history, target, run)
+    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == 3
+    assert spark.conf.getAll == before
+
+
 def test_booking_queries_return_the_appended_receipts(spark, sample_dir):
     files = streams.incremental_ingest(spark, sample_dir)
     assert_each_accepted_file_is_booked_once(files, sample_dir)
