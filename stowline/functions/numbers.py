@@ -28,6 +28,12 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def saturating_product(figure: Column, count: Column) -> Column:
+    """``figure * count`` for a positive count, stopping at the ends of the 64-bit range."""
+    end = F.when(figure < 0, LONG_MIN).otherwise(LONG_MAX)
+    return F.coalesce(F.try_multiply(figure, count), end)
+
+
 def utc_day(moment: Column | str) -> Column:
     """The UTC calendar day of a timestamp, whatever the session's time zone."""
     micros = F.unix_micros(moment)

@@ -36,7 +36,8 @@ def training_sales_skew(spark: SparkSession, data_dir: str) -> DataFrame:
         pairs.sales_facts(tables.sales_history), pairs.receipt_facts(tables.receipts)
     )
     plain = or_zero("units_sold")
-    inflated = plain * F.col("receipt_count")
+    # The inflated total can outgrow 64 bits. It is then null, but its ratio is still given.
+    inflated = plain.cast("decimal(19,0)") * F.col("receipt_count")
     return (
         known_pairs(figures.where(F.col("receipt_count") > 0), tables)
         .groupBy("warehouse_id")
@@ -44,10 +45,10 @@ def training_sales_skew(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("pair_count"),
             F.count_if(inflated != plain).alias("inflated_pairs"),
             F.sum(plain).alias("plain_units"),
-            F.sum(inflated).alias("training_units"),
+            F.sum(inflated).try_cast("long").alias("training_units"),
             F.max("receipt_count").alias("max_receipts"),
+            F.try_divide(F.sum(inflated).cast("double"), F.sum(plain)).alias("inflation"),
         )
-        .withColumn("inflation", F.try_divide("training_units", "plain_units"))
     )
 
 

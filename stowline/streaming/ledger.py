@@ -36,10 +36,22 @@ def book_files(files: DataFrame, products: DataFrame, ledger: WrittenTable, run:
 def book_folder(
     spark: SparkSession, folder: str, products: DataFrame, ledger: WrittenTable, run: StreamRun
 ) -> None:
-    """``book_files`` for a real folder. Files that streams cannot see are swept at each start."""
-    unreported = overlooked_files(spark, folder).join(rejected_so_far(ledger), "path", "left_anti")
-    ingest_files(unreported, products, ledger, once=True)
-    book_files(arriving_files(spark, folder), products, ledger, run)
+    """``book_files`` for a real folder, into which files must be moved once they are complete.
+
+    The few files that a stream cannot see are swept up at the start and, if polling, by each batch.
+    """
+
+    def sweep() -> None:
+        unseen = overlooked_files(spark, folder).join(rejected_so_far(ledger), "path", "left_anti")
+        ingest_files(unseen, products, ledger, once=True)
+
+    def book(batch: DataFrame, tag: str) -> None:
+        ingest_files(batch, products, ledger, once=True, tag=tag)
+        if run.poll:
+            sweep()
+
+    sweep()
+    run.for_each_batch(arriving_files(spark, folder), ledger, book)
 
 
 def book_new_deliveries(

@@ -11,6 +11,7 @@ from stowline.functions.categories import category_tokens, list_as_text
 from stowline.model.features import candidate_rows, training_rows
 from stowline.operators import placement
 from stowline.operators.sizing import local_frame
+from stowline.plans.profiles import training_sales_skew
 from stowline.sources.tables import Tables
 from tests.support import DAY, assert_rows, write_tables
 
@@ -84,6 +85,20 @@ def test_training_counts_sales_once_per_receipt_but_scoring_does_not(tables):
     assert_rows(candidate_rows(tables, None).select(figures), [*plain, (2, 10, 0, 0, 0, 0)])
 
 
+def test_inflated_sales_beyond_64_bits_do_not_stop_training(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        products=[(1, "a", "Ropa")],
+        warehouses=[(1, "Ropa"), (2, "Ropa")],
+        sales_history=[(1, 1, 2**62), (2, 1, -(2**62))],
+        receipts=[(number, 1, 1, DAY, 1 + number % 2) for number in range(6)],
+    )
+    rows = training_rows(Tables.parquet(spark, data_dir))
+    assert_rows(rows.select("warehouse_id", "units_sold"), [(1, 2**63 - 1), (2, -(2**63))])
+    skew = training_sales_skew(spark, data_dir)
+    assert_rows(skew.select("training_units", "inflation"), [(None, 3.0)] * 2)
+
+
 def test_lists_are_split_without_being_parsed(spark):
     expected = {
         '["Calzado", "Ropa"]': ["calzado", "ropa"],

@@ -3,6 +3,8 @@
 import datetime
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -24,7 +26,9 @@ from tests.support import (
     add_rows,
     assert_matches_sql,
     assert_rows,
+    pdf_of,
     read_table,
+    receipt_text,
     sql_rows,
     write_inbox,
 )
@@ -205,6 +209,33 @@ def test_a_real_folder_is_booked_once_even_if_the_checkpoint_is_lost(
     assert ledger.commits == commits
 
 
+def test_a_polling_stream_books_files_that_arrive_while_it_runs(spark, odd, ledger, tmp_path):
+    inbox, run = tmp_path / "inbox", StreamRun(str(tmp_path / "progress"), poll="1 second")
+    inbox.mkdir()
+
+    def deliver_and_wait(names):
+        for name in names:
+            (tmp_path / name).write_bytes(pdf_of(receipt_text()))
+            (tmp_path / name).rename(inbox / name)
+        while not (spark.streams.active or watching.done()):
+            time.sleep(0.1)
+        # The first wait may end on a listing that began just before the delivery.
+        for _ in range(2):
+            spark.streams.active[0].processAllAvailable()
+
+    with ThreadPoolExecutor() as threads:
+        arguments = spark, str(inbox), odd.products, ledger, run
+        watching = threads.submit(ledger_streams.book_folder, *arguments)
+        try:
+            deliver_and_wait(["a.pdf"])
+            deliver_and_wait(["_b.pdf", "c.pdf"])
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+            watching.result()
+    assert_rows(ledger.read().select("path").dropna(), zip(["a.pdf", "_b.pdf", "c.pdf"]))
+
+
 def test_batches_are_planned_adaptively_so_that_hot_keys_are_split(spark, odd_dir, ledger, run):
     settings = []
     run.for_each_batch(
