@@ -1,10 +1,12 @@
-"""Joins that stay parallel when one key holds a large part of the rows."""
+"""Joins that stay parallel on a hot key, and a filter that spares most rows their shuffle."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+FILTER_WORDS = 2**21
+_BITS_PER_KEY = 4
 _ROUTE = "join_route"
 
 
@@ -28,3 +30,39 @@ def join_skewed(
         .join(lookup.withColumn(_ROUTE, route), [*keys, _ROUTE], how)
         .drop(_ROUTE)
     )
+
+
+class KeyFilter:
+    """A Bloom filter of the values in a one-column frame, applied to rows where they are read.
+
+    It is a table of at most ``words`` 64-bit words, so it may be broadcast however many keys there
+    are. It never misses a key, null included. At the default size it lets through about 0.5% of the
+    other values for 10 million keys, and 12% for 30 million, so an exact join has to follow.
+    """
+
+    def __init__(self, keys: DataFrame, words: int = FILTER_WORDS):
+        (field,) = keys.schema
+        self._type, self._words = field.dataType, words
+        word, mask = self._locate(keys[0])
+        self._table = keys.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+
+    def possible(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows that have one of the keys, and a few others."""
+        return self._probe(rows, key, "left_semi")
+
+    def absent(self, rows: DataFrame, key: str) -> DataFrame:
+        """Exactly the rows that ``possible`` leaves out. None of them has one of the keys."""
+        return self._probe(rows, key, "left_anti")
+
+    def _probe(self, rows: DataFrame, key: str, how: str) -> DataFrame:
+        word, mask = self._locate(rows[key].cast(self._type))
+        table = F.broadcast(self._table)
+        return rows.join(table, (table.word == word) & (table.bits.bitwiseAND(mask) == mask), how)
+
+    def _locate(self, key: Column) -> tuple[Column, Column]:
+        code, one = F.xxhash64(key), F.lit(1).cast("long")
+        mask = F.lit(0).cast("long")
+        for n in range(1, _BITS_PER_KEY + 1):
+            bit = F.shiftrightunsigned(code, 64 - 6 * n).bitwiseAND(63).cast("int")
+            mask = mask.bitwiseOR(F.call_function("shiftleft", one, bit))
+        return F.pmod(code, F.lit(self._words)), mask

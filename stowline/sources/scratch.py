@@ -6,7 +6,7 @@ folders are ever removed: when the application ends, or earlier inside a ``scrat
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stowline.sources import files
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
 
 
@@ -54,6 +55,23 @@ def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None
     return write_and_reopen(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows", spark)
 
 
+def materialize_steps(
+    spark: SparkSession, purpose: str, steps: Callable[[], DataFrame]
+) -> DataFrame:
+    """Materialize what ``steps`` returns, and free the tables and shuffle files made on the way.
+
+    Spark would otherwise hold on to shuffle files until its next full garbage collection.
+    """
+    path = f"{scratch_folder(spark, purpose)}/rows"
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        with scratch_scope(spark):
+            return write_and_reopen(steps(), path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
