@@ -8,7 +8,7 @@ a quantity fits exactly when it is at most that. Missing figures must already be
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stowline.functions.numbers import LONG_MAX, quotient
+from stowline.functions.numbers import LONG_MAX, exact, quotient
 
 LIMIT_PERCENT = 95
 
@@ -25,13 +25,14 @@ def room(max_units: Column, stock: Column, percent: Column | int = LIMIT_PERCENT
 
 
 def free_space(max_units: Column, stock: Column) -> Column:
-    """Units until the pair is completely full; null without a positive capacity."""
-    return F.when(max_units > 0, _left_of(max_units, stock))
+    """The exact units until the pair is completely full; null without a positive capacity."""
+    return F.when(max_units > 0, exact(max_units) - stock)
 
 
 def occupancy(max_units: Column, stock: Column, quantity: Column) -> Column:
     """How full the pair is after the delivery; null without a positive capacity."""
-    return F.when(max_units > 0, (stock.cast("double") + quantity) / max_units)
+    rounded = stock.cast("double") + quantity
+    return F.when(max_units > 0, F.coalesce(F.try_add(stock, quantity), rounded) / max_units)
 
 
 def broken_rules(max_units: Column, stock: Column, quantity: Column) -> dict[str, Column]:
@@ -39,11 +40,17 @@ def broken_rules(max_units: Column, stock: Column, quantity: Column) -> dict[str
     defined = max_units > 0
     return {
         "over_occupancy": defined & (quantity > room(max_units, stock)),
-        "insufficient_space": defined & (quantity > free_space(max_units, stock)),
+        "insufficient_space": defined & (quantity > _left_of(max_units, stock)),
         "capacity_undefined": ~defined & (quantity > 0),
     }
 
 
+def reasons(max_units: Column, stock: Column, quantity: Column) -> Column:
+    """The broken rules, joined by commas; empty if the delivery fits."""
+    broken = broken_rules(max_units, stock, quantity)
+    return F.concat_ws(",", *(F.when(applies, rule) for rule, applies in broken.items()))
+
+
 def needed_capacity(stock: Column, quantity: Column) -> Column:
     """The smallest positive capacity at which the delivery fits, as an exact decimal."""
     scaled = (stock.cast("decimal(20,0)") + quantity) * 100 + (LIMIT_PERCENT - 1)
@@ -52,5 +59,5 @@ def needed_capacity(stock: Column, quantity: Column) -> Column:
 
 
 def _left_of(units: Column, stock: Column) -> Column:
-    """``units - stock`` for units >= 0, stopping at the largest 64-bit number."""
+    """``units - stock`` for units >= 0, or the largest quantity that there can be, if that is less."""
     return F.coalesce(F.try_subtract(units, stock), F.lit(LONG_MAX))

@@ -2,11 +2,15 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
+# Sums and products of 64-bit figures are carried in this type, which they cannot outgrow.
+EXACT = DecimalType(38, 0)
 LONG_MIN = -(2**63)
 LONG_MAX = 2**63 - 1
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
+_PART_BITS = 21
 
 
 def or_zero(figure: Column | str) -> Column:
@@ -14,10 +18,31 @@ def or_zero(figure: Column | str) -> Column:
 
 
 def total(figure: Column | str) -> Column:
-    """Aggregate: the sum of the non-null values, 0 if there are none."""
+    """Aggregate: the sum of the non-null counts or exact figures, 0 if there are none."""
     return or_zero(F.sum(figure))
 
 
+def exact_total(units: Column | str) -> Column:
+    """Aggregate: like ``total`` for 64-bit figures, but ``EXACT`` where the sum would overflow.
+
+    The figures are added in three parts of 21 bits, which is much faster than adding decimals.
+    """
+    low, middle, high = (F.shiftright(units, part * _PART_BITS) for part in range(3))
+    base, result = 2**_PART_BITS, total(high).cast(EXACT)
+    for part in (middle, low):
+        result = result * base + total(part.bitwiseAND(base - 1))
+    return result
+
+
+def exact(figure: Column) -> Column:
+    return figure.cast(EXACT)
+
+
+def narrowed(figure: Column) -> Column:
+    """An exact figure for a 64-bit column of a report: null if it does not fit, never clamped."""
+    return figure.try_cast("long")
+
+
 def share(part: Column | str, whole: Column | str) -> Column:
     """``part / whole``, 0 where that is undefined."""
     return or_zero(F.try_divide(part, whole))
@@ -28,12 +53,6 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def saturating_product(figure: Column, count: Column) -> Column:
-    """``figure * count`` for a positive count, stopping at the ends of the 64-bit range."""
-    end = F.when(figure < 0, LONG_MIN).otherwise(LONG_MAX)
-    return F.coalesce(F.try_multiply(figure, count), end)
-
-
 def utc_day(moment: Column | str) -> Column:
     """The UTC calendar day of a timestamp, whatever the session's time zone."""
     micros = F.unix_micros(moment)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowline.functions.capacity import LIMIT_PERCENT
-from stowline.functions.numbers import or_zero, saturating_product
+from stowline.functions.numbers import EXACT, or_zero
 from stowline.operators import pairs, placement
 from stowline.operators.history import known_pairs
 from stowline.operators.warehouses import with_list_text
@@ -22,7 +22,7 @@ TRAINING_SCHEMA = schema_of(
     max_units=LONG,
     min_units=LONG,
     stock=LONG,
-    units_sold=LONG,
+    units_sold=EXACT,
 )
 
 
@@ -31,7 +31,7 @@ def training_rows(tables: Tables, plain_sales: bool = False) -> DataFrame:
 
     By default ``units_sold`` counts the pair's sales once for each of its receipts, whereas
     candidates are scored on the plain total. ``plain_sales`` trains on the plain total too.
-    On very large tables a best seller's product outgrows 64 bits; it then stops at that limit.
+    Either is exact, also where a best seller's figure outgrows 64 bits.
     """
     activity = [pairs.sales_facts(tables.sales_history), pairs.receipt_facts(tables.receipts)]
     return training_rows_from(pairs.stack(*activity), tables, plain_sales)
@@ -42,9 +42,7 @@ def training_rows_from(activity: DataFrame, tables: Tables, plain_sales: bool =
     figures = pairs.pair_figures(
         activity, pairs.capacity_facts(tables.capacities), pairs.stock_facts(tables.inventory)
     )
-    units_sold = or_zero("units_sold")
-    if not plain_sales:
-        units_sold = saturating_product(units_sold, F.col("receipt_count"))
+    units_sold = F.col("units_sold") * (1 if plain_sales else F.col("receipt_count"))
     placed = known_pairs(figures.where(F.col("receipt_count") > 0), tables)
     return (
         with_list_text(placed, tables.warehouses)

@@ -7,6 +7,7 @@ to 0.5 and treat a null category as unseen, even if training had it.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from decimal import Decimal
 from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowline.functions.categories import MISSING_TEXT, model_token
-from stowline.functions.numbers import or_zero
+from stowline.functions.numbers import EXACT, or_zero
 from stowline.model.features import NUMERIC_FEATURES, TEXT_FEATURES
 from stowline.operators.sizing import broadcast_if_small, collect_at_most, local_frame
 from stowline.sources.schemas import INT, LONG, TEXT, schema_of
@@ -30,8 +31,8 @@ FEATURE_SCHEMA = schema_of(
     feature_name=TEXT,
     source=TEXT,
     value=TEXT,
-    min_value=LONG,
-    max_value=LONG,
+    min_value=EXACT,
+    max_value=EXACT,
     row_count=LONG,
 )
 
@@ -78,7 +79,7 @@ class Preprocessor:
         lows = map(min, zip(*(value.lows for value in values), strict=True))
         highs = map(max, zip(*(value.highs for value in values), strict=True))
         numbers = [
-            (name, name, None, low, high, row_count)
+            (name, name, None, int(low), int(high), row_count)
             for name, low, high in zip(NUMERIC_FEATURES, lows, highs, strict=True)
         ]
         values.sort(key=lambda v: (TEXT_FEATURES.index(v.source), v.value is None, v.value))
@@ -91,7 +92,8 @@ class Preprocessor:
     @classmethod
     def from_frame(cls, saved: DataFrame) -> Preprocessor:
         rows = collect_at_most(saved.select(*Feature._fields), MAX_FEATURES, "features")
-        return cls(tuple(Feature(*row) for row in sorted(rows)))
+        whole = ([int(x) if isinstance(x, Decimal) else x for x in row] for row in sorted(rows))
+        return cls(tuple(map(Feature._make, whole)))
 
     def frame(self, spark: SparkSession) -> DataFrame:
         return local_frame(spark, self.features, FEATURE_SCHEMA)

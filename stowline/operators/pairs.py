@@ -7,20 +7,13 @@ best-selling product reduced to a few rows per task before it.
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
+from stowline.functions.numbers import EXACT, exact_total, total
 from stowline.sources.schemas import PAIR
 
-# How the rows of a pair combine. A pair that was entered twice keeps its largest figures.
-_COMBINE = {
-    "max_units": F.max,
-    "min_units": F.max,
-    "stock": F.max,
-    "units_sold": F.sum,
-    "receipt_count": F.sum,
-}
-
 
 def capacity_facts(capacities: DataFrame) -> DataFrame:
     return capacities.select(*PAIR, "max_units", "min_units")
@@ -48,7 +41,17 @@ def stack(*frames: DataFrame) -> DataFrame:
 
 
 def pair_figures(*facts: DataFrame) -> DataFrame:
-    """One row per pair that occurs in any of the facts. A figure that the pair lacks is null."""
+    """One row per pair that occurs in any of the facts. A limit or stock that it lacks is null."""
     stacked = with_both_ids(stack(*facts))
-    figures = [name for name in stacked.columns if name not in PAIR]
-    return stacked.groupBy(*PAIR).agg(*(_COMBINE[name](name).alias(name) for name in figures))
+    figures = [_combined(field).alias(field.name) for field in stacked.drop(*PAIR).schema]
+    return stacked.groupBy(*PAIR).agg(*figures)
+
+
+def _combined(figure: StructField) -> Column:
+    """Sales and receipts add up. A pair that was entered twice keeps its largest other figures."""
+    match figure.name:
+        case "units_sold" if figure.dataType != EXACT:
+            return exact_total(figure.name)
+        case "units_sold" | "receipt_count":
+            return total(figure.name)
+    return F.max(figure.name)

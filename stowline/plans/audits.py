@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stowline.functions.capacity import room
 from stowline.functions.categories import category_key, category_tokens, has_category
-from stowline.functions.numbers import or_zero, total
+from stowline.functions.numbers import exact_total, narrowed, or_zero
 from stowline.functions.text import strip
 from stowline.operators import pairs
 from stowline.operators.joins import join_skewed
@@ -53,11 +53,12 @@ def dangling_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables.parquet(spark, data_dir)
 
     def usage(table: str, column: str) -> DataFrame:
+        units = narrowed(exact_total(UNIT_COLUMNS[table]))
         return (
             tables[table]
             .where(F.col(column).isNotNull())
             .groupBy(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), column)
-            .agg(F.count("*").alias("row_count"), total(UNIT_COLUMNS[table]).alias("units"))
+            .agg(F.count("*").alias("row_count"), units.alias("units"))
         )
 
     def missing(column: str) -> DataFrame:

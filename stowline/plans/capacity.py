@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stowline.functions import capacity
 from stowline.functions.categories import category_key
-from stowline.functions.numbers import or_zero, total
+from stowline.functions.numbers import exact, exact_total, narrowed, or_zero, total
 from stowline.operators import pairs, placement
 from stowline.operators.history import scored_by_history
 from stowline.operators.warehouses import for_every_warehouse
@@ -17,10 +17,11 @@ SWEPT_LIMITS = [70, 80, 90, 95, 100]
 def placement_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the whole catalogue, the largest delivery that each accepting warehouse could take."""
     headroom = F.greatest(capacity.room(F.col("max_units"), F.col("stock")), F.lit(0))
+    of_product = F.sum(exact(F.col("headroom"))).over(Window.partitionBy("product_id"))
     return (
         placement.candidates(Tables.parquet(spark, data_dir), None)
         .select("product_id", "warehouse_id", "max_units", "stock", headroom.alias("headroom"))
-        .withColumn("product_headroom", F.sum("headroom").over(Window.partitionBy("product_id")))
+        .withColumn("product_headroom", narrowed(of_product))
     )
 
 
@@ -61,6 +62,7 @@ def joint_overfill(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("occupancy", capacity.occupancy(max_units, stock, incoming))
         .withColumn("excess_units", stock + incoming - capacity.stock_limit(max_units))
         .where(F.col("excess_units") > 0)
+        .withColumns({name: narrowed(F.col(name)) for name in ("incoming_units", "excess_units")})
     )
 
 
@@ -93,7 +95,7 @@ def occupancy_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("receipt_count").alias("receipt_count"),
             F.sum(F.col("receipt_count") * F.col("fitting")).alias("fit_count"),
             _receipts_where(placeable).alias("placeable_count"),
-            _units_where(placeable).alias("placeable_units"),
+            narrowed(_units_where(placeable)).alias("placeable_units"),
         )
     )
 
@@ -116,7 +118,8 @@ def warehouse_outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
             _units_where(stranded).alias("stranded_units"),
         )
     )
-    return for_every_warehouse(impact, tables.warehouses)
+    impact = for_every_warehouse(impact, tables.warehouses)
+    return impact.withColumn("stranded_units", narrowed(impact.stranded_units))
 
 
 def capacity_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,17 +158,16 @@ def warehouse_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     defined = max_units > 0
     summary = figures.groupBy("warehouse_id").agg(
         F.count_if(defined).alias("defined_pairs"),
-        F.sum(F.when(defined, max_units)).alias("capacity_units"),
-        F.sum(F.when(defined, stock)).alias("stock_units"),
+        exact_total(F.when(defined, max_units)).alias("capacity_units"),
+        exact_total(F.when(defined, stock)).alias("stock_units"),
         F.count_if(stock > capacity.stock_limit(max_units)).alias("overfull_pairs"),
         F.count_if(~defined & (stock > 0)).alias("undefined_stocked_pairs"),
     )
     return for_every_warehouse(summary, tables.warehouses).select(
         "warehouse_id",
         "defined_pairs",
-        "capacity_units",
-        "stock_units",
-        F.try_divide("stock_units", "capacity_units").alias("occupancy"),
+        *(narrowed(F.col(name)).alias(name) for name in ("capacity_units", "stock_units")),
+        F.try_divide(F.col("stock_units").cast("double"), "capacity_units").alias("occupancy"),
         "overfull_pairs",
         "undefined_stocked_pairs",
     )
@@ -180,7 +182,7 @@ def below_minimum_stock(spark: SparkSession, data_dir: str) -> DataFrame:
         pairs.sales_facts(tables.sales_history),
     )
     queue = placement.pending(tables.receipts)
-    waiting = queue.groupBy("product_id").agg(F.sum("quantity").alias("pending_units"))
+    waiting = queue.groupBy("product_id").agg(exact_total("quantity").alias("pending_units"))
     min_units, stock = F.col("min_units"), or_zero("stock")
     return (
         figures.where((min_units > 0) & (stock < min_units))
@@ -190,9 +192,9 @@ def below_minimum_stock(spark: SparkSession, data_dir: str) -> DataFrame:
             "product_id",
             "min_units",
             stock.alias("stock"),
-            (min_units - stock).alias("missing_units"),
-            or_zero("units_sold").alias("units_sold"),
-            or_zero("pending_units").alias("pending_units"),
+            F.try_subtract(min_units, stock).alias("missing_units"),
+            narrowed(F.col("units_sold")).alias("units_sold"),
+            narrowed(or_zero("pending_units")).alias("pending_units"),
         )
     )
 
@@ -202,4 +204,4 @@ def _receipts_where(condition: Column) -> Column:
 
 
 def _units_where(condition: Column) -> Column:
-    return total(F.when(condition, F.col("receipt_count") * F.col("quantity")))
+    return total(F.when(condition, F.col("receipt_count") * exact(F.col("quantity"))))

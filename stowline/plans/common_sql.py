@@ -34,7 +34,7 @@ stocks AS (
     SELECT product_id, warehouse_id, max(quantity) AS stock FROM inventory GROUP BY ALL
 ),
 sold AS (
-    SELECT product_id, warehouse_id, sum(quantity)::BIGINT AS units_sold
+    SELECT product_id, warehouse_id, sum(quantity) AS units_sold
     FROM sales_history GROUP BY ALL
 ),
 pending AS (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stowline.functions import receipt_fields
-from stowline.functions.numbers import or_zero, total, utc_day, whole_seconds_between
+from stowline.functions.numbers import exact_total, narrowed, or_zero, utc_day, whole_seconds_between
 from stowline.operators import documents
 from stowline.operators.joins import join_skewed
 from stowline.operators.spelling import close_pairs
@@ -55,7 +55,7 @@ def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         judged.unionByName(passed_over, allowMissingColumns=True)
         .groupBy("file_day", "status")
-        .agg(F.count("*").alias("file_count"), total("quantity").alias("units"))
+        .agg(F.count("*").alias("file_count"), narrowed(exact_total("quantity")).alias("units"))
         .withColumn("pdfs_found", F.sum(pdfs).over(Window.partitionBy("file_day")))
     )
 

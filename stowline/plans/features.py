@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stowline.functions.numbers import narrowed
+from stowline.jobs.reporting import with_64_bit_columns
 from stowline.model.features import pending_candidate_rows, training_rows
 from stowline.model.labels import Labels, Split
 from stowline.model.preprocessor import ENCODED_COLUMNS, Preprocessor
@@ -21,7 +23,8 @@ def training_set(spark: SparkSession, data_dir: str, target: str = "") -> DataFr
 
 def candidate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six model inputs for each product with a pending receipt, in each accepting warehouse."""
-    return pending_candidate_rows(Tables.parquet(spark, data_dir))
+    rows = pending_candidate_rows(Tables.parquet(spark, data_dir))
+    return rows.withColumn("units_sold", narrowed(rows.units_sold))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +47,7 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_preprocessor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's features by position, with the fitted ranges, as they are saved for scoring."""
     features = _saved_preprocessor(Tables.parquet(spark, data_dir)).frame(spark)
-    return features.drop("source", "value")
+    return with_64_bit_columns(features.drop("source", "value"), "min_value", "max_value")
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

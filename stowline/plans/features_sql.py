@@ -4,6 +4,8 @@ from stowline.plans.common_sql import VIEWS
 
 _NUMBERS = ["max_units", "min_units", "stock", "units_sold"]
 
+_NARROW_SALES = "try_cast(units_sold AS BIGINT) AS units_sold"
+
 _FITTED = f"""{VIEWS},
 indicators AS (
     SELECT *, (row_number() OVER (ORDER BY block DESC, value NULLS LAST) + 3)::INT AS position
@@ -32,13 +34,17 @@ _SHORT_VECTOR = f"""
 """
 
 _RANGES = " UNION ALL ".join(
-    f"SELECT {index}, '{name}', min({name}), max({name}), count(*) FROM filled HAVING count(*) > 0"
+    f"""SELECT {index}, '{name}', try_cast(min({name}) AS BIGINT), try_cast(max({name}) AS BIGINT),
+               count(*)
+        FROM filled HAVING count(*) > 0"""
     for index, name in enumerate(_NUMBERS)
 )
 
-TRAINING_ROWS = f"{VIEWS} SELECT * FROM training"
+TRAINING_ROWS = f"{VIEWS} SELECT * REPLACE (units_sold::DECIMAL(38, 0) AS units_sold) FROM training"
+
+NARROW_TRAINING_ROWS = f"{VIEWS} SELECT * REPLACE ({_NARROW_SALES}) FROM training"
 
-CANDIDATE_ROWS = f"{VIEWS} SELECT * FROM scoring"
+CANDIDATE_ROWS = f"{VIEWS} SELECT * REPLACE ({_NARROW_SALES}) FROM scoring"
 
 LABEL_DICTIONARY = f"""{VIEWS},
 sizes AS (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stowline.functions import capacity
 from stowline.functions.categories import has_category
-from stowline.functions.numbers import total
+from stowline.functions.numbers import exact, exact_total, narrowed
 from stowline.operators import placement
 from stowline.operators.history import scored_by_history
 from stowline.operators.joins import join_skewed
@@ -27,7 +27,7 @@ def pending_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("product_id")
         .agg(
             F.count("*").alias("receipt_count"),
-            total("quantity").alias("units"),
+            exact_total("quantity").alias("units"),
             F.min("received_on").alias("oldest_on"),
             F.count_if("overdue").alias("overdue_count"),
         )
@@ -38,7 +38,7 @@ def pending_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.sum("receipt_count").alias("receipt_count"),
             F.count("product_id").alias("product_count"),
-            F.sum("units").alias("units"),
+            narrowed(F.sum("units")).alias("units"),
             F.min("oldest_on").alias("oldest_on"),
             F.sum("overdue_count").alias("overdue_count"),
         )
@@ -65,15 +65,13 @@ def capacity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables.parquet(spark, data_dir)
     queue = placement.pending(tables.receipts)
     max_units, stock, quantity = F.col("max_units"), F.col("stock"), F.col("quantity")
-    broken = capacity.broken_rules(max_units, stock, quantity)
-    reasons = (F.when(applies, rule) for rule, applies in broken.items())
     return placement.beside(queue, placement.candidates(tables, queue)).select(
         "receipt_id",
         "warehouse_id",
-        F.try_add(stock, quantity).alias("units_after"),
+        (exact(stock) + quantity).alias("units_after"),
         capacity.occupancy(max_units, stock, quantity).alias("occupancy"),
         capacity.free_space(max_units, stock).alias("free_space"),
-        F.concat_ws(",", *reasons).alias("reasons"),
+        capacity.reasons(max_units, stock, quantity).alias("reasons"),
         (quantity <= capacity.room(max_units, stock)).alias("fits"),
     )
 

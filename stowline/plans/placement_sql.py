@@ -18,9 +18,9 @@ WHERE status IN ('no_category', 'no_accepting_warehouse')
 """
 
 CAPACITY_VERDICTS = f"""{VIEWS}
-SELECT receipt_id, warehouse_id, stock + quantity AS units_after,
+SELECT receipt_id, warehouse_id, stock::DECIMAL(38, 0) + quantity AS units_after,
        CASE WHEN max_units > 0 THEN units_after / max_units END AS occupancy,
-       CASE WHEN max_units > 0 THEN max_units - stock END AS free_space,
+       CASE WHEN max_units > 0 THEN max_units::DECIMAL(38, 0) - stock END AS free_space,
        concat_ws(',', CASE WHEN occupancy > 0.95 THEN 'over_occupancy' END,
                       CASE WHEN free_space < quantity THEN 'insufficient_space' END,
                       CASE WHEN max_units <= 0 AND quantity > 0 THEN 'capacity_undefined' END)

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stowline.functions.numbers import or_zero, total
+from stowline.functions.numbers import exact, narrowed, or_zero, total
 from stowline.model.features import (
     NUMERIC_FEATURES,
     TEXT_FEATURES,
@@ -35,17 +35,16 @@ def training_sales_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     figures = pairs.pair_figures(
         pairs.sales_facts(tables.sales_history), pairs.receipt_facts(tables.receipts)
     )
-    plain = or_zero("units_sold")
-    # The inflated total can outgrow 64 bits. It is then null, but its ratio is still given.
-    inflated = plain.cast("decimal(19,0)") * F.col("receipt_count")
+    plain = F.col("units_sold")
+    inflated = plain * F.col("receipt_count")
     return (
         known_pairs(figures.where(F.col("receipt_count") > 0), tables)
         .groupBy("warehouse_id")
         .agg(
             F.count("*").alias("pair_count"),
             F.count_if(inflated != plain).alias("inflated_pairs"),
-            F.sum(plain).alias("plain_units"),
-            F.sum(inflated).try_cast("long").alias("training_units"),
+            narrowed(F.sum(plain)).alias("plain_units"),
+            narrowed(F.sum(inflated)).alias("training_units"),
             F.max("receipt_count").alias("max_receipts"),
             F.try_divide(F.sum(inflated).cast("double"), F.sum(plain)).alias("inflation"),
         )
@@ -119,7 +118,7 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched quantiles of the numeric features per warehouse, to spot outliers."""
     fractions = [percent / 100 for percent in QUANTILE_PERCENTS]
     sketches = [
-        F.percentile_approx(or_zero(name), fractions, QUANTILE_ACCURACY).alias(name)
+        F.percentile_approx(exact(or_zero(name)), fractions, QUANTILE_ACCURACY).alias(name)
         for name in NUMERIC_FEATURES
     ]
     by_percent = F.explode(F.map_from_arrays(F.lit(QUANTILE_PERCENTS), "quantiles"))
@@ -130,6 +129,7 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         .unpivot(["warehouse_id", "row_count"], NUMERIC_FEATURES, "feature_name", "quantiles")
         .select("*", by_percent.alias("pct", "quantile_value"))
         .select("warehouse_id", "feature_name", "pct", "row_count", "quantile_value")
+        .withColumn("quantile_value", narrowed(F.col("quantile_value")))
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stowline.jobs.reporting import with_64_bit_columns
 from stowline.operators.sizing import task_count
 from stowline.plans.trial import trial_ledger, trial_model_dir
 from stowline.sources.schemas import DELIVERY, SCHEMAS
@@ -53,32 +54,36 @@ def stream_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's sales total, kept current so that scoring need not reread the history."""
     sales = arriving_tables(spark, data_dir).sales_history
     run = _new_run(spark, Tables.parquet(spark, data_dir).sales_history)
-    return totals.keep_sales_totals(sales, _new_target(spark), run).read()
+    kept = totals.keep_sales_totals(sales, _new_target(spark), run)
+    return with_64_bit_columns(kept.read(), "units_sold")
 
 
 def stream_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table, kept current as receipts and sales arrive."""
     tables, arriving = Tables.parquet(spark, data_dir), arriving_tables(spark, data_dir)
     run = _new_run(spark, tables.receipts, tables.sales_history)
-    return totals.keep_training_rows(
+    kept = totals.keep_training_rows(
         arriving.receipts, arriving.sales_history, tables, _new_target(spark), run
-    ).read()
+    )
+    return with_64_bit_columns(kept.read(), "units_sold")
 
 
 def stream_daily_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incoming goods per delivery day and category, with late paperwork counted on its own day."""
     tables, arriving = Tables.parquet(spark, data_dir), arriving_tables(spark, data_dir)
-    return totals.keep_daily_intake(
+    kept = totals.keep_daily_intake(
         arriving.receipts, tables.products, _new_target(spark), _new_run(spark)
-    ).read()
+    )
+    return with_64_bit_columns(kept.read(), "units")
 
 
 def stream_category_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One running alert per category that has pending receipts and no warehouse."""
     tables, arriving = Tables.parquet(spark, data_dir), arriving_tables(spark, data_dir)
-    return totals.keep_category_alerts(
+    kept = totals.keep_category_alerts(
         arriving.receipts, tables, _new_target(spark), _new_run(spark)
-    ).read()
+    )
+    return with_64_bit_columns(kept.read(), "units")
 
 
 def stream_time_to_assignment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.functions.categories import category_key, has_category
-from stowline.functions.numbers import total, utc_day
+from stowline.functions.numbers import EXACT, exact_total, utc_day
 from stowline.model.features import TRAINING_SCHEMA, training_rows_from
 from stowline.operators import pairs, updates
 from stowline.operators.joins import join_skewed
@@ -22,7 +22,7 @@ from stowline.sources.written import Layout, WrittenTable
 from stowline.streaming.runner import StreamRun
 
 SALES_TOTALS = Layout(
-    PAIR, schema_of(warehouse_id=LONG, product_id=LONG, sale_count=LONG, units_sold=LONG)
+    PAIR, schema_of(warehouse_id=LONG, product_id=LONG, sale_count=LONG, units_sold=EXACT)
 )
 TRAINING_SET = Layout(PAIR, TRAINING_SCHEMA)
 WAITING_TIMES = Layout(
@@ -30,11 +30,13 @@ WAITING_TIMES = Layout(
 )
 DAILY_INTAKE = Layout(
     ["received_on", "category"],
-    schema_of(received_on=DATE, category=TEXT, receipt_count=LONG, pending_count=LONG, units=LONG),
+    schema_of(received_on=DATE, category=TEXT, receipt_count=LONG, pending_count=LONG, units=EXACT),
 )
 CATEGORY_ALERTS = Layout(
     ["category"],
-    schema_of(category=TEXT, receipt_count=LONG, units=LONG, first_receipt_id=LONG, oldest_on=DATE),
+    schema_of(
+        category=TEXT, receipt_count=LONG, units=EXACT, first_receipt_id=LONG, oldest_on=DATE
+    ),
 )
 
 
@@ -44,7 +46,7 @@ def keep_sales_totals(sales: DataFrame, target_dir: str, run: StreamRun) -> Writ
     totals = (
         pairs.with_both_ids(sales)
         .groupBy(*PAIR)
-        .agg(F.count("*").alias("sale_count"), total("quantity").alias("units_sold"))
+        .agg(F.count("*").alias("sale_count"), exact_total("quantity").alias("units_sold"))
     )
     run.upsert_totals(totals, target)
     return target
@@ -107,7 +109,7 @@ def keep_daily_intake(
         per_product = batch.groupBy("product_id", "received_on").agg(
             F.count("*").alias("receipt_count"),
             F.count_if(F.col("warehouse_id").isNull()).alias("pending_count"),
-            total("quantity").alias("units"),
+            exact_total("quantity").alias("units"),
         )
         category = F.coalesce(category_key(F.col("category")), F.lit(""))
         labelled = join_skewed(per_product, products.drop("name"), "product_id", "left")
@@ -135,7 +137,7 @@ def keep_category_alerts(
     def add(batch: DataFrame, tag: str) -> None:
         per_product = batch.groupBy("product_id").agg(
             F.count("*").alias("receipt_count"),
-            total("quantity").alias("units"),
+            exact_total("quantity").alias("units"),
             F.min("receipt_id").alias("first_receipt_id"),
             F.min("received_on").alias("oldest_on"),
         )

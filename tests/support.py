@@ -2,9 +2,11 @@
 
 import base64
 import datetime
+import io
 import os
 import zlib
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -61,10 +63,9 @@ def read_table(folder: str, table: str) -> list[tuple]:
 
 def run_sql(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(folder) / f"{table}.parquet"
+        for path in Path(folder).glob("*.parquet"):
             pattern = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{pattern}'")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{pattern}'")
         result = connection.sql(sql)
         return list(result.columns), result.fetchall()
 
@@ -93,6 +94,12 @@ def assert_matches_sql(actual: DataFrame, folder: str, sql: str) -> None:
     assert_rows(actual, rows)
 
 
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
 def receipt_text(name: str = "Botas", quantity: object = 10, day: str = "05-03-2024") -> str:
     return f"Producto: {name}\nCantidad: {quantity}\nFecha de Ingreso: {day}"
 

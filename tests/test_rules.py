@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from stowline.functions import capacity
 from stowline.functions.categories import category_tokens, list_as_text
+from stowline.functions.numbers import exact_total
 from stowline.model.features import candidate_rows, training_rows
 from stowline.operators import placement
 from stowline.operators.sizing import local_frame
+from stowline.plans.features import feature_matrix, fit_preprocessor, training_set
 from stowline.plans.profiles import training_sales_skew
 from stowline.sources.tables import Tables
 from tests.support import DAY, assert_rows, write_tables
@@ -85,18 +87,30 @@ def test_training_counts_sales_once_per_receipt_but_scoring_does_not(tables):
     assert_rows(candidate_rows(tables, None).select(figures), [*plain, (2, 10, 0, 0, 0, 0)])
 
 
-def test_inflated_sales_beyond_64_bits_do_not_stop_training(spark, tmp_path):
+def test_inflated_sales_beyond_64_bits_stay_exact_and_are_scaled_apart(spark, tmp_path, caplog):
     data_dir = write_tables(
         tmp_path,
         products=[(1, "a", "Ropa")],
-        warehouses=[(1, "Ropa"), (2, "Ropa")],
-        sales_history=[(1, 1, 2**62), (2, 1, -(2**62))],
-        receipts=[(number, 1, 1, DAY, 1 + number % 2) for number in range(6)],
+        warehouses=[(1, "Ropa"), (2, "Ropa"), (3, "Ropa")],
+        sales_history=[(1, 1, 2**62), (2, 1, -(2**62)), *[(3, 1, 2**62)] * 3],
+        receipts=[(number, 1, 1, DAY, 1 + number % 3) for number in range(9)],
     )
-    rows = training_rows(Tables.parquet(spark, data_dir))
-    assert_rows(rows.select("warehouse_id", "units_sold"), [(1, 2**63 - 1), (2, -(2**63))])
+    sold = training_set(spark, data_dir).select("warehouse_id", "units_sold")
+    assert sorted(sold.collect()) == [(1, 3 * 2**62), (2, -3 * 2**62), (3, 9 * 2**62)]
+    scaled = feature_matrix(spark, data_dir).select("warehouse_id", "units_sold_scaled")
+    assert_rows(scaled, [(1, 0.5), (2, 0.0), (3, 1.0)])
     skew = training_sales_skew(spark, data_dir)
-    assert_rows(skew.select("training_units", "inflation"), [(None, 3.0)] * 2)
+    assert_rows(skew.select("training_units", "inflation"), [(None, 3.0)] * 3)
+    assert fit_preprocessor(spark, data_dir).collect()[3].max_value is None
+    assert "1 values of max_value do not fit in 64 bits" in caplog.text
+
+
+def test_totals_are_exact_over_the_whole_64_bit_range(spark):
+    values = [-(2**63), -(2**42) - 1, -7, 0, None, 2**21, 2**63 - 1]
+    groups = list(product(values, repeat=3))
+    rows = [(key, units) for key, group in enumerate(groups) for units in group]
+    totals = local_frame(spark, rows, "key int, units long").groupBy("key").agg(exact_total("units"))
+    assert dict(totals.collect()) == dict(enumerate(sum(filter(None, group)) for group in groups))
 
 
 def test_lists_are_split_without_being_parsed(spark):

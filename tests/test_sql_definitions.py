@@ -71,7 +71,7 @@ DEFINITIONS = {
     evaluation.history_baseline_report: evaluation_sql.BASELINE_REPORT,
     streams.stream_assignment_updates: streams_sql.CURRENT_RECEIPTS,
     streams.stream_sales_totals: streams_sql.SALES_TOTALS,
-    streams.stream_training_set: features_sql.TRAINING_ROWS,
+    streams.stream_training_set: features_sql.NARROW_TRAINING_ROWS,
     streams.stream_daily_intake: streams_sql.DAILY_INTAKE,
     streams.stream_category_alerts: streams_sql.CATEGORY_ALERTS,
     streams.stream_time_to_assignment: streams_sql.WAITING_TIMES,
