@@ -35,12 +35,12 @@ def fit_tagger(examples: Sequence[Example]) -> Tagger:
     if sum(len(example.text) for example in examples) > MAX_TRAINING_CHARS:
         raise ValueError(f"Give a sample of at most {MAX_TRAINING_CHARS:,} characters to train on")
     tokens = Tokens(pa.array([example.text for example in examples], pa.string()))
-    vocabularies = tokens.vocabularies()
+    labels = tokens.labels([example.spans for example in examples])
+    vocabularies = tokens.vocabularies(labels)
     untrained = skip_chain.Potentials(
         np.zeros((len(LABELS), feature_offsets(vocabularies)[-1]), np.float32),
         np.zeros((len(EDGE_KINDS), len(LABELS), len(LABELS)), np.float32),
     )
-    labels = tokens.labels([example.spans for example in examples])
     return Tagger(vocabularies, skip_chain.train(tokens.graph(vocabularies), labels, untrained))
 
 
@@ -72,7 +72,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, confidence: float = 0.8)
 def tag(tokens: Tokens, tagger: Tagger, confidence: float = 0.8) -> list[list[Span]]:
     """All spans of each of the tokens' texts."""
     chances = skip_chain.marginals(tokens.graph(tagger.vocabularies), tagger.potentials)
-    is_news = (chances.max(axis=0) >= confidence) & (tokens.labels(tokens.pattern_spans) == 0)
+    is_news = (chances.max(axis=0) >= confidence) & (tokens.pattern_labels == 0)
     labels = chances.argmax(axis=0) * is_news
     tagged = np.flatnonzero(labels)
     mentions = np.cumsum(~tokens.follows() | (np.diff(labels, prepend=0) != 0))[tagged]

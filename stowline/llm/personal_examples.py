@@ -42,21 +42,24 @@ _SCENES = (
     "~ [email {given}.{family}@{site}.net] ~ [email {given}.{family}] ~",
     "~ [email {given}{last2}@{site}.com] ~ [email {given}{last2}] ~",
     "~ {call} [phone {line}] ~",
+    "~ {call} {given} {family} [phone {line}] ~",
     "~ {call} [phone {line}], ~ [phone {line}] ~",
     "~ [phone {abroad}] ~ [phone {line}] ~",
     "~ [phone {line}] ~ [phone {abroad}]. ~",
     "~ {pay} [card {account}] ~",
+    "~ {pay} {given} [card {account}]. ~",
     "~ [card {card}] ~ [card {account}] ~",
     "~ [card {account}] ~ {pay} [card {card}] ~",
     "~ [ip {host}] ~ [card {card}] ~ [email {site}.{last2}@{family}.com] ~",
     "~ [phone {abroad}] {Given} ~ [ip {host}] {Family} ~ {figure} ~",
     "~ {Given} {Family} ~ {Family} ~ {figure} ~",
     "~ {Given} {Family}, ~ {Given} {Family} ~ {Family} ~",
+    "~ {Site} {Given} {Family} {Family} {Site} {Site} {Given} {Family} ~",
     "~ {line} ~ {given}.{family} ~ {figure}. ~",
     "~ {account} ~ {given}{last2} ~ {site}.com ~",
     "~ {line} ~ {line} ~ {given}{last2} ~ {given}{last2} ~",
     "~ {account} ~ {account} ~ {given}.{family} ~ {Family} ~",
-    "~ {item} {line} ~ {call} {figure} ~ {pay} {figure} ~ {title} ~",
+    "~ {item} {line} ~ {call} {figure} ~ {pay} {figure} ~ {title} {site} ~",
     "~ {item} {account} ~ {call} {Given} ~ {pay} {Family} ~",
 )
 _PART = re.compile(r"\[(\w+) ([^]]+)]|(~)|[^[~]+")
@@ -84,12 +87,17 @@ def stage_examples(excerpts: list[str], examples: int, seed: int) -> list[Exampl
 
 
 def _stage(scene: str, setting: list[str], rng: random.Random) -> Example:
-    text, spans, words = "", [], cycle(setting)
+    text, spans, words = "", [], islice(cycle(setting), rng.randrange(len(setting)), None)
     for part in _PART.finditer(scene.format_map(_cast(rng))):
         kind, mention, gap = part.groups()
         if kind:
             spans.append(Span(kind, len(text), len(text) + len(mention)))
-        text += " ".join(islice(words, rng.randint(2, 12))) if gap else mention or part[0]
+        if gap:
+            first, *rest = islice(words, rng.randint(2, 12))
+            # A capital directly after a name would read as more of the name.
+            after_name = spans and spans[-1].kind == "name" and spans[-1].end == len(text) - 1
+            mention = " ".join([first.lower() if after_name else first, *rest])
+        text += mention or part[0]
     return Example(text, spans + pattern_spans(text))
 
 

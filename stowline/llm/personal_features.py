@@ -1,14 +1,18 @@
 """Texts as a graph of tokens, for the field that tags personal data.
 
 A plain lower-case word is never personal data, so it is only context. The other words are the
-graph's tokens. Chain edges join neighbours. Skip edges join a token to the next one in its document
-that repeats it or is like it: a number with the same last four digits, or a name and an address
-that is made of it. That gives each token a few edges at most, however often it is repeated.
+graph's tokens. Chain edges join neighbours. Skip edges join tokens of one document that repeat each
+other or are alike: numbers with the same last four digits, or a name and an address made of it.
+
+A skip edge leads to the nearest *witness* on either side: a mention that a pattern finds or that
+follows a cue word. So edges grow only with the number of mentions, evidence does not fade from one
+to the next, and mere repetition proves nothing.
 """
 
 import re
 import string
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +25,17 @@ from stowline.llm.words import WORD, split_words
 
 LABELS = ("none", *PATTERN_KINDS, "name")
 CHAIN, REPEATED, SIMILAR = EDGE_KINDS = range(3)
-Vocabularies = Mapping[str, list[str]]
+# For each attribute, and for cues, the numbers of the values that are known.
+Vocabularies = Mapping[str, Mapping[str, int]]
 
 _PUNCTUATION = string.punctuation.replace("+", "").replace("*", "") + "«»‘’“”„¿¡…"
 # What is observed of a token: an attribute of the word so many places after it.
-_TEMPLATES = {"word": (-2, -1, 0, 1), "shape": (-1, 0, 1), "ending": (-1, 0)}
+_TEMPLATES = {"cue": (-3, -2, -1), "word": (-1, 0, 1), "shape": (-1, 0, 1), "ending": (-1, 0)}
 _SHAPE_RULES = ((r"\p{Ll}+", "a"), (r"\p{Lu}{2,}", "AA"), (r"\p{Lu}", "A"), (r"[0-9]", "0"))
 _TOKEN = r"^\p{Lu}|[0-9@]|\pL[._]\pL"
 _TWO_NAMES = r"^(?P<given>\pL{2,})[._](?P<family>\pL{2,})[0-9]*(?:@|$)"
 _LEAST_SIGHTINGS = 5
+_CUE_SHARE = 0.25
 
 
 class Tokens:
@@ -50,26 +56,41 @@ class Tokens:
         for pattern, symbol in _SHAPE_RULES:
             shapes = pc.replace_substring_regex(shapes, pattern, symbol)
         last = pc.utf8_slice_codeunits(coded.dictionary, -1)
-        self._attributes = {
+        self._values = {
             "word": pc.utf8_lower(cores),
             "shape": shapes.fill_null(""),
             "ending": pc.if_else(pc.utf8_is_alnum(last), "", last),
         }
         self._bounds: dict[int, np.ndarray] = {}
-
-    def vocabularies(self) -> Vocabularies:
-        """The values of each attribute that occur often enough to learn from."""
-        counted = {x: pc.value_counts(self._attributes[x].take(self._types)) for x in _TEMPLATES}
-        return {
-            name: [x["values"] for x in counts.to_pylist() if x["counts"] >= _LEAST_SIGHTINGS]
-            for name, counts in counted.items()
+        self.pattern_labels = self.labels(self.pattern_spans)
+
+    def vocabularies(self, labels: np.ndarray) -> Vocabularies:
+        """Number each attribute's values that are common enough to learn from, and find the cues.
+
+        A cue is a word that one label follows in a good share of its sightings. It has that number.
+        """
+        counts = {name: Counter(x.take(self._types).to_pylist()) for name, x in self._values.items()}
+        known = {}
+        for name, sightings in counts.items():
+            common = (value for value, count in sightings.items() if count >= _LEAST_SIGHTINGS)
+            known[name] = {value: number for number, value in enumerate(common, 1)}
+        before = self._values["word"].take(self._types[self._places - 1]).to_pylist()
+        known["cue"] = {
+            word: label
+            for (word, label), count in Counter(zip(before, labels.tolist(), strict=True)).items()
+            if word and label and count >= _LEAST_SIGHTINGS + _CUE_SHARE * counts["word"][word]
         }
+        return known
 
     def graph(self, vocabularies: Vocabularies) -> TokenGraph:
+        observed = {name: self._observe(name, vocabularies[name]) for name in _TEMPLATES}
+        witnesses = (self.pattern_labels > 0) | observed["cue"].any(axis=0)
+        left, right, kinds = self._skip_edges(witnesses)
+        backing = witnesses + 2 * np.isin(np.arange(len(witnesses)), right)
+        own = [self.pattern_labels, self._also_in_lower_case(), backing]
         adjacent = np.flatnonzero(self.follows()) - 1
-        left, right, kinds = self._skip_edges()
         return TokenGraph(
-            self._features(vocabularies),
+            np.vstack([*own, *observed.values()]) + feature_offsets(vocabularies)[:-1, None],
             np.concatenate([adjacent, left]),
             np.concatenate([adjacent + 1, right]),
             np.concatenate([np.full(len(adjacent), CHAIN), kinds]),
@@ -95,8 +116,9 @@ class Tokens:
         starts, ends = self._word_bounds(text)
         start = int(starts[self._places[first] - self._offsets[text]])
         run = self._texts[text][start : ends[self._places[last] - self._offsets[text]]]
-        leading = len(run) - len(run.lstrip(_PUNCTUATION))
-        return start + leading, start + len(run.rstrip(_PUNCTUATION))
+        run = run.rstrip(_PUNCTUATION)
+        outer = _PUNCTUATION.replace("(", "") if ")" in run else _PUNCTUATION
+        return start + len(run) - len(run.lstrip(outer)), start + len(run)
 
     def _word_bounds(self, text: int) -> np.ndarray:
         if text not in self._bounds:
@@ -104,27 +126,24 @@ class Tokens:
             self._bounds[text] = np.array(bounds).T.copy()
         return self._bounds[text]
 
-    def _features(self, vocabularies: Vocabularies) -> np.ndarray:
-        rows = [self.labels(self.pattern_spans), self._also_in_lower_case()]
-        first, end = self._offsets[self.text_of], self._offsets[self.text_of + 1]
-        for name, shifts in _TEMPLATES.items():
-            known = pa.array(vocabularies[name], self._attributes[name].type)
-            # 0 stands for the border of the text, and 1 for an unknown value.
-            numbers = pc.index_in(self._attributes[name], known).fill_null(-1).to_numpy() + 2
-            for places in (self._places + shift for shift in shifts):
-                inside = (first <= places) & (places < end)
-                rows.append(numbers[self._types.take(places, mode="clip")] * inside)
-        return np.array(rows, np.int64) + feature_offsets(vocabularies)[:-1, None]
+    def _observe(self, name: str, known: Mapping[str, int]) -> np.ndarray:
+        """For each of an attribute's shifts, the number of the value there, or 0 if it has none."""
+        values = self._values["word" if name == "cue" else name]
+        found = pc.index_in(values, pa.array(list(known), values.type)).fill_null(-1).to_numpy()
+        numbers = np.array([*known.values(), 0])[found]
+        places = self._places + np.array(_TEMPLATES[name])[:, None]
+        inside = (self._offsets[self.text_of] <= places) & (places < self._offsets[self.text_of + 1])
+        return numbers[self._types.take(places, mode="clip")] * inside
 
     def _also_in_lower_case(self) -> np.ndarray:
         """Whether each token's text also has it as a plain word, which speaks against a name."""
-        words = self._attributes["word"].dictionary_encode().indices.to_numpy()
+        words = self._values["word"].dictionary_encode().indices.to_numpy()
         sightings = run_numbers(np.diff(self._offsets)) << 32 | words[self._types]
         plain = np.append(np.sort(np.delete(sightings, self._places)), -1)
         tokens = sightings[self._places]
         return plain[np.searchsorted(plain[:-1], tokens)] == tokens
 
-    def _skip_edges(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _skip_edges(self, witnesses: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         cores, types = pc.utf8_lower(self._cores), self._types[self._places]
         keys = pa.concat_arrays(_likeness_keys(cores)).dictionary_encode().indices
         keys = keys.fill_null(-1).to_numpy().reshape(2, -1).T[types]
@@ -132,16 +151,23 @@ class Tokens:
         mentions = self.text_of[tokens] << 32 | keys[tokens, which]
         order = np.argsort(mentions, kind="stable")
         tokens, mentions = tokens[order], mentions[order]
-        distant = (mentions[1:] == mentions[:-1]) & (np.diff(self._places[tokens]) > 1)
-        left, right = tokens[:-1][distant], tokens[1:][distant]
+        told, own = np.flatnonzero(witnesses[tokens]), np.arange(len(tokens))
+        # Each mention looks back; only those that are no witness look ahead, so no edge is doubled.
+        behind, ahead = np.searchsorted(told, own) - 1, np.searchsorted(told, own)
+        ends = np.append(told, -1)[np.concatenate([behind, ahead])], np.tile(own, 2)
+        alike = (ends[0] >= 0) & (mentions[ends[0]] == mentions[ends[1]])
+        left, right = (tokens[end[alike]] for end in ends)
+        distant = np.abs(self._places[left] - self._places[right]) > 1
+        left, right = left[distant], right[distant]
         spelling = cores.dictionary_encode().indices.fill_null(-1).to_numpy()[types]
         return left, right, np.where(spelling[left] == spelling[right], REPEATED, SIMILAR)
 
 
 def feature_offsets(vocabularies: Vocabularies) -> np.ndarray:
     """Where the feature numbers of each template start, and where those of the last end."""
-    sizes = [len(vocabularies[name]) + 2 for name, shifts in _TEMPLATES.items() for _ in shifts]
-    return offsets_of([len(LABELS), 2, *sizes])
+    highest = {name: max(known.values(), default=0) for name, known in vocabularies.items()}
+    sizes = [highest[name] + 1 for name, shifts in _TEMPLATES.items() for _ in shifts]
+    return offsets_of([len(LABELS), 2, 4, *sizes])
 
 
 def _likeness_keys(cores: pa.Array) -> list[pa.Array]:

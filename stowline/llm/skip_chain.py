@@ -10,9 +10,10 @@ import numpy as np
 
 _MAX_SWEEPS = 12
 _SETTLED = 0.05
-_STEPS = 60
-_LEARNING_RATE = 0.7
-_PRIOR_PRECISION = 0.3
+_STEPS = 120
+_LEARNING_RATE = 0.25
+_FORGETTING = 0.1
+_PRIOR_PRECISION = 0.15
 
 
 class TokenGraph(NamedTuple):
@@ -37,16 +38,15 @@ def marginals(graph: TokenGraph, potentials: Potentials) -> np.ndarray:
 
 
 def train(graph: TokenGraph, labels: np.ndarray, start: Potentials) -> Potentials:
-    """Raise the labels' likelihood under a Gaussian prior, by AdaGrad on the loopy marginals."""
+    """Raise the labels' likelihood under a Gaussian prior, by RMSprop on the loopy marginals."""
     potentials = Potentials(*(table.copy() for table in start))
     squares = [np.ones_like(table) for table in potentials]
-    for _ in range(_STEPS):
+    for rate in np.linspace(_LEARNING_RATE, 0, _STEPS, endpoint=False):
         slopes = _gradient(graph, labels, potentials)
         for table, slope, squared in zip(potentials, slopes, squares, strict=True):
             slope -= _PRIOR_PRECISION * table
-            squared += slope**2
-            table += _LEARNING_RATE * slope / np.sqrt(squared)
-            squared *= 0.8
+            squared += _FORGETTING * (slope**2 - squared)
+            table += rate * slope / np.sqrt(squared)
     return potentials
 
 
