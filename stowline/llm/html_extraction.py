@@ -5,6 +5,8 @@ less with every step up. A container's points are discounted by the share of its
 links. The best container is kept, with those of its siblings that look like more of the same.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -14,11 +16,10 @@ from pyspark.sql import functions as F
 from stowline.llm.html_tree import Block, Element, read_page
 from stowline.llm.words import whole_text
 
-_ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH_CHARS = 25
-_CONTENT_BONUS = 25
+_CLAIM_FACTOR = 3
 _SIBLING_SHARE = 0.2
-_SIBLING_POINTS = 10
+_SIBLING_POINTS = 5
 _MENU_LINK_DENSITY = 0.5
 
 
@@ -63,20 +64,23 @@ def _award_points(elements: list[Element], blocks: list[Block]) -> None:
         element.link_chars += link_chars
         commas = sum(map(text.count, ",，、"))
         points = min(len(text) / _FULL_PARAGRAPH_CHARS, 1) + min(len(text) // 100, 3) + commas
-        ancestor = element.parent if element.is_prose else element
-        for share in _ANCESTOR_SHARES:
-            if ancestor is None:
-                break
-            ancestor.points += share * points
-            ancestor = ancestor.parent
-    for element in reversed(elements[1:]):
-        element.parent.chars += element.chars
-        element.parent.link_chars += element.link_chars
+        container = element.parent if element.is_prose else element
+        container.own_points += points
+        container.has_title |= element.tag == "h1"
+    passed_up = defaultdict(list)
+    for element in reversed(elements):
+        # Half is passed on, and less if it is scattered over many parts, as teasers and replies are.
+        parts = passed_up.pop(element, [])
+        element.points = element.own_points + sum(parts) / math.sqrt(2 * max(len(parts), 2))
+        if element.parent:
+            element.parent.chars += element.chars
+            element.parent.link_chars += element.link_chars
+            passed_up[element.parent] += [element.points] if element.points else []
 
 
 def _score(element: Element) -> float:
-    bonus = _CONTENT_BONUS if element.points and element.claims_content else 0
-    return (element.points + bonus) * (1 - element.link_density)
+    claims = element.claims_content + element.has_title
+    return element.points * _CLAIM_FACTOR**claims * (1 - element.link_density)
 
 
 def _enclosing_article(best: Element) -> Element:
@@ -99,5 +103,6 @@ def _continues(best: Element, sibling: Element) -> bool:
         return True
     if best.tag in ("article", "main"):
         return False
-    enough = max(_SIBLING_POINTS, _SIBLING_SHARE * _score(best))
-    return sibling.is_prose or sibling.is_listing or _score(sibling) >= enough
+    if sibling.is_prose or sibling.is_listing or sibling.has_title:
+        return not best.has_title
+    return sibling.own_points >= max(_SIBLING_POINTS, _SIBLING_SHARE * best.points)

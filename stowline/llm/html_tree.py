@@ -67,6 +67,8 @@ class Element:
     names: frozenset[str] = frozenset()
     chars: int = 0
     link_chars: int = 0
+    has_title: bool = False
+    own_points: float = 0.0
     points: float = 0.0
 
     @property
