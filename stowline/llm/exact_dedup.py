@@ -41,8 +41,8 @@ def exact_duplicates(docs: DataFrame, spare_bits: int = 8) -> DataFrame:
 
     About one in ``2 ** spare_bits`` unique texts is suspected needlessly. The result is the same.
     """
-    digests = materialize(_digests(docs), "digests")
-    suspects = _suspects(digests, spare_bits)
+    digests = materialize(text_digests(docs), "digests")
+    suspects = find_suspects(digests, spare_bits)
     texts = suspects.possible(docs.select("doc_id", _tidy_text().alias("text")), "doc_id")
     texts = materialize(texts.withColumn("serial", F.monotonically_increasing_id()), "suspects")
     groups = texts.groupBy("text").agg(
@@ -61,25 +61,18 @@ def exact_duplicates(docs: DataFrame, spare_bits: int = 8) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame, spare_bits: int = 8) -> DataFrame:
     """The rows that ``exact_duplicates`` keeps, with all their columns, whatever their names."""
-    suspects = _suspects(_digests(docs), spare_bits)
+    suspects = find_suspects(text_digests(docs), spare_bits)
     first = F.min_by(F.struct("*"), F.struct(*_precedence())).alias("row")
     verified = suspects.possible(docs, "doc_id").groupBy(_tidy_text()).agg(first)
     return suspects.absent(docs, "doc_id").union(verified.select("row.*"))
 
 
-def _tidy_text() -> Column:
-    return F.regexp_replace(whole_text(), _UNTIDY_SPACE, " ")
-
-
-def _precedence() -> list[Column]:
-    return [F.isnull("doc_id"), F.col("doc_id")]
-
-
-def _digests(docs: DataFrame) -> DataFrame:
+def text_digests(docs: DataFrame) -> DataFrame:
+    """Each row's ``doc_id`` and ``text_sha256``, whose leading bits are its fingerprint."""
     return docs.select("doc_id", F.sha2(_tidy_text(), 256).alias("text_sha256"))
 
 
-def _suspects(digests: DataFrame, spare_bits: int) -> KeyFilter:
+def find_suspects(digests: DataFrame, spare_bits: int = 8) -> KeyFilter:
     """A filter of the ids whose fingerprint occurs more than once."""
     spark, rows = digests.sparkSession, digests.count()
     bits = min(max(rows.bit_length() + spare_bits, 1), 4 * _HEX_DIGITS)
@@ -99,6 +92,14 @@ def _suspects(digests: DataFrame, spare_bits: int) -> KeyFilter:
     return KeyFilter(materialize_steps(spark, "suspect-ids", exchange))
 
 
+def _tidy_text() -> Column:
+    return F.regexp_replace(whole_text(), _UNTIDY_SPACE, " ")
+
+
+def _precedence() -> list[Column]:
+    return [F.isnull("doc_id"), F.col("doc_id")]
+
+
 def _send(batches: Iterator[pa.RecordBatch], owner_range: int) -> Iterator[pa.RecordBatch]:
     """A message for each owner, with the ids behind it, which the owner never gets."""
     for number, block in enumerate(_blocks(batches)):
