@@ -29,6 +29,8 @@ from stowline.sources.scratch import materialize, materialize_steps
 
 BLOCK_SETS = 512
 BLOCK_BYTES = 2 * 2**20
+_SMALL_LOAD = 0.25
+_ENDS = ("left", "right")
 
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -104,26 +106,50 @@ def _distinct_sets(texts: DataFrame, profiles: DataFrame) -> DataFrame:
     return fetched.withColumns({"set_id": F.monotonically_increasing_id(), "text_bytes": text_bytes})
 
 
+def _bundle(items: DataFrame, group: str, item: str, name: str) -> DataFrame:
+    """Deal each group's items into as many bundles, called ``name``, as their ``load`` calls for."""
+    groups = items.groupBy(group).agg(F.ceil(F.sum("load")).alias("bundles"))
+    bundle = F.xxhash64(group, F.pmod(F.xxhash64(item), "bundles"))
+    return join_skewed(items, groups, group).withColumn(name, bundle)
+
+
 def _blocks(plans: DataFrame) -> DataFrame:
-    """Bundle the sets of each anchor, in as many blocks as their number and size call for."""
-    needed = F.greatest(F.count("*") / BLOCK_SETS, F.sum("text_bytes") / BLOCK_BYTES)
-    anchors = plans.groupBy("anchor").agg(F.ceil(needed).alias("blocks"))
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("set_id"), "blocks")).alias("block")
+    """The sets of each anchor in blocks, with the lists of all their ``members``."""
+    share = F.greatest(F.lit(1 / BLOCK_SETS), F.col("text_bytes") / BLOCK_BYTES)
+    # Decimals add up alike in any order, so a task that is run again cuts the same blocks.
+    loaded = plans.withColumn("load", share.cast("decimal(12,6)"))
     lists = (F.array_distinct(F.flatten(F.collect_list(x))).alias(x) for x in ("probes", "entries"))
-    members = F.collect_list("set_id").alias("members")
-    return join_skewed(plans, anchors, "anchor").groupBy(block).agg(members, *lists)
+    contents = F.collect_list("set_id").alias("members"), F.sum("load").alias("load"), *lists
+    return _bundle(loaded, "anchor", "set_id", "block").groupBy("block").agg(*contents)
 
 
 def _tiles(blocks: DataFrame) -> DataFrame:
-    """For each tile of a ``left`` and a ``right`` block, the ``set_id`` and ``block`` of its sets."""
-    probes = blocks.select(F.col("block").alias("prober"), F.explode("probes").alias("list"))
-    entries = blocks.select("block", F.explode("entries").alias("list"))
-    met = join_skewed(probes, entries, "list").where("prober != block")
-    across = met.select(F.least("prober", "block"), F.greatest("prober", "block")).distinct()
-    within = blocks.where(F.size("members") > 1).select("block", "block")
-    tiles = across.union(within).toDF("left", "right")
-    sides = tiles.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
-    return join_skewed(sides, blocks.select("block", F.explode("members").alias("set_id")), "block")
+    """For each tile of a ``left`` and a ``right`` side, the ``set_id`` and ``side`` of its sets."""
+    probes = blocks.select(F.col("block").alias("left"), F.explode("probes").alias("list"))
+    entries = blocks.select(F.col("block").alias("right"), F.explode("entries").alias("list"))
+    meetings = materialize(join_skewed(probes, entries, "list").drop("list").distinct(), "meetings")
+    sides = materialize(_sides(blocks, meetings), "sides")
+    for end in _ENDS:
+        meetings = join_skewed(meetings, sides.select(F.col("block").alias(end), "side"), end)
+        meetings = meetings.drop(end).withColumnRenamed("side", end)
+    tiles = meetings.select(F.least("left", "right"), F.greatest("left", "right")).distinct()
+    each_side = F.explode(F.array_distinct(F.array("left", "right")))
+    members = sides.select("side", F.explode("members").alias("set_id"))
+    return join_skewed(tiles.toDF("left", "right").withColumn("side", each_side), members, "side")
+
+
+def _sides(blocks: DataFrame, meetings: DataFrame) -> DataFrame:
+    """Give each block its ``side``. Small blocks share one if the largest that they meet is the same.
+
+    Otherwise a large block's texts would be sent anew for each straggler of its group.
+    """
+    pairs = [F.struct(F.col(x).alias("block"), F.col(y).alias("hub")) for x in _ENDS for y in _ENDS]
+    loads = blocks.select(F.col("block").alias("hub"), "load")
+    partners = join_skewed(meetings.select(F.inline(F.array(*pairs))), loads, "hub")
+    hubs = partners.groupBy("block").agg(F.max(F.struct("load", "hub")).hub.alias("hub"))
+    group = F.when(F.col("load") < _SMALL_LOAD, F.col("hub")).otherwise(F.col("block"))
+    grouped = blocks.join(hubs, "block").withColumn("group", group)
+    return _bundle(grouped, "group", "block", "side").select("block", "side", "members")
 
 
 def _verify(
@@ -138,9 +164,9 @@ def _verify(
 
 
 def _links(tile: pa.Table, similarity: Similarity) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The linked rows of a tile's left and right block, each pair once, and their similarity."""
-    blocks = tile["block"].to_numpy()
-    left, right = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("left", "right"))
+    """The linked rows of a tile's two sides, each pair once, and their similarity."""
+    sides = tile["side"].to_numpy()
+    left, right = (np.flatnonzero(sides == tile[end][0].as_py()) for end in _ENDS)
     sizes, overlaps = exact_overlaps(tile["text"], left, right, similarity.width)
     linked = similarity.links(overlaps, sizes[left, None], sizes[right])
     rows, columns = np.nonzero(np.triu(linked, 1) if len(left) == len(tile) else linked)
