@@ -6,13 +6,27 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
+# Working on text takes some twenty times its size.
+SLICE_BYTES = 2 * 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-def text_slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows, with at most ``size`` bytes of ``text`` plus one row."""
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark pass text to Python a slice at a time, unless the session has chosen a size.
+
+    Its default batches are held twice outside the heap, and once more in the Python worker.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
+def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of whole rows, with at most a slice of ``text`` plus one row."""
     for batch in batches:
         starts = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[:-1]
-        for first, end in pairwise(run_borders(starts // size)):
+        for first, end in pairwise(run_borders(starts // SLICE_BYTES)):
             yield batch.slice(first, end - first)
 
 

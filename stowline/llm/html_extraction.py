@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stowline.llm.arrays import prefer_small_batches
 from stowline.llm.html_tree import Block, Element, read_page
 from stowline.llm.words import whole_text
 
@@ -40,6 +41,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         for batch in batches:
             yield pa.array([main_blocks(html.as_py()) for html in batch], pa.list_(pa.string()))
 
+    prefer_small_batches(pages.sparkSession)
     return pages.select("page_id", "url", extract(whole_text("html")).alias("blocks"))
 
 

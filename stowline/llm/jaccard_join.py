@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stowline.llm.arrays import prefer_small_batches
 from stowline.llm.components import connected_components
 from stowline.llm.pigeonhole import Similarity
 from stowline.llm.segment_index import plan_probes
@@ -88,6 +89,7 @@ def _first_row() -> Column:
 
 def _candidates(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The profiles of all rows, the sets that may have partners, and those sets' places in tiles."""
+    prefer_small_batches(docs.sparkSession)
     step = partial(materialize_steps, docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), _row_key(), whole_text().alias("text"))
     profiles = step("profiles", lambda: sieve(texts, similarity))

@@ -15,6 +15,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stowline.llm.arrays import prefer_small_batches
 from stowline.llm.sampling import uniform_draw
 from stowline.llm.words import whole_text
 from stowline.operators.sizing import collect_at_most, local_frame
@@ -99,6 +100,7 @@ def _verdict(spark: SparkSession, dictionaries: Mapping[str, bytes], min_margin:
         for texts in batches:
             yield pa.array([classifier.judge(text.as_py()) for text in texts], pa.struct(fields))
 
+    prefer_small_batches(spark)
     return judge(whole_text())
 
 

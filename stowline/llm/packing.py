@@ -23,15 +23,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stowline.llm.arrays import text_slices
-from stowline.llm.tokens import SLICE_BYTES, Encoder, broadcast_vocabulary
+from stowline.llm.arrays import prefer_small_batches, text_slices
+from stowline.llm.tokens import Encoder, broadcast_vocabulary
 from stowline.llm.words import whole_text
 
 ID_BYTES = 4
 _SEQUENCES = """sequence_id long, window int, step_id long, rank int, ids binary,
     pieces array<struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>"""
-_SEQUENCES_PER_BATCH = 1024
+_TOKENS_PER_POOL = 2**21
+_SEQUENCES_PER_BATCH = 256
 _IDS_PER_PARTITION = 2**36
+# The doc_id and the token ids of each of some documents.
+_Pool = tuple[list[int | None], list[np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -66,7 +69,7 @@ def pack(
     ``ids`` holds little-endian unsigned 32-bit integers, without padding. A piece says that the
     ``length`` ids at ``offset`` are those from ``start`` on of ``doc_id``, which has ``doc_tokens``
     ids with its end id. Each id of each document is in exactly one piece. Sequences fill their
-    windows exactly, but for one short remainder per batch of documents.
+    windows exactly, but for one short remainder per task and two million tokens.
 
     A null or empty text is just the end id, and one longer than the longest window is cut. Every
     row is a document of its own, also if its ``doc_id`` is null or repeated. Ties go by row order,
@@ -77,11 +80,11 @@ def pack(
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_id = TaskContext.get().partitionId() * _IDS_PER_PARTITION
-        slices = text_slices(batches, SLICE_BYTES)
-        records = _records(slices, Encoder(vocabulary.value), settings, first_id)
-        for run in batched(records, _SEQUENCES_PER_BATCH):
+        pools = _pools(text_slices(batches), Encoder(vocabulary.value), settings.end_id)
+        for run in batched(_records(pools, settings, first_id), _SEQUENCES_PER_BATCH):
             yield pa.RecordBatch.from_pylist(run, schema)
 
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     return texts.mapInArrow(pack_partition, _SEQUENCES)
 
@@ -146,15 +149,25 @@ class _Tiers:
         return Piece(room, row, start + length - room)
 
 
-def _records(
-    slices: Iterator[pa.RecordBatch], encoder: Encoder, settings: PackingSettings, first_id: int
-) -> Iterator[dict]:
-    sequence_ids, step_ids = count(first_id), count(first_id)
+def _pools(slices: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[_Pool]:
+    """Encode documents, and gather enough of them for close fits to be found."""
+    doc_ids, ids, tokens = [], [], 0
     for rows in slices:
-        encoded, doc_ids = encoder.encode(rows["text"]), rows["doc_id"].to_pylist()
+        encoded = encoder.encode(rows["text"])
         ends = encoded.offsets.to_numpy()[1:]
-        stream = np.insert(encoded.values.to_numpy(), ends, settings.end_id)
-        ids = np.split(stream.astype("<u4", copy=False), ends + np.arange(1, len(ends) + 1))[:-1]
+        stream = np.insert(encoded.values.to_numpy(), ends, end_id).astype("<u4", copy=False)
+        doc_ids += rows["doc_id"].to_pylist()
+        ids += np.split(stream, ends + np.arange(1, len(ends) + 1))[:-1]
+        if (tokens := tokens + len(stream)) >= _TOKENS_PER_POOL:
+            yield doc_ids, ids
+            doc_ids, ids, tokens = [], [], 0
+    if tokens:
+        yield doc_ids, ids
+
+
+def _records(pools: Iterator[_Pool], settings: PackingSettings, first_id: int) -> Iterator[dict]:
+    sequence_ids, step_ids = count(first_id), count(first_id)
+    for doc_ids, ids in pools:
         for window, sequences in fill_windows(list(map(len, ids)), settings.windows).items():
             for step in balance_steps(sequences, settings.ranks, settings.windows[-1] // window):
                 step_id = next(step_ids)

@@ -14,14 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stowline.llm import skip_chain
-from stowline.llm.arrays import run_borders, text_slices
+from stowline.llm.arrays import prefer_small_batches, run_borders, text_slices
 from stowline.llm.personal_examples import Example
 from stowline.llm.personal_features import EDGE_KINDS, LABELS, Tokens, Vocabularies, feature_offsets
 from stowline.llm.personal_patterns import Span
 from stowline.llm.words import whole_text
 
 MAX_TRAINING_CHARS = 20_000_000
-_SLICE_BYTES = 4 * 2**20
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
 
 
@@ -59,12 +58,13 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, confidence: float = 0.8)
 
     def tag_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
-        for rows in text_slices(batches, _SLICE_BYTES):
+        for rows in text_slices(batches):
             tokens = Tokens(rows["text"])
             found = tag(tokens, shared.value, confidence), tokens.pattern_spans
             columns = [rows["doc_id"], *(pa.array(spans, pa.list_(span)) for spans in found)]
             yield pa.record_batch(columns, ["doc_id", "spans", "pattern_spans"])
 
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select(docs["doc_id"].cast("long"), whole_text().alias("text"))
     return texts.mapInArrow(tag_partition, f"doc_id long, spans {_SPANS}, pattern_spans {_SPANS}")
 

@@ -19,7 +19,7 @@ from stowline.llm.arrays import as_lists, from_lists, offsets_of, run_borders, r
 from stowline.llm.pigeonhole import Segments, Similarity, addresses, allocate, cut_into_segments
 from stowline.llm.shingles import hashed_sets, shingle_words
 
-_TEXT_BYTES_PER_GROUP = 3 * 2**20
+_TEXT_BYTES_PER_GROUP = 3 * 2**19
 _NO_SET = np.iinfo(np.int64).max
 _COUNTS = """sender long, owner long, keys array<int>, whole array<long>, deleted array<long>,
     leader array<long>"""

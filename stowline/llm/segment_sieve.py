@@ -21,8 +21,7 @@ from stowline.llm.pigeonhole import Similarity, addresses, cut_into_segments
 from stowline.llm.shingles import hashed_sets, shingle_words
 from stowline.sources.scratch import materialize
 
-_SLICE_BYTES = 4 * 2**20
-_TEXT_BYTES_PER_OWNER = 24 * 2**20
+_TEXT_BYTES_PER_OWNER = 16 * 2**20
 _SEVERAL_CUTS = -1
 _OUTPUT = """
     profile struct<serial: long, doc_id: long, row_key: string, digest: binary, n_shingles: long,
@@ -55,7 +54,7 @@ def _read_partition(
     batches: Iterator[pa.RecordBatch], similarity: Similarity, owners: int
 ) -> Iterator[pa.RecordBatch]:
     first_serial = TaskContext.get().partitionId() << 33
-    for rows in text_slices(batches, _SLICE_BYTES):
+    for rows in text_slices(batches):
         profiles, messages = _read_slice(rows, first_serial, similarity, owners)
         yield pa.record_batch({"profile": profiles, "message": pa.nulls(len(rows), messages.type)})
         yield pa.record_batch(

@@ -13,7 +13,7 @@ from xxhash import xxh3_64_intdigest
 from stowline.llm.arrays import offsets_of, run_borders, run_numbers, run_places
 from stowline.llm.words import split_words
 
-_CELLS_AT_ONCE = 2**22
+_CELLS_AT_ONCE = 2**21
 
 
 def shingle_words(texts: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:

@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stowline.llm.arrays import text_slices
-from stowline.llm.tokens import SLICE_BYTES, Encoder, broadcast_vocabulary
+from stowline.llm.arrays import prefer_small_batches, text_slices
+from stowline.llm.tokens import Encoder, broadcast_vocabulary
 from stowline.llm.words import whole_text
 from stowline.sources.scratch import materialize
 
@@ -35,11 +35,12 @@ def length_histogram(docs: DataFrame, vocabulary_path: str | None = None) -> Dat
 
     def count_lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary.value)
-        for rows in text_slices(batches, SLICE_BYTES):
+        for rows in text_slices(batches):
             lengths = encoder.encode(rows["text"]).value_lengths().to_numpy().astype(np.int64)
             distinct, documents = np.unique(lengths, return_counts=True)
             yield pa.record_batch({"length": distinct, "documents": documents})
 
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select(whole_text().alias("text"))
     partial = texts.mapInArrow(count_lengths, "length long, documents long")
     counts = partial.groupBy("length").agg(F.sum("documents").alias("documents"))

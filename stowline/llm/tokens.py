@@ -13,11 +13,10 @@ from tokenizers import Tokenizer
 from stowline.llm.arrays import as_lists
 from stowline.llm.words import split_words
 
-# Words are encoded once per slice, so a larger slice trades memory for time.
-SLICE_BYTES = 40 * 2**20
 _DEFAULT_VOCABULARY = "word_bpe_49k.json"
 _MAX_VOCABULARY_BYTES = 256 * 2**20
 _TEXTS_PER_CALL = 256
+_MEMO_BYTES = 16 * 2**20
 _IDS = pa.list_(pa.uint32())
 
 
@@ -36,8 +35,8 @@ def broadcast_vocabulary(spark: SparkSession, path: str | None = None) -> Broadc
 class Encoder:
     """Gives the ids of ``tokenizer.encode(text, add_special_tokens=False)``, never truncated.
 
-    A vocabulary that marks word ends and drops white space encodes every word by itself. Each
-    distinct word is then encoded only once, which is several times faster.
+    A vocabulary that marks word ends and drops white space encodes every word by itself. The
+    ids of the words met first are then remembered, which is several times faster.
     """
 
     def __init__(self, vocabulary: str):
@@ -49,6 +48,7 @@ class Encoder:
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         spaced, word = self._encode_each([" a\t\n\v\f\r a ", "a"]).to_pylist()
         self._by_word = bool(suffix) and spaced == word + word
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], _IDS)
         if self._by_word:
             ids = self._tokenizer.get_vocab()
             self._ends_word = np.zeros(max(ids.values()) + 1, bool)
@@ -60,9 +60,22 @@ class Encoder:
             return self._encode_each(texts.fill_null("").to_pylist())
         words, offsets = split_words(texts)
         words = words.dictionary_encode()
-        ids = self._encode_words(words.dictionary).take(words.indices)
+        ids = self._recall(words.dictionary.cast(pa.string())).take(words.indices)
         return as_lists(ids.values, ids.offsets.to_numpy()[offsets])
 
+    def _recall(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words, of which only the unknown ones are encoded."""
+        matches = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        new_words = words.filter(places < 0)
+        places[places < 0] = len(matches) + np.arange(len(new_words))
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(new_words)])
+        if self._known_words.nbytes + ids.nbytes < _MEMO_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, new_words])
+            self._known_ids = ids
+        return ids.take(places)
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
         others = self._encode_each(words.filter(~plain).to_pylist())
