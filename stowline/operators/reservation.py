@@ -7,8 +7,9 @@ find. A block also reports the range of opening stock for which its decisions wo
 Chaining these short reports shows which blocks hold and gives the others a better guess. When all
 hold, the result is exactly that of serving the queue in order.
 
-A pass usually settles everything up to the next warehouse that fills up, so a handful suffice. At
-worst, when a leftover of a few units keeps tipping decisions, a pass settles just one more block.
+A pass usually settles everything up to the next warehouse that fills up, so a handful suffice. Where
+a leftover of a few units keeps tipping decisions, passes settle less. They then also serve fewer
+blocks again, so that all of them together serve a fixed multiple of the queue at most.
 """
 
 import math
@@ -33,13 +34,17 @@ _BLOCK = ["product_id", "block"]
 
 
 class Service(NamedTuple):
-    """What serving a block gave. The first two lists run over receipts, the rest over offers."""
+    """What serving a block gave. The first two lists run over receipts, the rest over offers.
+
+    ``cartons`` is the largest size of which all deliveries that an offer took are multiples.
+    """
 
     choices: list[int | None]
     stocks_after: list[int | None]
     closing: list[int]
     lowest_opening: list[int]
     highest_opening: list[int]
+    cartons: list[int]
 
 
 def reserve(
@@ -72,8 +77,8 @@ def reserve(
 def serve(quantities: list[int], limits: list[int | None], opening: list[int]) -> Service:
     """Give each quantity in turn to the first offer with room. A null limit means no capacity."""
     offers = len(limits)
-    service = Service([], [], list(opening), [LONG_MIN] * offers, [LONG_MAX] * offers)
-    stock, lowest, highest = service.closing, service.lowest_opening, service.highest_opening
+    service = Service([], [], list(opening), [LONG_MIN] * offers, [LONG_MAX] * offers, [0] * offers)
+    _, _, stock, lowest, highest, cartons = service
     for quantity in quantities:
         choice = None
         for offer, limit in enumerate(limits):
@@ -87,12 +92,40 @@ def serve(quantities: list[int], limits: list[int | None], opening: list[int]) -
                 highest[offer] = min(highest[offer], opening[offer] + spare)
             choice = offer
             stock[offer] += quantity
+            cartons[offer] = math.gcd(cartons[offer], max(quantity, 0))
             break
         service.choices.append(choice)
         service.stocks_after.append(None if choice is None else stock[choice])
     return service
 
 
+def chained(reports: pa.Table) -> pa.Table:
+    """Hand the stock from block to block of one queue, and mark the blocks to serve again.
+
+    ``progress`` carries to the next pass how many blocks are settled, and how many may be retried.
+    """
+    reports = reports.sort_by("block")
+    stock = reports["opening"][0].as_py()
+    handed_over, failing = [], []
+    for number, report in enumerate(reports.to_pylist()):
+        ranges = zip(report["lowest_opening"], stock, report["highest_opening"], strict=True)
+        holds = all(lowest <= units <= highest for lowest, units, highest in ranges)
+        handed_over.append(stock)
+        failing += [] if holds else [number]
+        stock = [_stock_left(report, offer, units, holds) for offer, units in enumerate(stock)]
+
+    settled = min(failing, default=len(reports))
+    settled_before, allowed = reports["progress"][0].as_py() or (0, 2 * len(reports))
+    allowed = max(allowed * 3 // 4, 4 * (settled - settled_before))
+    retried, figures = set(failing[:allowed]), pa.list_(pa.int64())
+    return (
+        reports.drop_columns("progress")
+        .append_column("progress", pa.array([(settled, allowed)] * len(reports), figures))
+        .append_column("handed_over", pa.array(handed_over, figures))
+        .append_column("retry", pa.array([number in retried for number in range(len(reports))]))
+    )
+
+
 def _opened_blocks(queued: DataFrame, offered: DataFrame, block_rows: int) -> DataFrame:
     """All queues as blocks of bounded length, each with its true ``opening`` stock."""
     lengths = queued.groupBy("product_id").count()
@@ -122,29 +155,30 @@ def _settled(blocks: DataFrame) -> DataFrame:
     """The blocks with the ``opening`` stock that the blocks before them really leave."""
 
     def reopened(links: DataFrame) -> DataFrame:
-        openings = links.select(*_BLOCK, F.col("handed_over").alias("opening"))
+        openings = links.select(*_BLOCK, "progress", F.col("handed_over").alias("opening"))
         return blocks.drop("opening").join(openings, _BLOCK)
 
     def trials(tried: DataFrame) -> DataFrame:
-        figures = ["opening", "closing", "lowest_opening", "highest_opening"]
+        figures = ["opening", "closing", "lowest_opening", "highest_opening", "cartons"]
         median = F.get(F.sort_array("queue.quantity"), F.shiftright(F.size("queue"), 1))
         return _served(tried).select(
             *_BLOCK,
             *figures,
+            "progress",
             F.col("offers.limit").alias("limits"),
             F.size("queue").alias("receipts"),
             median.alias("usual_quantity"),
         )
 
-    reports = trials(blocks)
-    schema = f"{reports.schema.toNullable().toDDL()}, handed_over array<long>, holds boolean"
+    reports = trials(blocks.withColumn("progress", F.lit(None).cast("array<long>")))
+    schema = f"{reports.schema.toNullable().toDDL()}, handed_over array<long>, retry boolean"
     while True:
-        chain = materialize(reports.groupBy("product_id").applyInArrow(_chained, schema), "chain")
-        unsettled = chain.where(~F.col("holds"))
+        chain = materialize(reports.groupBy("product_id").applyInArrow(chained, schema), "chain")
+        unsettled = chain.where("retry")
         if unsettled.isEmpty():
-            return reopened(chain)
-        holding = chain.where("holds").select(*reports.columns)
-        reports = holding.unionByName(trials(reopened(unsettled)))
+            return reopened(chain).drop("progress")
+        standing = chain.where(~F.col("retry")).select(*reports.columns)
+        reports = standing.unionByName(trials(reopened(unsettled)))
 
 
 def _served(blocks: DataFrame) -> DataFrame:
@@ -162,22 +196,6 @@ def _served(blocks: DataFrame) -> DataFrame:
     return blocks.withColumn("service", service).select(*blocks.columns, "service.*")
 
 
-def _chained(reports: pa.Table) -> pa.Table:
-    """Hand the stock from block to block of one queue, and mark the blocks whose decisions hold."""
-    reports = reports.sort_by("block")
-    stock = reports["opening"][0].as_py()
-    handed_over, holding = [], []
-    for report in reports.to_pylist():
-        ranges = zip(report["lowest_opening"], stock, report["highest_opening"], strict=True)
-        holds = all(lowest <= units <= highest for lowest, units, highest in ranges)
-        handed_over.append(stock)
-        holding.append(holds)
-        stock = [_stock_left(report, offer, units, holds) for offer, units in enumerate(stock)]
-    return reports.append_column(
-        "handed_over", pa.array(handed_over, pa.list_(pa.int64()))
-    ).append_column("holds", pa.array(holding))
-
-
 def _stock_left(report: dict, offer: int, units: int, holds: bool) -> int:
     """What a block leaves of an opening stock: exactly if it holds, otherwise a good guess."""
     opening, closing, limit = (report[name][offer] for name in ("opening", "closing", "limits"))
@@ -186,5 +204,8 @@ def _stock_left(report: dict, offer: int, units: int, holds: bool) -> int:
         return shifted
     # A warehouse that refused a delivery by a small margin ran full, and so forgot how it began.
     if opening - report["lowest_opening"][offer] < report["usual_quantity"]:
+        # All but the odd units, which whole cartons can never even out.
+        carton = report["cartons"][offer] or 1
+        closing += (limit - closing) % carton - (limit - shifted) % carton
         return min(closing, units + report["usual_quantity"] * report["receipts"])
     return min(shifted, max(limit, units))

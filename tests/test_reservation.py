@@ -1,7 +1,11 @@
 """First come, first served placement against serving the receipts one by one."""
 
 import random
+from itertools import batched
+from statistics import median_high
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from stowline.operators import placement, reservation
@@ -46,6 +50,7 @@ def test_a_return_frees_room_and_a_refusal_blocks_nobody():
         pytest.param([9_000, 14_000, 7_000], MIXED_SIZES, id="filling up in turn"),
         pytest.param([0, 20_000, None], MIXED_SIZES, id="partly undefined"),
         pytest.param([50, 80, 30], [12, 12, 24, 24, 48, 0, -12], id="never exactly full"),
+        pytest.param([500, 800, 300], [12, 12, 24, 24, 48, -5, -7], id="cartons and odd returns"),
     ],
 )
 def test_a_long_queue_settles_in_far_fewer_passes_than_it_has_blocks(
@@ -69,3 +74,33 @@ def test_a_long_queue_settles_in_far_fewer_passes_than_it_has_blocks(
     monkeypatch.setattr(reservation, "materialize", recording)
     assert_rows(reserve_in_blocks(spark, data_dir, 70), by_hand.reservations(data_dir))
     assert 1 <= written.count("chain") <= 10
+
+
+def settle(quantities: list[int], limits: list[int], block_rows: int) -> tuple[list, int]:
+    """Run the passes over one queue. Gives all choices, and how many blocks were served."""
+    blocks, choices = list(batched(quantities, block_rows)), {}
+
+    def trial(number: int, opening: list[int], progress: list[int] | None) -> dict:
+        service = reservation.serve(blocks[number], limits, opening)._asdict()
+        choices[number], _ = service.pop("choices"), service.pop("stocks_after")
+        figures = {"receipts": block_rows, "usual_quantity": median_high(blocks[number])}
+        return dict(block=number, opening=opening, limits=limits, progress=progress) | service | figures
+
+    reports, served = [trial(n, [0] * len(limits), None) for n in range(len(blocks))], len(blocks)
+    while retries := reservation.chained(pa.Table.from_pylist(reports)).filter(pc.field("retry")):
+        for link in retries.to_pylist():
+            reports[link["block"]] = trial(link["block"], link["handed_over"], link["progress"])
+        reports[0]["progress"], served = link["progress"], served + len(retries)
+    return [choice for number in sorted(choices) for choice in choices[number]], served
+
+
+@pytest.mark.parametrize("blocks", [20, 80, 320])
+@pytest.mark.parametrize(
+    ("sizes", "servings_per_block"),
+    [pytest.param([12, 24, 48], 3, id="cartons"), pytest.param([100, 101], 14, id="never forgetting")],
+)
+def test_odd_returns_cost_a_fixed_number_of_servings_per_block(blocks, sizes, servings_per_block):
+    quantities, limits = random.Random(1).choices(sizes * 120 + [-1, -5, -7], k=200 * blocks), [950, 285]
+    choices, served = settle(quantities, limits, 200)
+    assert choices == reservation.serve(quantities, limits, [0, 0]).choices
+    assert served <= servings_per_block * blocks
