@@ -6,14 +6,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stowline.functions import capacity
 from stowline.functions.capacity import LIMIT_PERCENT
 from stowline.jobs.reporting import describe, status_counts
-from stowline.model.features import contender_rows
+from stowline.model.features import candidate_rows
 from stowline.model.forest import PlacementModel
 from stowline.model.store import load_model
 from stowline.operators import placement
+from stowline.operators.joins import narrow
 from stowline.operators.placement import ASSIGNED, NO_ACCEPTING_WAREHOUSE
 from stowline.operators.updates import updated_receipts
+from stowline.sources.files import read_parquet
+from stowline.sources.schemas import LEDGER_REPORTS
 from stowline.sources.scratch import materialize
 from stowline.sources.tables import Tables
 from stowline.sources.written import WrittenTable, open_ledger
@@ -21,22 +25,54 @@ from stowline.sources.written import WrittenTable, open_ledger
 log = logging.getLogger(__name__)
 
 ASSIGN_TAG = "assign"
-ALERTS_LOGGED = 50
 
 
 @dataclass(frozen=True)
 class Decisions:
-    """One row per pending receipt, with ``status``, ``warehouse_id`` and ``score``."""
+    """What a run decided: ``stored`` has each receipt's outcome, and the offers that it refused."""
 
-    rows: DataFrame
+    stored: DataFrame
+    products: DataFrame
     counts: dict[str, int]
 
+    @property
+    def rows(self) -> DataFrame:
+        """One row per pending receipt, with ``status``, ``warehouse_id`` and ``score``."""
+        return self.stored.drop("refused")
+
     def placed(self) -> DataFrame:
         return self.rows.where(F.col("status") == ASSIGNED)
 
-    def unplaced(self) -> DataFrame:
-        left = self.rows.where(F.col("status") != ASSIGNED)
-        return left.select("receipt_id", "product_id", "quantity", "status")
+    def refusals(self) -> DataFrame:
+        """One row per receipt and accepting warehouse without room: its score, and the reasons."""
+        chosen = {"warehouse_id": "chosen_warehouse_id", "score": "chosen_score"}
+        max_units, stock, quantity = F.col("max_units"), F.col("stock"), F.col("quantity")
+        figures = {
+            "occupancy": capacity.occupancy(max_units, stock, quantity),
+            "free_space": capacity.free_space(max_units, stock),
+            "reasons": capacity.reasons(max_units, stock, quantity),
+        }
+        each = self.stored.withColumnsRenamed(chosen).select("*", F.inline("refused"))
+        return each.withColumns(figures).to(LEDGER_REPORTS["refusals"])
+
+    def alerts(self) -> DataFrame:
+        """Every ``category`` that no warehouse accepts, with the ``receipt_count`` that waits."""
+        blocked = self.stored.where(F.col("status") == NO_ACCEPTING_WAREHOUSE).select("product_id")
+        waiting = blocked.groupBy("product_id").count()
+        labelled = waiting.join(narrow(self.products, blocked), "product_id")
+        return labelled.groupBy("category").agg(F.sum("count").alias("receipt_count"))
+
+    def reports(self) -> dict[str, DataFrame]:
+        return {"decisions": self.rows, "refusals": self.refusals(), "alerts": self.alerts()}
+
+    def announce(self, folder: str) -> None:
+        """Log where the reports have been written, and warn if there are alerts among them."""
+        log.info("Wrote the decisions and refusals to %s", folder)
+        if waiting := self.counts.get(NO_ACCEPTING_WAREHOUSE):
+            path = f"{folder}/alerts"
+            alerts = read_parquet(self.stored.sparkSession, LEDGER_REPORTS["alerts"], path).count()
+            message = "No warehouse accepts %d categories, and %d receipts wait for one; see %s"
+            log.warning(message, alerts, waiting, path)
 
 
 def assign(
@@ -45,51 +81,42 @@ def assign(
     """Place the ledger's pending receipts with the saved model. Those that fit nowhere stay.
 
     The model is loaded before anything is written. The new warehouses are published in one step,
-    together with a report of why each of the other receipts is still pending.
+    together with the reports ``decisions``, ``refusals`` and ``alerts``.
     """
     model = load_model(tables.spark, model_dir)
     ledger = open_ledger(ledger_dir, tables.receipts)
-    decisions = decide_pending(tables.replace(receipts=ledger.read()), model, percent)
+    decisions = decide(placement.pending(ledger.read()), tables, model, percent)
     reported_before = ledger.commits[-1].tag == ASSIGN_TAG
     if ASSIGNED in decisions.counts or (decisions.counts and not reported_before):
-        ledger.upsert(decisions.placed(), ASSIGN_TAG, decisions.unplaced())
-        log.info("Wrote the decisions to %s", ledger.commits[-1].folder)
+        ledger.upsert(decisions.placed(), ASSIGN_TAG, **decisions.reports())
+        decisions.announce(ledger.commits[-1].folder)
     return ledger, decisions
 
 
-def decide_pending(
-    tables: Tables, model: PlacementModel, percent: int = LIMIT_PERCENT
+def decide(
+    queue: DataFrame, tables: Tables, model: PlacementModel, percent: int = LIMIT_PERCENT
 ) -> Decisions:
-    """Decide every pending receipt once, and log the outcome."""
-    queue = placement.pending(tables.receipts)
-    scored = model.score(contender_rows(tables, queue, percent))
-    rows = materialize(placement.decide(queue, tables, scored, percent), "decided")
-    decisions = Decisions(rows, status_counts(rows))
-    log.info("%d receipts pending: %s", sum(decisions.counts.values()), describe(decisions.counts))
-    if NO_ACCEPTING_WAREHOUSE in decisions.counts:
-        _alert_on_categories(rows, tables.products)
-    return decisions
+    """Decide each receipt of a queue once, and log the outcome."""
+    scored = model.score(candidate_rows(tables, queue))
+    offers = placement.offers(scored, "score", "max_units", "stock", percent=percent)
+    decided = placement.take_best_offer(placement.with_offers(queue, tables, offers))
+    refused = F.filter("offers", lambda offer: F.col("quantity") > offer["room"])
+    stored = materialize(decided.withColumn("refused", refused).drop("offers"), "decided")
+    counts = status_counts(stored)
+    log.info("%d receipts pending: %s", sum(counts.values()), describe(counts))
+    return Decisions(stored, tables.products, counts)
 
 
 def apply_updates(ledger: WrittenTable, updates: DataFrame, tag: str = "") -> DataFrame:
-    """Set warehouses by the latest requests, and return the rows written. A rerun writes none."""
-    changes = materialize(updated_receipts(ledger.read(), updates), "changes")
+    """Set warehouses by the latest requests, and return the rows written. A rerun writes none.
+
+    The receipts that change their warehouse are filed as the report ``moves``, for posting.
+    """
+    affected = ledger.read(among=updates.select("receipt_id"))
+    changes = materialize(updated_receipts(affected, updates), "changes")
     if changes.isEmpty():
         log.info("The receipts reflect all of the updates already")
     else:
-        ledger.upsert(changes, tag)
+        ledger.upsert(changes, tag, moves=changes.where("changed"))
         log.info("Wrote the updated receipts to %s", ledger.commits[-1].folder)
     return changes
-
-
-def _alert_on_categories(decided: DataFrame, products: DataFrame) -> None:
-    """Log the categories that block the most receipts; the written report lists every receipt."""
-    blocked = decided.where(F.col("status") == NO_ACCEPTING_WAREHOUSE).groupBy("product_id").count()
-    worst_first = (
-        blocked.join(products, "product_id")
-        .groupBy("category")
-        .agg(F.sum("count").alias("receipts"))
-        .orderBy(F.desc("receipts"), "category")
-    )
-    for category, receipts in worst_first.take(ALERTS_LOGGED):
-        log.warning("No warehouse accepts the category %r; %d receipts wait", category, receipts)

@@ -30,9 +30,9 @@ def run_cycle(
     ledger, decisions = assign(tables, model_dir, ledger_dir)
 
     booked = (
-        ledger.read()
+        ledger.read(among=inbox.select("path"))
         .join(inbox.select("path"), "path", "left_semi")
-        .join(decisions.unplaced().select("receipt_id", "status"), "receipt_id", "left")
+        .join(decisions.rows.select("receipt_id", "status"), "receipt_id", "left")
         .select(
             "path",
             F.lit(ACCEPTED).alias("ingest_status"),

@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row
 
 from stowline.model.dataset import Dataset
 from stowline.model.forest import DEFAULT_SETTINGS, ForestSettings, PlacementModel
@@ -11,6 +11,7 @@ from stowline.model.labels import MAX_CLASSES, TEST
 from stowline.model.metrics import WEIGHTED, class_report, confusion_counts
 from stowline.model.store import save_model
 from stowline.operators.sizing import collect_at_most
+from stowline.sources.scratch import materialize
 from stowline.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -20,10 +21,11 @@ TOP_FEATURES = 10
 
 @dataclass(frozen=True)
 class TrainResult:
-    """The data, the model, and the lines of its class report on the test rows, by label."""
+    """The data, the model, and its predictions and class report, by label, for the test rows."""
 
     data: Dataset
     model: PlacementModel
+    tested: DataFrame
     report: dict[str, Row]
 
     @property
@@ -48,13 +50,15 @@ def train(
         len(labels.entries),
     )
     model = PlacementModel.fit(data, settings)
+    tested = model.predict(data.side(TEST))
     if model.forest is None:
         log.warning("There is nothing to train on; no model was saved")
-        return TrainResult(data, model, {})
+        return TrainResult(data, model, tested, {})
 
-    report = class_report(confusion_counts(model.predict(data.side(TEST))))
+    tested = materialize(tested, "predictions")
+    report = class_report(confusion_counts(tested))
     lines = collect_at_most(report, MAX_CLASSES + 2, "report lines")
-    result = TrainResult(data, model, {line.label: line for line in lines})
+    result = TrainResult(data, model, tested, {line.label: line for line in lines})
     save_model(tables.spark, model, model_dir)
     _log_quality(result)
     log.info("Saved the model in %s", model_dir)

@@ -17,9 +17,9 @@ UNSEEN = -1
 _QUERIES_PER_BLOCK = 4096
 
 
-def squared_distances(queries: np.ndarray, points: np.ndarray, stretch: float = 1.0) -> np.ndarray:
+def squared_distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
     """A block of indicators adds 2 where the values differ, or 1 if the query's is unseen."""
-    apart = sum((queries[..., axis] - points[..., axis]) ** 2 for axis in range(NUMBERS)) * stretch
+    apart = sum((queries[..., axis] - points[..., axis]) ** 2 for axis in range(NUMBERS))
     for axis in range(NUMBERS, queries.shape[-1]):
         penalty = np.where(queries[..., axis] == UNSEEN, 1.0, 2.0)
         apart = apart + (queries[..., axis] != points[..., axis]) * penalty
@@ -82,17 +82,16 @@ class BoxTree:
         return nodes
 
     def other_leaves_within(
-        self, queries: np.ndarray, radii: np.ndarray, stretch: np.ndarray | float = 1.0
+        self, queries: np.ndarray, radii: np.ndarray
     ) -> Iterator[tuple[int, np.ndarray]]:
         """Each leaf, with the queries from other leaves that are nearer to it than their radius."""
         homes = self.leaf_of(queries)
-        stretch = np.broadcast_to(stretch, len(queries))
         waiting = [(0, np.arange(len(queries)))]
         while waiting:
             node, asking = waiting.pop()
             outside = queries[asking]
             nearest_spot = np.minimum(np.maximum(outside, self.low[node]), self.high[node])
-            gaps = squared_distances(outside, nearest_spot, stretch[asking])
+            gaps = squared_distances(outside, nearest_spot)
             asking = asking[(gaps < radii[asking]) & (homes[asking] != node)]
             if len(asking) and self.child[node]:
                 waiting += [(self.child[node], asking), (self.child[node] + 1, asking)]

@@ -28,10 +28,13 @@ _MIN_PARTITIONS = 8
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Each level of depth costs one more pass over the train rows; MLlib allows up to 30."""
+    """The default depth is the one that ``forest_depth_search`` selects on the sample tables.
+
+    Each level costs at least one more pass over the train rows; MLlib allows up to 30.
+    """
 
     trees: int = 200
-    max_depth: int = 8
+    max_depth: int = 12
     seed: int = SEED
 
 

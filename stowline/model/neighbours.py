@@ -4,6 +4,9 @@ The space is cut into cells of about equal population, drawn on a bounded sample
 range partitioning does. Every point belongs to one cell. Each query is first searched in its own
 cell, which bounds how far its neighbours can be. It is then sent only to those other cells whose
 bounding box lies within that distance; for most queries there are none.
+
+Where the sample is too small for the points, a cell is dealt out into parts of bounded size. The
+parts after the first are visited like other cells.
 """
 
 import math
@@ -23,11 +26,13 @@ from stowline.sources.scratch import materialize
 
 NEIGHBOURS = 5
 POINTS_PER_CELL = 4096
+POINTS_PER_PART = 1_000_000
 QUERIES_PER_TASK = 50_000
 
 _POINTS_PER_LEAF = 128
 _SAMPLES_PER_CELL = 32
 _MAX_SAMPLES = 500_000
+_LOTS = 256
 _NEIGHBOUR_LIST = "array<struct<distance:double, product_id:long, warehouse_id:long>>"
 _FOUND_SCHEMA = f"product_id long, warehouse_id long, neighbours {_NEIGHBOUR_LIST}"
 _VECTOR_SCHEMA = ", ".join(f"{name} double" for name in ENCODED_COLUMNS)
@@ -38,13 +43,14 @@ def nearest_neighbours(
     queries: DataFrame,
     points: DataFrame,
     count: int = NEIGHBOURS,
-    tolerance: float = 0.0,
+    miss_share: float = 0.0,
     points_per_cell: int = POINTS_PER_CELL,
 ) -> DataFrame:
     """For each query's pair, its ``neighbours``: the nearest points' distance and pair, in order.
 
-    Both inputs are encoded rows. With a ``tolerance``, a query skips the cells that could at best
-    bring a neighbour ``1 + tolerance`` times nearer; the distances reported are true either way.
+    Both inputs are encoded rows. Up to ``miss_share`` of the queries make do with what their own
+    cell holds, which usually saves the whole second round. All other queries are exact, and all
+    distances are true.
     """
     points = materialize(_without_spare_copies(_vectors(points), count), "points")
     point_count = points.count()
@@ -53,20 +59,24 @@ def nearest_neighbours(
 
     cells = _draw_cells(points, point_count, points_per_cell)
     points = points.withColumn("cell", _cell_of(cells))
-    cells = _fitted_to(cells, points)
+    cells, parts = _fitted_to(cells, points)
+    points = _in_parts(points, parts)
     queries = materialize(_vectors(queries).withColumn("cell", _cell_of(cells)), "queries")
     # Where cells have to be large, so are tasks, lest the points be copied many times.
-    task_size = max(QUERIES_PER_TASK, point_count * _SAMPLES_PER_CELL // len(cells.points))
+    cell_size = point_count * _SAMPLES_PER_CELL // len(cells.points)
+    task_size = max(QUERIES_PER_TASK, min(cell_size, POINTS_PER_PART))
 
     def search_home(asking: pa.Table, local: pa.Table) -> pa.Table:
         found, reach = _search(asking, local, count, np.full(len(asking), np.inf))
-        return _with_onward_cells(found, asking, reach, cells, count, tolerance)
+        return _with_onward_cells(found, asking, reach, cells, parts, count)
 
     def search_abroad(asking: pa.Table, local: pa.Table) -> pa.Table:
         return _search(asking, local, count, asking["radius"].to_numpy())[0]
 
     at_home = materialize(_by_cell(queries, points, task_size, search_home, _HOME_SCHEMA), "found")
-    travelling = at_home.where(F.size("cells") > 0)
+    if (travels := _who_travels(at_home, count, miss_share)) is None:
+        return at_home.select(*PAIR, "neighbours")
+    travelling = at_home.where(travels)
     visits = travelling.select(*PAIR, *ENCODED_COLUMNS, "radius", F.explode("cells").alias("cell"))
     best = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, count)
     merged = (
@@ -75,7 +85,7 @@ def nearest_neighbours(
         .groupBy(*PAIR)
         .agg(best.alias("neighbours"))
     )
-    return merged.union(at_home.where(F.size("cells") == 0).select(*PAIR, "neighbours"))
+    return merged.union(at_home.where(~travels).select(*PAIR, "neighbours"))
 
 
 def votes_for(warehouse_id: Column) -> Column:
@@ -123,11 +133,38 @@ def _cell_of(cells: BoxTree) -> Column:
     return locate.asNondeterministic()(*ENCODED_COLUMNS)
 
 
-def _fitted_to(cells: BoxTree, points: DataFrame) -> BoxTree:
-    """The cells with the bounding boxes of all their points instead of the sampled ones."""
+def _fitted_to(cells: BoxTree, points: DataFrame) -> tuple[BoxTree, np.ndarray]:
+    """The cells with the bounding boxes of all their points, and how many parts each needs."""
     bounds = (F.array(*map(extreme, ENCODED_COLUMNS)) for extreme in (F.min, F.max))
-    boxes = collect_at_most(points.groupBy("cell").agg(*bounds), len(cells.points), "cells")
-    return cells.widened(*map(np.array, zip(*boxes, strict=True)))
+    measured = points.groupBy("cell").agg(*bounds, F.ceil(F.count("*") / POINTS_PER_PART))
+    boxes = collect_at_most(measured, len(cells.points), "cells")
+    leaves, lows, highs, needed = map(np.array, zip(*boxes, strict=True))
+    parts = np.ones(len(cells.child), np.int64)
+    parts[leaves] = needed
+    return cells.widened(leaves, lows, highs), parts
+
+
+def _in_parts(points: DataFrame, parts: np.ndarray) -> DataFrame:
+    """Part n of a cell goes by the cell's number plus n times the number of the tree's nodes."""
+    if parts.max() == 1:
+        return points
+    table = local_frame(points.sparkSession, enumerate(parts.tolist()), "cell long, parts long")
+    number = F.col("cell") + len(parts) * F.pmod(F.hash(*PAIR), "parts")
+    return points.join(F.broadcast(table), "cell").withColumn("cell", number).drop("parts")
+
+
+def _who_travels(at_home: DataFrame, count: int, miss_share: float) -> Column | None:
+    """The queries that go on to other cells, if any do. Those that may stay are drawn by lots."""
+    unsure = F.size("cells") > 0
+    if not miss_share:
+        return unsure
+    # Lot 0 has nowhere to go, and the last lot has to go because it is short of neighbours.
+    drawn = F.when(F.size("neighbours") == count, F.pmod(F.hash(*PAIR), F.lit(_LOTS - 1)) + 1)
+    lot = F.when(unsure, drawn.otherwise(_LOTS)).otherwise(0)
+    sizes = dict(collect_at_most(at_home.groupBy(lot).count(), _LOTS + 1, "lots"))
+    staying = np.cumsum([sizes.get(number, 0) for number in range(1, _LOTS)])
+    last_to_stay = int((staying <= miss_share * sum(sizes.values())).sum())
+    return lot > last_to_stay if max(sizes, default=0) > last_to_stay else None
 
 
 def _by_cell(
@@ -142,7 +179,7 @@ def _by_cell(
     tasks = task_count(queries, points)
 
     def salted(side: DataFrame, salt: Column) -> GroupedData:
-        # There is one row of demand per cell, and no more cells than sampled points.
+        # There is one row of demand per sampled point, and per full part, at most.
         side = side.join(F.broadcast(demand), "cell").withColumn("salt", salt).drop("salts")
         return side.repartition(tasks, "cell", "salt").groupBy("cell", "salt")
 
@@ -179,19 +216,22 @@ def _with_onward_cells(
     asking: pa.Table,
     reach: np.ndarray,
     cells: BoxTree,
+    parts: np.ndarray,
     count: int,
-    tolerance: float,
 ) -> pa.Table:
     """Add each query's vector, its search ``radius``, and the other ``cells`` within it."""
     vectors = _matrix(asking)
     # The sampled points bound the radius of a query whose own cell has nothing like it.
     sample_reach = np.nextafter(cells.nearest(vectors, count, reach)[0][:, -1], np.inf)
     radii = np.minimum(reach, sample_reach)
-    stretch = np.where(reach < sample_reach, (1 + tolerance) ** 2, 1.0)
-    onward = [[] for _ in vectors]
-    for cell, visitors in cells.other_leaves_within(vectors, radii, stretch):
+
+    def parts_of(cell: int) -> range:
+        return range(cell, cell + len(parts) * parts[cell], len(parts))
+
+    onward = [list(parts_of(home)[1:]) for home in cells.leaf_of(vectors)]
+    for cell, visitors in cells.other_leaves_within(vectors, radii):
         for visitor in visitors:
-            onward[visitor].append(cell)
+            onward[visitor] += parts_of(cell)
     for name in ENCODED_COLUMNS:
         found = found.append_column(name, asking[name])
     found = found.append_column("radius", pa.array(radii))

@@ -13,10 +13,11 @@ from stowline.model.labels import LABEL_SCHEMA, Labels
 from stowline.model.mllib import Forest
 from stowline.model.preprocessor import FEATURE_SCHEMA, Preprocessor
 from stowline.operators.concurrency import side_by_side
-from stowline.sources.commits import CommitLog
+from stowline.sources.commits import Commit, CommitLog
 from stowline.sources.files import read_parquet
 
 FOREST, PREPROCESSOR, LABELS = "forest", "preprocessor", "labels"
+_KIND = "model"
 
 
 class ModelUnavailableError(RuntimeError):
@@ -36,7 +37,7 @@ def save_model(spark: SparkSession, model: PlacementModel, model_dir: str) -> No
     if model.forest is None:
         raise ValueError("A model that had nothing to train on cannot be saved")
     versions = CommitLog(spark, model_dir)
-    version = versions.draft("model")
+    version = versions.draft(_KIND)
     side_by_side(
         spark,
         lambda: model.forest.write().session(spark).save(version.part(FOREST)),
@@ -46,12 +47,16 @@ def save_model(spark: SparkSession, model: PlacementModel, model_dir: str) -> No
     versions.publish(version)
 
 
+def latest_version(spark: SparkSession, model_dir: str, kind: str) -> Commit:
+    versions = [commit for commit in CommitLog(spark, model_dir).commits if commit.kind == kind]
+    if not versions:
+        raise ModelUnavailableError(f"No {kind} has been saved in {model_dir}; train one first")
+    return versions[-1]
+
+
 def load_model(spark: SparkSession, model_dir: str) -> PlacementModel:
     """The latest saved model, whole, or a ``ModelUnavailableError``."""
-    versions = CommitLog(spark, model_dir).commits
-    if not versions:
-        raise ModelUnavailableError(f"No model has been saved in {model_dir}; train one first")
-    latest = versions[-1]
+    latest = latest_version(spark, model_dir, _KIND)
     try:
         saved_labels = read_parquet(spark, LABEL_SCHEMA, latest.part(LABELS))
         forest, preprocessor, labels = side_by_side(

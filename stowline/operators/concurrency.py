@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """The results of a few steps run at once, so that one's stages fill the gaps of another's."""
+    if len(steps) == 1:
+        return [steps[0]()]
     with ThreadPoolExecutor(len(steps)) as threads:
         inheriting = map(inheritable_thread_target(spark), steps)
         running = [threads.submit(copy_context().run, step) for step in inheriting]

@@ -60,8 +60,18 @@ def judge(documents: DataFrame, products: DataFrame) -> DataFrame:
     The status is the first that applies of: unreadable, incomplete, unknown_product,
     ambiguous_product, invalid_product_id (the id is 0), invalid_date, accepted.
     """
-    kept = [name for name in documents.columns if name != "text"]
-    fields = with_fields(documents).withColumn("readable", F.col("text").isNotNull()).drop("text")
+    return judge_fields(read_fields(documents), products)
+
+
+def read_fields(documents: DataFrame) -> DataFrame:
+    """The first half of ``judge``: replace ``text`` by its fields, and whether it was readable."""
+    fields = with_fields(documents).withColumn("readable", F.col("text").isNotNull())
+    return fields.drop("text", "date_text")
+
+
+def judge_fields(fields: DataFrame, products: DataFrame) -> DataFrame:
+    """The second half of ``judge``: replace the fields by the status and the delivery."""
+    kept = fields.drop("readable", "complete", "product_name", *DELIVERY).columns
     matched = join_skewed(fields, name_directory(products), "product_name", "left")
     accepted = F.col("status") == ACCEPTED
     return matched.withColumn("status", _status()).select(
@@ -70,8 +80,8 @@ def judge(documents: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def accepted(verdicts: DataFrame) -> DataFrame:
-    """The ``path`` and delivery of the accepted documents."""
-    return verdicts.where(F.col("status") == ACCEPTED).select("path", *DELIVERY)
+    """The accepted documents, with their delivery."""
+    return verdicts.where(F.col("status") == ACCEPTED).drop("status")
 
 
 def rejected(verdicts: DataFrame) -> DataFrame:

@@ -66,3 +66,8 @@ class KeyFilter:
             bit = F.shiftrightunsigned(code, 64 - 6 * n).bitwiseAND(63).cast("int")
             mask = mask.bitwiseOR(F.call_function("shiftleft", one, bit))
         return F.pmod(code, F.lit(self._words)), mask
+
+
+def narrow(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Before any shuffle, drop most rows whose value is not in the like-named column of ``keys``."""
+    return KeyFilter(keys).possible(rows, keys.columns[0])

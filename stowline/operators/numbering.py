@@ -1,7 +1,7 @@
-"""Consecutive row numbers without sorting a whole table, or a whole group, in one task.
+"""Row numbers without sorting a whole table, or a whole group, in one task.
 
-Rows are cut into ordered slices of about equal size and numbered within each. Only the slices'
-sizes are then added up in order, which gives every slice its starting number.
+For consecutive ones, rows are cut into ordered slices of about equal size and numbered within
+each. Only the slices' sizes are then added up in order, which gives every slice its start.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,20 @@ from stowline.operators.sizing import collect_at_most, local_frame
 from stowline.sources.scratch import materialize
 
 MAX_SLICES = 1_000_000
+SERIAL = "serial"
+_PLACE_BITS = 33
+
+
+def with_serials(rows: DataFrame, purpose: str) -> DataFrame:
+    """Store rows with a ``serial`` made of their partition and their place in it."""
+    return materialize(rows.withColumn(SERIAL, F.monotonically_increasing_id()), purpose)
+
+
+def number_with_gaps(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
+    """Turn serials into distinct numbers just above ``after``, without a sort or a shuffle."""
+    partition, place = F.shiftright(SERIAL, _PLACE_BITS), F.col(SERIAL) % 2**_PLACE_BITS
+    stride = (rows.agg(F.max(place)).first()[0] or 0) + 1
+    return rows.withColumn(name, partition * stride + place + after + 1).drop(SERIAL)
 
 
 def number_rows(rows: DataFrame, order_by: str, name: str, after: int = 0) -> DataFrame:

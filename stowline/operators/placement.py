@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from stowline.functions import capacity
 from stowline.functions.categories import has_category
-from stowline.operators.joins import join_skewed
-from stowline.operators.pairs import capacity_facts, pair_figures, stock_facts
+from stowline.operators.joins import join_skewed, narrow
+from stowline.operators.pairs import capacity_facts, pair_figures, stack, stock_facts
 from stowline.operators.warehouses import with_acceptance, with_accepting_warehouses
 from stowline.sources.schemas import PAIR
 from stowline.sources.tables import Tables
@@ -39,13 +39,15 @@ def candidates(tables: Tables, wanted: DataFrame | None, *more_facts: DataFrame)
 
     ``wanted`` limits the products to those it names; ``None`` stands for the whole catalogue.
     The figures are the capacities, the stock and any ``more_facts``, each 0 where it is missing.
+    The facts of other products are dropped where they are read, so a short queue shuffles little.
     """
     products = tables.products.select("product_id", "category")
+    facts = stack(capacity_facts(tables.capacities), stock_facts(tables.inventory), *more_facts)
     if wanted is not None:
-        products = products.join(wanted.select("product_id").distinct(), "product_id", "left_semi")
-    figures = pair_figures(
-        capacity_facts(tables.capacities), stock_facts(tables.inventory), *more_facts
-    )
+        ids = wanted.select("product_id")
+        products = narrow(products, ids).join(ids.distinct(), "product_id", "left_semi")
+        facts = narrow(facts, ids)
+    figures = pair_figures(facts)
     return (
         with_accepting_warehouses(products, tables.warehouses)
         .join(figures, PAIR, "left")
@@ -87,8 +89,9 @@ def fitting_offers() -> Column:
 
 def with_offers(receipts: DataFrame, tables: Tables, offered: DataFrame) -> DataFrame:
     """Add each receipt's ``offers``, and the ``obstacle`` that rules it out whatever the room."""
+    products = narrow(tables.products, receipts.select("product_id"))
     catalogue = (
-        with_acceptance(tables.products.where(has_category(F.col("category"))), tables.warehouses)
+        with_acceptance(products.where(has_category(F.col("category"))), tables.warehouses)
         .select("product_id", "accepted")
         .join(offered, "product_id", "left")
     )

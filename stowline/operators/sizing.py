@@ -35,9 +35,14 @@ def local_frame(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the one table that a lookup is made from is small enough to broadcast."""
+    return _input_bytes(rows) <= _BROADCAST_BYTES
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a lookup from one table for broadcast if that table is small; else it is shuffled."""
-    return F.broadcast(rows) if _input_bytes(rows) <= _BROADCAST_BYTES else rows
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
 """Ready-made queries. Each takes a session and a folder of tables and returns a DataFrame.
+All but the streams also take ``Tables``, for instance with the receipts of a ledger.
 
 Queries that run a job give it a fresh scratch folder to write to, so the input is never changed.
 A ``*_sql`` module states the results of its neighbour in plain DuckDB SQL, for the tests.

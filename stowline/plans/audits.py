@@ -14,7 +14,7 @@ from stowline.operators.placement import INVALID_QUANTITY, NO_CAPACITY, NO_CATEG
 from stowline.operators.sizing import broadcast_if_small
 from stowline.operators.updates import latest_requests
 from stowline.sources.schemas import DELIVERY, PAIR
-from stowline.sources.tables import Tables
+from stowline.sources.tables import Source, Tables
 
 # The column that holds the units in each table that is keyed by product and warehouse.
 UNIT_COLUMNS = {
@@ -26,9 +26,9 @@ UNIT_COLUMNS = {
 MASTERS = {"product_id": "products", "warehouse_id": "warehouses"}
 
 
-def repeated_pair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_pair_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Pairs entered more than once in capacities or inventory, and how far their figures differ."""
-    tables = Tables.parquet(spark, data_dir)
+    tables = Tables.open(spark, source)
 
     def repeats(table: str) -> DataFrame:
         rows, units = pairs.with_both_ids(tables[table]), UNIT_COLUMNS[table]
@@ -48,9 +48,9 @@ def repeated_pair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats("capacities").union(repeats("inventory"))
 
 
-def dangling_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def dangling_id_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Product and warehouse ids that are in use, but missing from their masters."""
-    tables = Tables.parquet(spark, data_dir)
+    tables = Tables.open(spark, source)
 
     def usage(table: str, column: str) -> DataFrame:
         units = narrowed(exact_total(UNIT_COLUMNS[table]))
@@ -70,9 +70,9 @@ def dangling_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.stack(*map(missing, MASTERS))
 
 
-def duplicate_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_receipts(spark: SparkSession, source: Source) -> DataFrame:
     """Receipts with the product, quantity and day of an earlier one: probably booked twice."""
-    receipts = Tables.parquet(spark, data_dir).receipts.dropna(subset=DELIVERY)
+    receipts = Tables.open(spark, source).receipts.dropna(subset=DELIVERY)
     originals = (
         receipts.groupBy(*DELIVERY)
         .agg(
@@ -93,9 +93,9 @@ def duplicate_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def unreachable_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def unreachable_products(spark: SparkSession, source: Source) -> DataFrame:
     """Products that no document can ever book, because of their name or their id."""
-    tables = Tables.parquet(spark, data_dir)
+    tables = Tables.open(spark, source)
     name = F.col("name")
     shared = tables.products.groupBy("name").agg((F.count("*") - 1).alias("namesakes"))
     reason = (
@@ -119,9 +119,9 @@ def unreachable_products(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def past_assignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def past_assignment_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The past assignments that the model learns from, judged by today's lists and capacities."""
-    tables = Tables.parquet(spark, data_dir)
+    tables = Tables.open(spark, source)
     assigned = (
         tables.receipts.where(F.col("warehouse_id").isNotNull())
         .groupBy(*PAIR, (or_zero("quantity") > 0).alias("needs_room"))
@@ -142,9 +142,9 @@ def past_assignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def update_request_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def update_request_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Each receipt's winning update, judged by the placement rules that applying it would skip."""
-    tables = Tables.parquet(spark, data_dir)
+    tables = Tables.open(spark, source)
     booked = tables.receipts.drop("warehouse_id").withColumn("booked", F.lit(True))
     requests = latest_requests(tables.assignment_updates).select("receipt_id", "latest.*")
     figures = pairs.pair_figures(

@@ -6,33 +6,34 @@ from pyspark.sql import functions as F
 from stowline.jobs.assign import apply_updates, assign
 from stowline.jobs.cycle import run_cycle
 from stowline.jobs.ingest import ingest_files, ingest_texts
+from stowline.jobs.posting import post_updates
 from stowline.plans.trial import trial_ledger, trial_model_dir
 from stowline.sources.inbox import open_inbox
 from stowline.sources.schemas import SCHEMAS
 from stowline.sources.scratch import scratch_folder
-from stowline.sources.tables import Tables
+from stowline.sources.tables import Source, Tables
 
 RECEIPT_COLUMNS = SCHEMAS["receipts"].names
 
 
-def ingest_receipts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def ingest_receipts(spark: SparkSession, source: Source, folder: str | None = None) -> DataFrame:
     """Book the inbox's PDFs; for each, its new receipt or the reason why it was turned down."""
-    tables = Tables.parquet(spark, data_dir)
+    tables = Tables.open(spark, source)
     inbox = open_inbox(tables, folder)
     return ingest_files(inbox, tables.products, trial_ledger(tables)).outcomes()
 
 
-def receipt_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def receipt_append(spark: SparkSession, source: Source) -> DataFrame:
     """All receipts after booking the scanned texts, the new ones numbered on without gaps."""
-    tables = Tables.parquet(spark, data_dir)
+    tables = Tables.open(spark, source)
     ledger = trial_ledger(tables)
-    ingest_texts(tables.receipt_texts, tables.products, ledger)
+    ingest_texts(tables.receipt_texts, tables.products, ledger, gapless=True)
     return ledger.read().select(*RECEIPT_COLUMNS, "path")
 
 
-def assignment_update(spark: SparkSession, data_dir: str) -> DataFrame:
+def assignment_update(spark: SparkSession, source: Source) -> DataFrame:
     """All receipts after applying the log of updates, and whether each one's warehouse changed."""
-    tables = Tables.parquet(spark, data_dir)
+    tables = Tables.open(spark, source)
     ledger = trial_ledger(tables)
     changes = apply_updates(ledger, tables.assignment_updates).select("receipt_id", "changed")
     return (
@@ -42,9 +43,15 @@ def assignment_update(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def assign_pending(spark: SparkSession, data_dir: str) -> DataFrame:
+def inventory_posting(spark: SparkSession, source: Source) -> DataFrame:
+    """Each pair's stock after the moves that the log of updates asks for."""
+    folders = scratch_folder(spark, "ledger"), scratch_folder(spark, "stock")
+    return post_updates(Tables.open(spark, source), *folders).read()
+
+
+def assign_pending(spark: SparkSession, source: Source) -> DataFrame:
     """All receipts after a newly trained model has placed the pending ones, with a status each."""
-    tables = Tables.parquet(spark, data_dir)
+    tables = Tables.open(spark, source)
     ledger, decisions = assign(tables, trial_model_dir(tables), scratch_folder(spark, "ledger"))
     return (
         ledger.read()
@@ -53,8 +60,17 @@ def assign_pending(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def putaway_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+def refused_candidates(spark: SparkSession, source: Source) -> DataFrame:
+    """Book the scanned texts and assign; each warehouse refused, with its score and the reasons."""
+    tables = Tables.open(spark, source)
+    booked = trial_ledger(tables)
+    ingest_texts(tables.receipt_texts, tables.products, booked, gapless=True)
+    ledger, _ = assign(tables, trial_model_dir(tables), booked.root)
+    return ledger.reports("refusals")
+
+
+def putaway_cycle(spark: SparkSession, source: Source) -> DataFrame:
     """Ingest, train and assign in turn; for each PDF, its warehouse or the reason for none."""
-    tables = Tables.parquet(spark, data_dir)
+    tables = Tables.open(spark, source)
     model_dir, ledger_dir = scratch_folder(spark, "model"), scratch_folder(spark, "ledger")
     return run_cycle(tables, tables.receipt_files, model_dir, ledger_dir)

@@ -9,25 +9,25 @@ from stowline.functions.numbers import exact, exact_total, narrowed, or_zero, to
 from stowline.operators import pairs, placement
 from stowline.operators.history import scored_by_history
 from stowline.operators.warehouses import for_every_warehouse
-from stowline.sources.tables import Tables
+from stowline.sources.tables import Source, Tables
 
 SWEPT_LIMITS = [70, 80, 90, 95, 100]
 
 
-def placement_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
+def placement_headroom(spark: SparkSession, source: Source) -> DataFrame:
     """For the whole catalogue, the largest delivery that each accepting warehouse could take."""
     headroom = F.greatest(capacity.room(F.col("max_units"), F.col("stock")), F.lit(0))
     of_product = F.sum(exact(F.col("headroom"))).over(Window.partitionBy("product_id"))
     return (
-        placement.candidates(Tables.parquet(spark, data_dir), None)
+        placement.candidates(Tables.open(spark, source), None)
         .select("product_id", "warehouse_id", "max_units", "stock", headroom.alias("headroom"))
         .withColumn("product_headroom", narrowed(of_product))
     )
 
 
-def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejection_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Per warehouse, the pending receipts it could be offered, and the rules that refuse them."""
-    tables = Tables.parquet(spark, data_dir)
+    tables = Tables.open(spark, source)
     queue = placement.pending(tables.receipts)
     max_units, stock, quantity = F.col("max_units"), F.col("stock"), F.col("quantity")
     counted = {
@@ -43,9 +43,9 @@ def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_every_warehouse(summary, tables.warehouses)
 
 
-def joint_overfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def joint_overfill(spark: SparkSession, source: Source) -> DataFrame:
     """Pairs that placing by history would overfill, because each receipt is checked on its own."""
-    tables = Tables.parquet(spark, data_dir)
+    tables = Tables.open(spark, source)
     queue = placement.pending(tables.receipts)
     offers = placement.offers(scored_by_history(tables, queue), "max_units", "stock")
     max_units, stock, incoming = F.col("max_units"), F.col("stock"), F.col("incoming_units")
@@ -66,9 +66,9 @@ def joint_overfill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def occupancy_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def occupancy_limit_sweep(spark: SparkSession, source: Source) -> DataFrame:
     """Per category, the pending receipts that could be placed under other occupancy limits."""
-    tables = Tables.parquet(spark, data_dir)
+    tables = Tables.open(spark, source)
     queue = placement.pending(tables.receipts)
     rooms = {
         f"rooms_{percent}": capacity.room(F.col("max_units"), F.col("stock"), percent)
@@ -100,9 +100,9 @@ def occupancy_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def warehouse_outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_outage_impact(spark: SparkSession, source: Source) -> DataFrame:
     """Per warehouse, the pending receipts that fit there and nowhere else."""
-    tables = Tables.parquet(spark, data_dir)
+    tables = Tables.open(spark, source)
     queue = placement.pending(tables.receipts)
     offers = placement.offers(placement.candidates(tables, queue))
     stranded = F.size("fitting") == 1
@@ -122,9 +122,9 @@ def warehouse_outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return impact.withColumn("stranded_units", narrowed(impact.stranded_units))
 
 
-def capacity_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
+def capacity_shortfall(spark: SparkSession, source: Source) -> DataFrame:
     """For each receipt stuck for lack of room, the smallest rise in capacity that lets it in."""
-    tables = Tables.parquet(spark, data_dir)
+    tables = Tables.open(spark, source)
     queue = placement.pending(tables.receipts)
     offers = placement.offers(placement.candidates(tables, queue), "max_units", "stock")
 
@@ -148,9 +148,9 @@ def capacity_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def warehouse_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_occupancy(spark: SparkSession, source: Source) -> DataFrame:
     """How full each warehouse is, and its pairs that are over the limit or lack a capacity."""
-    tables = Tables.parquet(spark, data_dir)
+    tables = Tables.open(spark, source)
     figures = pairs.pair_figures(
         pairs.capacity_facts(tables.capacities), pairs.stock_facts(tables.inventory)
     )
@@ -173,9 +173,9 @@ def warehouse_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def below_minimum_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+def below_minimum_stock(spark: SparkSession, source: Source) -> DataFrame:
     """Pairs with less stock than their minimum, their sales, and pending units to refill them."""
-    tables = Tables.parquet(spark, data_dir)
+    tables = Tables.open(spark, source)
     figures = pairs.pair_figures(
         pairs.capacity_facts(tables.capacities),
         pairs.stock_facts(tables.inventory),

@@ -11,14 +11,14 @@ from stowline.functions.text import loose_form
 from stowline.operators import pairs, placement
 from stowline.operators.warehouses import accepted_tokens, listed_as_text
 from stowline.sources.schemas import PAIR
-from stowline.sources.tables import Tables
+from stowline.sources.tables import Source, Tables
 
 CURRENT, REVISED = "warehouses", "warehouse_lists"
 
 
-def normalize_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_categories(spark: SparkSession, source: Source) -> DataFrame:
     """The tokens in each warehouse's list, current and revised, and the products each admits."""
-    tables = Tables.parquet(spark, data_dir)
+    tables = Tables.open(spark, source)
     admitted = (
         tables.products.groupBy("category")
         .count()
@@ -32,9 +32,9 @@ def normalize_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def category_token(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_token(spark: SparkSession, source: Source) -> DataFrame:
     """Each list as the one string that the model sees, who shares it, and the history behind it."""
-    tables = Tables.parquet(spark, data_dir)
+    tables = Tables.open(spark, source)
     history = (
         pairs.with_both_ids(tables.receipts.select(*PAIR))
         .distinct()
@@ -57,9 +57,9 @@ def category_token(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def category_list_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_list_change_impact(spark: SparkSession, source: Source) -> DataFrame:
     """Products that gain or lose a warehouse under the revised lists, and the stock affected."""
-    tables = Tables.parquet(spark, data_dir)
+    tables = Tables.open(spark, source)
     before, after = F.col("before"), F.col("after")
     changes = (
         _from_both_masters(tables, accepted_tokens)
@@ -85,9 +85,9 @@ def category_list_change_impact(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def category_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_near_misses(spark: SparkSession, source: Source) -> DataFrame:
     """Categories that a warehouse seems to list, but refuses over braces, padding or accents."""
-    tables = Tables.parquet(spark, data_dir)
+    tables = Tables.open(spark, source)
     categories = (
         _with_pending_count(tables)
         .groupBy("category")

@@ -11,25 +11,25 @@ from stowline.operators.spelling import close_pairs
 from stowline.sources.inbox import is_scanned, open_inbox, scanned_files
 from stowline.sources.schemas import DELIVERY
 from stowline.sources.scratch import materialize
-from stowline.sources.tables import Tables
+from stowline.sources.tables import Source, Tables
 
 NOT_SCANNED = "not_scanned"
 
 
-def pdf_first_page_text(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def pdf_first_page_text(spark: SparkSession, source: Source, folder: str | None = None) -> DataFrame:
     """The first page's text of every PDF in the inbox. A damaged file is marked unreadable."""
-    texts = documents.page_texts(open_inbox(Tables.parquet(spark, data_dir), folder))
+    texts = documents.page_texts(open_inbox(Tables.open(spark, source), folder))
     return texts.select("path", F.col("text").isNotNull().alias("readable"), "text")
 
 
-def extract_receipt_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_receipt_fields(spark: SparkSession, source: Source) -> DataFrame:
     """The product name, quantity and date in each scanned text, and whether all three are there."""
-    return documents.with_fields(Tables.parquet(spark, data_dir).receipt_texts).drop("text")
+    return documents.with_fields(Tables.open(spark, source).receipt_texts).drop("text")
 
 
-def resolve_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_product_names(spark: SparkSession, source: Source) -> DataFrame:
     """Each name that documents use: how many use it, and if it is unknown, unique or ambiguous."""
-    tables = Tables.parquet(spark, data_dir)
+    tables = Tables.open(spark, source)
     matches = or_zero("match_count")
     outcome = F.when(matches == 0, "unknown").when(matches == 1, "resolved").otherwise("ambiguous")
     return (
@@ -45,9 +45,9 @@ def resolve_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Per UTC day and status: the files in the inbox, and the units that they would book."""
-    tables = Tables.parquet(spark, data_dir)
+    tables = Tables.open(spark, source)
     inbox = tables.receipt_files.withColumn("file_day", utc_day("modified_at"))
     judged = documents.judge(documents.page_texts(inbox), tables.products)
     passed_over = inbox.where(~is_scanned(F.col("path"))).withColumn("status", F.lit(NOT_SCANNED))
@@ -60,17 +60,17 @@ def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rejected_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_scans(spark: SparkSession, source: Source) -> DataFrame:
     """A dry run for the scanned texts: those that would be refused, why, and the name as read."""
-    tables = Tables.parquet(spark, data_dir)
+    tables = Tables.open(spark, source)
     texts = tables.receipt_texts.withColumn("name_read", receipt_fields.product_name(F.col("text")))
     verdicts = documents.judge(texts, tables.products)
     return verdicts.where(F.col("status") != documents.ACCEPTED).drop(*DELIVERY)
 
 
-def resent_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def resent_documents(spark: SparkSession, source: Source) -> DataFrame:
     """PDFs that are byte copies of an earlier one, and that ingest would thus book again."""
-    pdfs = scanned_files(Tables.parquet(spark, data_dir).receipt_files)
+    pdfs = scanned_files(Tables.open(spark, source).receipt_files)
     digests = pdfs.where(F.length("content") > 0).select(
         "path", "modified_at", F.unhex(F.sha2("content", 256)).alias("digest")
     )
@@ -95,19 +95,19 @@ def resent_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def loose_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def loose_match_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Texts that are read wrong without notice: cut numbers, extra items, names a line too far."""
     text = F.col("text")
     return (
-        Tables.parquet(spark, data_dir)
+        Tables.open(spark, source)
         .receipt_texts.withColumn("issue", F.explode(receipt_fields.misreadings(text)))
         .select("path", "issue", receipt_fields.quantity_digits(text).alias("digits_read"))
     )
 
 
-def unknown_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+def unknown_name_suggestions(spark: SparkSession, source: Source) -> DataFrame:
     """For each unknown name, the closest product within two edits, ignoring case, if any."""
-    tables = Tables.parquet(spark, data_dir)
+    tables = Tables.open(spark, source)
     known = documents.name_directory(tables.products)
     unknown = documents.names_in_use(tables.receipt_texts).join(known, "product_name", "left_anti")
     unknown = materialize(unknown.withColumn("text", F.lower("product_name")), "unknown-names")
@@ -128,9 +128,9 @@ def unknown_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def document_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Per documented delivery: its documents, its receipts, and how many are still to be booked."""
-    tables = Tables.parquet(spark, data_dir)
+    tables = Tables.open(spark, source)
     documented = (
         documents.accepted(documents.judge(tables.receipt_texts, tables.products))
         .groupBy(*DELIVERY)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stowline.functions.numbers import or_zero, share, total
+from stowline.jobs.rank import train_and_rank
 from stowline.model.dataset import Dataset
 from stowline.model.features import contender_rows
 from stowline.model.forest import ForestSettings, PlacementModel
@@ -21,7 +22,7 @@ from stowline.operators.sizing import local_frame
 from stowline.plans.trial import through_storage
 from stowline.sources.schemas import PAIR
 from stowline.sources.scratch import materialize, scratch_folder
-from stowline.sources.tables import Tables
+from stowline.sources.tables import Source, Tables
 
 # Receipts from before this day are the past, and the others the future to test against.
 CUT_OFF = datetime.date(2024, 9, 1)
@@ -29,14 +30,14 @@ DEPTHS = [4, 8, 12]
 ACCEPTABLE_LOSS = Fraction(1, 100)
 
 
-def forest_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_class_report(spark: SparkSession, source: Source) -> DataFrame:
     """Precision, recall and F1 per warehouse on the held-out rows, with their averages."""
-    return class_report(_held_out_confusion(Dataset.prepare(Tables.parquet(spark, data_dir))))
+    return class_report(_held_out_confusion(Dataset.prepare(Tables.open(spark, source))))
 
 
-def forest_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_confusion(spark: SparkSession, source: Source) -> DataFrame:
     """The full confusion matrix on the held-out rows, marking warehouses with the same list."""
-    tables = Tables.parquet(spark, data_dir)
+    tables = Tables.open(spark, source)
     data = Dataset.prepare(tables)
     cells = data.labels.frame(spark).withColumn(
         "predicted_warehouse_id", F.explode(data.labels.warehouse_ids())
@@ -56,9 +57,9 @@ def forest_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def forest_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_calibration(spark: SparkSession, source: Source) -> DataFrame:
     """Held-out accuracy by the forest's confidence, in steps of 10%: what a score is worth."""
-    data = Dataset.prepare(Tables.parquet(spark, data_dir))
+    data = Dataset.prepare(Tables.open(spark, source))
     step = F.least(F.floor(F.col("probability") * 10), F.lit(9)).cast("int") * 10
     return (
         PlacementModel.fit(data)
@@ -72,9 +73,9 @@ def forest_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def forest_depth_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_depth_search(spark: SparkSession, source: Source) -> DataFrame:
     """Accuracy at three tree depths, selecting the smallest within a point of the best."""
-    data = Dataset.prepare(Tables.parquet(spark, data_dir))
+    data = Dataset.prepare(Tables.open(spark, source))
     train_rows, test_rows = data.labels.train_rows, data.labels.test_rows
 
     def hits(depth: int) -> tuple[int, int]:
@@ -99,9 +100,9 @@ def forest_depth_search(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def forest_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_feature_ablation(spark: SparkSession, source: Source) -> DataFrame:
     """Recall and accuracy as they are, with plain sales, and without the warehouse's list."""
-    tables = Tables.parquet(spark, data_dir)
+    tables = Tables.open(spark, source)
     standard, plain = side_by_side(
         spark, lambda: Dataset.prepare(tables), lambda: Dataset.prepare(tables, plain_sales=True)
     )
@@ -131,23 +132,23 @@ def forest_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def placement_backtest(
-    spark: SparkSession, data_dir: str, cut_off: datetime.date = CUT_OFF
+    spark: SparkSession, source: Source, cut_off: datetime.date = CUT_OFF
 ) -> DataFrame:
     """Train on earlier receipts, place the later ones afresh, and compare with where they went."""
-    tables = Tables.parquet(spark, data_dir)
+    tables = Tables.open(spark, source)
     model = PlacementModel.fit(Dataset.prepare(_before(tables, cut_off)))
     later = _placed_since(tables, cut_off)
     return _replayed(later, tables, model.score(contender_rows(tables, later)))
 
 
 def scorer_comparison(
-    spark: SparkSession, data_dir: str, cut_off: datetime.date = CUT_OFF
+    spark: SparkSession, source: Source, cut_off: datetime.date = CUT_OFF
 ) -> DataFrame:
     """Is the forest worth it? How often it, the history rule and no score match later receipts.
 
     Unlike held-out accuracy, this gives the forest no hint of the warehouse that is to be guessed.
     """
-    tables = Tables.parquet(spark, data_dir)
+    tables = Tables.open(spark, source)
     earlier, later = _before(tables, cut_off), _placed_since(tables, cut_off)
     scorers = {
         "forest": PlacementModel.fit(Dataset.prepare(earlier)).score(contender_rows(tables, later)),
@@ -170,11 +171,18 @@ def scorer_comparison(
     )
 
 
+def train_choice_ranker(
+    spark: SparkSession, source: Source, cut_off: datetime.date = CUT_OFF
+) -> DataFrame:
+    """The warehouses with room for later and pending receipts, ranked without the label leak."""
+    return train_and_rank(Tables.open(spark, source), scratch_folder(spark, "model"), cut_off)
+
+
 def retrain_impact(
-    spark: SparkSession, data_dir: str, cut_off: datetime.date = CUT_OFF
+    spark: SparkSession, source: Source, cut_off: datetime.date = CUT_OFF
 ) -> DataFrame:
     """Where pending receipts go under a model of earlier receipts, and under its replacement."""
-    tables = Tables.parquet(spark, data_dir)
+    tables = Tables.open(spark, source)
     fitted = side_by_side(
         spark,
         lambda: PlacementModel.fit(Dataset.prepare(_before(tables, cut_off))),
@@ -210,10 +218,10 @@ def retrain_impact(
 
 
 def history_baseline_report(
-    spark: SparkSession, data_dir: str, cut_off: datetime.date = CUT_OFF
+    spark: SparkSession, source: Source, cut_off: datetime.date = CUT_OFF
 ) -> DataFrame:
     """The mark to beat: send each later receipt where its category went most often before."""
-    tables = Tables.parquet(spark, data_dir)
+    tables = Tables.open(spark, source)
     per_pair = tables.receipts.groupBy(*PAIR).agg(
         F.count_if(F.col("received_on") < cut_off).alias("earlier"),
         F.count_if(F.col("received_on") >= cut_off).alias("row_count"),

@@ -12,24 +12,24 @@ from stowline.model.store import load_preprocessor, save_preprocessor
 from stowline.operators.history import past_placements
 from stowline.sources.schemas import PAIR
 from stowline.sources.scratch import materialize, scratch_folder, write_and_reopen
-from stowline.sources.tables import Tables
+from stowline.sources.tables import Source, Tables
 
 
-def training_set(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
+def training_set(spark: SparkSession, source: Source, target: str = "") -> DataFrame:
     """The training table, exported in the order of product and warehouse to a new ``target``."""
-    ordered = training_rows(Tables.parquet(spark, data_dir)).orderBy(*PAIR)
+    ordered = training_rows(Tables.open(spark, source)).orderBy(*PAIR)
     return write_and_reopen(ordered, target or f"{scratch_folder(spark, 'export')}/training_set")
 
 
-def candidate_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def candidate_features(spark: SparkSession, source: Source) -> DataFrame:
     """The six model inputs for each product with a pending receipt, in each accepting warehouse."""
-    rows = pending_candidate_rows(Tables.parquet(spark, data_dir))
+    rows = pending_candidate_rows(Tables.open(spark, source))
     return rows.withColumn("units_sold", narrowed(rows.units_sold))
 
 
-def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def stratified_split(spark: SparkSession, source: Source) -> DataFrame:
     """The training rows split 80/20, repeatably, with an exact quota for each warehouse."""
-    rows = materialize(past_placements(Tables.parquet(spark, data_dir)).select(*PAIR), "pairs")
+    rows = materialize(past_placements(Tables.open(spark, source)).select(*PAIR), "pairs")
     split = Split.fit(rows)
     return split.labels.attach(split.apply(rows), "train_rows", "test_rows").select(
         *PAIR,
@@ -39,27 +39,27 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_weights(spark: SparkSession, source: Source) -> DataFrame:
     """The label dictionary: each warehouse's index, train and test rows, and balancing weight."""
-    return Labels.fit(past_placements(Tables.parquet(spark, data_dir))).frame(spark)
+    return Labels.fit(past_placements(Tables.open(spark, source))).frame(spark)
 
 
-def fit_preprocessor(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_preprocessor(spark: SparkSession, source: Source) -> DataFrame:
     """The model's features by position, with the fitted ranges, as they are saved for scoring."""
-    features = _saved_preprocessor(Tables.parquet(spark, data_dir)).frame(spark)
+    features = _saved_preprocessor(Tables.open(spark, source)).frame(spark)
     return with_64_bit_columns(features.drop("source", "value"), "min_value", "max_value")
 
 
-def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """The training rows as vectors in short form, with their encoded labels."""
-    rows = materialize(training_rows(Tables.parquet(spark, data_dir)), "training-rows")
+    rows = materialize(training_rows(Tables.open(spark, source)), "training-rows")
     vectors = _short_vectors(Preprocessor.fit(rows), rows)
     return Labels.fit(rows).attach(vectors, "label_index").select(*vectors.columns, "label_index")
 
 
-def apply_preprocessor(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_preprocessor(spark: SparkSession, source: Source) -> DataFrame:
     """The candidates as vectors in short form, by the saved ranges and vocabularies of training."""
-    tables = Tables.parquet(spark, data_dir)
+    tables = Tables.open(spark, source)
     return _short_vectors(_saved_preprocessor(tables), pending_candidate_rows(tables))
 
 

@@ -7,27 +7,28 @@ from stowline.jobs.train import TOP_FEATURES, train
 from stowline.model.dataset import Dataset
 from stowline.model.features import candidate_rows, pending_candidate_rows
 from stowline.model.forest import PlacementModel, most_probable
+from stowline.model.labels import TRAIN
 from stowline.operators import placement
 from stowline.operators.reservation import reserve
 from stowline.operators.sizing import local_frame
 from stowline.plans.trial import through_storage
 from stowline.sources.schemas import PAIR
 from stowline.sources.scratch import scratch_folder
-from stowline.sources.tables import Tables
+from stowline.sources.tables import Source, Tables
 
 
-def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_model(spark: SparkSession, source: Source) -> DataFrame:
     """Run the training job; for each training row, its side of the split and its prediction."""
-    trained = train(Tables.parquet(spark, data_dir), scratch_folder(spark, "model"))
-    rows = trained.data.labels.attach(trained.data.with_split(), "label_index")
-    return trained.model.predict(rows).select(
+    trained = train(Tables.open(spark, source), scratch_folder(spark, "model"))
+    predicted = trained.model.predict(trained.data.side(TRAIN)).union(trained.tested)
+    return trained.data.labels.attach(predicted, "label_index").select(
         *PAIR, "label_index", "split", "predicted_warehouse_id", "probability"
     )
 
 
-def suggest_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_warehouses(spark: SparkSession, source: Source) -> DataFrame:
     """Every accepting warehouse of each pending receipt with its score; the best with room wins."""
-    tables = Tables.parquet(spark, data_dir)
+    tables = Tables.open(spark, source)
     model = through_storage(tables, PlacementModel.fit(Dataset.prepare(tables)))
     offers = placement.offers(model.score(pending_candidate_rows(tables)), "score")
     return (
@@ -45,16 +46,16 @@ def suggest_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def forest_assign_with_reservation(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_assign_with_reservation(spark: SparkSession, source: Source) -> DataFrame:
     """Place receipts by the forest's scores in booking order, each taking up room."""
-    tables = Tables.parquet(spark, data_dir)
+    tables = Tables.open(spark, source)
     scored = PlacementModel.fit(Dataset.prepare(tables)).score(pending_candidate_rows(tables))
     return reserve(placement.pending(tables.receipts), tables, scored)
 
 
-def forest_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_probabilities(spark: SparkSession, source: Source) -> DataFrame:
     """For each candidate, the forest's probability of every warehouse that it knows."""
-    tables = Tables.parquet(spark, data_dir)
+    tables = Tables.open(spark, source)
     model = PlacementModel.fit(Dataset.prepare(tables))
     classes = F.posexplode("probabilities")
     return (
@@ -71,9 +72,9 @@ def forest_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def saved_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_model_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Scores for the whole catalogue, from the model before saving it and after loading it."""
-    tables = Tables.parquet(spark, data_dir)
+    tables = Tables.open(spark, source)
     fresh = PlacementModel.fit(Dataset.prepare(tables))
     loaded = through_storage(tables, fresh)
     scored = fresh.score(loaded.score(candidate_rows(tables, None)), "fresh_score")
@@ -82,9 +83,9 @@ def saved_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importances(spark: SparkSession, source: Source) -> DataFrame:
     """The model's features ranked by their importance in the forest, with the top ten marked."""
-    model = PlacementModel.fit(Dataset.prepare(Tables.parquet(spark, data_dir)))
+    model = PlacementModel.fit(Dataset.prepare(Tables.open(spark, source)))
     ranking = [
         (feature.feature_index, feature.feature_name, importance, rank, rank <= TOP_FEATURES)
         for rank, (feature, importance) in enumerate(model.importances(), start=1)

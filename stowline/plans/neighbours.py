@@ -12,15 +12,15 @@ from stowline.model.preprocessor import Preprocessor
 from stowline.operators import placement
 from stowline.sources.schemas import PAIR
 from stowline.sources.scratch import materialize
-from stowline.sources.tables import Tables
+from stowline.sources.tables import Source, Tables
 
-# The approximate search leaves a query's own cell only for neighbours less than half as far away.
-APPROXIMATE_TOLERANCE = 1.0
+# The approximate search is exact for all but this share of the queries.
+APPROXIMATE_MISS_SHARE = 0.1
 
 
-def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+def knn_classify(spark: SparkSession, source: Source) -> DataFrame:
     """Predict each held-out row's warehouse by the vote of its five nearest train rows."""
-    data = Dataset.prepare(Tables.parquet(spark, data_dir))
+    data = Dataset.prepare(Tables.open(spark, source))
     train, test = (data.preprocessor.encode(data.side(side)) for side in (TRAIN, TEST))
     voted = (
         nearest_neighbours(test, train)
@@ -36,19 +36,19 @@ def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     return voted.unionByName(data.side(TRAIN).select(*PAIR, "split"), allowMissingColumns=True)
 
 
-def nearest_past_placements(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_past_placements(spark: SparkSession, source: Source) -> DataFrame:
     """For each candidate, exactly the five past placements that are most like it."""
-    return _similar_placements(Tables.parquet(spark, data_dir), tolerance=0.0)
+    return _similar_placements(Tables.open(spark, source), miss_share=0.0)
 
 
-def approx_nearest_placements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five similar past placements per candidate, nearly always the nearest, for less shuffling."""
-    return _similar_placements(Tables.parquet(spark, data_dir), APPROXIMATE_TOLERANCE)
+def approx_nearest_placements(spark: SparkSession, source: Source) -> DataFrame:
+    """Five similar past placements per candidate, at least 90% the nearest, in one round."""
+    return _similar_placements(Tables.open(spark, source), APPROXIMATE_MISS_SHARE)
 
 
-def knn_suggest_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
+def knn_suggest_warehouses(spark: SparkSession, source: Source) -> DataFrame:
     """Place pending receipts by the share of a candidate's neighbours in its own warehouse."""
-    tables = Tables.parquet(spark, data_dir)
+    tables = Tables.open(spark, source)
     data = Dataset.prepare(tables)
     encode = data.preprocessor.encode
     queue = placement.pending(tables.receipts)
@@ -60,12 +60,12 @@ def knn_suggest_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
     return decided.select("receipt_id", "status", "warehouse_id", "score")
 
 
-def _similar_placements(tables: Tables, tolerance: float) -> DataFrame:
+def _similar_placements(tables: Tables, miss_share: float) -> DataFrame:
     past = materialize(training_rows(tables), "training-rows")
     encode = Preprocessor.fit(past).encode
     queries = encode(pending_candidate_rows(tables))
     return (
-        nearest_neighbours(queries, encode(past), tolerance=tolerance)
+        nearest_neighbours(queries, encode(past), miss_share=miss_share)
         .select(*PAIR, F.posexplode("neighbours").alias("position", "neighbour"))
         .select(
             *PAIR,

@@ -11,15 +11,15 @@ from stowline.operators.history import scored_by_history
 from stowline.operators.joins import join_skewed
 from stowline.operators.reservation import reserve
 from stowline.operators.warehouses import accepted_nowhere
-from stowline.sources.tables import Tables
+from stowline.sources.tables import Source, Tables
 
 OVERDUE_AFTER_DAYS = 30
 FALLBACK_CHOICES = 3
 
 
-def pending_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_backlog(spark: SparkSession, source: Source) -> DataFrame:
     """Size and age of the queue per category; overdue is counted from the latest delivery."""
-    tables = Tables.parquet(spark, data_dir)
+    tables = Tables.open(spark, source)
     latest = tables.receipts.agg(F.max("received_on")).scalar()
     per_product = (
         placement.pending(tables.receipts)
@@ -45,9 +45,9 @@ def pending_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def unplaceable_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+def unplaceable_receipts(spark: SparkSession, source: Source) -> DataFrame:
     """Pending receipts that can go nowhere: they have no category, or no warehouse accepts it."""
-    tables = Tables.parquet(spark, data_dir)
+    tables = Tables.open(spark, source)
     catalogue = tables.products.select("product_id", "category")
     queue = join_skewed(placement.pending(tables.receipts), catalogue, "product_id", "left")
     reason = F.when(has_category(F.col("category")), placement.NO_ACCEPTING_WAREHOUSE)
@@ -60,9 +60,9 @@ def unplaceable_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def capacity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def capacity_check(spark: SparkSession, source: Source) -> DataFrame:
     """Each pending receipt in each accepting warehouse: the stock after it, and rules it breaks."""
-    tables = Tables.parquet(spark, data_dir)
+    tables = Tables.open(spark, source)
     queue = placement.pending(tables.receipts)
     max_units, stock, quantity = F.col("max_units"), F.col("stock"), F.col("quantity")
     return placement.beside(queue, placement.candidates(tables, queue)).select(
@@ -76,17 +76,17 @@ def capacity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def best_warehouse_by_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_warehouse_by_history(spark: SparkSession, source: Source) -> DataFrame:
     """Place receipts without a model: where there is room, and their category went most often."""
-    tables = Tables.parquet(spark, data_dir)
+    tables = Tables.open(spark, source)
     queue = placement.pending(tables.receipts)
     decided = placement.decide(queue, tables, scored_by_history(tables, queue))
     return decided.select("receipt_id", "status", "warehouse_id", "score")
 
 
-def fallback_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
+def fallback_warehouses(spark: SparkSession, source: Source) -> DataFrame:
     """Up to three warehouses with room per pending receipt, ranked by history, for the dock."""
-    tables = Tables.parquet(spark, data_dir)
+    tables = Tables.open(spark, source)
     queue = placement.pending(tables.receipts)
     offers = placement.offers(scored_by_history(tables, queue), "score", "max_units", "stock")
     choices = F.posexplode(F.slice(placement.fitting_offers(), 1, FALLBACK_CHOICES))
@@ -105,8 +105,8 @@ def fallback_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def assign_with_reservation(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_with_reservation(spark: SparkSession, source: Source) -> DataFrame:
     """Place receipts by history in booking order, each taking up room, so that none overfills."""
-    tables = Tables.parquet(spark, data_dir)
+    tables = Tables.open(spark, source)
     queue = placement.pending(tables.receipts)
     return reserve(queue, tables, scored_by_history(tables, queue))

@@ -16,7 +16,7 @@ from stowline.operators import pairs
 from stowline.operators.history import known_pairs
 from stowline.operators.warehouses import for_every_warehouse
 from stowline.sources.scratch import materialize
-from stowline.sources.tables import Tables
+from stowline.sources.tables import Source, Tables
 
 QUANTILE_PERCENTS = [5, 25, 50, 75, 95, 99]
 # A quantile's rank is off by at most one part in this many.
@@ -29,9 +29,9 @@ TRACKED_SELLERS = 4_000
 TOP_SELLER_SHARE = 0.0075
 
 
-def training_sales_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_sales_skew(spark: SparkSession, source: Source) -> DataFrame:
     """Per warehouse, how far training inflates sales over the plain total used in scoring."""
-    tables = Tables.parquet(spark, data_dir)
+    tables = Tables.open(spark, source)
     figures = pairs.pair_figures(
         pairs.sales_facts(tables.sales_history), pairs.receipt_facts(tables.receipts)
     )
@@ -51,9 +51,9 @@ def training_sales_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_drift(spark: SparkSession, source: Source) -> DataFrame:
     """Per warehouse and feature, how the rows about to be scored differ from the training rows."""
-    tables = Tables.parquet(spark, data_dir)
+    tables = Tables.open(spark, source)
     groups = ["warehouse_id", *TEXT_FEATURES]
     sums = [F.sum(or_zero(name).cast("double")).alias(name) for name in NUMERIC_FEATURES]
     lows = [F.min(or_zero(name)).alias(f"low_{name}") for name in NUMERIC_FEATURES]
@@ -87,9 +87,9 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.join(training, "warehouse_id", "left").select("warehouse_id", lines)
 
 
-def label_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_leak_audit(spark: SparkSession, source: Source) -> DataFrame:
     """How well each feature alone, and all together, give the warehouse away by mere lookup."""
-    tables = Tables.parquet(spark, data_dir)
+    tables = Tables.open(spark, source)
     # A list may be long, so the lowest warehouse id that has it stands in for it.
     list_id = F.min("warehouse_id").over(Window.partitionBy("accepted_categories")).cast("string")
     rows = training_rows(
@@ -114,7 +114,7 @@ def label_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_feature_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Sketched quantiles of the numeric features per warehouse, to spot outliers."""
     fractions = [percent / 100 for percent in QUANTILE_PERCENTS]
     sketches = [
@@ -123,7 +123,7 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     by_percent = F.explode(F.map_from_arrays(F.lit(QUANTILE_PERCENTS), "quantiles"))
     return (
-        training_rows(Tables.parquet(spark, data_dir))
+        training_rows(Tables.open(spark, source))
         .groupBy("warehouse_id")
         .agg(F.count("*").alias("row_count"), *sketches)
         .unpivot(["warehouse_id", "row_count"], NUMERIC_FEATURES, "feature_name", "quantiles")
@@ -133,9 +133,9 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_products(spark: SparkSession, source: Source) -> DataFrame:
     """Sketched numbers of different products that each warehouse has sold and received."""
-    tables = Tables.parquet(spark, data_dir)
+    tables = Tables.open(spark, source)
 
     def sketched(facts: DataFrame, is_sale: bool) -> DataFrame:
         return facts.groupBy("warehouse_id", F.lit(is_sale).alias("is_sale")).agg(
@@ -164,12 +164,12 @@ def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_every_warehouse(estimates, tables.warehouses)
 
 
-def approx_top_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_top_sellers(spark: SparkSession, source: Source) -> DataFrame:
     """The products that make up about 1% or more of a warehouse's sales, from one sketch each."""
     most_that_qualify = math.ceil(2 / TOP_SELLER_SHARE)
     leaders = F.expr(f"approx_top_k(product_id, {most_that_qualify}, {TRACKED_SELLERS})")
     return (
-        pairs.with_both_ids(Tables.parquet(spark, data_dir).sales_history)
+        pairs.with_both_ids(Tables.open(spark, source).sales_history)
         .groupBy("warehouse_id")
         .agg(leaders.alias("leaders"), F.count("*").alias("warehouse_rows"))
         .select(

@@ -16,6 +16,7 @@ from stowline.streaming.ledger import (
     book_new_deliveries,
     decide_arrivals,
     merge_updates,
+    put_away,
 )
 from stowline.streaming.runner import StreamRun, arriving_tables
 
@@ -28,6 +29,16 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _booked(ledger).select("path", *SCHEMAS["receipts"].names)
 
 
+def stream_putaway(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The receipts booked for arriving PDFs, each with the warehouse that it got, or why none."""
+    tables, arriving = Tables.parquet(spark, data_dir), arriving_tables(spark, data_dir)
+    streams = arriving.receipt_files, arriving.sales_history
+    folders = trial_model_dir(tables), _new_target(spark), _new_target(spark)
+    ledger = put_away(*streams, tables, *folders, _new_run(spark, tables.sales_history))
+    decided = _booked(ledger).join(ledger.reports("decisions").drop("warehouse_id"), "receipt_id")
+    return decided.select("path", "receipt_id", *DELIVERY, "status", "warehouse_id", "score")
+
+
 def stream_ingest_new_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The receipts that were appended for arriving texts, skipping deliveries booked before."""
     tables, arriving = Tables.parquet(spark, data_dir), arriving_tables(spark, data_dir)

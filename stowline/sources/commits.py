@@ -45,17 +45,29 @@ class CommitLog:
         self.root = root.rstrip("/")
         self.commits = self._published()
 
+    def refresh(self) -> None:
+        """Catch up with other writers. The folders are listed only if one has taken a number."""
+        if files.exists(self.spark, self._claim(self._next_number())):
+            self.commits = self._published()
+
     def draft(self, kind: str, tag: str = "") -> Commit:
         """Name the folder of the next commit."""
-        number = self.commits[-1].number + 1 if self.commits else 1
-        return self._named(f"{number:08d}_{kind}_{tag}_{uuid.uuid4().hex[:12]}")
+        return self._named(f"{self._next_number():08d}_{kind}_{tag}_{uuid.uuid4().hex[:12]}")
 
     def publish(self, draft: Commit) -> None:
-        if any(commit.number >= draft.number for commit in self._published()):
+        self.refresh()
+        if draft.number != self._next_number():
             raise ConcurrentWriteError(f"{self.root} was changed by another writer")
+        files.create_empty(self.spark, self._claim(draft.number), exist_ok=True)
         files.create_empty(self.spark, draft.part(MARKER))
         self.commits.append(draft)
 
+    def _next_number(self) -> int:
+        return self.commits[-1].number + 1 if self.commits else 1
+
+    def _claim(self, number: int) -> str:
+        return f"{self.root}/_numbers/{number:08d}"
+
     def _published(self) -> list[Commit]:
         return sorted(map(self._named, files.folders_holding(self.spark, self.root, MARKER)))
 

@@ -20,16 +20,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
     """The names of the folders directly under ``parent`` that hold a file of the given name."""
     system, pattern = locate(spark, f"{escape_glob(parent)}/*/{file_name}")
     return [found.getPath().getParent().getName() for found in system.globStatus(pattern) or []]
 
 
-def create_empty(spark: SparkSession, path: str) -> None:
-    """Create an empty file, failing if it is there already."""
+def create_empty(spark: SparkSession, path: str, exist_ok: bool = False) -> None:
     system, location = locate(spark, path)
-    system.create(location, False).close()
+    system.create(location, exist_ok).close()
 
 
 def locate(spark: SparkSession, path: str) -> tuple:

@@ -1,4 +1,4 @@
-"""Declared schemas of the input tables."""
+"""Declared schemas of the input tables, and of the reports that jobs file."""
 
 from pyspark.sql.types import (
     ArrayType,
@@ -14,6 +14,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from stowline.functions.numbers import EXACT
+
 INT, LONG, DOUBLE = IntegerType(), LongType(), DoubleType()
 TEXT, DATE, TIMESTAMP = StringType(), DateType(), TimestampType()
 
@@ -46,3 +48,26 @@ SCHEMAS = {
 
 # The tables that live in the operational database.
 CORE_TABLES = ["products", "warehouses", "capacities", "inventory", "sales_history", "receipts"]
+
+LEDGER_REPORTS = {
+    "rejected": schema_of(path=TEXT, status=TEXT),
+    "decisions": schema_of(receipt_id=LONG, status=TEXT, warehouse_id=LONG, score=DOUBLE),
+    "refusals": schema_of(
+        receipt_id=LONG,
+        warehouse_id=LONG,
+        product_id=LONG,
+        quantity=LONG,
+        path=TEXT,
+        occupancy=DOUBLE,
+        free_space=EXACT,
+        reasons=TEXT,
+        score=DOUBLE,
+        status=TEXT,
+        chosen_warehouse_id=LONG,
+        chosen_score=DOUBLE,
+    ),
+    "alerts": schema_of(category=TEXT, receipt_count=LONG),
+    "moves": schema_of(
+        receipt_id=LONG, product_id=LONG, quantity=LONG, former_warehouse_id=LONG, warehouse_id=LONG
+    ),
+}

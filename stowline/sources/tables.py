@@ -42,6 +42,11 @@ class Tables:
 
         return cls(spark, read)
 
+    @classmethod
+    def open(cls, spark: SparkSession, source: Source) -> Tables:
+        """The tables of a folder, or tables that are open already, such as with a ledger's rows."""
+        return source if isinstance(source, Tables) else cls.parquet(spark, source)
+
     def replace(self, **frames: DataFrame) -> Tables:
         """The same tables, but with the given frames in place of their namesakes."""
         return Tables(self.spark, lambda name: frames[name] if name in frames else self[name])
@@ -55,3 +60,6 @@ class Tables:
         if name not in SCHEMAS:
             raise AttributeError(name)
         return self[name]
+
+
+Source = str | Tables

@@ -2,34 +2,43 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator, Mapping
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stowline.operators.concurrency import side_by_side
+from stowline.operators.joins import narrow
 from stowline.operators.sizing import local_frame
 from stowline.sources import files
 from stowline.sources.commits import Commit, CommitLog
-from stowline.sources.schemas import LONG, SCHEMAS, TEXT, TIMESTAMP, schema_of
+from stowline.sources.schemas import LEDGER_REPORTS, LONG, SCHEMAS, TEXT, TIMESTAMP, schema_of
 
-SNAPSHOT, APPEND, UPSERT = "snapshot", "append", "upsert"
-ROWS, REPORT = "rows", "report"
+SNAPSHOT, APPEND, UPSERT, FOLDED = "snapshot", "append", "upsert", "folded"
+ROWS = "rows"
 
-# After this many changes the table is written out whole again, which keeps reads simple.
-CHANGES_PER_SNAPSHOT = 50
+# Beyond this many folders the newest are folded into one, which keeps reads simple.
+MAX_LIVE_COMMITS = 50
+# A folder is left out of that while it is this many times larger than all later ones together.
+_SPARED_RATIO = 4
 
 
 class Layout(NamedTuple):
+    """A table's key and columns, and the reports that may be filed with a change to it."""
+
     key: list[str]
     schema: StructType
+    reports: Mapping[str, StructType] = {}
 
 
 # Receipts, with the document that each came from and the update that last set its warehouse.
 LEDGER = Layout(
     ["receipt_id"],
     StructType([*SCHEMAS["receipts"], *schema_of(path=TEXT, update_id=LONG, issued_at=TIMESTAMP)]),
+    LEDGER_REPORTS,
 )
 
 
@@ -39,7 +48,7 @@ class WrittenTable:
     def __init__(self, spark: SparkSession, root: str, layout: Layout):
         self.spark = spark
         self.root = root
-        self.key, self.schema = layout
+        self.key, self.schema, self._report_schemas = layout
         self._log = CommitLog(spark, root)
 
     @property
@@ -48,88 +57,123 @@ class WrittenTable:
 
     def refresh(self) -> WrittenTable:
         """Catch up with what other jobs have published."""
-        self._log = CommitLog(self.spark, self.root)
+        self._log.refresh()
         return self
 
     def holds(self, tag: str) -> bool:
         """Whether the input with this tag, such as a stream's batch, has been applied."""
-        return any(commit.tag == tag for commit in self.commits)
+        return any(commit.tag == tag for commit in self.commits if commit.kind != FOLDED)
 
-    def read(self) -> DataFrame:
-        """The current rows. Later changes do not affect the returned frame."""
-        live = self._live()
-        added = self._scan([commit for commit in live if commit.kind != UPSERT], ROWS, self.schema)
-        upserts = [commit for commit in live if commit.kind == UPSERT]
-        if not upserts:
-            return added
-        changed_keys = self._scan(upserts, ROWS, self.schema).select(*self.key)
-        untouched = added.join(changed_keys, self.key, "left_anti")
-        return self._latest_versions(upserts).unionByName(untouched)
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current rows. Later changes do not affect the returned frame.
 
-    def versions(self) -> DataFrame:
-        """The current rows among older versions: cheaper to read, for columns that never change."""
-        return self._scan(self._live(), ROWS, self.schema)
+        ``among`` may hold the wanted values of a column that never changes, to skip most others.
+        """
+        return self._current(self._live(), among)
 
-    def reports(self, kind: str, schema: StructType) -> DataFrame:
-        """The reports filed with all commits of one kind."""
-        filed = [
-            commit
-            for commit in self.commits
-            if commit.kind == kind and files.exists(self.spark, commit.part(REPORT))
-        ]
-        return self._scan(filed, REPORT, schema)
+    def versions(self, among: DataFrame | None = None) -> DataFrame:
+        """The current rows among older versions: cheaper to read, for columns that never change."""
+        return self._rows(self._live(), among)
+
+    def latest_appends(self) -> Iterator[DataFrame]:
+        """The rows of each append since changes were last folded, the newest first."""
+        for commit in reversed(self.commits):
+            if commit.kind in (SNAPSHOT, FOLDED):
+                return
+            if commit.kind == APPEND:
+                yield self._rows([commit])
+
+    def filed(self, report: str) -> list[Commit]:
+        """The commits that came with a report of this name."""
+        folders = set(files.folders_holding(self.spark, self.root, report))
+        return [commit for commit in self.commits if commit.folder.rpartition("/")[2] in folders]
+
+    def reports(self, report: str, commits: list[Commit] | None = None) -> DataFrame:
+        """The rows of one kind of report, of all commits unless some are named."""
+        filed = self.filed(report) if commits is None else commits
+        return self._scan(filed, report, self._report_schemas[report])
 
     def start_from(self, rows: DataFrame) -> WrittenTable:
         """Fill the table with a copy of the rows, unless it exists already."""
         if not self.commits:
-            self._commit(SNAPSHOT, rows)
+            self._commit(SNAPSHOT, rows, "", {})
         return self
 
-    def append(self, rows: DataFrame, tag: str = "", report: DataFrame | None = None) -> DataFrame:
-        """Add rows whose keys are new, together with a report on them. Returns them as written."""
-        return self._commit(APPEND, rows, tag, report)
+    def append(self, rows: DataFrame, tag: str = "", **reports: DataFrame) -> DataFrame:
+        """Add rows whose keys are new, together with reports on them. Returns them as written."""
+        return self._commit(APPEND, rows, tag, reports)
 
-    def upsert(self, rows: DataFrame, tag: str = "", report: DataFrame | None = None) -> DataFrame:
+    def upsert(self, rows: DataFrame, tag: str = "", **reports: DataFrame) -> DataFrame:
         """Like ``append``, but a row replaces an earlier one with the same key."""
-        return self._commit(UPSERT, rows, tag, report)
+        return self._commit(UPSERT, rows, tag, reports)
 
     def superseded(self) -> list[str]:
         """Folders that current reads no longer touch, for a retention policy to clear."""
-        return [commit.part(ROWS) for commit in self.commits[: -len(self._live())]]
+        live = set(self._live())
+        return [commit.part(ROWS) for commit in self.commits if commit not in live]
 
     def _commit(
-        self, kind: str, rows: DataFrame, tag: str = "", report: DataFrame | None = None
+        self, kind: str, rows: DataFrame, tag: str, reports: Mapping[str, DataFrame]
     ) -> DataFrame:
-        if kind != SNAPSHOT and len(self._live()) > CHANGES_PER_SNAPSHOT:
-            self._commit(SNAPSHOT, self.read())
+        if kind in (APPEND, UPSERT) and len(self._live()) > MAX_LIVE_COMMITS:
+            self._fold()
         draft = self._log.draft(kind, tag)
-        written = draft.write(ROWS, rows.to(self.schema))
-        if report is not None:
-            draft.write(REPORT, report)
+        parts = {ROWS: rows.to(self.schema)}
+        parts |= {name: report.to(self._report_schemas[name]) for name, report in reports.items()}
+        written = side_by_side(self.spark, *(partial(draft.write, *part) for part in parts.items()))
         self._log.publish(draft)
-        return written
+        return written[0]
+
+    def _fold(self) -> None:
+        """Rewrite the newest folders as one. Its tag is the number of the first that it replaces."""
+        live = self._live()
+        sizes = [files.size(self.spark, commit.part(ROWS)) for commit in live]
+        first = 0
+        while first < len(live) - 2 and sizes[first] > _SPARED_RATIO * sum(sizes[first + 1 :]):
+            first += 1
+        kind, tag = (FOLDED, str(live[first].number)) if first else (SNAPSHOT, "")
+        self._commit(kind, self._current(live[first:]), tag, {})
 
     def _live(self) -> list[Commit]:
-        start = max((c.number for c in self.commits if c.kind == SNAPSHOT), default=0)
-        return [commit for commit in self.commits if commit.number >= start]
+        live = []
+        for commit in self.commits:
+            if commit.kind in (SNAPSHOT, FOLDED):
+                live = [older for older in live if older.number < int(commit.tag or 0)]
+            live.append(commit)
+        return live
+
+    def _current(self, commits: list[Commit], among: DataFrame | None = None) -> DataFrame:
+        upserts = [commit for commit in commits if commit.kind in (UPSERT, FOLDED)]
+        added = self._rows([commit for commit in commits if commit not in upserts], among)
+        if not upserts:
+            return added
+        changed = self._rows(upserts, among)
+        untouched = added.join(changed.select(*self.key), self.key, "left_anti")
+        if len(upserts) > 1:
+            numbered = (self._rows([c]).withColumn("version", F.lit(c.number)) for c in upserts)
+            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
+            aged = _among(reduce(DataFrame.union, numbered), among).withColumn("age", age)
+            changed = aged.where(F.col("age") == 1).select(*self.schema.names)
+        return changed.unionByName(untouched)
+
+    def _rows(self, commits: list[Commit], among: DataFrame | None = None) -> DataFrame:
+        return _among(self._scan(commits, ROWS, self.schema), among)
 
     def _scan(self, commits: list[Commit], part: str, schema: StructType) -> DataFrame:
         if not commits:
             return local_frame(self.spark, [], schema)
         return files.read_parquet(self.spark, schema, *(commit.part(part) for commit in commits))
 
-    def _latest_versions(self, upserts: list[Commit]) -> DataFrame:
-        if len(upserts) == 1:
-            return self._scan(upserts, ROWS, self.schema)
-        numbered = (
-            self._scan([commit], ROWS, self.schema).withColumn("version", F.lit(commit.number))
-            for commit in upserts
-        )
-        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
-        newest = reduce(DataFrame.union, numbered).withColumn("age", age).where(F.col("age") == 1)
-        return newest.select(*self.schema.names)
-
 
 def open_ledger(root: str, receipts: DataFrame) -> WrittenTable:
     """The receipts table that the jobs write to. A new one starts as a copy of ``receipts``."""
     return WrittenTable(receipts.sparkSession, root, LEDGER).start_from(receipts)
+
+
+def _among(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+    """The range of the keys lets the scan skip row groups, and the keys thin out what is read."""
+    if keys is None:
+        return rows
+    (name,) = keys.columns
+    low, high = (keys.agg(extreme(name)).scalar() for extreme in (F.min, F.max))
+    return narrow(rows.where(F.col(name).between(low, high)), keys)

@@ -1,57 +1,77 @@
-"""Streams that book documents and decide or update receipts as they arrive."""
+"""Streams that book documents and decide or update receipts as they arrive.
 
-from functools import cache
+A batch shuffles only its own rows, and those of the ledger, catalogue and facts that it names.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowline.jobs.assign import apply_updates
-from stowline.jobs.ingest import append_deliveries, ingest_files, judge_once, rejected_so_far
-from stowline.model.features import candidate_rows
+from stowline.jobs import assign, ingest
+from stowline.model.features import contender_rows
 from stowline.model.store import load_model
+from stowline.operators import placement
 from stowline.operators.documents import accepted, rejected
-from stowline.operators.joins import join_skewed
-from stowline.operators.placement import contenders, decide, pending
-from stowline.sources.inbox import overlooked_files, scanned_files
-from stowline.sources.schemas import DELIVERY, DOUBLE, LONG, TEXT, schema_of
-from stowline.sources.scratch import materialize, scratch_folder, write_and_reopen
+from stowline.operators.joins import narrow
+from stowline.operators.numbering import with_serials
+from stowline.sources import inbox
+from stowline.sources.schemas import DELIVERY, LEDGER_REPORTS
+from stowline.sources.scratch import materialize
 from stowline.sources.tables import Tables
-from stowline.sources.written import Layout, WrittenTable
+from stowline.sources.written import Layout, WrittenTable, open_ledger
 from stowline.streaming.runner import StreamRun, arriving_files
+from stowline.streaming.totals import as_sales, running_sales_totals
+
+DECISIONS = Layout(["receipt_id"], LEDGER_REPORTS["decisions"])
 
-DECISIONS = Layout(
-    ["receipt_id"], schema_of(receipt_id=LONG, status=TEXT, warehouse_id=LONG, score=DOUBLE)
-)
+# A stream of ``receipt_files``, or a real folder into which files are moved once they are complete.
+Inbox = DataFrame | str
 
 
-def book_files(files: DataFrame, products: DataFrame, ledger: WrittenTable, run: StreamRun) -> None:
+def book_files(files: Inbox, products: DataFrame, ledger: WrittenTable, run: StreamRun) -> None:
     """Book each arriving PDF once. Equal content under another path is another delivery."""
-    run.for_each_batch(
-        scanned_files(files).select("path", "content"),
-        ledger,
-        lambda batch, tag: ingest_files(batch, products, ledger, once=True, tag=tag),
-    )
 
+    def book(batch: DataFrame, tag: str) -> None:
+        ingest.ingest_files(batch, products, ledger, once=True, tag=tag)
 
-def book_folder(
-    spark: SparkSession, folder: str, products: DataFrame, ledger: WrittenTable, run: StreamRun
-) -> None:
-    """``book_files`` for a real folder, into which files must be moved once they are complete.
+    _watch(files, ledger, run, book)
 
-    The few files that a stream cannot see are swept up at the start and, if polling, by each batch.
-    """
 
-    def sweep() -> None:
-        unseen = overlooked_files(spark, folder).join(rejected_so_far(ledger), "path", "left_anti")
-        ingest_files(unseen, products, ledger, once=True)
+def put_away(
+    files: Inbox,
+    sales: DataFrame,
+    tables: Tables,
+    model_dir: str,
+    ledger_dir: str,
+    totals_dir: str,
+    run: StreamRun,
+) -> WrittenTable:
+    """Book each arriving PDF, and place it by the saved model and the sales totals so far.
 
-    def book(batch: DataFrame, tag: str) -> None:
-        ingest_files(batch, products, ledger, once=True, tag=tag)
-        if run.poll:
-            sweep()
+    A batch's receipts, their warehouses and its reports are published in one step. Receipts that
+    were in the ledger before, or that fit nowhere, are left to the assign job.
+    """
+    model = load_model(tables.spark, model_dir)
+    ledger = open_ledger(ledger_dir, tables.receipts)
+    sales_run, files_run = (
+        replace(run, checkpoint_dir=f"{run.checkpoint_dir}/{name}") for name in ("sales", "files")
+    )
+    with running_sales_totals(sales, totals_dir, sales_run) as totals_so_far:
+
+        def book_and_place(batch: DataFrame, tag: str) -> None:
+            texts = ingest.unbooked_texts(batch, ledger)
+            verdicts, counts = ingest.judge_once(texts, tables.products)
+            if counts:
+                queue = ingest.with_new_ids(accepted(verdicts), ledger)
+                sold = as_sales(totals_so_far(), among=queue.select("product_id"))
+                decided = assign.decide(queue, tables.replace(sales_history=sold), model)
+                ledger.append(decided.rows, tag, rejected=rejected(verdicts), **decided.reports())
+                decided.announce(ledger.commits[-1].folder)
 
-    sweep()
-    run.for_each_batch(arriving_files(spark, folder), ledger, book)
+        _watch(files, ledger, files_run, book_and_place)
+    return ledger
 
 
 def book_new_deliveries(
@@ -60,39 +80,55 @@ def book_new_deliveries(
     """Book arriving texts, but only deliveries that the ledger does not hold in any receipt."""
 
     def book(batch: DataFrame, tag: str) -> None:
-        verdicts, _ = judge_once(batch, products)
+        verdicts, _ = ingest.judge_once(batch, products)
         offered = accepted(verdicts).groupBy(*DELIVERY).agg(F.min("path").alias("path"))
-        offered = materialize(offered, "deliveries")
-        # Narrowed to the batch's deliveries first, so that a small batch never shuffles the ledger.
-        known = join_skewed(ledger.versions().select(*DELIVERY), offered, DELIVERY, "left_semi")
+        offered = with_serials(offered, "deliveries")
+        delivery = F.xxhash64(*DELIVERY).alias("delivery")
+        of_those_days = ledger.versions(among=offered.select("received_on"))
+        known = narrow(of_those_days.select(*DELIVERY, delivery), offered.select(delivery))
         new = offered.join(known.distinct(), DELIVERY, "left_anti")
-        append_deliveries(ledger, new, rejected(verdicts), tag)
+        receipts = ingest.with_new_ids(materialize(new, "new-deliveries"), ledger)
+        ledger.append(receipts, tag, rejected=rejected(verdicts))
 
     run.for_each_batch(documents, ledger, book)
 
 
 def merge_updates(updates: DataFrame, ledger: WrittenTable, run: StreamRun) -> None:
     """Apply arriving warehouse updates. The ledger knows each receipt's latest, so none is late."""
-    run.for_each_batch(updates, ledger, lambda batch, tag: apply_updates(ledger, batch, tag))
+    run.for_each_batch(updates, ledger, lambda batch, tag: assign.apply_updates(ledger, batch, tag))
 
 
 def decide_arrivals(
     receipts: DataFrame, tables: Tables, model_dir: str, target_dir: str, run: StreamRun
 ) -> WrittenTable:
     """Decide each arriving pending receipt once with the saved model, into a table of decisions."""
-    spark = tables.spark
-    model = load_model(spark, model_dir)
-    decisions = WrittenTable(spark, target_dir, DECISIONS)
-    kept_for_run = scratch_folder(spark, "candidates")
-
-    @cache
-    def catalogue() -> DataFrame:
-        """The features of all products, built by the first batch so that no other rereads sales."""
-        return write_and_reopen(candidate_rows(tables, None), f"{kept_for_run}/rows")
+    model = load_model(tables.spark, model_dir)
+    decisions = WrittenTable(tables.spark, target_dir, DECISIONS)
 
     def place(batch: DataFrame, tag: str) -> None:
-        scored = model.score(contenders(catalogue(), batch))
-        decisions.append(decide(batch, tables, scored), tag)
+        queue = materialize(batch, "arrivals", tables.spark)
+        scored = model.score(contender_rows(tables, queue))
+        decisions.append(placement.decide(queue, tables, scored), tag)
 
-    run.for_each_batch(pending(receipts).drop("received_on"), decisions, place)
+    run.for_each_batch(placement.pending(receipts).drop("received_on"), decisions, place)
     return decisions
+
+
+def _watch(
+    files: Inbox, ledger: WrittenTable, run: StreamRun, book: Callable[[DataFrame, str], None]
+) -> None:
+    """Pass arriving files to ``book``. Those that a stream cannot see are swept up at each poll."""
+    if isinstance(files, DataFrame):
+        run.for_each_batch(inbox.scanned_files(files).select("path", "content"), ledger, book)
+        return
+    swept = None
+
+    def sweep() -> None:
+        nonlocal swept
+        listed = materialize(inbox.overlooked_files(ledger.spark, files), "overlooked")
+        if (listing := listed.agg(F.bit_xor(F.xxhash64("path"))).first()[0]) != swept:
+            refused = ledger.reports("rejected").join(listed, "path", "left_semi")
+            book(inbox.with_content(listed.join(refused, "path", "left_anti"), files), "")
+            swept = listing
+
+    run.for_each_batch(arriving_files(ledger.spark, files), ledger, book, on_poll=sweep)

@@ -1,10 +1,13 @@
 """Reading tables as streams, and applying their batches to written tables exactly once."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from stowline.sources import files, inbox
 from stowline.sources.schemas import SCHEMAS
@@ -64,32 +67,49 @@ class StreamRun:
     state_partitions: int | None = None
 
     def for_each_batch(
-        self, rows: DataFrame, target: WrittenTable, apply: Callable[[DataFrame, str], object]
+        self,
+        rows: DataFrame,
+        target: WrittenTable,
+        apply: Callable[[DataFrame, str], object],
+        on_poll: Callable[[], object] | None = None,
     ) -> None:
         """Call ``apply(batch, tag)``, which commits to ``target`` under that tag.
 
         Spark repeats the last batch after a stop. It is skipped if its tag is there already.
+        ``on_poll`` is called at the start and at each interval, with or without new rows. It may
+        write to ``target`` too, as it takes turns with the batches.
         """
-        spark = rows.sparkSession
+        spark, lock = rows.sparkSession, threading.Lock()
+
+        @contextmanager
+        def turn() -> Iterator[None]:
+            with lock, scratch_scope(spark):
+                target.refresh()
+                yield
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            tag = _tag(spark, batch_id)
-            if not target.refresh().holds(tag) and not batch.isEmpty():
-                with scratch_scope(spark):
+            with turn():
+                if not target.holds(tag := _tag(spark, batch_id)) and not batch.isEmpty():
                     apply(batch, tag)
 
-        self._run(rows, "append", handle, {})
+        def poll() -> None:
+            if on_poll:
+                with turn():
+                    on_poll()
 
-    def upsert_totals(
+        poll()
+        interval = _seconds(spark, self.poll) if self.poll else None
+        with self._running(rows, "append", handle, {}) as query:
+            while query.awaitTermination(interval) is False:
+                poll()
+
+    def upserting_totals(
         self,
         totals: DataFrame,
         target: WrittenTable,
         finish: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> None:
-        """Upsert the changed rows of a streaming aggregation, after passing them to ``finish``.
-
-        A repeated batch has to run, to restore its state, and just upserts the same rows again.
-        """
+    ) -> AbstractContextManager[StreamingQuery]:
+        """``upsert_totals`` in the background, for the length of a block."""
         spark = totals.sparkSession
 
         def handle(batch: DataFrame, batch_id: int) -> None:
@@ -97,7 +117,20 @@ class StreamRun:
                 rows = finish(materialize(batch, "totals", spark)) if finish else batch
                 target.refresh().upsert(rows, _tag(spark, batch_id))
 
-        self._run(totals, "update", handle, self._state_settings(spark))
+        return self._running(totals, "update", handle, self._state_settings(spark))
+
+    def upsert_totals(
+        self,
+        totals: DataFrame,
+        target: WrittenTable,
+        finish: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Upsert the changed rows of a streaming aggregation, after passing them to ``finish``.
+
+        A repeated batch has to run, to restore its state, and just upserts the same rows again.
+        """
+        with self.upserting_totals(totals, target, finish) as query:
+            query.awaitTermination()
 
     def _state_settings(self, spark: SparkSession) -> dict[str, str]:
         # A run that ends would otherwise leave its state stores open on the executors.
@@ -107,23 +140,29 @@ class StreamRun:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         return settings
 
-    def _run(
+    @contextmanager
+    def _running(
         self,
         rows: DataFrame,
         mode: str,
         handle: Callable[[DataFrame, int], None],
         settings: Mapping[str, str],
-    ) -> None:
+    ) -> Iterator[StreamingQuery]:
         trigger = {"processingTime": self.poll} if self.poll else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(handle)
         with _configured(rows.sparkSession, settings):
             query = writer.start(checkpointLocation=self.checkpoint_dir)
         try:
-            query.awaitTermination()
+            yield query
         finally:
             query.stop()
 
 
+def _seconds(spark: SparkSession, interval: str) -> float:
+    later = F.timestamp_seconds(F.lit(0)) + F.lit(interval).cast("interval")
+    return max(spark.range(1).select(later.cast("double")).first()[0], 0.001)
+
+
 def _tag(spark: SparkSession, batch_id: int) -> str:
     return f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
 

@@ -4,7 +4,9 @@ Totals with many keys live in Spark's state store. Those per category are few, s
 table is their state; that lets each batch be reduced per product before it meets the catalogue.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager, nullcontext
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,15 +45,35 @@ CATEGORY_ALERTS = Layout(
 def keep_sales_totals(sales: DataFrame, target_dir: str, run: StreamRun) -> WrittenTable:
     """Keep each pair's number of sales and units sold."""
     target = WrittenTable(sales.sparkSession, target_dir, SALES_TOTALS)
-    totals = (
-        pairs.with_both_ids(sales)
-        .groupBy(*PAIR)
-        .agg(F.count("*").alias("sale_count"), exact_total("quantity").alias("units_sold"))
-    )
-    run.upsert_totals(totals, target)
+    run.upsert_totals(_sales_totals(sales), target)
     return target
 
 
+@contextmanager
+def running_sales_totals(
+    sales: DataFrame, target_dir: str, run: StreamRun
+) -> Iterator[Callable[[], WrittenTable]]:
+    """Catch up with the sales and, if polling, keep up with them for the length of the block.
+
+    Gives a function that returns the totals so far, and fails if their stream has.
+    """
+    writer = keep_sales_totals(sales, target_dir, replace(run, poll=None))
+    reader = WrittenTable(sales.sparkSession, target_dir, SALES_TOTALS)
+    with run.upserting_totals(_sales_totals(sales), writer) if run.poll else nullcontext() as query:
+
+        def so_far() -> WrittenTable:
+            if query and (failure := query.exception()):
+                raise failure
+            return reader.refresh()
+
+        yield so_far
+
+
+def as_sales(totals: WrittenTable, among: DataFrame | None = None) -> DataFrame:
+    """Kept totals in the shape of the sales table, one sale per pair, for the scoring jobs."""
+    return totals.read(among).select(*PAIR, F.col("units_sold").alias("quantity"))
+
+
 def keep_training_rows(
     receipts: DataFrame, sales: DataFrame, tables: Tables, target_dir: str, run: StreamRun
 ) -> WrittenTable:
@@ -147,6 +169,11 @@ def keep_category_alerts(
     return target
 
 
+def _sales_totals(sales: DataFrame) -> DataFrame:
+    sums = F.count("*").alias("sale_count"), exact_total("quantity").alias("units_sold")
+    return pairs.with_both_ids(sales).groupBy(*PAIR).agg(*sums)
+
+
 def _accumulate(
     target: WrittenTable, parts: DataFrame, combine: Mapping[str, Callable[[str], Column]], tag: str
 ) -> None:

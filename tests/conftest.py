@@ -14,8 +14,9 @@ from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         # Far from UTC, so that a result which depends on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Kiritimati",
@@ -51,14 +52,20 @@ def configure(spark: SparkSession) -> Iterator:
             spark.conf.set(name, before[name])
 
 
+def sample_tables(size: str) -> str:
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the tables {size}", pytrace=False)
+    return os.path.join(folder, size)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

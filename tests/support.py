@@ -7,6 +7,7 @@ import os
 import zlib
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -78,7 +79,8 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
     """The same rows in any order. Only floating-point values may differ, in their last digits."""
 
     def order(row: tuple) -> str:
-        return repr([f"{value:.6g}" if isinstance(value, float) else value for value in row])
+        plain = (int(value) if isinstance(value, Decimal) else value for value in row)
+        return repr([f"{value:.6g}" if isinstance(value, float) else value for value in plain])
 
     def tolerant(row: tuple) -> tuple:
         return tuple(pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in row)

@@ -11,6 +11,7 @@ from stowline.model.dataset import Dataset
 from stowline.model.forest import DEFAULT_SETTINGS, PlacementModel
 from stowline.plans import booking, evaluation, features, features_sql, forest, streams
 from stowline.plans.common_sql import VIEWS
+from stowline.plans.placement_sql import CAPACITY_VERDICTS
 from stowline.sources.schemas import SCHEMAS
 from stowline.sources.tables import Tables
 from tests import by_hand
@@ -206,6 +207,27 @@ def test_cycle_places_the_new_receipts(spark, sample_dir, scores, tmp_path):
     assert [row[5:] for row in booked] == [decided[row.receipt_id][:2] for row in booked]
 
 
+def test_the_put_away_stream_places_what_it_books(spark, sample_dir, scores, tmp_path):
+    rows, verdicts = streams.stream_putaway(spark, sample_dir).collect(), by_hand.file_verdicts(sample_dir)
+    accepted = [(path, *rest) for path, (status, *rest) in verdicts.items() if status == "accepted"]
+    assert_rows([(row.path, *row[2:5]) for row in rows], accepted)
+    new_only = with_receipts(sample_dir, tmp_path, [(*row[1:5], None) for row in rows])
+    decided = by_hand.decisions(new_only, scores).items()
+    assert_rows([(row.receipt_id, *row[5:]) for row in rows], [(key, *x) for key, x in decided])
+
+
+def test_refusals_cover_old_and_newly_booked_receipts(spark, sample_dir, scores, tmp_path):
+    receipts = {row.receipt_id: row for row in booking.receipt_append(spark, sample_dir).collect()}
+    appended = with_receipts(sample_dir, tmp_path, [row[:5] for row in receipts.values()])
+    decided, expected = by_hand.decisions(appended, scores), []
+    for key, refuser, _, *why, fits in sql_rows(appended, CAPACITY_VERDICTS):
+        _, product_id, quantity, _, _, path = receipts[key]
+        if not fits:
+            score = scores[product_id, refuser]
+            expected.append((key, refuser, product_id, quantity, path, *why, score, *decided[key]))
+    assert_rows(booking.refused_candidates(spark, sample_dir), expected)
+
+
 def replayed(data_dir, folder, scored):
     placed = "FROM receipts WHERE received_on >= '2024-09-01' AND warehouse_id IS NOT NULL"
     later = sql_rows(data_dir, placed)

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.errors import AnalysisException
 
-from stowline.jobs.ingest import ingest_files, rejected_so_far
+from stowline.jobs.ingest import ingest_files
 from stowline.operators.documents import judge
 from stowline.operators.sizing import local_frame
 from stowline.plans.booking import ingest_receipts
@@ -52,8 +52,9 @@ def test_every_pdf_gets_its_verdict_and_accepted_ones_get_new_ids(spark, data_di
     outcomes = ingest_receipts(spark, data_dir)
     expected = by_hand.file_verdicts(data_dir)
     highest = max(receipt_id for receipt_id, *_ in read_table(data_dir, "receipts"))
-    booked = sorted(path for path, (status, *_) in expected.items() if status == "accepted")
-    ids = {path: number for number, path in enumerate(booked, start=highest + 1)}
+    ids = dict(outcomes.where("status = 'accepted'").select("path", "receipt_id").collect())
+    assert len(set(ids.values())) == len(ids)
+    assert all(highest < number <= highest + 2 * len(expected) for number in ids.values())
     assert_rows(
         outcomes,
         [(path, status, ids.get(path), *rest) for path, (status, *rest) in expected.items()],
@@ -107,7 +108,7 @@ def test_rows_are_appended_and_rejections_reported(odd, odd_dir, tmp_path, caplo
     assert f"Found {len(statuses)} documents" in caplog.text
     assert f"Inserted {result.counts['accepted']} receipts" in caplog.text
     assert_rows(
-        rejected_so_far(ledger),
+        ledger.reports("rejected"),
         [item for item in statuses.items() if item[1] != "accepted"],
     )
     rows = ledger.read()

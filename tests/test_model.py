@@ -14,13 +14,14 @@ from stowline.model.dataset import Dataset
 from stowline.model.features import candidate_rows
 from stowline.model.forest import ForestSettings, PlacementModel
 from stowline.model.store import ModelUnavailableError, load_model, save_model
+from stowline.plans.placement_sql import CAPACITY_VERDICTS
 from stowline.sources.commits import CommitLog
-from stowline.sources.schemas import LONG, PAIR, TEXT, schema_of
+from stowline.sources.schemas import PAIR
 from stowline.sources.tables import Tables
-from stowline.sources.written import UPSERT, open_ledger
+from stowline.sources.written import open_ledger
 from tests import by_hand
 from tests.odd_tables import odd_tables
-from tests.support import DAY, Stopped, assert_rows, stop, write_tables
+from tests.support import DAY, Stopped, assert_rows, sql_rows, stop, write_tables
 
 
 def catalogue_scores(model, tables):
@@ -110,17 +111,37 @@ def test_assign_resumes_writes_back_reports_and_then_changes_nothing(
         ledger.read().select(odd.receipts.columns),
         [(*r[:4], expected[r[0]][1]) if r[0] in expected else r for r in odd.receipts.collect()],
     )
-    assert_rows(
-        ledger.reports(UPSERT, schema_of(receipt_id=LONG, status=TEXT)),
-        [(key, status) for key, (status, *_) in expected.items() if status != "assigned"],
-    )
-    assert "No warehouse accepts the category 'Hogar'" in caplog.text
+    assert_rows(ledger.reports("decisions"), [(key, *found) for key, found in expected.items()])
+    assert f"{ledger.commits[-1].folder}/alerts" in caplog.text
 
     before = sorted(tmp_path.rglob("*"))
     assign(odd, trained[1], ledger_dir)
     assert sorted(tmp_path.rglob("*")) == before
 
 
+def test_every_refusal_is_reported_with_its_score(odd, odd_dir, trained, odd_scores, tmp_path):
+    ledger, _ = assign(odd, trained[1], str(tmp_path))
+    decided = by_hand.decisions(odd_dir, odd_scores)
+    asked = {row.receipt_id: row[1:3] for row in odd.receipts.collect()}
+    expected = [
+        (key, refuser, *asked[key], None, *why, odd_scores[asked[key][0], refuser], *decided[key])
+        for key, refuser, _, *why, fits in sql_rows(odd_dir, CAPACITY_VERDICTS)
+        if not fits
+    ]
+    assert_rows(ledger.reports("refusals"), expected)
+
+
+def test_sixty_blocked_categories_give_sixty_alerts(spark, trained, tmp_path, caplog):
+    data_dir = write_tables(
+        tmp_path,
+        products=[(number, None, f"kind {number % 60}") for number in range(120)],
+        receipts=[(number, number % 120, 1, DAY, None) for number in range(180)],
+    )
+    ledger, _ = assign(Tables.parquet(spark, data_dir), trained[1], str(tmp_path / "ledger"))
+    assert_rows(ledger.reports("alerts"), [(f"kind {number}", 3) for number in range(60)])
+    assert "No warehouse accepts 60 categories, and 180 receipts wait" in caplog.text
+
+
 def test_assign_ends_cleanly_when_nothing_is_pending(odd, trained, tmp_path):
     placed = odd.replace(receipts=odd.receipts.dropna(subset="warehouse_id"))
     ledger, decisions = assign(placed, trained[1], str(tmp_path))

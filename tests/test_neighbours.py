@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from stowline.model import neighbours as neighbour_join
 from stowline.model.neighbours import nearest_neighbours
 from stowline.model.preprocessor import SCALED_COLUMNS
 from stowline.operators.sizing import local_frame
@@ -12,7 +13,7 @@ from stowline.plans import neighbours
 from stowline.plans.common_sql import VIEWS
 from stowline.plans.features import stratified_split
 from stowline.plans.features_sql import CANDIDATE_VECTORS, TRAINING_VECTORS
-from tests.support import DAY, sql_rows, write_tables
+from tests.support import DAY, plan_of, sql_rows, write_tables
 
 TOLERANCE = 1e-9
 ENCODED = ", ".join(
@@ -73,16 +74,17 @@ def test_nearest_past_placements_are_exact(spark, data_dir):
     assert hit_rate(found, *vectors) == 1
 
 
-def test_approximate_placements_are_nearly_all_exact(spark, medium_dir):
-    found = neighbours.approx_nearest_placements(spark, medium_dir).collect()
+def test_approximate_placements_are_nearly_all_exact_without_a_second_round(spark, medium_dir):
+    assert "CoGroup" in plan_of(neighbours.nearest_past_placements(spark, medium_dir))
+    approximate = neighbours.approx_nearest_placements(spark, medium_dir)
+    assert "CoGroup" not in plan_of(approximate)
+    found = approximate.collect()
     vectors = (sql_rows(medium_dir, sql) for sql in (CANDIDATE_VECTORS, TRAINING_VECTORS))
     assert hit_rate(found, *vectors) >= 0.9
 
 
-@pytest.mark.parametrize(
-    ("tolerance", "least"), [(0.0, 1.0), (neighbours.APPROXIMATE_TOLERANCE, 0.9)]
-)
-def test_many_cells_with_copies_outliers_and_unseen_values(spark, monkeypatch, tolerance, least):
+def search_awkward_points(spark, monkeypatch, miss_share: float = 0.0) -> float:
+    """The hit rate over many cells, with copies, outliers and unseen values."""
     rng = np.random.default_rng(6)
 
     def rows(count, positions, scale):
@@ -95,9 +97,28 @@ def test_many_cells_with_copies_outliers_and_unseen_values(spark, monkeypatch, t
     queries = list(rows(1500, [[4, None, 11, 5, 10], [12, 18, None, 19]], 2))
     monkeypatch.setattr("stowline.model.neighbours.QUERIES_PER_TASK", 50)
     frames = (local_frame(spark, side, ENCODED) for side in (queries, points))
-    result = nearest_neighbours(*frames, tolerance=tolerance, points_per_cell=100).collect()
+    result = nearest_neighbours(*frames, miss_share=miss_share, points_per_cell=100).collect()
     found = [(*r[:2], n + 1, *near[1:], near[0]) for r in result for n, near in enumerate(r[2])]
-    assert hit_rate(found, queries, points) >= least
+    return hit_rate(found, queries, points)
+
+
+@pytest.mark.parametrize("miss_share", [0.0, neighbours.APPROXIMATE_MISS_SHARE])
+def test_no_more_than_the_allowed_share_is_missed(spark, monkeypatch, miss_share):
+    assert search_awkward_points(spark, monkeypatch, miss_share) >= 1 - miss_share
+
+
+def test_a_tiny_sample_gives_bounded_parts_and_exact_results(spark, monkeypatch):
+    search = neighbour_join._search
+
+    def bounded_search(asking, local, *rest):
+        if len(local) > 250:
+            raise MemoryError(len(local))
+        return search(asking, local, *rest)
+
+    monkeypatch.setattr(neighbour_join, "_search", bounded_search)
+    monkeypatch.setattr(neighbour_join, "_MAX_SAMPLES", 80)
+    monkeypatch.setattr(neighbour_join, "POINTS_PER_PART", 200)
+    assert search_awkward_points(spark, monkeypatch) == 1
 
 
 def test_held_out_rows_get_the_vote_of_their_nearest_train_rows(spark, data_dir):

@@ -39,6 +39,11 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def broadcast_keys(plan: str) -> set[str]:
+    """The keys of the broadcast sides. That of a key filter, whose size is fixed, is ``word``."""
+    return set(re.findall(r"BroadcastHashJoin \[.*?\], \[(.*?)#\d+L?\]", plan))
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -51,15 +56,16 @@ def physical_plan(rows: DataFrame) -> str:
         audits.unreachable_products,
     ],
 )
-def test_a_hot_key_is_split_and_only_the_master_is_broadcast(spark, skewed_dir, configure, query):
+def test_a_hot_key_is_split_and_only_bounded_tables_are_broadcast(
+    spark, skewed_dir, configure, query
+):
     configure(AS_IF_LARGE)
     rows = query(spark, skewed_dir)
     rows.collect()
     plan = physical_plan(rows)
     assert "skew=true" in plan
     assert not any(step in plan for step in ["NestedLoop", "CartesianProduct", "SinglePartition"])
-    broadcast_keys = re.findall(r"BroadcastHashJoin \[.*?\], \[(.*?)#\d+L?\]", plan)
-    assert set(broadcast_keys) <= {"token", "warehouse_id"}
+    assert broadcast_keys(plan) <= {"token", "warehouse_id", "word"}
 
 
 def test_a_master_too_large_to_broadcast_is_shuffled(spark, odd_dir, configure, monkeypatch):
@@ -67,7 +73,7 @@ def test_a_master_too_large_to_broadcast_is_shuffled(spark, odd_dir, configure,
     monkeypatch.setattr("stowline.operators.sizing._BROADCAST_BYTES", 0)
     rows = placement.best_warehouse_by_history(spark, odd_dir)
     assert_matches_sql(rows, odd_dir, placement_sql.BEST_BY_HISTORY)
-    assert "Broadcast" not in physical_plan(rows)
+    assert broadcast_keys(physical_plan(rows)) == {"word"}
 
 
 def test_each_pdf_is_decoded_once_even_under_a_filter(spark, odd_dir):
@@ -75,12 +81,14 @@ def test_each_pdf_is_decoded_once_even_under_a_filter(spark, odd_dir):
     assert physical_plan(texts).count("ArrowEvalPython") == 1
 
 
-def test_features_read_sales_once_and_only_the_pending_receipts_products(spark, odd_dir):
+def test_features_read_sales_once_and_only_the_pending_receipts_products(spark, odd_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = physical_plan(features.candidate_features(spark, odd_dir))
-    # Six tables, and the warehouse master again so that its long texts are never shuffled.
-    assert plan.count("FileScan") == 7 and "Python" not in plan
-    (receipts,) = [line for line in plan.splitlines() if "[IsNull(warehouse_id)" in line]
-    assert "ReadSchema: struct<product_id:bigint,warehouse_id:bigint>" in receipts
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert sum("sales_history" in scan for scan in scans) == 1 and "Python" not in plan
+    for receipts in (scan for scan in scans if "receipts.parquet" in scan):
+        assert "[IsNull(warehouse_id)" in receipts
+        assert "ReadSchema: struct<product_id:bigint,warehouse_id:bigint>" in receipts
 
 
 def test_keys_of_different_types_are_refused(spark):

@@ -28,6 +28,7 @@ from tests.support import assert_matches_sql
 
 DEFINITIONS = {
     booking.receipt_append: booking_sql.RECEIPTS_AFTER_APPEND,
+    booking.inventory_posting: booking_sql.POSTED_STOCK,
     booking.assignment_update: booking_sql.RECEIPTS_AFTER_UPDATES,
     documents.extract_receipt_fields: documents_sql.RECEIPT_FIELDS,
     documents.resolve_product_names: documents_sql.NAME_RESOLUTIONS,

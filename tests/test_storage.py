@@ -1,5 +1,6 @@
 """Written tables and scratch folders."""
 
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,20 +10,22 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stowline.jobs.assign import apply_updates
+from stowline.operators.joins import KeyFilter
 from stowline.operators.sizing import TooManyRowsError, collect_at_most, local_frame
 from stowline.sources import files, written
 from stowline.sources.commits import ConcurrentWriteError
 from stowline.sources.schemas import LONG, TEXT, schema_of
 from stowline.sources.scratch import scratch_folder, scratch_scope
 from stowline.sources.written import Layout, WrittenTable, open_ledger
-from tests.support import assert_rows
+from tests.support import assert_rows, stop
 
 SCHEMA = schema_of(id=LONG, value=TEXT)
+LAYOUT = Layout(["id"], SCHEMA, {"remarks": schema_of(why=TEXT)})
 
 
 @pytest.fixture
 def reopen(spark, tmp_path):
-    return lambda: WrittenTable(spark, str(tmp_path / "my table [1]"), Layout(["id"], SCHEMA))
+    return lambda: WrittenTable(spark, str(tmp_path / "my table [1]"), LAYOUT)
 
 
 @pytest.fixture
@@ -49,7 +52,7 @@ def test_a_write_that_fails_half_way_changes_nothing(reopen, rows):
     table = reopen().start_from(rows((1, "a")))
     failing_report = rows((1, "x")).select(F.raise_error("disk full").cast("string").alias("why"))
     with pytest.raises((PySparkException, Py4JJavaError)):
-        table.upsert(rows((1, "lost")), report=failing_report)
+        table.upsert(rows((1, "lost")), remarks=failing_report)
     assert_rows(reopen().read(), [(1, "a")])
     reopen().upsert(rows((1, "retried")))
     assert_rows(reopen().read(), [(1, "retried")])
@@ -64,7 +67,7 @@ def test_a_writer_that_was_overtaken_fails(reopen, rows):
 
 
 def test_many_changes_are_folded_into_a_snapshot(reopen, rows, monkeypatch):
-    monkeypatch.setattr(written, "CHANGES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(written, "MAX_LIVE_COMMITS", 2)
     table = reopen()
     for step in range(5):
         table.upsert(rows((0, f"step {step}"), (step + 1, "kept")), tag=f"t{step}")
@@ -74,6 +77,34 @@ def test_many_changes_are_folded_into_a_snapshot(reopen, rows, monkeypatch):
     assert all(Path(folder).exists() for folder in table.superseded())
 
 
+def test_200_tiny_commits_do_not_rewrite_a_large_snapshot(spark, reopen, rows):
+    table = reopen().start_from(spark.range(200_000).withColumn("value", F.md5(F.hex("id"))))
+    for step in range(100):
+        table.append(rows((-1 - step, "appended")))
+        table.upsert(rows((step % 7, f"step {step}")))
+    kinds = Counter(commit.kind for commit in reopen().commits)
+    assert (kinds[written.SNAPSHOT], kinds[written.FOLDED]) == (1, 4)
+    expected = [(n % 7, f"step {n}") for n in range(93, 100)] + [(~n, "appended") for n in range(100)]
+    assert_rows(reopen().read().where("id < 7"), expected)
+    assert reopen().read().count() == 200_100
+
+
+def test_a_writer_lists_the_commits_only_after_another_has_written(reopen, rows, monkeypatch):
+    table, other = reopen(), reopen()
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "folders_holding", stop)
+        table.refresh().append(rows((1, "a")), tag="first")
+    assert other.refresh().holds("first")
+
+
+def test_a_key_filter_keeps_every_key_and_few_others(spark):
+    rows = spark.range(100_000).select(F.nullif("id", F.lit(0)).alias("id"))
+    keys = rows.where("id IS NULL OR id % 100 = 1")
+    known = KeyFilter(keys, words=256)
+    assert keys.exceptAll(known.possible(rows, "id")).isEmpty()
+    assert 100_000 - known.absent(rows, "id").count() == known.possible(rows, "id").count() < 2000
+
+
 def test_applying_the_same_updates_again_writes_nothing(odd, tmp_path):
     apply_updates(open_ledger(str(tmp_path), odd.receipts), odd.assignment_updates)
     before = sorted(tmp_path.rglob("*"))

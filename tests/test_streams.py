@@ -10,17 +10,18 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from stowline.jobs.ingest import rejected_so_far
+from stowline.jobs.assign import assign
 from stowline.model.store import ModelUnavailableError
 from stowline.plans import features_sql, streams, streams_sql
 from stowline.plans.common_sql import VIEWS
 from stowline.sources.commits import CommitLog
 from stowline.sources.schemas import DELIVERY
-from stowline.sources.written import SNAPSHOT, open_ledger
+from stowline.sources.written import LEDGER, SNAPSHOT, WrittenTable, open_ledger
 from stowline.streaming import ledger as ledger_streams
 from stowline.streaming import totals
 from stowline.streaming.runner import StreamRun, arriving_tables
 from tests import by_hand
+from tests.odd_tables import odd_tables
 from tests.support import (
     Stopped,
     add_rows,
@@ -31,6 +32,7 @@ from tests.support import (
     receipt_text,
     sql_rows,
     write_inbox,
+    write_tables,
 )
 
 NEW_DELIVERIES = f"""{VIEWS}
@@ -182,7 +184,7 @@ def test_files(feed, odd, odd_dir, ledger, run):
     assert_each_accepted_file_is_booked_once(ledger.read().dropna(subset="path"), odd_dir)
     verdicts = by_hand.file_verdicts(odd_dir).items()
     assert_rows(
-        rejected_so_far(ledger),
+        ledger.reports("rejected"),
         [(path, status) for path, (status, *_) in verdicts if status != "accepted"],
     )
 
@@ -201,39 +203,73 @@ def test_a_real_folder_is_booked_once_even_if_the_checkpoint_is_lost(
     afresh = StreamRun(str(tmp_path / "another checkpoint"))
     for arriving, progress in [(files[::2], run), (overdue, run), ([], afresh)]:
         folder = write_inbox(tmp_path / "inbox", arriving)
-        ledger_streams.book_folder(spark, folder, odd.products, ledger, progress)
+        ledger_streams.book_files(folder, odd.products, ledger, progress)
     assert_each_accepted_file_is_booked_once(ledger.read().dropna(subset="path"), odd_dir)
 
     commits = ledger.commits
-    ledger_streams.book_folder(spark, folder, odd.products, ledger, run)
+    ledger_streams.book_files(folder, odd.products, ledger, run)
     assert ledger.commits == commits
 
 
-def test_a_polling_stream_books_files_that_arrive_while_it_runs(spark, odd, ledger, tmp_path):
+def test_assign_decides_alike_from_the_sales_and_from_their_totals(
+    spark, odd, odd_dir, trained, odd_scores, target, run, tmp_path
+):
+    kept = totals.keep_sales_totals(arriving_tables(spark, odd_dir).sales_history, target, run)
+    from_totals = odd.replace(sales_history=totals.as_sales(kept))
+    ledger, _ = assign(from_totals, trained[1], str(tmp_path / "ledger"))
+    expected = by_hand.decisions(odd_dir, odd_scores)
+    assert_rows(ledger.reports("decisions"), [(key, *found) for key, found in expected.items()])
+
+
+def test_put_away(spark, feed, odd, odd_dir, trained, odd_scores, target, run, tmp_path):
+    sales = arriving_tables(spark, odd_dir).sales_history
+    rest = sales, odd, trained[1], target, str(tmp_path / "totals"), run
+    ledger = feed(["receipt_files"], lambda new: ledger_streams.put_away(new.receipt_files, *rest))
+
+    rows, verdicts = ledger.read().collect(), by_hand.file_verdicts(odd_dir).items()
+    booked = [row for row in rows if row.path]
+    assert_rows([row[:5] for row in rows if not row.path], odd.receipts.collect())
+    assert_rows(
+        [(row.path, "accepted", *row[1:4]) for row in booked]
+        + [(*row, None, None, None) for row in ledger.reports("rejected").collect()],
+        [(path, *verdict) for path, verdict in verdicts],
+    )
+    as_pending = {**odd_tables(), "receipts": [(*row[:4], None) for row in booked]}
+    expected = by_hand.decisions(write_tables(tmp_path / "tables", **as_pending), odd_scores)
+    assert_rows(ledger.reports("decisions"), [(key, *found) for key, found in expected.items()])
+    assert all(row.warehouse_id == expected[row.receipt_id][1] for row in booked)
+    blocked = sum(status == "no_accepting_warehouse" for status, *_ in expected.values())
+    assert sum(row.receipt_count for row in ledger.reports("alerts").collect()) == blocked > 0
+
+
+def test_lone_files_and_sales_are_taken_up_while_polling(spark, odd, trained, target, tmp_path):
     inbox, run = tmp_path / "inbox", StreamRun(str(tmp_path / "progress"), poll="1 second")
     inbox.mkdir()
+    add_rows(tmp_path, "sales_history", [(20, -3, 1)])
+    sales, totals_dir = arriving_tables(spark, str(tmp_path)).sales_history, f"{tmp_path}/totals"
 
-    def deliver_and_wait(names):
-        for name in names:
-            (tmp_path / name).write_bytes(pdf_of(receipt_text()))
-            (tmp_path / name).rename(inbox / name)
-        while not (spark.streams.active or watching.done()):
-            time.sleep(0.1)
-        # The first wait may end on a listing that began just before the delivery.
-        for _ in range(2):
-            spark.streams.active[0].processAllAvailable()
+    def wait_for(folder, layout, condition):
+        deadline = time.monotonic() + 120
+        while WrittenTable(spark, folder, layout).read().where(condition).isEmpty():
+            assert time.monotonic() < deadline and not watching.done()
+            time.sleep(0.3)
 
     with ThreadPoolExecutor() as threads:
-        arguments = spark, str(inbox), odd.products, ledger, run
-        watching = threads.submit(ledger_streams.book_folder, *arguments)
+        arguments = str(inbox), sales, odd, trained[1], target, totals_dir, run
+        watching = threads.submit(ledger_streams.put_away, *arguments)
         try:
-            deliver_and_wait(["a.pdf"])
-            deliver_and_wait(["_b.pdf", "c.pdf"])
+            for name in ["a.pdf", "_x.pdf"]:
+                (tmp_path / name).write_bytes(pdf_of(receipt_text("Pecera")))
+                (tmp_path / name).rename(inbox / name)
+                wait_for(target, LEDGER, f"path = '{name}' AND warehouse_id = 20")
+            sale = add_rows(tmp_path / "later", "sales_history", [(20, -3, 4)])
+            sale.rename(tmp_path / "sales_history.parquet" / "later.parquet")
+            wait_for(totals_dir, totals.SALES_TOTALS, "units_sold = 5")
         finally:
             for query in spark.streams.active:
+                query.processAllAvailable()
                 query.stop()
             watching.result()
-    assert_rows(ledger.read().select("path").dropna(), zip(["a.pdf", "_b.pdf", "c.pdf"]))
 
 
 def test_batches_are_planned_adaptively_so_that_hot_keys_are_split(spark, odd_dir, ledger, run):
