@@ -4,48 +4,43 @@
 2. Of the others, those with the same words are folded into one set.
 3. ``segment_index`` indexes these sets' segments and one-deletion neighbourhoods, and gives each
    set the cheapest lists that are sure to hold its partners.
-4. Sets that lead to each other are bundled into blocks of bounded size, and lists are joined block
-   by block. Two blocks that meet are a tile, which one matrix product verifies on the real words.
-
-So a large group of near copies is spread over many tasks, and its pairs never become rows.
+4. ``tiles`` verifies the sets that meet in a list, on their real words.
 """
 
-from collections.abc import Callable
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stowline.llm import tiles
 from stowline.llm.arrays import prefer_small_batches
 from stowline.llm.components import connected_components
 from stowline.llm.pigeonhole import Similarity
 from stowline.llm.segment_index import plan_probes
 from stowline.llm.segment_sieve import sieve
-from stowline.llm.shingles import exact_overlaps
 from stowline.llm.words import whole_text
-from stowline.operators.joins import KeyFilter, join_skewed
+from stowline.operators.joins import KeyFilter, join_skewed, narrow
 from stowline.sources.scratch import materialize, materialize_steps
 
-BLOCK_SETS = 512
-BLOCK_BYTES = 2 * 2**20
-_SMALL_LOAD = 0.25
-_ENDS = ("left", "right")
-
 
-def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+def near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = False
+) -> DataFrame:
+    """One row per input row: ``doc_id``, ``n_shingles`` and ``component_id``.
 
-    ``n_links`` counts the other rows that it links with, and ``component_id`` is the smallest id
-    that links lead to, its own included. Words are compared with A to Z in lower case.
+    The component's id is the smallest that links lead to, the row's own included. Words are
+    compared with A to Z in lower case. ``count_links`` adds ``n_links``, the number of other rows
+    that a row links with. That takes comparing all near copies of a group with one another, which
+    is otherwise skipped once they are known to be connected.
 
     A null or wordless text has no shingles and no links. A text of fewer words than a shingle has
     one shingle, and a long text counts whole. Rows with a repeated or null id are documents of
     their own, and a component with only null ids has a null id. Other columns are not read, and an
     empty table gives no rows.
     """
-    return _grouped(docs, similarity).select("doc_id", "n_shingles", "component_id", "n_links")
+    grouped = _Join(docs, similarity).grouped(count_links)
+    counts = ["n_links"] if count_links else []
+    return grouped.select("doc_id", "n_shingles", "component_id", *counts)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -53,7 +48,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     It is the row with the smallest id, null ids coming last, and just one if that row is repeated.
     """
-    linked = _grouped(docs, similarity).where("n_links > 0")
+    linked = _Join(docs, similarity).grouped(count_links=False).where("n_links > 0")
     stays = (F.col("row_key") == F.col("first_row_key")).alias("stays")
     verdicts = linked.groupBy("doc_id", "row_key", stays).count().where("count > 1 or not stays")
     verdicts = materialize(verdicts, "near-copies")
@@ -72,12 +67,53 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     Each pair comes once, the smaller id first. Documents with the same words are represented by
     the smallest of their ids. Odd rows are treated as by ``near_duplicates``.
     """
-    _, sets, tiles = _candidates(docs, similarity)
-    pairs = _verify(sets, tiles, similarity, _pairs, "a long, b long, jaccard double")
-    ends = F.array_sort(F.array("a", "b"))
+    pairs, ends = _Join(docs, similarity).pairs(), F.array_sort(F.array("a", "b"))
     return pairs.select(ends[0].alias("doc_id"), ends[1].alias("other_id"), "jaccard")
 
 
+class _Join:
+    """The steps up to the verification, each of them written to the shared folder."""
+
+    def __init__(self, docs: DataFrame, similarity: Similarity):
+        prefer_small_batches(docs.sparkSession)
+        texts = docs.select(F.col("doc_id").cast("long"), _row_key(), whole_text().alias("text"))
+        self._similarity = similarity
+        self._step = step = partial(materialize_steps, docs.sparkSession)
+        self._profiles = step("profiles", lambda: sieve(texts, similarity))
+        self._sets = step("sets", lambda: _distinct_sets(texts, self._profiles.where("unsettled")))
+        self._plans = step("probes", lambda: plan_probes(self._sets, similarity))
+        self._blocks = step("blocks", lambda: tiles.into_blocks(self._plans))
+
+    def pairs(self) -> DataFrame:
+        return tiles.linked_pairs(self._sets, tiles.all_tiles(self._blocks), self._similarity)
+
+    def grouped(self, count_links: bool) -> DataFrame:
+        """Each row's profile, the links found for it, and its component's first id and row."""
+        labels = self._step("components", lambda: _labels(self._sets, self._stars(count_links)))
+        return join_skewed(self._profiles, labels, "digest", "left").select(
+            "doc_id",
+            "row_key",
+            "n_shingles",
+            F.coalesce("first.doc_id", "doc_id").alias("component_id"),
+            F.col("first.row_key").alias("first_row_key"),
+            F.zeroifnull("n_links").alias("n_links"),
+        )
+
+    def _stars(self, count_links: bool) -> DataFrame:
+        """Edges that connect the linked sets. Crowds are connected first, and then left alone."""
+        crowds = self._blocks.where(F.col("bundles") >= tiles.CROWD_BLOCKS)
+        if count_links or crowds.isEmpty():
+            return self._verified(tiles.all_tiles(self._blocks))
+        early = self._verified(tiles.crowd_tiles(crowds))
+        connected = materialize(connected_components(early.drop("links")), "crowds")
+        plans = tiles.with_known_components(self._plans, connected)
+        blocks = self._step("blocks", lambda: tiles.into_blocks(plans))
+        return early.union(self._verified(tiles.all_tiles(blocks)))
+
+    def _verified(self, chosen: DataFrame) -> DataFrame:
+        return materialize(tiles.linked_stars(self._sets, chosen, self._similarity), "links")
+
+
 def _row_key() -> Column:
     """Tells rows apart even if their ids are null or repeated, unless their texts are equal too."""
     return F.concat_ws(":", "doc_id", F.xxhash64(whole_text())).alias("row_key")
@@ -87,136 +123,28 @@ def _first_row() -> Column:
     return F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key")).alias("first")
 
 
-def _candidates(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The profiles of all rows, the sets that may have partners, and those sets' places in tiles."""
-    prefer_small_batches(docs.sparkSession)
-    step = partial(materialize_steps, docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long"), _row_key(), whole_text().alias("text"))
-    profiles = step("profiles", lambda: sieve(texts, similarity))
-    sets = step("sets", lambda: _distinct_sets(texts, profiles.where("unsettled")))
-    blocks = step("blocks", lambda: _blocks(step("probes", lambda: plan_probes(sets, similarity))))
-    return profiles, sets, step("tiles", lambda: _tiles(blocks))
-
-
 def _distinct_sets(texts: DataFrame, profiles: DataFrame) -> DataFrame:
     """One row for each sequence of words. Only these rows' texts are shuffled."""
     classes = profiles.groupBy("digest").agg(_first_row(), F.count("*").alias("copies"))
-    classes = materialize(classes.select("digest", "copies", "first.doc_id", "first.row_key"), "ids")
-    wanted = KeyFilter(classes.select("doc_id")).possible(texts, "doc_id")
-    fetched = classes.join(wanted.select("row_key", "text").dropDuplicates(["row_key"]), "row_key")
-    text_bytes = F.octet_length("text").cast("long")
-    return fetched.withColumns({"set_id": F.monotonically_increasing_id(), "text_bytes": text_bytes})
-
-
-def _bundle(items: DataFrame, group: str, item: str, name: str) -> DataFrame:
-    """Deal each group's items into as many bundles, called ``name``, as their ``load`` calls for."""
-    groups = items.groupBy(group).agg(F.ceil(F.sum("load")).alias("bundles"))
-    bundle = F.xxhash64(group, F.pmod(F.xxhash64(item), "bundles"))
-    return join_skewed(items, groups, group).withColumn(name, bundle)
-
-
-def _blocks(plans: DataFrame) -> DataFrame:
-    """The sets of each anchor in blocks, with the lists of all their ``members``."""
-    share = F.greatest(F.lit(1 / BLOCK_SETS), F.col("text_bytes") / BLOCK_BYTES)
-    # Decimals add up alike in any order, so a task that is run again cuts the same blocks.
-    loaded = plans.withColumn("load", share.cast("decimal(12,6)"))
-    lists = (F.array_distinct(F.flatten(F.collect_list(x))).alias(x) for x in ("probes", "entries"))
-    contents = F.collect_list("set_id").alias("members"), F.sum("load").alias("load"), *lists
-    return _bundle(loaded, "anchor", "set_id", "block").groupBy("block").agg(*contents)
-
-
-def _tiles(blocks: DataFrame) -> DataFrame:
-    """For each tile of a ``left`` and a ``right`` side, the ``set_id`` and ``side`` of its sets."""
-    probes = blocks.select(F.col("block").alias("left"), F.explode("probes").alias("list"))
-    entries = blocks.select(F.col("block").alias("right"), F.explode("entries").alias("list"))
-    meetings = materialize(join_skewed(probes, entries, "list").drop("list").distinct(), "meetings")
-    sides = materialize(_sides(blocks, meetings), "sides")
-    for end in _ENDS:
-        meetings = join_skewed(meetings, sides.select(F.col("block").alias(end), "side"), end)
-        meetings = meetings.drop(end).withColumnRenamed("side", end)
-    tiles = meetings.select(F.least("left", "right"), F.greatest("left", "right")).distinct()
-    each_side = F.explode(F.array_distinct(F.array("left", "right")))
-    members = sides.select("side", F.explode("members").alias("set_id"))
-    return join_skewed(tiles.toDF("left", "right").withColumn("side", each_side), members, "side")
-
-
-def _sides(blocks: DataFrame, meetings: DataFrame) -> DataFrame:
-    """Give each block its ``side``. Small blocks share one if the largest that they meet is the same.
-
-    Otherwise a large block's texts would be sent anew for each straggler of its group.
-    """
-    pairs = [F.struct(F.col(x).alias("block"), F.col(y).alias("hub")) for x in _ENDS for y in _ENDS]
-    loads = blocks.select(F.col("block").alias("hub"), "load")
-    partners = join_skewed(meetings.select(F.inline(F.array(*pairs))), loads, "hub")
-    hubs = partners.groupBy("block").agg(F.max(F.struct("load", "hub")).hub.alias("hub"))
-    group = F.when(F.col("load") < _SMALL_LOAD, F.col("hub")).otherwise(F.col("block"))
-    grouped = blocks.join(hubs, "block").withColumn("group", group)
-    return _bundle(grouped, "group", "block", "side").select("block", "side", "members")
-
-
-def _verify(
-    sets: DataFrame, tiles: DataFrame, similarity: Similarity, report: Callable, schema: str
-) -> DataFrame:
-    rows = join_skewed(tiles, sets.select("set_id", "doc_id", "copies", "text"), "set_id")
-
-    def verify_tile(tile: pa.Table) -> pa.Table:
-        return report(tile, *_links(tile, similarity))
-
-    return rows.groupBy("left", "right").applyInArrow(verify_tile, schema)
-
-
-def _links(tile: pa.Table, similarity: Similarity) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The linked rows of a tile's two sides, each pair once, and their similarity."""
-    sides = tile["side"].to_numpy()
-    left, right = (np.flatnonzero(sides == tile[end][0].as_py()) for end in _ENDS)
-    sizes, overlaps = exact_overlaps(tile["text"], left, right, similarity.width)
-    linked = similarity.links(overlaps, sizes[left, None], sizes[right])
-    rows, columns = np.nonzero(np.triu(linked, 1) if len(left) == len(tile) else linked)
-    a, b, shared = left[rows], right[columns], overlaps[rows, columns]
-    return a, b, shared / (sizes[a] + sizes[b] - shared)
-
-
-def _pairs(tile: pa.Table, a: np.ndarray, b: np.ndarray, jaccard: np.ndarray) -> pa.Table:
-    return pa.table({"a": tile["doc_id"].take(a), "b": tile["doc_id"].take(b), "jaccard": jaccard})
-
-
-def _stars(tile: pa.Table, a: np.ndarray, b: np.ndarray, _: np.ndarray) -> pa.Table:
-    """For each linked set, the smallest that it reaches in the tile, and its links to documents."""
-    set_ids, copies = tile["set_id"].to_numpy(), tile["copies"].to_numpy()
-    ends, others = np.concatenate([a, b]), np.concatenate([b, a])
-    roots, links = set_ids.copy(), np.zeros_like(set_ids)
-    np.add.at(links, ends, copies[others])
-    while (roots[a] != roots[b]).any():
-        np.minimum.at(roots, ends, roots[others])
-    return pa.table({"a": set_ids, "b": roots, "links": links}).filter(links > 0)
-
-
-def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's profile, its number of links, and the id and key of its component's first row."""
-    profiles, sets, tiles = _candidates(docs, similarity)
-
-    def label_sets() -> DataFrame:
-        stars = _verify(sets, tiles, similarity, _stars, "a long, b long, links long")
-        stars = materialize(stars, "links")
-        degrees = stars.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
-        linked = degrees.join(connected_components(stars.drop("links")), "node")
-        labelled = sets.withColumnRenamed("set_id", "node").join(linked, "node", "left").select(
-            "digest",
-            "doc_id",
-            "row_key",
-            F.coalesce("component", "node").alias("component"),
-            (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
-        )
-        labelled = materialize(labelled, "labelled-sets")
-        firsts = labelled.groupBy("component").agg(_first_row())
-        return join_skewed(labelled, firsts, "component").select("digest", "n_links", "first")
-
-    labels = materialize_steps(docs.sparkSession, "components", label_sets)
-    return join_skewed(profiles, labels, "digest", "left").select(
+    classes = classes.select("digest", "copies", "first.doc_id", "first.row_key")
+    classes = materialize(classes, "classes")
+    wanted = narrow(texts, classes.select("doc_id")).select("row_key", "text")
+    own = {"set_id": F.monotonically_increasing_id(), "text_bytes": F.octet_length("text")}
+    fetched = classes.join(wanted.dropDuplicates(["row_key"]), "row_key")
+    return fetched.withColumns({name: value.cast("long") for name, value in own.items()})
+
+
+def _labels(sets: DataFrame, stars: DataFrame) -> DataFrame:
+    """For each set's ``digest``, its ``n_links`` and the ``first`` row of its component."""
+    degrees = stars.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
+    linked = degrees.join(connected_components(stars.drop("links")), "node")
+    labelled = sets.join(linked.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+        "digest",
         "doc_id",
         "row_key",
-        "n_shingles",
-        F.coalesce("first.doc_id", "doc_id").alias("component_id"),
-        F.col("first.row_key").alias("first_row_key"),
-        F.zeroifnull("n_links").alias("n_links"),
+        F.coalesce("component", "set_id").alias("component"),
+        (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
     )
+    labelled = materialize(labelled, "labelled-sets")
+    firsts = labelled.groupBy("component").agg(_first_row())
+    return join_skewed(labelled, firsts, "component").select("digest", "n_links", "first")

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stowline.llm import jaccard_join
+from stowline.llm import tiles
 from stowline.llm.components import connected_components
 from stowline.llm.jaccard_join import drop_near_duplicates, near_duplicates, similar_pairs
 from stowline.llm.pigeonhole import Similarity, allocate, cut_into_segments
@@ -94,19 +94,34 @@ def test_overlaps_are_exact_with_a_vocabulary_too_large_for_one_number():
     [(Similarity(), 512), (Similarity(), 8), (Similarity(50, 2), 64), (Similarity(100, 1), 64)],
 )
 def test_components_and_links_equal_comparing_all_pairs(spark, monkeypatch, similarity, block_sets):
-    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", block_sets)
-    found = near_duplicates(documents(spark, ROWS), similarity)
+    monkeypatch.setattr(tiles, "BLOCK_SETS", block_sets)
+    found = near_duplicates(documents(spark, ROWS), similarity, count_links=True)
     assert_rows(found, [row[:4] for row in by_hand(ROWS, similarity)])
 
 
 @pytest.mark.parametrize("block_sets", [512, 4])
 def test_one_whole_row_of_each_component_stays(spark, monkeypatch, block_sets):
-    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", block_sets)
+    monkeypatch.setattr(tiles, "BLOCK_SETS", block_sets)
     docs = documents(spark, ROWS)
     kept = [(row[0], row[5]) for row in by_hand(ROWS, Similarity()) if row[4]]
     assert_rows(own_columns(drop_near_duplicates(docs), docs), kept)
 
 
+def test_the_tiles_of_a_crowd_of_near_copies_grow_only_with_its_size(spark, monkeypatch):
+    verify, shipped = tiles.linked_stars, []
+
+    def counting(sets, chosen, similarity):
+        shipped.append(chosen.count())
+        return verify(sets, chosen, similarity)
+
+    monkeypatch.setattr(tiles, "linked_stars", counting)
+    monkeypatch.setattr(tiles, "BLOCK_SETS", 32)
+    rows = [(n, f"{edited(prose(200, 'hot'), 1, n)} page {n}") for n in range(4000)]
+    assert_rows(near_duplicates(documents(spark, rows)).select("component_id").distinct(), [(0,)])
+    # Comparing all of its 125 blocks would ship each text 125 times.
+    assert sum(shipped) < 12 * len(rows)
+
+
 def test_pairs_are_between_representatives_and_include_the_threshold(spark):
     ends = {1: 83, 2: 84, 3: 104, 4: 104}
     docs = documents(spark, [(n, " ".join(NUMBERED[:end])) for n, end in ends.items()])
