@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowline.llm.arrays import prefer_small_batches
-from stowline.llm.sampling import uniform_draw
+from stowline.llm.sampling import excerpt, uniform_draw
 from stowline.llm.words import whole_text
 from stowline.operators.sizing import collect_at_most, local_frame
 
@@ -39,15 +39,15 @@ def fit_dictionaries(
     """A dictionary for each ``lang``, that of the language with the most texts first.
 
     Each is made from at most ``sample_docs`` distinct excerpts of ``excerpt_chars`` characters,
-    drawn from all rows. Rows with a null ``lang``, or no letter in ``text``, teach nothing. More
-    than ``MAX_LANGUAGES`` languages are an error.
+    drawn from all rows. Rows with a null ``lang``, and excerpts without a letter, teach nothing.
+    More than ``MAX_LANGUAGES`` languages are an error.
     """
-    first_letter = F.regexp_instr(whole_text(), F.lit(r"\p{L}"))
-    excerpts = labelled.where(F.isnotnull("lang") & (first_letter > 0)).select(
-        F.col("lang").cast("string"),
-        F.substring(whole_text(), first_letter, excerpt_chars).alias("excerpt"),
+    excerpts = (
+        labelled.select(F.col("lang").cast("string"), excerpt(whole_text(), excerpt_chars))
+        .toDF("lang", "excerpt")
+        .where(F.isnotnull("lang") & F.col("excerpt").rlike(r"\p{L}"))
+        .withColumn("draw", uniform_draw(seed, "excerpt"))
     )
-    excerpts = excerpts.withColumn("draw", uniform_draw(seed, "excerpt"))
     counts = excerpts.groupBy("lang").agg(F.approx_count_distinct("draw"))
     texts = dict(collect_at_most(counts, MAX_LANGUAGES, "languages"))
 
@@ -130,7 +130,7 @@ def _words(text: str) -> list[bytes]:
 
 def _dictionary(excerpts: pd.Series) -> bytes:
     """The words that most excerpts have, the commonest last, where matches are cheapest."""
-    spread = Counter(word for excerpt in excerpts for word in set(_words(excerpt)))
+    spread = Counter(word for text in excerpts for word in set(_words(text)))
     ranked = sorted(spread, key=lambda word: (spread[word], zlib.crc32(word), word))
     return b" ".join([b"", *ranked, b""])[-DICTIONARY_BYTES:]
 

@@ -12,10 +12,9 @@ from string import ascii_lowercase
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stowline.llm.personal_patterns import Span, passes_luhn, pattern_spans
-from stowline.llm.sampling import sample_distinct
+from stowline.llm.sampling import excerpt, sample_distinct
 from stowline.llm.words import whole_text
 
 # What the slots of a scene are filled from, in English, German, French and Spanish. # is any digit.
@@ -74,7 +73,7 @@ def weak_examples(
     docs: DataFrame, examples: int = 2600, excerpt_chars: int = 400, seed: int = 0
 ) -> list[Example]:
     """So many examples, from at most as many excerpts of ``text``. An empty corpus will do."""
-    excerpts = docs.select(F.substring(whole_text(), 1, excerpt_chars))
+    excerpts = docs.select(excerpt(whole_text(), excerpt_chars))
     return stage_examples(sample_distinct(excerpts, examples, seed), examples, seed)
 
 

@@ -9,6 +9,12 @@ def uniform_draw(seed: int, *values: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *values), 11) / 2.0**53
 
 
+def excerpt(text: Column, chars: int) -> Column:
+    """So many characters from anywhere in a text, or all of a shorter one."""
+    starts = F.greatest(F.length(text) - chars, F.lit(0)) + 1
+    return F.substring(text, (F.pmod(F.xxhash64(text), starts) + 1).cast("int"), chars)
+
+
 def sample_distinct(values: DataFrame, size: int, seed: int) -> list:
     """At most ``size`` distinct values of a one-column frame, drawn evenly from all of them."""
     drawn = values.toDF("value").withColumn("draw", uniform_draw(seed, "value"))
