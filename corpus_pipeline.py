@@ -7,12 +7,14 @@ Null and repeated ids, extra columns and empty tables pass through every stage,
 docstrings set out.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stowline.llm import exact_dedup, jaccard_join, language_id, mixing, packing
 from stowline.llm.queries import piece_report, read_table
+from stowline.session import build_session
 from stowline.sources.scratch import materialize_steps
 
 
@@ -56,3 +58,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize_steps(spark, name, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)

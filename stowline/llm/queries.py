@@ -83,6 +83,20 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.withColumn("n_chars", F.length("text").cast("long"))
 
 
+REPORTS = (
+    page_texts,
+    predicted_languages,
+    exact_copies,
+    near_copies,
+    personal_data_spans,
+    secret_spans,
+    token_lengths,
+    source_mix,
+    packed_pieces,
+    nearest_vectors,
+)
+
+
 def piece_report(sequences: DataFrame) -> DataFrame:
     """Packed sequences with one row per piece, which has its own ``ids`` and their checksum."""
     first, length = (F.col(name).cast("int") * packing.ID_BYTES for name in ("offset", "length"))
