@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from stowline.functions.numbers import LONG_MAX, LONG_MIN
 from stowline.model.box_tree import UNSEEN, BoxTree
 from stowline.model.preprocessor import ENCODED_COLUMNS
-from stowline.operators.sizing import collect_at_most, task_count
+from stowline.operators.sizing import collect_at_most, local_frame, task_count
 from stowline.sources.schemas import PAIR
 from stowline.sources.scratch import materialize
 

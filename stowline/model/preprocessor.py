@@ -11,6 +11,7 @@ from decimal import Decimal
 from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from stowline.operators.sizing import broadcast_if_small, collect_at_most, local
 from stowline.sources.schemas import INT, LONG, TEXT, schema_of
 
 MAX_FEATURES = 200_000
+_MOST_DENSE_FEATURES = 500
 
 SCALED_COLUMNS = [f"{name}_scaled" for name in NUMERIC_FEATURES]
 INDEX_COLUMNS = {"category": "category_index", "accepted_categories": "accepted_index"}
@@ -123,7 +125,9 @@ class Preprocessor:
         return rows
 
     def vector(self) -> Column:
-        """The full MLlib vector of an encoded row."""
+        """The full MLlib vector of an encoded row; a sparse one if there are many features."""
+        if self.width > _MOST_DENSE_FEATURES:
+            return _sparse_vector(self.width)
         blocks = [
             _one_hot(F.col(index_column) - block[0].feature_index, len(block))
             for name, index_column in INDEX_COLUMNS.items()
@@ -150,6 +154,19 @@ def _indicator_name(source: str, value: str | None) -> str:
     return f"{source}_{MISSING_TEXT if value is None else value}"
 
 
+def _sparse_vector(size: int) -> Column:
+    """No SQL function makes one, but the JSON reader does, from the fields in which it is stored."""
+    ones = F.array_compact(F.array(*INDEX_COLUMNS.values()))
+    stored = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        F.concat(F.lit(list(range(len(SCALED_COLUMNS)))), ones).alias("indices"),
+        F.concat(F.array(*SCALED_COLUMNS), F.array_repeat(F.lit(1.0), F.size(ones))).alias("values"),
+    )
+    text = F.to_json(F.struct(stored.alias("vector")))
+    return F.from_json(text, schema_of(vector=VectorUDT()))["vector"]
+
+
 def _one_hot(position: Column, size: int) -> Column:
     def zeros(count: Column | int) -> Column:
         return F.array_repeat(F.lit(0.0), count)

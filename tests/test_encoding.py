@@ -62,7 +62,9 @@ def test_split_follows_the_seed_but_not_the_layout_or_the_ids(spark, caplog):
     assert "warehouses [2]" in caplog.text
 
 
-def test_vectors_are_scaled_unclipped_and_all_zero_for_unseen_texts(spark):
+@pytest.mark.parametrize("most_dense", [500, 0])
+def test_vectors_are_scaled_unclipped_and_all_zero_for_unseen_texts(spark, monkeypatch, most_dense):
+    monkeypatch.setattr("stowline.model.preprocessor._MOST_DENSE_FEATURES", most_dense)
     training = [(0, 5, None, 1, "b", "x"), (10, 5, 4, 3, None, None), (5, 5, 2, 2, "B", "None")]
     preprocessor = Preprocessor.fit(local_frame(spark, training, FEATURES))
     assert [feature.feature_name for feature in preprocessor.features[4:]] == [
