@@ -16,7 +16,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowline.llm.arrays import as_lists, from_lists, run_borders, run_numbers, text_slices
+from stowline.llm.arrays import (
+    as_lists,
+    from_lists,
+    offsets_of,
+    run_borders,
+    run_numbers,
+    text_slices,
+)
 from stowline.llm.pigeonhole import Similarity, addresses, cut_into_segments
 from stowline.llm.shingles import hashed_sets, shingle_words
 from stowline.sources.scratch import materialize
@@ -42,8 +49,8 @@ def sieve(docs: DataFrame, similarity: Similarity) -> DataFrame:
     output = materialize(docs.mapInArrow(read, _OUTPUT), "segments")
 
     messages = output.where(F.isnotnull("message")).select("message.*").groupBy("owner")
-    found = messages.applyInArrow(_find_shared, "serial long, own long, lower long")
-    shared = found.groupBy("serial").agg(F.sum("own").alias("own"), F.sum("lower").alias("lower"))
+    answers = messages.applyInArrow(_find_shared, "first_serial long, cuts array<int>")
+    shared = answers.groupBy("first_serial").applyInArrow(_tally, "serial long, own long, lower long")
     profiles = output.where(F.isnotnull("profile")).select("profile.*")
     counted = profiles.join(shared, "serial", "left").fillna(0, ["own", "lower"])
     unsettled = (counted.own > counted.spare[0]) | (counted.lower > counted.spare[1])
@@ -107,14 +114,20 @@ def _digests(words: pa.Array, offsets: np.ndarray) -> list[bytes]:
 
 
 def _find_shared(messages: pa.Table) -> pa.Table:
-    """Count, for each document's two cuts, the keys that this owner got more than once."""
+    """Answer each message with the cuts of those of its keys that came more than once."""
     keys, cuts = from_lists(messages["keys"]), from_lists(messages["cuts"])
-    lengths = pc.list_value_length(messages["keys"]).to_numpy()
-    order = np.argsort(keys)
+    order, shared = np.argsort(keys), cuts != _SEVERAL_CUTS
     repeats = np.diff(run_borders(keys[order]))
-    shared = order[np.repeat(repeats > 1, repeats)]
-    shared = shared[cuts[shared] != _SEVERAL_CUTS]
-    firsts = np.repeat(messages["first_serial"].to_numpy(), lengths)[shared]
-    found, counts = np.unique(2 * firsts + cuts[shared], return_counts=True)
-    serials, lower = np.divmod(found, 2)
-    return pa.table({"serial": serials, "own": counts * (1 - lower), "lower": counts * lower})
+    shared[order] &= np.repeat(repeats > 1, repeats)
+    borders = offsets_of(pc.list_value_length(messages["keys"]).to_numpy())
+    answers = as_lists(cuts[shared], offsets_of(shared)[borders])
+    return pa.table({"first_serial": messages["first_serial"], "cuts": answers})
+
+
+def _tally(answers: pa.Table) -> pa.Table:
+    """How many segments are shared in the own and in the lower cut of one slice's documents."""
+    rows, is_lower = np.divmod(from_lists(answers["cuts"]), 2)
+    both = np.bincount(rows)
+    lower = np.bincount(rows[is_lower == 1], minlength=len(both))
+    serials = answers["first_serial"][0].as_py() + np.arange(len(both))
+    return pa.table({"serial": serials, "own": both - lower, "lower": lower}).filter(both > 0)
