@@ -71,7 +71,7 @@ def _award_points(elements: list[Element], blocks: list[Block]) -> None:
         container.has_title |= element.tag == "h1"
     passed_up = defaultdict(list)
     for element in reversed(elements):
-        # Half is passed on, and less if it is scattered over many parts, as teasers and replies are.
+        # Half is passed on, and less if it is scattered over many parts, as replies are.
         parts = passed_up.pop(element, [])
         element.points = element.own_points + sum(parts) / math.sqrt(2 * max(len(parts), 2))
         if element.parent:

@@ -49,7 +49,8 @@ def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()
         raise ValueError("A graph needs at least two links per node")
     dealt, shards = _deal(_usable(embeddings), settings.shard_values, "shard")
     # Graphs cost far more than their bytes suggest, so Spark is not left to merge the shards.
-    grouped = dealt.repartition(_tasks(shards), "dimensions", "shard").groupBy("dimensions", "shard")
+    shard = ["dimensions", "shard"]
+    grouped = dealt.repartition(_tasks(shards), *shard).groupBy(*shard)
     return materialize(grouped.applyInArrow(lambda rows: _build(rows, settings), _SHARDS), "index")
 
 

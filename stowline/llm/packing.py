@@ -64,7 +64,7 @@ def pack(
     settings: PackingSettings = PackingSettings(),
     vocabulary_path: str | None = None,
 ) -> DataFrame:
-    """One row per sequence: ``sequence_id``, ``window``, ``step_id``, ``rank``, ``ids``, ``pieces``.
+    """The sequences: ``sequence_id``, ``window``, ``step_id``, ``rank``, ``ids``, ``pieces``.
 
     ``ids`` holds little-endian unsigned 32-bit integers, without padding. A piece says that the
     ``length`` ids at ``offset`` are those from ``start`` on of ``doc_id``, which has ``doc_tokens``

@@ -79,5 +79,6 @@ def tag(tokens: Tokens, tagger: Tagger, confidence: float = 0.8) -> list[list[Sp
     spans = [list(found) for found in tokens.pattern_spans]
     for start, end in pairwise(run_borders(mentions)):
         first, last = tagged[start], tagged[end - 1]
-        spans[tokens.text_of[first]].append(Span(LABELS[labels[first]], *tokens.extent(first, last)))
+        span = Span(LABELS[labels[first]], *tokens.extent(first, last))
+        spans[tokens.text_of[first]].append(span)
     return [sorted(found, key=lambda x: (LABELS.index(x.kind), x.start)) for found in spans]

@@ -12,7 +12,7 @@ to the next, and mere repetition proves nothing.
 import re
 import string
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -69,10 +69,10 @@ class Tokens:
 
         A cue is a word that one label follows in a good share of its sightings. It has that number.
         """
-        counts = {name: Counter(x.take(self._types).to_pylist()) for name, x in self._values.items()}
-        known = {}
-        for name, sightings in counts.items():
-            common = (value for value, count in sightings.items() if count >= _LEAST_SIGHTINGS)
+        known, counts = {}, {}
+        for name, values in self._values.items():
+            counts[name] = Counter(values.take(self._types).to_pylist())
+            common = (value for value, count in counts[name].items() if count >= _LEAST_SIGHTINGS)
             known[name] = {value: number for number, value in enumerate(common, 1)}
         before = self._values["word"].take(self._types[self._places - 1]).to_pylist()
         known["cue"] = {
@@ -132,8 +132,8 @@ class Tokens:
         found = pc.index_in(values, pa.array(list(known), values.type)).fill_null(-1).to_numpy()
         numbers = np.array([*known.values(), 0])[found]
         places = self._places + np.array(_TEMPLATES[name])[:, None]
-        inside = (self._offsets[self.text_of] <= places) & (places < self._offsets[self.text_of + 1])
-        return numbers[self._types.take(places, mode="clip")] * inside
+        first, end = self._offsets[self.text_of], self._offsets[self.text_of + 1]
+        return numbers[self._types.take(places, mode="clip")] * (first <= places) * (places < end)
 
     def _also_in_lower_case(self) -> np.ndarray:
         """Whether each token's text also has it as a plain word, which speaks against a name."""
@@ -175,5 +175,5 @@ def _likeness_keys(cores: pa.Array) -> list[pa.Array]:
     names = pc.extract_regex(cores, _TWO_NAMES)
     numeric = pc.if_else(pc.match_substring_regex(cores, r"[0-9]{4}$"), cores, None)
     handle = pc.list_element(pc.split_pattern(cores, "@", max_splits=1), 0)
-    first = pc.coalesce(pc.struct_field(names, "given"), pc.utf8_slice_codeunits(numeric, -4), handle)
-    return [first, pc.struct_field(names, "family")]
+    given, family = (pc.struct_field(names, part) for part in ("given", "family"))
+    return [pc.coalesce(given, pc.utf8_slice_codeunits(numeric, -4), handle), family]

@@ -86,7 +86,8 @@ def cut_into_segments(hashes: np.ndarray, sizes: np.ndarray, similarity: Similar
     tokens = hashes[np.repeat(offsets_of(sizes)[sets], size) + run_places(size)]
     places = (tokens >> 33).view(np.int64) * np.repeat(counts, size) >> 31
     filled = np.bincount(places + np.repeat(offsets_of(counts)[:-1], size), minlength=counts.sum())
-    salts = scramble(np.repeat(scramble(top.view(np.uint64)), counts) + run_places(counts).view("u8"))
+    band_salts = np.repeat(scramble(top.view(np.uint64)), counts)
+    salts = scramble(band_salts + run_places(counts).view(np.uint64))
     sums = run_sums(tokens, offsets_of(filled)) + salts
     return Segments(sets, lower, units, counts, filled, sums, tokens)
 
@@ -94,8 +95,8 @@ def cut_into_segments(hashes: np.ndarray, sizes: np.ndarray, similarity: Similar
 def allocate(segments: Segments, first_costs: np.ndarray, second_costs: np.ndarray) -> np.ndarray:
     """Spend each cut's units where they cost least. Gives 0, 1 or 2 units for each segment."""
     # The second unit needs the first, so a cheap second one is priced at the mean of the two.
-    both = first_costs + second_costs
-    prices = np.column_stack([np.minimum(2 * first_costs, both), np.maximum(2 * second_costs, both)])
+    mean = (first_costs + second_costs) / 2
+    prices = np.column_stack([np.minimum(first_costs, mean), np.maximum(second_costs, mean)])
     cuts = run_numbers(2 * segments.counts)
     by_price = np.lexsort([prices.ravel(), cuts])
     bought = by_price[run_places(2 * segments.counts) < segments.units[cuts]]

@@ -100,8 +100,8 @@ def _cutoffs(findings: DataFrame, rate: float) -> list[float]:
     """
     level = rate / F.pow(2, "band") / _P_VALUE_STEPS
     step = F.least(F.floor(F.col("p_value") / level) + 1, F.lit(_P_VALUE_STEPS + 1))
-    hypotheses = findings.select(F.inline("tokens")).select("identity", "band", "p_value").distinct()
-    histogram = hypotheses.groupBy("band", step.alias("step")).count()
+    hypotheses = findings.select(F.inline("tokens")).select("identity", "band", "p_value")
+    histogram = hypotheses.distinct().groupBy("band", step.alias("step")).count()
     band = Window.partitionBy("band")
     share_under = F.sum("count").over(band.orderBy("step")) / F.sum("count").over(band)
     reach = histogram.withColumn("reach", F.floor(share_under * _P_VALUE_STEPS))

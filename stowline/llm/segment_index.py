@@ -117,7 +117,7 @@ def _plan(sets: pa.Table, answers: pa.Table, similarity: Similarity, owners: int
     second_costs = own.deleted + run_sums(shorter.whole, offsets_of(segments.sizes))
     units = allocate(segments, np.maximum(own.whole - 1, 0), second_costs)
 
-    # Each of these is (set, list, its length, its leader). A key's second list has its bits flipped.
+    # Each is (set, list, its length, its leader). Flipping a key's bits names its second list.
     holders = np.repeat(segments.sets, segments.counts)
     token_holders = np.repeat(holders, segments.sizes)
     equal = (holders, whole_keys, own.whole, own.leader)

@@ -50,7 +50,8 @@ def sieve(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     messages = output.where(F.isnotnull("message")).select("message.*").groupBy("owner")
     answers = messages.applyInArrow(_find_shared, "first_serial long, cuts array<int>")
-    shared = answers.groupBy("first_serial").applyInArrow(_tally, "serial long, own long, lower long")
+    by_slice = answers.groupBy("first_serial")
+    shared = by_slice.applyInArrow(_tally, "serial long, own long, lower long")
     profiles = output.where(F.isnotnull("profile")).select("profile.*")
     counted = profiles.join(shared, "serial", "left").fillna(0, ["own", "lower"])
     unsettled = (counted.own > counted.spare[0]) | (counted.lower > counted.spare[1])

@@ -47,7 +47,7 @@ def exact_overlaps(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The texts' set sizes, and how many shingles each in ``left`` shares with each in ``right``.
 
-    Shingles are told apart by their words, not by hashes. A text's overlap with itself is not given.
+    Shingles are compared by their words, not by hashes. A text's overlap with itself is not given.
     """
     shingles, holders = _numbered_shingles(texts, width)
     sizes = np.bincount(holders, minlength=len(texts))

@@ -13,6 +13,7 @@ from tests.support import assert_rows, read_table
 PAGES = "page_id long, url string, html string"
 A, B, C, NOISE = (f"{prose(20, n)}, {prose(20, -n)}." for n in range(1, 5))
 STORY = f"<p>{A}</p><p>{B}</p><p>{C}</p>"
+FRAGMENTS = "< > / = ' <p> </p> <a> <td> <article> </div> <div> & x ,".split()
 LINKS = "<ul>" + f"<li><a href='/'>{NOISE}</a>" * 6 + "</ul>"
 
 
@@ -27,7 +28,7 @@ LINKS = "<ul>" + f"<li><a href='/'>{NOISE}</a>" * 6 + "</ul>"
         f"<div id=x><h1>{A}</h1><p>{B}<p>{C}</div><div id=y>" + f"<div><p>{NOISE}</div>" * 30,
         f"<article><p>{A}<div class='adSlot'>{NOISE}</div><p>{B}{LINKS}<p>{C}<form><p>{NOISE}",
         f"<div class=part><p>{A}<p>{B}</div><aside>{NOISE}</aside><div class=part><p>{C}</div>",
-        f"<article><section><p>{A}<p>{B}</section><div><blockquote>{C}</blockquote></div></article>",
+        f"<article><section><p>{A}<p>{B}</section><div><blockquote>{C}</div></article>",
         f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>Imprint</table>",
         f"<form><div class='page has-sidebar'><main>{STORY}</main><div class=sidebar>{NOISE}</div>",
         f"<div><p>{A}<span hidden>x</span><p style='display: none'>{NOISE}<p>{B}<ul><li>{C}</ul>",
@@ -41,7 +42,8 @@ def test_the_story_is_found_in_many_layouts(page):
 
 
 def test_text_is_decoded_once_and_only_blocks_and_breaks_part_words():
-    page = "<article><H1>T&iacute;tle</H1><p> a<b>b</b>\n c<br>&amp;lt; 1 < 2 <a href=x>&#x41;</a><p>Hi"
+    paragraph = " a<b>b</b>\n c<br>&amp;lt; 1 < 2 <a href=x>&#x41;</a>"
+    page = f"<article><H1>T&iacute;tle</H1><p>{paragraph}<p>Hi"
     assert main_blocks(page) == ["Títle", "ab c &lt; 1 < 2 A", "Hi"]
 
 
@@ -49,18 +51,21 @@ def test_the_first_of_equal_containers_wins():
     assert main_blocks("<div id=post><p>one</div><div id=story><p>two</div>") == ["one"]
 
 
-@pytest.mark.parametrize("part", ["<div>", "<b>", "</i>", "<a ", "<!--", "<p x='", "&#1", "9", "<li>"])
+@pytest.mark.parametrize(
+    "part", ["<div>", "<b>", "</i>", "<a ", "<!--", "<p x='", "&#1", "9", "<li>"]
+)
 def test_pathological_pages_are_read_in_linear_time(part):
     assert main_blocks(f"<article>{STORY}</article>&#{part * 100_000}") == [A, B, C]
 
 
-@given(st.lists(st.sampled_from("< > / = ' <p> </p> <a> <td> <article> </div> <div> & x ,".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_raises(parts):
     assert all(main_blocks("".join(parts)))
 
 
 def test_odd_rows_pass_through_and_long_pages_are_whole(spark):
-    rows = [(None, None, None), (1, "u", ""), (2, "u", f"<nav>{LINKS}"), *[(3, "u", STORY * 2000)] * 2]
+    rows = [(None, None, None), (1, "u", ""), (2, "u", f"<nav>{LINKS}")]
+    rows += [(3, "u", STORY * 2000)] * 2
     expected = [(None, None, []), (1, "u", []), (2, "u", []), *[(3, "u", [A, B, C] * 2000)] * 2]
     assert_rows(extract_main_text(documents(spark, rows, PAGES)), expected)
     assert extract_main_text(documents(spark, [], PAGES)).isEmpty()
@@ -71,5 +76,5 @@ def test_query_gives_the_articles_of_the_sample_pages(spark, medium_dir):
         inside = re.sub("</?b>", "", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
         return " ".join(html.unescape(re.sub("<[^>]*>", " ", inside)).split())
 
-    texts = [(page_id, url, article(page)) for page_id, url, page in read_table(medium_dir, "pages")]
+    texts = [(*names, article(page)) for *names, page in read_table(medium_dir, "pages")]
     assert_rows(page_texts(spark, medium_dir), [(*row, len(row[2])) for row in texts])

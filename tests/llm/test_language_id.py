@@ -39,7 +39,7 @@ def test_texts_without_letters_are_undetermined_and_ties_are_rejected(spark, dic
     assert found == 3 * [("und", True)] + [(next(iter(dictionaries)), True)]
 
 
-def test_one_dictionary_competes_with_none_and_no_dictionary_determines_nothing(spark, dictionaries):
+def test_a_lone_dictionary_can_reject_and_none_determines_nothing(spark, dictionaries):
     alone, texts = {"east": dictionaries["east"]}, [prose(30, 0, "east"), prose(30, 0, "south")]
     assert verdicts(spark, alone, *texts) == [("east", False), ("east", True)]
     assert verdicts(spark, fit_dictionaries(documents(spark, [], LABELLED)), "a") == [("und", True)]

@@ -13,7 +13,8 @@ SOURCED = "doc_id long, text string, source string"
 
 def targets(spark, sizes: dict, recipe: Recipe = Recipe()) -> dict:
     rows = [(n, "w " * size, source) for n, (source, size) in enumerate(sizes.items())]
-    return dict(plan_mix(documents(spark, rows, SOURCED), recipe).select("source", "target").collect())
+    plan = plan_mix(documents(spark, rows, SOURCED), recipe)
+    return dict(plan.select("source", "target").collect())
 
 
 def test_weights_go_round_the_sources_by_code_point_with_null_last(spark):

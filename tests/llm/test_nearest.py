@@ -5,6 +5,7 @@ import numpy as np
 from stowline.llm.hnsw import NO_NODE, Graph
 from stowline.llm.nearest import IndexSettings, build_index, search
 from stowline.llm.queries import nearest_vectors
+from stowline.sources.scratch import write_and_reopen
 from tests.llm.corpus import documents
 from tests.support import assert_rows, read_table
 
@@ -29,7 +30,8 @@ def recall(found: list[tuple], expected: list[tuple]) -> float:
 
 def test_graph_has_thinning_layers_whose_links_stay_inside_them():
     graph = Graph.build(np.random.default_rng(0).normal(size=(1000, 8)), links=4, beam=16)
-    assert [layer.shape for layer in graph.layers] == [(1000, 8), (250, 4), (62, 4), (15, 4), (3, 4)]
+    shapes = [layer.shape for layer in graph.layers]
+    assert shapes == [(1000, 8), (250, 4), (62, 4), (15, 4), (3, 4)]
     for layer in graph.layers:
         assert layer.max() < len(layer) and (layer[:, 0] != NO_NODE).all()
         assert (layer != np.arange(len(layer))[:, None]).all()
@@ -37,7 +39,8 @@ def test_graph_has_thinning_layers_whose_links_stay_inside_them():
 
 def test_graph_finds_its_way_between_distant_clusters():
     rng = np.random.default_rng(0)
-    vectors = 50 * rng.normal(size=(30, 16))[rng.integers(0, 30, 3000)] + rng.normal(size=(3000, 16))
+    centres = 50 * rng.normal(size=(30, 16))
+    vectors = centres[rng.integers(0, 30, 3000)] + rng.normal(size=(3000, 16))
     nodes, _ = Graph.build(vectors, links=16, beam=64).search(vectors, beam=16)
     assert (nodes[:, 0] == np.arange(3000)).mean() > 0.99
 
@@ -45,8 +48,8 @@ def test_graph_finds_its_way_between_distant_clusters():
 def test_merged_shards_of_a_stored_index_reach_the_recall(spark, tmp_path):
     rows = list(enumerate(np.random.default_rng(0).normal(size=(6000, 64)).tolist()))
     embeddings = documents(spark, rows, VECTORS)
-    build_index(embeddings, IndexSettings(shard_values=64 * 2000)).write.parquet(f"{tmp_path}/index")
-    index = spark.read.parquet(f"{tmp_path}/index")
+    built = build_index(embeddings, IndexSettings(shard_values=64 * 2000))
+    index = write_and_reopen(built, f"{tmp_path}/index")
     assert sorted(n for shard in index.collect() for n in shard.vec_ids) == list(range(6000))
     found = search(index, embeddings.where("vec_id % 50 = 0"), block_values=64 * 50).collect()
     assert index.count() == 3 and recall(found, by_hand(rows, rows[::50])) >= 0.95
@@ -60,7 +63,8 @@ def test_ties_within_a_hot_vector_go_to_the_smallest_ids(spark):
 
 
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
-    plane, space = [(1, [1.0, 0.0]), (2, [0.0, 2.0]), (3, [1e30, 1.0])], [(4, [1.0] * 3), (5, [2.0] * 3)]
+    plane = [(1, [1.0, 0.0]), (2, [0.0, 2.0]), (3, [1e30, 1.0])]
+    space = [(4, [1.0] * 3), (5, [2.0] * 3)]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [*plane, *space, plane[0], (None, [1.0, 1.0]), *enumerate(unusable, 10)]
     embeddings = documents(spark, rows, VECTORS)
@@ -70,7 +74,8 @@ def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
 
 def test_an_empty_side_gives_no_rows(spark):
     nothing, one = documents(spark, [], VECTORS), documents(spark, [(1, [1.0])], VECTORS)
-    assert search(build_index(nothing), one).isEmpty() and search(build_index(one), nothing).isEmpty()
+    assert search(build_index(nothing), one).isEmpty()
+    assert search(build_index(one), nothing).isEmpty()
 
 
 def test_query_reaches_the_recall(spark, medium_dir):

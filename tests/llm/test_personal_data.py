@@ -40,7 +40,12 @@ def by_hand(text: str) -> list[tuple]:
         ("card", r"[0-9]([ -]?[0-9])+", lambda x: is_card(digits(x))),
         ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda x: 9 <= len(digits(x)) <= 15),
     ]
-    return [(kind, *m.span()) for kind, x, valid in rules for m in re.finditer(x, text) if valid(m[0])]
+    return [
+        (kind, *match.span())
+        for kind, pattern, valid in rules
+        for match in re.finditer(pattern, text)
+        if valid(match[0])
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +54,8 @@ def tagger():
 
 
 def mentions(tagger, text: str) -> list[tuple[str, str]]:
-    return [(kind, text[start:end]) for kind, start, end in tag(Tokens(pa.array([text])), tagger)[0]]
+    (spans,) = tag(Tokens(pa.array([text])), tagger)
+    return [(kind, text[start:end]) for kind, start, end in spans]
 
 
 @settings(max_examples=1000)
@@ -85,7 +91,7 @@ def test_beliefs_are_close_to_enumeration_on_a_chain_and_with_loops(edges, toler
         ("paid by 4111111111111111 and", "card", "****1111"),
     ],
 )
-def test_a_mention_is_tagged_only_with_evidence_elsewhere_in_its_text(tagger, evidence, kind, mention):
+def test_a_mention_needs_evidence_elsewhere_in_its_own_text(tagger, evidence, kind, mention):
     assert (kind, mention) in mentions(tagger, f"{evidence} {FAR} {mention} {FAR}")
     assert (kind, mention) in mentions(tagger, f"😀 {FAR} {mention} {FAR} {evidence}")
     assert tag(Tokens(pa.array([evidence, f"{FAR} {mention} {FAR}"])), tagger)[1] == []
@@ -94,7 +100,7 @@ def test_a_mention_is_tagged_only_with_evidence_elsewhere_in_its_text(tagger, ev
 def test_held_out_scenes_are_tagged_accurately(tagger):
     examples = stage_examples([sentences(n) for n in range(200, 300)], 520, seed=1)
     tagged = tag(Tokens(pa.array([example.text for example in examples])), tagger)
-    known = {(n, span) for n, example in enumerate(examples) for span in pattern_spans(example.text)}
+    known = {(n, span) for n, (text, _) in enumerate(examples) for span in pattern_spans(text)}
     found = {(n, span) for n, spans in enumerate(tagged) for span in spans} - known
     wanted = {(n, span) for n, example in enumerate(examples) for span in example.spans} - known
     assert len(found & wanted) >= max(0.97 * len(found), 0.9 * len(wanted))

@@ -79,7 +79,8 @@ def test_battery_equals_the_formulas(spark):
     products = [a * b for a, b in pairwise(values)]
     chi_squared = sum(count**2 for count in Counter(token).values()) * 36 / 60 - 60
     encoding = randomness.infer_encoding(F.lit(token))
-    name, tests = spark.range(1).select(encoding, randomness.run_battery(F.lit(token), encoding)).first()
+    battery = randomness.run_battery(F.lit(token), encoding)
+    name, tests = spark.range(1).select(encoding, battery).first()
     assert name == "base36"
     assert (tests.symbols, tests.runs, tests.serial) == pytest.approx(
         (
