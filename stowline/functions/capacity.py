@@ -59,5 +59,5 @@ def needed_capacity(stock: Column, quantity: Column) -> Column:
 
 
 def _left_of(units: Column, stock: Column) -> Column:
-    """``units - stock`` for units >= 0, or the largest quantity that there can be, if that is less."""
+    """``units - stock`` for units >= 0, or the largest possible quantity if that is less."""
     return F.coalesce(F.try_subtract(units, stock), F.lit(LONG_MAX))

@@ -61,15 +61,8 @@ def _after(moves: DataFrame, stock: WrittenTable) -> DataFrame:
 
 
 def _balances(entries: DataFrame, *more: Column) -> DataFrame:
-    before, units_in, units_out = or_zero(F.max("stock_before")), total("units_in"), total("units_out")
-    return (
-        pairs.with_both_ids(entries)
-        .groupBy(*PAIR)
-        .agg(
-            before.alias("stock_before"),
-            units_in.alias("units_in"),
-            units_out.alias("units_out"),
-            (before + units_in - units_out).alias("stock_after"),
-            *more,
-        )
-    )
+    before = or_zero(F.max("stock_before")).alias("stock_before")
+    moved = (total(name).alias(name) for name in ("units_in", "units_out"))
+    summed = pairs.with_both_ids(entries).groupBy(*PAIR).agg(before, *moved, *more)
+    after = summed.stock_before + summed.units_in - summed.units_out
+    return summed.withColumn("stock_after", after)

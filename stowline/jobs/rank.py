@@ -1,4 +1,4 @@
-"""Rank: learn which warehouse gets chosen, and order the warehouses for receipts it has not seen."""
+"""Rank: learn which warehouse gets chosen, and order the warehouses for unseen receipts."""
 
 import datetime
 import logging
@@ -25,7 +25,8 @@ def train_and_rank(tables: Tables, model_dir: str, cut_off: datetime.date) -> Da
     is_actual = (F.col("warehouse_id") == F.col("actual")).alias("is_actual")
     ranked = ranked.select("receipt_id", "warehouse_id", "score", "choice", is_actual)
     ranked = materialize(ranked, "ranking")
-    tested, first = ranked.where("is_actual").agg(F.count("*"), F.count_if(ranked.choice == 1)).first()
+    real = ranked.where("is_actual")
+    tested, first = real.agg(F.count("*"), F.count_if(real.choice == 1)).first()
     message = "The real warehouse is ranked first for %.1f%% of %d later receipts"
     log.info(message, 100 * first / max(tested, 1), tested)
     return ranked

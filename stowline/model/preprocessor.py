@@ -155,13 +155,14 @@ def _indicator_name(source: str, value: str | None) -> str:
 
 
 def _sparse_vector(size: int) -> Column:
-    """No SQL function makes one, but the JSON reader does, from the fields in which it is stored."""
-    ones = F.array_compact(F.array(*INDEX_COLUMNS.values()))
+    """No SQL function makes one, but the JSON reader does, from the fields that store it."""
+    positions = F.array_compact(F.array(*INDEX_COLUMNS.values()))
+    ones = F.array_repeat(F.lit(1.0), F.size(positions))
     stored = F.struct(
         F.lit(0).alias("type"),
         F.lit(size).alias("size"),
-        F.concat(F.lit(list(range(len(SCALED_COLUMNS)))), ones).alias("indices"),
-        F.concat(F.array(*SCALED_COLUMNS), F.array_repeat(F.lit(1.0), F.size(ones))).alias("values"),
+        F.concat(F.lit(list(range(len(SCALED_COLUMNS)))), positions).alias("indices"),
+        F.concat(F.array(*SCALED_COLUMNS), ones).alias("values"),
     )
     text = F.to_json(F.struct(stored.alias("vector")))
     return F.from_json(text, schema_of(vector=VectorUDT()))["vector"]

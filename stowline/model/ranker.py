@@ -23,7 +23,7 @@ from stowline.model.store import latest_version
 from stowline.operators import pairs, placement
 from stowline.operators.concurrency import side_by_side
 from stowline.operators.joins import join_skewed
-from stowline.operators.sizing import local_frame
+from stowline.operators.sizing import collect_at_most, local_frame
 from stowline.sources.commits import CommitLog
 from stowline.sources.files import read_parquet
 from stowline.sources.schemas import DOUBLE, LONG, PAIR, TEXT, schema_of
@@ -80,8 +80,8 @@ class ChoiceRanker:
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> ChoiceRanker:
         version = latest_version(spark, model_dir, _KIND)
-        weights, *counts = (read_parquet(spark, _PARTS[name], version.part(name)) for name in _PARTS)
-        return cls(dict(weights.collect()), *counts)
+        parts = [read_parquet(spark, schema, version.part(name)) for name, schema in _PARTS.items()]
+        return cls(dict(collect_at_most(parts[0], len(_features()), "weights")), *parts[1:])
 
     def save(self, spark: SparkSession, model_dir: str) -> None:
         """Make this, in one step, the ranker that ``load`` returns."""
@@ -97,8 +97,9 @@ class ChoiceRanker:
         options = _candidates(tables, receipts).join(self.product_choices, PAIR, "left")
         options = join_skewed(options, self.category_choices, _BY_CATEGORY, "left")
         score = sum(self.weights[name] * feature for name, feature in _features().items())
-        offered = placement.beside(receipts, placement.offers(options.withColumn("score", score), "score"))
-        ranked = offered.select("*", F.posexplode(placement.fitting_offers()).alias("place", "offer"))
+        offers = placement.offers(options.withColumn("score", score), "score")
+        fitting = F.posexplode(placement.fitting_offers()).alias("place", "offer")
+        ranked = placement.beside(receipts, offers).select("*", fitting)
         choice = (F.col("place") + 1).alias("choice")
         return ranked.select(*receipts.columns, "offer.warehouse_id", "offer.score", choice)
 
@@ -147,4 +148,5 @@ def _fit_weights(options: DataFrame) -> dict[str, float]:
         return dict.fromkeys(features, 0.0)
     regression = LogisticRegression(weightCol="weight", fitIntercept=False, regParam=1e-3)
     fitted = regression.fit(examples.withColumn("features", array_to_vector("difference")))
-    return dict(zip(features, fitted.coefficients.toArray().round(_WEIGHT_DIGITS).tolist(), strict=True))
+    weights = fitted.coefficients.toArray().round(_WEIGHT_DIGITS).tolist()
+    return dict(zip(features, weights, strict=True))

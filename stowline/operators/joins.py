@@ -69,5 +69,5 @@ class KeyFilter:
 
 
 def narrow(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Before any shuffle, drop most rows whose value is not in the like-named column of ``keys``."""
+    """Before any shuffle, drop most rows whose value is not in the same column of ``keys``."""
     return KeyFilter(keys).possible(rows, keys.columns[0])

@@ -7,9 +7,9 @@ find. A block also reports the range of opening stock for which its decisions wo
 Chaining these short reports shows which blocks hold and gives the others a better guess. When all
 hold, the result is exactly that of serving the queue in order.
 
-A pass usually settles everything up to the next warehouse that fills up, so a handful suffice. Where
-a leftover of a few units keeps tipping decisions, passes settle less. They then also serve fewer
-blocks again, so that all of them together serve a fixed multiple of the queue at most.
+A pass usually settles everything up to the next warehouse that fills up, so a handful suffice.
+Where a leftover of a few units keeps tipping decisions, passes settle less. They then also serve
+fewer blocks again, so that all of them together serve a fixed multiple of the queue at most.
 """
 
 import math

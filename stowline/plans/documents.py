@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stowline.functions import receipt_fields
-from stowline.functions.numbers import exact_total, narrowed, or_zero, utc_day, whole_seconds_between
+from stowline.functions.numbers import (
+    exact_total,
+    narrowed,
+    or_zero,
+    utc_day,
+    whole_seconds_between,
+)
 from stowline.operators import documents
 from stowline.operators.joins import join_skewed
 from stowline.operators.spelling import close_pairs
@@ -16,7 +22,9 @@ from stowline.sources.tables import Source, Tables
 NOT_SCANNED = "not_scanned"
 
 
-def pdf_first_page_text(spark: SparkSession, source: Source, folder: str | None = None) -> DataFrame:
+def pdf_first_page_text(
+    spark: SparkSession, source: Source, folder: str | None = None
+) -> DataFrame:
     """The first page's text of every PDF in the inbox. A damaged file is marked unreadable."""
     texts = documents.page_texts(open_inbox(Tables.open(spark, source), folder))
     return texts.select("path", F.col("text").isNotNull().alias("readable"), "text")

@@ -125,7 +125,7 @@ class WrittenTable:
         return written[0]
 
     def _fold(self) -> None:
-        """Rewrite the newest folders as one. Its tag is the number of the first that it replaces."""
+        """Rewrite the newest folders as one. Its tag is the number of the first of them."""
         live = self._live()
         sizes = [files.size(self.spark, commit.part(ROWS)) for commit in live]
         first = 0

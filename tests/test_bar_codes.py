@@ -49,7 +49,7 @@ def test_totals_that_do_not_fit_are_null_and_the_others_exact(spark, data_dir):
     assert units(documents.ingest_summary, "status") == {"accepted": None, "unknown_product": 0}
     assert units(placement.pending_backlog, "category") == {"": None, "Calzado": None, **blocked}
     assert units(streams.stream_category_alerts, "category") == blocked
-    assert units(streams.stream_daily_intake, "category")["acuarios"] == 7
+    assert units(streams.stream_daily_intake, "category")["acuarios"] == 3 * 7
 
 
 def test_the_cycle_books_trains_and_places(spark, data_dir, small_forest, tmp_path):

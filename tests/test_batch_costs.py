@@ -42,7 +42,8 @@ def large(spark, large_dir):
 
 @pytest.fixture
 def ledger(large, tmp_path):
-    return open_ledger(f"{tmp_path}/ledger", large.receipts.selectExpr("*", "receipt_id || '.pdf' path"))
+    booked = large.receipts.selectExpr("*", "receipt_id || '.pdf' AS path")
+    return open_ledger(f"{tmp_path}/ledger", booked)
 
 
 @pytest.fixture
@@ -80,7 +81,7 @@ def test_updating_two_receipts_moves_no_others(large, ledger):
     assert apply_updates(ledger, large.assignment_updates).isEmpty()
 
 
-def test_stream_batches_move_only_what_they_name(spark, large, large_dir, trained, ledger, tmp_path):
+def test_batches_move_only_what_they_name(spark, large, large_dir, trained, ledger, tmp_path):
     arriving = arriving_tables(spark, large_dir)
     booking, deciding = StreamRun(f"{tmp_path}/booking"), StreamRun(f"{tmp_path}/deciding")
     ledger_streams.book_new_deliveries(arriving.receipt_texts, large.products, ledger, booking)

@@ -208,7 +208,8 @@ def test_cycle_places_the_new_receipts(spark, sample_dir, scores, tmp_path):
 
 
 def test_the_put_away_stream_places_what_it_books(spark, sample_dir, scores, tmp_path):
-    rows, verdicts = streams.stream_putaway(spark, sample_dir).collect(), by_hand.file_verdicts(sample_dir)
+    rows = streams.stream_putaway(spark, sample_dir).collect()
+    verdicts = by_hand.file_verdicts(sample_dir)
     accepted = [(path, *rest) for path, (status, *rest) in verdicts.items() if status == "accepted"]
     assert_rows([(row.path, *row[2:5]) for row in rows], accepted)
     new_only = with_receipts(sample_dir, tmp_path, [(*row[1:5], None) for row in rows])

@@ -19,13 +19,14 @@ def folders(tmp_path):
 
 def test_moves_enter_and_leave_and_placement_sees_the_new_stock(spark, tmp_path, folders):
     requests = [(1, 2, NOON), (1, 1, NOON - timedelta(1)), (2, 2, NOON), (3, 1, NOON), (4, 3, NOON)]
+    receipts = [(1, 7, 10, DAY, None), (2, 7, 5, DAY, 1), (3, 7, 8, DAY, 1), (4, 7, None, DAY, 1)]
     data_dir = write_tables(
         tmp_path / "tables",
         products=[(7, "Botas", "Calzado")],
         warehouses=[(2, "Calzado")],
         capacities=[(2, 7, 100, 0)],
         inventory=[(1, 7, 3), (1, 7, 4), (1, None, 9)],
-        receipts=[(1, 7, 10, DAY, None), (2, 7, 5, DAY, 1), (3, 7, 8, DAY, 1), (4, 7, None, DAY, 1)],
+        receipts=receipts,
         assignment_updates=[(number, *request) for number, request in enumerate(requests)] * 2,
     )
     tables = Tables.parquet(spark, data_dir)

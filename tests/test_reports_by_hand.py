@@ -48,7 +48,11 @@ ON_TIGHT = {
         (6, 1, 86, 0.86, 15, "", True),
         (6, 2, 20, 1.0, 1, "over_occupancy", False),
     ],
-    capacity.placement_headroom: [(1, 1, 100, 85, 10, 10), (1, 2, 20, 19, 0, 10), (2, 1, 0, 4, 0, 0)],
+    capacity.placement_headroom: [
+        (1, 1, 100, 85, 10, 10),
+        (1, 2, 20, 19, 0, 10),
+        (2, 1, 0, 4, 0, 0),
+    ],
     capacity.rejection_summary: [(1, 5, 3, 1, 0, 1), (2, 4, 1, 3, 2, 0), (3, 0, 0, 0, 0, 0)],
     capacity.joint_overfill: [(1, 1, 3, 11, 100, 85, 0.96, 1)],
     capacity.occupancy_limit_sweep: [

@@ -84,7 +84,8 @@ def settle(quantities: list[int], limits: list[int], block_rows: int) -> tuple[l
         service = reservation.serve(blocks[number], limits, opening)._asdict()
         choices[number], _ = service.pop("choices"), service.pop("stocks_after")
         figures = {"receipts": block_rows, "usual_quantity": median_high(blocks[number])}
-        return dict(block=number, opening=opening, limits=limits, progress=progress) | service | figures
+        given = {"block": number, "opening": opening, "limits": limits, "progress": progress}
+        return given | service | figures
 
     reports, served = [trial(n, [0] * len(limits), None) for n in range(len(blocks))], len(blocks)
     while retries := reservation.chained(pa.Table.from_pylist(reports)).filter(pc.field("retry")):
@@ -97,10 +98,12 @@ def settle(quantities: list[int], limits: list[int], block_rows: int) -> tuple[l
 @pytest.mark.parametrize("blocks", [20, 80, 320])
 @pytest.mark.parametrize(
     ("sizes", "servings_per_block"),
-    [pytest.param([12, 24, 48], 3, id="cartons"), pytest.param([100, 101], 14, id="never forgetting")],
+    [([12, 24, 48], 3), ([100, 101], 14)],
+    ids=["cartons", "never forgetting"],
 )
 def test_odd_returns_cost_a_fixed_number_of_servings_per_block(blocks, sizes, servings_per_block):
-    quantities, limits = random.Random(1).choices(sizes * 120 + [-1, -5, -7], k=200 * blocks), [950, 285]
+    quantities = random.Random(1).choices(sizes * 120 + [-1, -5, -7], k=200 * blocks)
+    limits = [950, 285]
     choices, served = settle(quantities, limits, 200)
     assert choices == reservation.serve(quantities, limits, [0, 0]).choices
     assert served <= servings_per_block * blocks

@@ -109,7 +109,8 @@ def test_totals_are_exact_over_the_whole_64_bit_range(spark):
     values = [-(2**63), -(2**42) - 1, -7, 0, None, 2**21, 2**63 - 1]
     groups = list(product(values, repeat=3))
     rows = [(key, units) for key, group in enumerate(groups) for units in group]
-    totals = local_frame(spark, rows, "key int, units long").groupBy("key").agg(exact_total("units"))
+    sales = local_frame(spark, rows, "key int, units long")
+    totals = sales.groupBy("key").agg(exact_total("units"))
     assert dict(totals.collect()) == dict(enumerate(sum(filter(None, group)) for group in groups))
 
 

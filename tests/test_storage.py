@@ -84,7 +84,8 @@ def test_200_tiny_commits_do_not_rewrite_a_large_snapshot(spark, reopen, rows):
         table.upsert(rows((step % 7, f"step {step}")))
     kinds = Counter(commit.kind for commit in reopen().commits)
     assert (kinds[written.SNAPSHOT], kinds[written.FOLDED]) == (1, 4)
-    expected = [(n % 7, f"step {n}") for n in range(93, 100)] + [(~n, "appended") for n in range(100)]
+    expected = [(n % 7, f"step {n}") for n in range(93, 100)]
+    expected += [(-1 - n, "appended") for n in range(100)]
     assert_rows(reopen().read().where("id < 7"), expected)
     assert reopen().read().count() == 200_100
 
