@@ -1,11 +1,17 @@
 """Joins that stay parallel on a hot key, and a filter that spares most rows their shuffle."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FILTER_WORDS = 2**21
+from stowline.operators.sizing import result_limit
+
+_FILTER_ROWS = 2**21
+_MAX_FILTER_BYTES = 2**32
+_KEYS_PER_WORD = 2
 _BITS_PER_KEY = 4
 _ROUTE = "join_route"
 
@@ -35,16 +41,29 @@ def join_skewed(
 class KeyFilter:
     """A Bloom filter of the values in a one-column frame, applied to rows where they are read.
 
-    It is a table of at most ``words`` 64-bit words, so it may be broadcast however many keys there
-    are. It never misses a key, null included. At the default size it lets through about 0.5% of the
-    other values for 10 million keys, and 12% for 30 million, so an exact join has to follow.
+    It has at most ``words`` 64-bit words, so it may be broadcast however many keys there are. It
+    never misses a key, null included. At the default size it lets through about 0.5% of the other
+    values for 10 million keys, and 12% for 30 million, so an exact join has to follow.
     """
 
-    def __init__(self, keys: DataFrame, words: int = FILTER_WORDS):
+    def __init__(self, keys: DataFrame, words: int = _FILTER_ROWS):
         (field,) = keys.schema
-        self._type, self._words = field.dataType, words
-        word, mask = self._locate(keys[0])
-        self._table = keys.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+        self._type, self._words, self._lanes = field.dataType, words, -(-words // _FILTER_ROWS)
+        row, lane, mask = self._locate(keys[0])
+        table = keys.groupBy(row, lane).agg(F.bit_or(mask)).toDF("word", "lane", "bits")
+        if self._lanes == 1:
+            self._table = table.select("word", F.array("bits").alias("bits"))
+        else:
+            # A row costs several words' worth of memory, so a large filter has many words in each.
+            held = F.map_from_entries(F.collect_list(F.struct("lane", "bits")))
+            lanes = F.transform(F.sequence(F.lit(0), F.lit(self._lanes - 1)), lambda n: held[n])
+            self._table = table.groupBy("word").agg(lanes.alias("bits"))
+
+    @classmethod
+    def fitted(cls, keys: DataFrame) -> KeyFilter:
+        """A filter sized for stored keys, within a quarter of ``spark.driver.maxResultSize``."""
+        most_bytes = min(result_limit(keys.sparkSession) // 4, _MAX_FILTER_BYTES)
+        return cls(keys, min(keys.count() // _KEYS_PER_WORD, most_bytes // 8) + 1)
 
     def possible(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows that have one of the keys, and a few others."""
@@ -55,17 +74,20 @@ class KeyFilter:
         return self._probe(rows, key, "left_anti")
 
     def _probe(self, rows: DataFrame, key: str, how: str) -> DataFrame:
-        word, mask = self._locate(rows[key].cast(self._type))
+        row, lane, mask = self._locate(rows[key].cast(self._type))
         table = F.broadcast(self._table)
-        return rows.join(table, (table.word == word) & (table.bits.bitwiseAND(mask) == mask), how)
+        has_bits = table.bits[lane].bitwiseAND(mask) == mask
+        return rows.join(table, (table.word == row) & has_bits, how)
 
-    def _locate(self, key: Column) -> tuple[Column, Column]:
+    def _locate(self, key: Column) -> tuple[Column, Column, Column]:
+        """The row and the lane of a key's word, and its bits in that word."""
         code, one = F.xxhash64(key), F.lit(1).cast("long")
         mask = F.lit(0).cast("long")
         for n in range(1, _BITS_PER_KEY + 1):
             bit = F.shiftrightunsigned(code, 64 - 6 * n).bitwiseAND(63).cast("int")
             mask = mask.bitwiseOR(F.call_function("shiftleft", one, bit))
-        return F.pmod(code, F.lit(self._words)), mask
+        word = F.pmod(code, F.lit(self._words))
+        return word % _FILTER_ROWS, (word / _FILTER_ROWS).cast("int"), mask
 
 
 def narrow(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -25,6 +25,12 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
+def result_limit(spark: SparkSession) -> int:
+    """The most bytes that the application lets one job collect, and so broadcast."""
+    setting = spark.conf.get("spark.driver.maxResultSize", "1g")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(setting) or 2**63
+
+
 def local_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

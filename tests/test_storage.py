@@ -98,10 +98,12 @@ def test_a_writer_lists_the_commits_only_after_another_has_written(reopen, rows,
     assert other.refresh().holds("first")
 
 
-def test_a_key_filter_keeps_every_key_and_few_others(spark):
+@pytest.mark.parametrize("filter_rows", [2**21, 16])
+def test_a_key_filter_keeps_every_key_and_few_others(spark, monkeypatch, filter_rows):
+    monkeypatch.setattr("stowline.operators.joins._FILTER_ROWS", filter_rows)
     rows = spark.range(100_000).select(F.nullif("id", F.lit(0)).alias("id"))
     keys = rows.where("id IS NULL OR id % 100 = 1")
-    known = KeyFilter(keys, words=256)
+    known = KeyFilter.fitted(keys)
     assert keys.exceptAll(known.possible(rows, "id")).isEmpty()
     assert 100_000 - known.absent(rows, "id").count() == known.possible(rows, "id").count() < 2000
 
