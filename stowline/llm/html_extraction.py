@@ -20,7 +20,7 @@ from stowline.llm.words import whole_text
 _FULL_PARAGRAPH_CHARS = 25
 _CLAIM_FACTOR = 3
 _SIBLING_SHARE = 0.2
-_SIBLING_POINTS = 5
+_SIBLING_POINTS = 10
 _MENU_LINK_DENSITY = 0.5
 
 
@@ -51,8 +51,10 @@ def main_blocks(html: str) -> list[str]:
     if not blocks:
         return []
     _award_points(elements, blocks)
-    best = _enclosing_article(max(elements, key=_score))
-    kept = {e for e in elements if e is best or e.parent is best.parent and _continues(best, e)}
+    top = max(elements, key=_score)
+    best, enough = _enclosing_article(top), max(_SIBLING_POINTS, _SIBLING_SHARE * top.points)
+    siblings = (element for element in elements if element.parent is best.parent)
+    kept = {best, *(sibling for sibling in siblings if _continues(best, sibling, enough))}
     for element in elements:
         is_menu = not element.is_prose and element.link_density > _MENU_LINK_DENSITY
         if element.parent in kept and not is_menu:
@@ -93,12 +95,11 @@ def _enclosing_article(best: Element) -> Element:
     if ancestor:
         return ancestor
     while best.parent and best.tag != "main" and best.parent.chars == best.chars:
-        best.parent.points = max(best.parent.points, best.points)
         best = best.parent
     return best
 
 
-def _continues(best: Element, sibling: Element) -> bool:
+def _continues(best: Element, sibling: Element, enough: float) -> bool:
     if not sibling.chars or sibling.link_density > _MENU_LINK_DENSITY:
         return False
     if (sibling.tag, sibling.names) == (best.tag, best.names) and (best.names or best.is_section):
@@ -107,4 +108,4 @@ def _continues(best: Element, sibling: Element) -> bool:
         return False
     if sibling.is_prose or sibling.is_listing or sibling.has_title:
         return not best.has_title
-    return sibling.own_points >= max(_SIBLING_POINTS, _SIBLING_SHARE * best.points)
+    return sibling.own_points >= (1 if sibling.claims_content else enough)

@@ -19,7 +19,8 @@ _INLINE = _names(
     "a abbr b bdi bdo big button cite code data del dfn em font i ins kbd label mark nobr picture "
     "q rp rt ruby s samp select small span strike strong sub sup svg time tt u var"
 )
-_PROSE = _names("p h1 h2 h3 h4 h5 h6 li dd dt pre blockquote caption figcaption")
+_SUBHEADINGS = _names("h2 h3 h4 h5 h6")
+_PROSE = _SUBHEADINGS | _names("p h1 li dd dt pre blockquote caption figcaption")
 _LISTINGS = _names("ul ol dl figure")
 _FURNITURE = _names(
     "aside audio button canvas dialog footer iframe menu nav noscript object select svg template "
@@ -37,13 +38,19 @@ _ENDS = {
 }
 # Words in a class, id or role that speak against an element, and those that speak for it.
 _FURNITURE_NAMES = _names(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies dialog discussion footer gdpr "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
+    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs byline "
+    "comment comments complementary consent contentinfo cookie cookies dialog discussion footer "
+    "gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
     "recommended related replies reply respond responses share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar widget"
 )
 _CONTENT_NAMES = _names("article content entry main post story")
+# Headings of reader comments and of teasers, in English, German, French and Spanish.
+_FURNITURE_HEADING = re.compile(
+    r"[\d\W]*(?:(?:reader |user )?comments?|responses|replies|kommentare|commentaires|comentarios"
+    r"|related(?: articles| posts| stories)?)[\d\W]*",
+    re.IGNORECASE,
+)
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -124,10 +131,14 @@ def read_page(html: str) -> tuple[list[Element], list[Block]]:
 
 
 def _named_furniture(elements: list[Element], blocks: list[Block]) -> set[Element]:
-    """Forms, page headers and elements named like furniture, unless they wrap the main text."""
+    """Forms, page headers and elements named or headed like furniture, but no page wrapper."""
     chars, titled = Counter(), {e for e in elements if e.tag in ("h1", "main")}
+    openings = {}
     for block in blocks:
         chars[block.element] += len(block.text) if block.element.tag != "h1" else 0
+        element = block.element
+        while element and element not in openings:
+            openings[element], element = block, element.parent
     for element in reversed(elements[1:]):
         chars[element.parent] += chars[element]
         if element in titled:
@@ -138,12 +149,19 @@ def _named_furniture(elements: list[Element], blocks: list[Block]) -> set[Elemen
             in_article.add(element)
         is_header = "header" in (element.tag, *element.names) and element not in in_article
         suspect = is_header or element.tag == "form" or element.names & _FURNITURE_NAMES
+        suspect = suspect or _is_headed_as_furniture(element, openings.get(element))
         wraps = not is_header and element in titled and 2 * chars[element] > chars[elements[0]]
         if element.parent in furniture or suspect and not wraps:
             furniture.add(element)
     return furniture
 
 
+def _is_headed_as_furniture(element: Element, opening: Block | None) -> bool:
+    if not (element.parent and opening and opening.element.parent is element):
+        return False
+    return bool(opening.element.tag in _SUBHEADINGS and _FURNITURE_HEADING.fullmatch(opening.text))
+
+
 class _Page:
     def __init__(self):
         self.elements, self.blocks = [Element("", None)], []
