@@ -10,8 +10,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def whole_text(column: str = "text") -> Column:
-    """A text column in which null has become the empty text."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+    """A text column in which null has become the empty text, and invalid UTF-8 U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
 def word_count(text: Column) -> Column:
