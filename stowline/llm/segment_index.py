@@ -82,6 +82,9 @@ def _count(sets: pa.Table, similarity: Similarity, owners: int) -> pa.Table:
     leader = np.pad(holders, (0, len(segments.tokens)), constant_values=_NO_SET)
     deleted = (leader == _NO_SET).astype(np.int64)
     lists = _Lists(keys, 1 - deleted, deleted, leader).merged()
+    # Most keys are only deletions. Side by side, their equal figures compress to almost nothing.
+    order = np.argsort(2 * (lists.keys >> 32) + (lists.whole > 0), kind="stable")
+    lists = _Lists(*(values[order] for values in lists))
     borders = run_borders(lists.keys >> 32)
     senders = np.full(len(borders) - 1, sets["sender"][0].as_py())
     return _pack(senders, lists.keys[borders[:-1]] >> 32, lists, borders)
