@@ -104,7 +104,7 @@ def _sides(blocks: DataFrame, meetings: DataFrame) -> DataFrame:
     loads = blocks.select(F.col("block").alias("hub"), "load")
     partners = join_skewed(meetings.select(F.inline(F.array(*pairs))), loads, "hub")
     hubs = partners.groupBy("block").agg(F.max(F.struct("load", "hub")).hub.alias("hub"))
-    group = F.when(F.col("load") < _SMALL_LOAD, F.col("hub")).otherwise(F.col("block"))
+    group = F.when(F.col("load") < _SMALL_LOAD, F.col("hub")).otherwise(F.xxhash64("block"))
     grouped = blocks.drop("bundles").join(hubs, "block").withColumn("group", group)
     return _bundle(grouped, "group", "block", "side").select("block", "side", "members")
 
