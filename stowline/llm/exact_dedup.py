@@ -41,7 +41,7 @@ def exact_duplicates(docs: DataFrame, spare_bits: int = 8) -> DataFrame:
 
     About one in ``2 ** spare_bits`` unique texts is suspected needlessly. The result is the same.
     """
-    digests = materialize(text_digests(docs), "digests")
+    digests = text_digests(docs)
     suspects = find_suspects(digests, spare_bits)
     texts = suspects.possible(docs.select("doc_id", _tidy_text().alias("text")), "doc_id")
     texts = materialize(texts.withColumn("serial", F.monotonically_increasing_id()), "suspects")
@@ -69,7 +69,8 @@ def drop_exact_duplicates(docs: DataFrame, spare_bits: int = 8) -> DataFrame:
 
 def text_digests(docs: DataFrame) -> DataFrame:
     """Each row's ``doc_id`` and ``text_sha256``, whose leading bits are its fingerprint."""
-    return docs.select("doc_id", F.sha2(_tidy_text(), 256).alias("text_sha256"))
+    digest = F.sha2(_tidy_text(), 256).alias("text_sha256")
+    return materialize(docs.select("doc_id", digest), "digests")
 
 
 def find_suspects(digests: DataFrame, spare_bits: int = 8) -> KeyFilter:
@@ -89,7 +90,7 @@ def find_suspects(digests: DataFrame, spare_bits: int = 8) -> KeyFilter:
         answered = outbox.drop("coded").join(bitmaps, ["sender", "owner"])
         return answered.mapInArrow(_receive, "doc_id long")
 
-    return KeyFilter(materialize_steps(spark, "suspect-ids", exchange))
+    return KeyFilter.fitted(materialize_steps(spark, "suspect-ids", exchange))
 
 
 def _tidy_text() -> Column:

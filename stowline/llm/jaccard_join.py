@@ -19,7 +19,7 @@ from stowline.llm.pigeonhole import Similarity
 from stowline.llm.segment_index import plan_probes
 from stowline.llm.segment_sieve import sieve
 from stowline.llm.words import whole_text
-from stowline.operators.joins import KeyFilter, join_skewed, narrow
+from stowline.operators.joins import KeyFilter, join_skewed
 from stowline.sources.scratch import materialize, materialize_steps
 
 
@@ -52,7 +52,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     stays = (F.col("row_key") == F.col("first_row_key")).alias("stays")
     verdicts = linked.groupBy("doc_id", "row_key", stays).count().where("count > 1 or not stays")
     verdicts = materialize(verdicts, "near-copies")
-    affected = KeyFilter(verdicts.select("doc_id"))
+    affected = KeyFilter.fitted(verdicts.select("doc_id"))
     rows = affected.possible(docs, "doc_id").select(_row_key(), F.struct("*").alias("row"))
     judged = join_skewed(rows, verdicts.select("row_key", "stays"), "row_key", "left")
     left_over = materialize(judged.where("stays is not false"), "survivors")
@@ -128,7 +128,7 @@ def _distinct_sets(texts: DataFrame, profiles: DataFrame) -> DataFrame:
     classes = profiles.groupBy("digest").agg(_first_row(), F.count("*").alias("copies"))
     classes = classes.select("digest", "copies", "first.doc_id", "first.row_key")
     classes = materialize(classes, "classes")
-    wanted = narrow(texts, classes.select("doc_id")).select("row_key", "text")
+    wanted = KeyFilter.fitted(classes.select("doc_id")).possible(texts, "doc_id").drop("doc_id")
     own = {"set_id": F.monotonically_increasing_id(), "text_bytes": F.octet_length("text")}
     fetched = classes.join(wanted.dropDuplicates(["row_key"]), "row_key")
     return fetched.withColumns({name: value.cast("long") for name, value in own.items()})
