@@ -4,6 +4,7 @@ Vectors are dealt to shards of bounded size by a hash of their id, so a much rep
 spread over all of them. Blocks of queries visit every shard, and the shards' results are merged.
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,6 +19,8 @@ from stowline.operators.sizing import collect_at_most, local_frame
 from stowline.sources.scratch import materialize
 
 MAX_DIMENSIONALITIES = 10_000
+# Very long vectors get smaller shards and blocks, which bounds a task's memory.
+_MAX_VALUES_PER_PART = 2**23
 _SHARDS = """dimensions int, shard int, shards int, links int, vectors array<double>,
     neighbours array<int>, id_offsets array<long>, vec_ids array<long>"""
 _FOUND = "query_id long, vec_id long, score double"
@@ -25,12 +28,12 @@ _FOUND = "query_id long, vec_id long, score double"
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """``shard_values`` bounds a shard's vectors times their dimensions, and so a task's memory.
+    """``links`` and ``beam`` are the graph's M and efConstruction.
 
-    ``links`` and ``beam`` are the graph's M and efConstruction.
+    With more ``shard_rows`` a query visits fewer shards, but needs a wider beam in each.
     """
 
-    shard_values: int = 2**19
+    shard_rows: int = 8192
     links: int = 16
     beam: int = 64
     seed: int = 0
@@ -47,7 +50,7 @@ def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()
     """
     if settings.links < 2:
         raise ValueError("A graph needs at least two links per node")
-    dealt, shards = _deal(_usable(embeddings), settings.shard_values, "shard")
+    dealt, shards = _deal(_usable(embeddings), settings.shard_rows, "shard")
     # Graphs cost far more than their bytes suggest, so Spark is not left to merge the shards.
     shard = ["dimensions", "shard"]
     grouped = dealt.repartition(_tasks(shards), *shard).groupBy(*shard)
@@ -55,7 +58,7 @@ def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()
 
 
 def search(
-    index: DataFrame, queries: DataFrame, k: int = 10, beam: int = 128, block_values: int = 2**19
+    index: DataFrame, queries: DataFrame, k: int = 10, beam: int = 128, block_rows: int = 8192
 ) -> DataFrame:
     """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
@@ -66,7 +69,7 @@ def search(
 
     A wider ``beam`` (ef) finds more of the true neighbours, and takes longer.
     """
-    asked, blocks = _deal(_usable(queries), block_values, "block")
+    asked, blocks = _deal(_usable(queries), block_rows, "block")
     layout = index.select("dimensions", "shards").distinct()
     shards = dict(collect_at_most(layout, MAX_DIMENSIONALITIES, "vector lengths"))
     meetings = {length: count * shards.get(length, 0) for length, count in blocks.items()}
@@ -91,10 +94,13 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return rows.where(F.isnotnull("vec_id") & sound).withColumn("dimensions", F.size("embedding"))
 
 
-def _deal(rows: DataFrame, values: int, name: str) -> tuple[DataFrame, dict[int, int]]:
-    """Number rows into parts of about so many values. Also gives the parts per vector length."""
+def _deal(rows: DataFrame, size: int, name: str) -> tuple[DataFrame, dict[int, int]]:
+    """Number rows into parts of about one size. Also gives the parts per vector length."""
     sizes = collect_at_most(rows.groupBy("dimensions").count(), MAX_DIMENSIONALITIES, "lengths")
-    parts = {length: -(-length * count // values) for length, count in sizes}
+    parts = {
+        length: math.ceil(max(count / size, count * length / _MAX_VALUES_PER_PART))
+        for length, count in sizes
+    }
     part = F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int")
     return _with_parts(rows, parts).withColumn(name, part), parts
 

@@ -48,17 +48,17 @@ def test_graph_finds_its_way_between_distant_clusters():
 def test_merged_shards_of_a_stored_index_reach_the_recall(spark, tmp_path):
     rows = list(enumerate(np.random.default_rng(0).normal(size=(6000, 64)).tolist()))
     embeddings = documents(spark, rows, VECTORS)
-    built = build_index(embeddings, IndexSettings(shard_values=64 * 2000))
+    built = build_index(embeddings, IndexSettings(shard_rows=2000))
     index = write_and_reopen(built, f"{tmp_path}/index")
     assert sorted(n for shard in index.collect() for n in shard.vec_ids) == list(range(6000))
-    found = search(index, embeddings.where("vec_id % 50 = 0"), block_values=64 * 50).collect()
+    found = search(index, embeddings.where("vec_id % 50 = 0"), block_rows=50).collect()
     assert index.count() == 3 and recall(found, by_hand(rows, rows[::50])) >= 0.95
 
 
 def test_ties_within_a_hot_vector_go_to_the_smallest_ids(spark):
     rows = [(n, [1.0, 1.0] if n % 3 == 0 else [float(n), 0.5]) for n in range(600)]
     embeddings = documents(spark, rows, VECTORS)
-    found = search(build_index(embeddings, IndexSettings(300)), embeddings.where("vec_id < 7"))
+    found = search(build_index(embeddings, IndexSettings(150)), embeddings.where("vec_id < 7"))
     assert_rows(found, by_hand(rows, rows[:7]))
 
 
