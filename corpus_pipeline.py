@@ -19,7 +19,7 @@ from stowline.sources.scratch import materialize_steps
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages of the labelled rows, and drop texts that are clearly in none of them."""
+    """Learn the languages of the labelled rows, and drop texts that are not clearly in one."""
     return language_id.drop_unidentified(docs, language_id.fit_dictionaries(docs))
 
 

@@ -71,8 +71,9 @@ def identify_languages(
 
     The score is the margin: the share of the runner-up's bytes that the winner saves, on the whole
     text. Below ``min_margin`` the row is rejected, though ``lang_pred`` still names the winner. A
-    tie goes to the earlier dictionary. A lone dictionary competes with having none. A null text, a
-    text without letters, and any text if there are no dictionaries, is ``und`` and rejected.
+    tie goes to the earlier dictionary. A lone dictionary competes with having none. A null text or
+    one without letters is ``und`` and rejected. With no dictionaries at all, every other text is
+    ``und`` too, but there is no ground for rejecting it.
 
     Only ``text`` is judged, so null and repeated ids pass through and other columns are not read.
     An empty table gives no rows.
@@ -111,8 +112,9 @@ class _Classifier:
         self._compressors = [_compressor(content) for content in [*dictionaries.values(), *rival]]
 
     def judge(self, text: str) -> tuple[str, float, bool]:
-        if not self._languages or not any(map(str.isalpha, text)):
-            return UNDETERMINED, 0.0, True
+        has_letters = any(map(str.isalpha, text))
+        if not (has_letters and self._languages):
+            return UNDETERMINED, 0.0, not has_letters
         letters = b" " + b" ".join(_words(text))
         starts = range(0, len(letters), _BLOCK_BYTES)
         blocks = [letters[start : start + _BLOCK_BYTES] + _FILLER for start in starts]

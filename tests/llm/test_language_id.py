@@ -42,7 +42,8 @@ def test_texts_without_letters_are_undetermined_and_ties_are_rejected(spark, dic
 def test_a_lone_dictionary_can_reject_and_none_determines_nothing(spark, dictionaries):
     alone, texts = {"east": dictionaries["east"]}, [prose(30, 0, "east"), prose(30, 0, "south")]
     assert verdicts(spark, alone, *texts) == [("east", False), ("east", True)]
-    assert verdicts(spark, fit_dictionaries(documents(spark, [], LABELLED)), "a") == [("und", True)]
+    untaught = fit_dictionaries(documents(spark, [], LABELLED))
+    assert verdicts(spark, untaught, "a", "1") == [("und", False), ("und", True)]
 
 
 def test_the_sample_is_bounded_and_does_not_depend_on_order_or_repeats(spark):
