@@ -22,8 +22,8 @@ from stowline.sources.scratch import materialize
 class Recipe:
     """What the mix should look like.
 
-    ``weights`` maps sources to weights, with 0 for those left out, or is a sequence that is dealt
-    round the sources in code point order, null last. The sources share ``volume`` times the words
+    ``weights`` maps sources to weights, with 0 for those left out, or is a sequence that repeats
+    over the sources in code point order, null last. The sources share ``volume`` times the words
     of the corpus. None gets more than ``max_repeats`` times its own; the others share the excess.
     """
 

@@ -17,7 +17,7 @@ def targets(spark, sizes: dict, recipe: Recipe = Recipe()) -> dict:
     return dict(plan.select("source", "target").collect())
 
 
-def test_weights_go_round_the_sources_by_code_point_with_null_last(spark):
+def test_weights_repeat_over_the_sources_by_code_point_with_null_last(spark):
     sizes = dict.fromkeys([None, "b", "😀", "￿", "B", ""], 160)
     assert targets(spark, sizes) == {"": 300, "B": 120, "b": 60, "￿": 300, "😀": 120, None: 60}
 
