@@ -49,7 +49,7 @@ def nearest_neighbours(
     """For each query's pair, its ``neighbours``: the nearest points' distance and pair, in order.
 
     Both inputs are encoded rows. Up to ``miss_share`` of the queries make do with what their own
-    cell holds, which usually saves the whole second round. All other queries are exact, and all
+    cell holds, which usually saves the whole second pass. All other queries are exact, and all
     distances are true.
     """
     points = materialize(_without_spare_copies(_vectors(points), count), "points")

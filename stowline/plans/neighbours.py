@@ -42,7 +42,7 @@ def nearest_past_placements(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def approx_nearest_placements(spark: SparkSession, source: Source) -> DataFrame:
-    """Five similar past placements per candidate, at least 90% the nearest, in one round."""
+    """Five similar past placements per candidate, at least 90% the nearest, in one pass."""
     return _similar_placements(Tables.open(spark, source), APPROXIMATE_MISS_SHARE)
 
 

@@ -74,7 +74,7 @@ def test_nearest_past_placements_are_exact(spark, data_dir):
     assert hit_rate(found, *vectors) == 1
 
 
-def test_approximate_placements_are_nearly_all_exact_without_a_second_round(spark, medium_dir):
+def test_approximate_placements_are_nearly_all_exact_without_a_second_pass(spark, medium_dir):
     assert "CoGroup" in plan_of(neighbours.nearest_past_placements(spark, medium_dir))
     approximate = neighbours.approx_nearest_placements(spark, medium_dir)
     assert "CoGroup" not in plan_of(approximate)
