@@ -54,13 +54,12 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, confidence: float = 0.8)
     ids pass through, and repeated rows get equal spans. Other columns are not read, and an empty
     table gives no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tagger)
 
     def tag_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
         for rows in text_slices(batches):
             tokens = Tokens(rows["text"])
-            found = tag(tokens, shared.value, confidence), tokens.pattern_spans
+            found = tag(tokens, tagger, confidence), tokens.pattern_spans
             columns = [rows["doc_id"], *(pa.array(spans, pa.list_(span)) for spans in found)]
             yield pa.record_batch(columns, ["doc_id", "spans", "pattern_spans"])
 
