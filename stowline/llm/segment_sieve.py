@@ -33,7 +33,7 @@ _SEVERAL_CUTS = -1
 _OUTPUT = """
     profile struct<serial: long, doc_id: long, row_key: string, digest: binary, n_shingles: long,
                    spare: array<long>>,
-    message struct<owner: long, first_serial: long, keys: array<int>, cuts: array<int>>"""
+    message struct<owner: int, first_serial: long, keys: array<int>, cuts: array<int>>"""
 
 
 def sieve(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -48,8 +48,10 @@ def sieve(docs: DataFrame, similarity: Similarity) -> DataFrame:
     read = partial(_read_partition, similarity=similarity, owners=owners)
     output = materialize(docs.mapInArrow(read, _OUTPUT), "segments")
 
-    messages = output.where(F.isnotnull("message")).select("message.*").groupBy("owner")
-    answers = messages.applyInArrow(_find_shared, "first_serial long, cuts array<int>")
+    messages = output.where(F.isnotnull("message")).select("message.*")
+    # Owners are of equal size, which hashing them into partitions would spoil.
+    by_owner = messages.repartitionById(owners, "owner").groupBy("owner")
+    answers = by_owner.applyInArrow(_find_shared, "first_serial long, cuts array<int>")
     by_slice = answers.groupBy("first_serial")
     shared = by_slice.applyInArrow(_tally, "serial long, own long, lower long")
     profiles = output.where(F.isnotnull("profile")).select("profile.*")
@@ -101,7 +103,7 @@ def _read_slice(
     }
     borders = run_borders(keys >> 32)
     messages = {
-        "owner": keys[borders[:-1]] >> 32,
+        "owner": (keys[borders[:-1]] >> 32).astype(np.int32),
         "first_serial": np.full(len(borders) - 1, first_serial),
         "keys": as_lists(keys.astype(np.int32), borders),
         "cuts": as_lists(np.where(single, cuts, _SEVERAL_CUTS).astype(np.int32), borders),
