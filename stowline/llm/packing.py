@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stowline.llm.arrays import prefer_small_batches, text_slices
-from stowline.llm.tokens import Encoder, broadcast_vocabulary
+from stowline.llm.tokens import Encoder, share_encoder
 from stowline.llm.words import whole_text
 
 ID_BYTES = 4
@@ -75,12 +75,12 @@ def pack(
     row is a document of its own, also if its ``doc_id`` is null or repeated. Ties go by row order,
     other columns are not read, and an empty table gives no sequences.
     """
-    vocabulary = broadcast_vocabulary(docs.sparkSession, vocabulary_path)
+    encoder = share_encoder(docs.sparkSession, vocabulary_path)
     schema = to_arrow_schema(StructType.fromDDL(_SEQUENCES))
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_id = TaskContext.get().partitionId() * _IDS_PER_PARTITION
-        pools = _pools(text_slices(batches), Encoder(vocabulary.value), settings.end_id)
+        pools = _pools(text_slices(batches), encoder(), settings.end_id)
         for run in batched(_records(pools, settings, first_id), _SEQUENCES_PER_BATCH):
             yield pa.RecordBatch.from_pylist(run, schema)
 

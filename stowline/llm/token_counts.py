@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowline.llm.arrays import prefer_small_batches, text_slices
-from stowline.llm.tokens import Encoder, broadcast_vocabulary
+from stowline.llm.tokens import share_encoder
 from stowline.llm.words import whole_text
 from stowline.sources.scratch import materialize
 
@@ -31,12 +31,11 @@ def length_histogram(docs: DataFrame, vocabulary_path: str | None = None) -> Dat
     Every row counts, repeated ones too, and no other column is read. A null or empty text has
     length 0, and a long one is encoded whole. An empty table gives no rows.
     """
-    vocabulary = broadcast_vocabulary(docs.sparkSession, vocabulary_path)
+    encoder = share_encoder(docs.sparkSession, vocabulary_path)
 
     def count_lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary.value)
         for rows in text_slices(batches):
-            lengths = encoder.encode(rows["text"]).value_lengths().to_numpy().astype(np.int64)
+            lengths = encoder().encode(rows["text"]).value_lengths().to_numpy().astype(np.int64)
             distinct, documents = np.unique(lengths, return_counts=True)
             yield pa.record_batch({"length": distinct, "documents": documents})
 

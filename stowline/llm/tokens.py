@@ -1,12 +1,14 @@
 """Encoding whole texts with a published ``tokenizers`` vocabulary, inside tasks."""
 
+from __future__ import annotations
+
 import os
+from collections.abc import Callable
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -16,12 +18,12 @@ from stowline.llm.words import split_words
 _DEFAULT_VOCABULARY = "word_bpe_49k.json"
 _MAX_VOCABULARY_BYTES = 256 * 2**20
 _TEXTS_PER_CALL = 256
-_MEMO_BYTES = 16 * 2**20
+_MEMO_BYTES = 32 * 2**20
 _IDS = pa.list_(pa.uint32())
 
 
-def broadcast_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
-    """Hand a tokenizer's JSON file to the executors, which then need no copy of their own.
+def share_encoder(spark: SparkSession, path: str | None = None) -> Callable[[], Encoder]:
+    """Hand a tokenizer's JSON file to the executors. Tasks call the result to get its encoder.
 
     Without ``path`` it is ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names.
     """
@@ -29,7 +31,15 @@ def broadcast_vocabulary(spark: SparkSession, path: str | None = None) -> Broadc
     if os.path.getsize(path) > _MAX_VOCABULARY_BYTES:
         raise ValueError(f"{path} is too large for a tokenizer's vocabulary")
     with open(path, encoding="utf-8") as file:
-        return spark.sparkContext.broadcast(file.read())
+        shared = spark.sparkContext.broadcast({"vocabulary": file.read()})
+
+    def encoder() -> Encoder:
+        # A worker keeps a broadcast's value from task to task, and so the words that it has met.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["vocabulary"])
+        return shared.value["encoder"]
+
+    return encoder
 
 
 class Encoder:
