@@ -143,11 +143,11 @@ def _named_furniture(elements: list[Element], blocks: list[Block]) -> set[Elemen
         chars[element.parent] += chars[element]
         if element in titled:
             titled.add(element.parent)
-    furniture, in_article = set(), set()
+    furniture, in_text = set(), set()
     for element in elements:
-        if element.tag == "article" or element.parent in in_article:
-            in_article.add(element)
-        is_header = "header" in (element.tag, *element.names) and element not in in_article
+        if element.tag in ("article", "main") or element.is_prose or element.parent in in_text:
+            in_text.add(element)
+        is_header = "header" in (element.tag, *element.names) and element not in in_text
         suspect = is_header or element.tag == "form" or element.names & _FURNITURE_NAMES
         suspect = suspect or _is_headed_as_furniture(element, openings.get(element))
         wraps = not is_header and element in titled and 2 * chars[element] > chars[elements[0]]

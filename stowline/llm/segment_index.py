@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stowline.llm.arrays import as_lists, from_lists, offsets_of, run_borders, run_sums
@@ -61,7 +61,7 @@ def plan_probes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     groups = max(text_bytes // _TEXT_BYTES_PER_GROUP, 2 * cores)
     sender = F.pmod(F.xxhash64("set_id"), F.lit(groups)).alias("sender")
 
-    def grouped():
+    def grouped() -> GroupedData:
         return sets.select("set_id", "text", "text_bytes", sender).groupBy("sender")
 
     count, plan = (partial(step, similarity=similarity, owners=groups) for step in (_count, _plan))

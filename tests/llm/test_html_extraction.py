@@ -31,6 +31,7 @@ LINKS = "<ul>" + f"<li><a href='/'>{NOISE}</a>" * 6 + "</ul>"
         f"<article><section><p>{A}<p>{B}</section><div><blockquote>{C}</div></article>",
         f"<main>{STORY}<div><h3>3 Comments</h3><div><p>{NOISE}</div></div></main>",
         f"<div><h1>{A}</h1><p>{B}</div><div class=entry-body><p>{C}</div><div><p>{NOISE}</div>",
+        f"<div class=header>{NOISE}</div><div><p>{A}<h2 class=section-header>{B}</h2><p>{C}</div>",
         f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>Imprint</table>",
         f"<form><div class='page has-sidebar'><main>{STORY}</main><div class=sidebar>{NOISE}</div>",
         f"<div><p>{A}<span hidden>x</span><p style='display: none'>{NOISE}<p>{B}<ul><li>{C}</ul>",
