@@ -19,7 +19,7 @@ from stowline.model.preprocessor import (
     Feature,
     Preprocessor,
 )
-from stowline.operators.sizing import task_count
+from stowline.operators.sizing import spread
 
 # The bootstrap is seeded per partition, so their number follows the data and never the cluster.
 _ROWS_PER_PARTITION = 250_000
@@ -78,7 +78,7 @@ class PlacementModel:
         """Add the array ``probabilities`` to feature rows, one for each label index."""
         if self.forest is None:
             return rows.withColumn("probabilities", F.lit(None).cast("array<double>"))
-        encoded = self.preprocessor.encode(rows).repartition(task_count(rows), "product_id")
+        encoded = spread(self.preprocessor.encode(rows), "product_id")
         scored = self.forest.transform(encoded.withColumn("features", self.preprocessor.vector()))
         probabilities = F.slice(vector_to_array("probability"), 1, len(self.labels.entries))
         return scored.select(*rows.columns, probabilities.alias("probabilities"))

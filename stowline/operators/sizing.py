@@ -51,13 +51,14 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a small input out to all cores before costly per-row work.
 
     A large input is read in enough partitions anyway, and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if _input_bytes(rows) < cores * _SMALL_BYTES_PER_CORE else rows
+    small = _input_bytes(rows) < cores * _SMALL_BYTES_PER_CORE
+    return rows.repartition(cores, *keys) if small else rows
 
 
 def task_count(*inputs: DataFrame) -> int:
