@@ -2,12 +2,13 @@
 
 A source's rate is its target over its size, both in words. Each of its documents is taken
 floor(rate) times, and once more if a draw seeded by its id falls below the rest of the rate.
+A few long documents can throw such draws far off, so each source uses the best of several seeds.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.llm.sampling import uniform_draw
@@ -25,17 +26,24 @@ class Recipe:
     ``weights`` maps sources to weights, with 0 for those left out, or is a sequence that repeats
     over the sources in code point order, null last. The sources share ``volume`` times the words
     of the corpus. None gets more than ``max_repeats`` times its own; the others share the excess.
+
+    Each source tries ``trials`` seeds, and keeps the one that comes nearest to its target. That
+    leaves a document's chance almost as it is, unless it is a large part of its source. With one
+    trial the draws are independent.
     """
 
     weights: Mapping[str | None, float] | Sequence[float] = (5, 2, 1)
     volume: float = 1.0
     max_repeats: int = 3
     seed: int = 0
+    trials: int = 64
 
     def __post_init__(self):
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
         if not weights or min(*weights, self.volume, self.max_repeats) < 0:
             raise ValueError("A recipe needs weights, and none of its figures may be negative")
+        if self.trials < 1:
+            raise ValueError("A recipe needs at least one trial")
 
 
 def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
@@ -48,14 +56,14 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     has rate 0. Long texts are counted whole. Repeated rows all count, and draw alike. A row with a
     null id draws by its text. Other columns are not read, and an empty table gives no rows.
     """
-    sizes = materialize(_describe(docs).drop("row"), "document-sizes")
-    taken = _with_copies(sizes, recipe)
+    sizes = _sizes(docs)
+    taken = _with_copies(sizes, _plan_sources(sizes, recipe), recipe)
     return taken.select("doc_id", "source", "size", "source_size", "target", "rate", "copies")
 
 
 def mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """Each row as often as ``plan_mix`` says, with all its columns, whatever their names."""
-    taken = _with_copies(_describe(docs), recipe)
+    taken = _with_copies(_describe(docs), _plan_sources(_sizes(docs), recipe), recipe)
     each_copy = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
     return taken.select("row", each_copy).select("row.*")
 
@@ -72,19 +80,40 @@ def _describe(docs: DataFrame) -> DataFrame:
     return _with_source_key(described)
 
 
+def _sizes(docs: DataFrame) -> DataFrame:
+    return materialize(_describe(docs).drop("row"), "document-sizes")
+
+
 def _with_source_key(rows: DataFrame) -> DataFrame:
     """Add a form of the source that can be joined on, and in which null sorts last."""
     return rows.withColumn("source_key", F.coalesce(F.concat(F.lit("0"), "source"), F.lit("1")))
 
 
-def _with_copies(described: DataFrame, recipe: Recipe) -> DataFrame:
-    totals = described.groupBy("source_key").agg(F.sum("size").alias("source_size"))
+def _plan_sources(sizes: DataFrame, recipe: Recipe) -> DataFrame:
+    """Each source's size, target and rate, and the ``trial`` that misses the target by least."""
+    totals = sizes.groupBy("source_key").agg(F.sum("size").alias("source_size"))
     weighted = materialize(_with_weights(materialize(totals, "sources"), recipe), "source-weights")
-    rates = broadcast_if_small(_with_rates(weighted, recipe))
+    rates = _with_rates(weighted, recipe)
+    each_trial = F.explode(F.sequence(F.lit(1), F.lit(recipe.trials)))
+    tried = _with_source(sizes, rates).withColumn("trial", each_trial)
+    miss = F.abs(F.sum(F.col("size") * _copies(recipe)) - F.max("target")).alias("miss")
+    misses = tried.groupBy("source_key", "trial").agg(miss)
+    best = misses.groupBy("source_key").agg(F.min(F.struct("miss", "trial")).trial.alias("trial"))
+    return materialize(rates.join(best, "source_key"), "source-plans")
+
+
+def _with_source(described: DataFrame, sources: DataFrame) -> DataFrame:
+    return join_skewed(described, broadcast_if_small(sources), "source_key")
+
+
+def _with_copies(described: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
+    return _with_source(described, sources).withColumn("copies", _copies(recipe))
+
+
+def _copies(recipe: Recipe) -> Column:
     whole = F.floor("rate")
-    lucky = uniform_draw(recipe.seed, "identity") < F.col("rate") - whole
-    copies = whole + lucky.cast("long")
-    return join_skewed(described, rates, "source_key").withColumn("copies", copies)
+    lucky = uniform_draw(recipe.seed, "trial", "identity") < F.col("rate") - whole
+    return whole + lucky.cast("long")
 
 
 def _with_weights(sources: DataFrame, recipe: Recipe) -> DataFrame:

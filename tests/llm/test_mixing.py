@@ -44,6 +44,20 @@ def test_documents_are_taken_their_rate_rounded_either_way_and_add_up_to_the_tar
     assert_rows(plan_mix(documents(spark, rows[::-1], SOURCED).repartition(3)), plan)
 
 
+def test_small_uneven_sources_come_near_their_targets_and_documents_keep_their_chance(spark):
+    rows = [(n, "w " * (1 + n // 100) ** 2, f"s{n % 100}") for n in range(3000)]
+    docs = documents(spark, rows, SOURCED)
+
+    def worst_miss_and_share_taken(trials: int) -> tuple[float, float]:
+        plan, taken = plan_mix(docs, Recipe([1], volume=0.3, trials=trials)).collect(), Counter()
+        for row in plan:
+            taken[row.source] += row.copies * row.size / row.target
+        return max(abs(x - 1) for x in taken.values()), sum(x.copies for x in plan) / len(plan)
+
+    (single, _), (best, share) = map(worst_miss_and_share_taken, (1, Recipe().trials))
+    assert best < 0.05 and single > 0.5 and share == pytest.approx(0.3, abs=0.02)
+
+
 def test_the_mix_holds_whole_rows_as_often_as_planned(spark):
     rows = [(n, prose(10, n), "abc"[n % 3]) for n in range(60)]
     rows += [(None, "no id", "a"), (60, None, "a"), (61, "", "empty"), (62, prose(50_000, 0), None)]
