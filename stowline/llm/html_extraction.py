@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowline.llm.arrays import prefer_small_batches
-from stowline.llm.html_tree import Block, Element, read_page
+from stowline.llm.html_tree import MENU_LINK_DENSITY, Block, Element, read_page
 from stowline.llm.words import whole_text
 
 _FULL_PARAGRAPH_CHARS = 25
 _CLAIM_FACTOR = 3
 _SIBLING_SHARE = 0.2
 _SIBLING_POINTS = 10
-_MENU_LINK_DENSITY = 0.5
+_TWIN_BODY_SHARE = 0.75
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -51,13 +51,9 @@ def main_blocks(html: str) -> list[str]:
     if not blocks:
         return []
     _award_points(elements, blocks)
-    top = max(elements, key=_score)
-    best, enough = _enclosing_article(top), max(_SIBLING_POINTS, _SIBLING_SHARE * top.points)
-    siblings = (element for element in elements if element.parent is best.parent)
-    kept = {best, *(sibling for sibling in siblings if _continues(best, sibling, enough))}
+    kept = _kept_containers(elements, max(elements, key=_score))
     for element in elements:
-        is_menu = not element.is_prose and element.link_density > _MENU_LINK_DENSITY
-        if element.parent in kept and not is_menu:
+        if element.parent in kept and not element.is_menu:
             kept.add(element)
     return [block.text for block in blocks if block.element in kept]
 
@@ -65,6 +61,7 @@ def main_blocks(html: str) -> list[str]:
 def _award_points(elements: list[Element], blocks: list[Block]) -> None:
     for element, text, link_chars in blocks:
         element.chars += len(text)
+        element.body_chars += len(text)
         element.link_chars += link_chars
         commas = sum(map(text.count, ",，、"))
         points = min(len(text) / _FULL_PARAGRAPH_CHARS, 1) + min(len(text) // 100, 3) + commas
@@ -73,37 +70,57 @@ def _award_points(elements: list[Element], blocks: list[Block]) -> None:
         container.has_title |= element.tag == "h1"
     passed_up = defaultdict(list)
     for element in reversed(elements):
-        # Half is passed on, and less if it is scattered over many parts, as replies are.
         parts = passed_up.pop(element, [])
-        element.points = element.own_points + sum(parts) / math.sqrt(2 * max(len(parts), 2))
+        element.points = element.own_points + sum(parts) * _share_passed_to(element, len(parts))
         if element.parent:
             element.parent.chars += element.chars
             element.parent.link_chars += element.link_chars
+        if element.parent and not element.is_menu:
+            element.parent.body_chars += element.body_chars
             passed_up[element.parent] += [element.points] if element.points else []
 
 
+def _share_passed_to(container: Element, parts: int) -> float:
+    """A mere wrapper gets all points. Others get half, or less of many parts, as replies are."""
+    if parts == 1 and (container.has_title or not container.own_points):
+        return 1.0
+    return 1 / math.sqrt(2 * max(parts, 2))
+
+
 def _score(element: Element) -> float:
     claims = element.claims_content + element.has_title
     return element.points * _CLAIM_FACTOR**claims * (1 - element.link_density)
 
 
+def _kept_containers(elements: list[Element], top: Element) -> set[Element]:
+    """The best container and its like siblings, or their parent's if they are all that it holds."""
+    children = defaultdict(list)
+    for element in elements:
+        children[element.parent].append(element)
+    best, enough = _enclosing_article(top), max(_SIBLING_POINTS, _SIBLING_SHARE * top.points)
+    while True:
+        kept = {x for x in children[best.parent] if x is best or _continues(best, x, enough)}
+        is_all = best.parent and sum(x.body_chars for x in kept) >= best.parent.body_chars
+        if best.tag in ("article", "main") or not is_all or best.parent.is_menu:
+            return kept
+        best = best.parent
+
+
 def _enclosing_article(best: Element) -> Element:
-    """The ``article`` that a container is part of, or else its outermost mere wrapper."""
+    """The ``article`` that a container is part of, or else the container itself."""
     ancestor = best
     while ancestor and ancestor.tag != "article":
         ancestor = ancestor.parent
-    if ancestor:
-        return ancestor
-    while best.parent and best.tag != "main" and best.parent.chars == best.chars:
-        best = best.parent
-    return best
+    return ancestor or best
 
 
 def _continues(best: Element, sibling: Element, enough: float) -> bool:
-    if not sibling.chars or sibling.link_density > _MENU_LINK_DENSITY:
+    if not sibling.chars or sibling.link_density > MENU_LINK_DENSITY:
         return False
-    if (sibling.tag, sibling.names) == (best.tag, best.names) and (best.names or best.is_section):
-        return True
+    is_twin = (sibling.tag, sibling.classes) == (best.tag, best.classes)
+    if is_twin and (best.classes or best.is_section):
+        # The columns of a grid are twins too, but a side column has its lists of links.
+        return sibling.body_chars > _TWIN_BODY_SHARE * sibling.chars
     if best.tag in ("article", "main"):
         return False
     if sibling.is_prose or sibling.is_listing or sibling.has_title:

@@ -13,6 +13,8 @@ def _names(listed: str) -> frozenset[str]:
     return frozenset(listed.split())
 
 
+MENU_LINK_DENSITY = 0.5
+
 # Kinds of HTML elements.
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
 _INLINE = _names(
@@ -67,13 +69,18 @@ _NAME_WORD = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+|([A-Z]?[a-z]+|[A
 
 @dataclass(eq=False)
 class Element:
-    """A block element. ``names`` are the words in its class, id and role."""
+    """A block element. ``names`` are the words in its ``classes``, id and role.
+
+    ``body_chars`` are those of its ``chars`` that are not in menus.
+    """
 
     tag: str
     parent: Element | None
     names: frozenset[str] = frozenset()
+    classes: frozenset[str] = frozenset()
     chars: int = 0
     link_chars: int = 0
+    body_chars: int = 0
     has_title: bool = False
     own_points: float = 0.0
     points: float = 0.0
@@ -86,6 +93,10 @@ class Element:
     def is_prose(self) -> bool:
         return self.tag in _PROSE
 
+    @property
+    def is_menu(self) -> bool:
+        return not self.is_prose and self.link_density > MENU_LINK_DENSITY
+
     @property
     def is_listing(self) -> bool:
         return self.tag in _LISTINGS
@@ -188,10 +199,10 @@ class _Page:
         for ended in (*(() if inline else ("p",)), *_ENDS.get(tag, ())):
             if ended in (self._stack[-1].tag, self._stack[-1].element.tag):
                 self.close(ended)
-        names, hidden = _read_attributes(rest)
+        names, classes, hidden = _read_attributes(rest)
         _, element, linked, muted = self._stack[-1]
         if not inline:
-            self.elements.append(element := Element(tag, element, names))
+            self.elements.append(element := Element(tag, element, names, classes))
         muted = muted or hidden or tag in _FURNITURE or bool(inline and names & _FURNITURE_NAMES)
         self._stack.append(_Open(tag, element, linked or tag == "a" and "href" in rest, muted))
         self._depths[tag] += 1
@@ -204,15 +215,16 @@ class _Page:
             self._depths[self._stack.pop().tag] -= 1
 
 
-def _read_attributes(rest: str) -> tuple[frozenset[str], bool]:
-    """The words that name an element, and whether it is hidden."""
+def _read_attributes(rest: str) -> tuple[frozenset[str], frozenset[str], bool]:
+    """The words that name an element, its classes, and whether it is hidden."""
     if not rest:
-        return frozenset(), False
+        return frozenset(), frozenset(), False
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(rest)}
     naming = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     hidden = "hidden" in values or values.get("aria-hidden") == "true"
     names = frozenset(word.lower() for word in _NAME_WORD.findall(naming) if word)
-    return names, hidden or bool(_INVISIBLE.search(values.get("style", "")))
+    classes = frozenset(values.get("class", "").split())
+    return names, classes, hidden or bool(_INVISIBLE.search(values.get("style", "")))
 
 
 def _decode(text: str) -> str:

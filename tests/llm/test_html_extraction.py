@@ -8,13 +8,15 @@ from hypothesis import strategies as st
 from stowline.llm.html_extraction import extract_main_text, main_blocks
 from stowline.llm.queries import page_texts
 from tests.llm.corpus import documents, prose
+from tests.llm.layouts import STYLES, random_page
 from tests.support import assert_rows, read_table
 
 PAGES = "page_id long, url string, html string"
 A, B, C, NOISE = (f"{prose(20, n)}, {prose(20, -n)}." for n in range(1, 5))
 STORY = f"<p>{A}</p><p>{B}</p><p>{C}</p>"
 FRAGMENTS = "< > / = ' <p> </p> <a> <td> <article> </div> <div> & x ,".split()
-LINKS = "<ul>" + f"<li><a href='/'>{NOISE}</a>" * 6 + "</ul>"
+LINK = f"<a href='/'>{NOISE}</a>"
+LINKS = "<ul>" + f"<li>{LINK}" * 6 + "</ul>"
 
 
 @pytest.mark.parametrize(
@@ -32,6 +34,9 @@ LINKS = "<ul>" + f"<li><a href='/'>{NOISE}</a>" * 6 + "</ul>"
         f"<main>{STORY}<div><h3>3 Comments</h3><div><p>{NOISE}</div></div></main>",
         f"<div><h1>{A}</h1><p>{B}</div><div class=entry-body><p>{C}</div><div><p>{NOISE}</div>",
         f"<div class=header>{NOISE}</div><div><p>{A}<h2 class=section-header>{B}</h2><p>{C}</div>",
+        f"<div class=col-8>{STORY}</div><div class=col-4><p>{NOISE}</div>",
+        f"<div class=col><div>{STORY}</div></div><div class=col><p>{NOISE * 2}<ul><li>{LINK}</div>",
+        f"<div><h1>{A}</h1><div><div><p>{B}<p>{C}</div><div>{LINK}</div></div></div><div>{NOISE}",
         f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>Imprint</table>",
         f"<form><div class='page has-sidebar'><main>{STORY}</main><div class=sidebar>{NOISE}</div>",
         f"<div><p>{A}<span hidden>x</span><p style='display: none'>{NOISE}<p>{B}<ul><li>{C}</ul>",
@@ -44,6 +49,12 @@ def test_the_story_is_found_in_many_layouts(page):
     assert main_blocks(page) == [A, B, C]
 
 
+@pytest.mark.parametrize("style", STYLES)
+def test_nearly_all_generated_pages_give_exactly_their_article(style):
+    pages = [random_page(style, seed) for seed in range(1000, 1500)]
+    assert sum(main_blocks(page.html) == page.blocks for page in pages) >= 0.98 * len(pages)
+
+
 def test_text_is_decoded_once_and_only_blocks_and_breaks_part_words():
     paragraph = " a<b>b</b>\n c<br>&amp;lt; 1 < 2 <a href=x>&#x41;</a>"
     page = f"<article><H1>T&iacute;tle</H1><p>{paragraph}<p>Hi"
