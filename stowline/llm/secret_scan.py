@@ -3,7 +3,8 @@
 Every long token is put to the tests of ``randomness``. Words, paths and identifiers fail them, and
 keys pass. Among millions of keys some fail by chance, so the Benjamini-Hochberg procedure decides,
 over the whole corpus, which failures to believe. It is run for each band of lengths apart, as the
-tests see less in a short token. The tokens that it does not clear are reported.
+tests see less in a short token. The tokens that it does not clear are reported. A key may be just one
+part of a path or follow a plain prefix, so the long parts between separators are tested too.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,6 +26,7 @@ PATTERNS = {
 _LEAST_ASSIGNED_CHARS = 8
 _LEAST_TOKEN_CHARS = 20
 _TOKEN = rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{_LEAST_TOKEN_CHARS},}}"
+_TOKEN_PART = rf"[A-Za-z0-9]{{{_LEAST_TOKEN_CHARS},}}"
 _P_VALUE_STEPS = 1000
 
 
@@ -32,8 +34,9 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
     """One row per input row: ``doc_id``, and its ``spans`` of ``kind``, ``start`` and ``end``.
 
     The kinds are those of ``PATTERNS``, whose spans may overlap each other, and ``random`` for a
-    random token that no such span covers. Spans are ordered by start, then by kind in that order.
-    Places are in code points, the end exclusive. ``pattern_spans`` leaves the random ones out.
+    random token, or random part of another token, that no such span covers. Spans are ordered by
+    start, then by kind in that order. Places are in code points, the end exclusive.
+    ``pattern_spans`` leaves the random ones out.
 
     Of the tokens of 20 to 39 characters that are cleared as not random, ``false_discovery_rate``
     may be expected to be random after all. The rate is halved each time the length doubles.
@@ -49,10 +52,7 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
     findings = docs.select("doc_id", known.alias("known"), _tested_tokens(text).alias("tokens"))
     findings = materialize(findings, "secret-findings")
     cutoffs = F.lit(_cutoffs(findings, false_discovery_rate))
-    random = F.transform(
-        F.filter("tokens", lambda token: token.p_value > cutoffs[token.band]),
-        lambda token: _span(RANDOM_KIND, token),
-    )
+    random = F.flatten(F.transform("tokens", lambda tests: _random_spans(tests, cutoffs)))
     found = findings.select("doc_id", _merge(F.concat("known", random)).alias("spans"))
     return found.withColumn("pattern_spans", F.filter("spans", lambda x: x.kind != RANDOM_KIND))
 
@@ -72,7 +72,7 @@ def _known_spans(text: Column, kind: str) -> Column:
 
 
 def _tested_tokens(text: Column) -> Column:
-    """The tokens that have an encoding, each with its band of lengths and its p-value."""
+    """Per token, the band of lengths and p-value of it and its parts, if they have an encoding."""
 
     def tested(match: Column) -> Column:
         def p_value(encoding: Column) -> Column:
@@ -88,8 +88,31 @@ def _tested_tokens(text: Column) -> Column:
             let(randomness.infer_encoding(match.value), p_value).alias("p_value"),
         )
 
-    tokens = F.transform(find_matches(text, _TOKEN), tested)
-    return F.filter(tokens, lambda token: token.p_value.isNotNull())
+    def all_tests(token: Column) -> Column:
+        return F.filter(F.transform(_with_parts(token), tested), lambda x: x.p_value.isNotNull())
+
+    return F.filter(F.transform(find_matches(text, _TOKEN), all_tests), lambda x: F.size(x) > 0)
+
+
+def _with_parts(token: Column) -> Column:
+    """A match, followed by its long parts with their places in the whole text."""
+
+    def placed(part: Column) -> Column:
+        places = ((token.start + part[name]).alias(name) for name in ("start", "end"))
+        return F.struct(*places, part.value.alias("value"))
+
+    parts = F.filter(find_matches(token.value, _TOKEN_PART), lambda x: x.value != token.value)
+    return F.concat(F.array(token), F.transform(parts, placed))
+
+
+def _random_spans(tests: Column, cutoffs: Column) -> Column:
+    """The span of a token that is not cleared, or else those of its parts that are not."""
+
+    def outermost(spans: Column) -> Column:
+        return F.filter(spans, lambda span, n: (n == 0) | (span.end > spans[0].end))
+
+    random = F.filter(tests, lambda test: test.p_value > cutoffs[test.band])
+    return let(F.transform(random, lambda test: _span(RANDOM_KIND, test)), outermost)
 
 
 def _cutoffs(findings: DataFrame, rate: float) -> list[float]:
@@ -100,7 +123,8 @@ def _cutoffs(findings: DataFrame, rate: float) -> list[float]:
     """
     level = rate / F.pow(2, "band") / _P_VALUE_STEPS
     step = F.least(F.floor(F.col("p_value") / level) + 1, F.lit(_P_VALUE_STEPS + 1))
-    hypotheses = findings.select(F.inline("tokens")).select("identity", "band", "p_value")
+    tests = findings.select(F.inline(F.flatten("tokens")))
+    hypotheses = tests.select("identity", "band", "p_value")
     histogram = hypotheses.distinct().groupBy("band", step.alias("step")).count()
     band = Window.partitionBy("band")
     share_under = F.sum("count").over(band.orderBy("step")) / F.sum("count").over(band)
