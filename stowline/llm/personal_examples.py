@@ -27,6 +27,8 @@ _CHOICES = {
     "abroad": "+1 (###) ###-{last4}|+## ## #### {last4}|+##-###-###-{last4}|+#######{last4}",
     "account": "############{last4}|####-####-####-{last4}|****{last4}|xxxx-xxxx-xxxx-{last4}",
     "host": "1##.##.#.1##|##.1##.1##.##|1##.1##.##.#",
+    "noun": "name|name.|name,|name)|(name)",
+    "code": "{given}.{site}|{given}_{site}|{Given}.{site}()|{site}_{given}_{Family}|e.g.|{site}.py",
     "figure": "19##|20##-0#-1#|##.##|#,###|##%|#.#.#|##:##|#|##|###|#####|v#.#|A#|##/##/20##",
 }
 # A scene labels a mention as [kind text]. Each ~ stands for some words of the corpus.
@@ -36,6 +38,7 @@ _SCENES = (
     "~ [name {Given} {Family}] ~ {title} [name {Given} {Family}]. ~",
     "~ {title} [name {Given} {Family}], ~",
     "~ {title} [name {Family}] ~",
+    "~ Name: [name {Given} {Family}] ~ [name {Family}] ~",
     "~ [name {Given} {Family}] ~ [email {given}.{family}@{site}.com] ~",
     "~ [email {given}_{family}@{site}.org] ~ [name {Given} {Family}] ~",
     "~ [email {given}.{family}@{site}.net] ~ [email {given}.{family}] ~",
@@ -54,12 +57,16 @@ _SCENES = (
     "~ {Given} {Family} ~ {Family} ~ {figure} ~",
     "~ {Given} {Family}, ~ {Given} {Family} ~ {Family} ~",
     "~ {Site} {Given} {Family} {Family} {Site} {Site} {Given} {Family} ~",
+    "~ " + 20 * "{Given} " + "~",
     "~ {line} ~ {given}.{family} ~ {figure}. ~",
     "~ {account} ~ {given}{last2} ~ {site}.com ~",
     "~ {line} ~ {line} ~ {given}{last2} ~ {given}{last2} ~",
     "~ {account} ~ {account} ~ {given}.{family} ~ {Family} ~",
     "~ {item} {line} ~ {call} {figure} ~ {pay} {figure} ~ {title} {site} ~",
     "~ {item} {account} ~ {call} {Given} ~ {pay} {Family} ~",
+    "~ {noun} {Given} ~ {noun} {Given} ~ {Given} ~ {noun} {Site}{Family} ~ {Site}{Family} ~",
+    "~ {noun} {site} {Given} ~ {title} {site} {given} {Given} ~ {title} {site}. {Given} ~",
+    "~ {call} {code} ~ {pay} {code} ~ {noun} {code} ~ {title} {site} {code} ~ {code} ~",
 )
 _PART = re.compile(r"\[(\w+) ([^]]+)]|(~)|[^[~]+")
 

@@ -30,12 +30,18 @@ Vocabularies = Mapping[str, Mapping[str, int]]
 
 _PUNCTUATION = string.punctuation.replace("+", "").replace("*", "") + "«»‘’“”„¿¡…"
 # What is observed of a token: an attribute of the word so many places after it.
-_TEMPLATES = {"cue": (-3, -2, -1), "word": (-1, 0, 1), "shape": (-1, 0, 1), "ending": (-1, 0)}
+_TEMPLATES = {
+    "cue": (-3, -2, -1),
+    "word": (-1, 0, 1),
+    "shape": (-1, 0, 1),
+    "form": (0,),
+    "ending": (-1, 0),
+}
 _SHAPE_RULES = ((r"\p{Ll}+", "a"), (r"\p{Lu}{2,}", "AA"), (r"\p{Lu}", "A"), (r"[0-9]", "0"))
 _TOKEN = r"^\p{Lu}|[0-9@]|\pL[._]\pL"
 _TWO_NAMES = r"^(?P<given>\pL{2,})[._](?P<family>\pL{2,})[0-9]*(?:@|$)"
 _LEAST_SIGHTINGS = 5
-_CUE_SHARE = 0.25
+_CUE_SHARE = 0.1
 
 
 class Tokens:
@@ -59,6 +65,7 @@ class Tokens:
         self._values = {
             "word": pc.utf8_lower(cores),
             "shape": shapes.fill_null(""),
+            "form": _form(shapes),
             "ending": pc.if_else(pc.utf8_is_alnum(last), "", last),
         }
         self._bounds: dict[int, np.ndarray] = {}
@@ -170,6 +177,13 @@ def feature_offsets(vocabularies: Vocabularies) -> np.ndarray:
     return offsets_of([len(LABELS), 2, 4, *sizes])
 
 
+def _form(shapes: pa.Array) -> pa.Array:
+    """A coarse shape, which still tells something of a token whose own was never seen."""
+    is_word = pc.match_substring_regex(shapes, r"^[Aa'’-]+$")
+    lettered = pc.if_else(is_word, "word", "code")
+    return pc.if_else(pc.match_substring(shapes, "0"), "number", lettered).fill_null("")
+
+
 def _likeness_keys(cores: pa.Array) -> list[pa.Array]:
     """Up to two keys for each token. Tokens that share one are alike."""
     names = pc.extract_regex(cores, _TWO_NAMES)

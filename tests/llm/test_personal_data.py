@@ -86,6 +86,7 @@ def test_beliefs_are_close_to_enumeration_on_a_chain_and_with_loops(edges, toler
     ("evidence", "kind", "mention"),
     [
         ("ask Dr. Quennell about", "name", "Quennell"),
+        ("it says Name: Orla Quennell and", "name", "Quennell"),
         ("write to orla.quennell@example.org or", "name", "Orla Quennell"),
         ("ring +1 (202) 555-0147 or", "phone", "555-0147"),
         ("paid by 4111111111111111 and", "card", "****1111"),
@@ -97,6 +98,20 @@ def test_a_mention_needs_evidence_elsewhere_in_its_own_text(tagger, evidence, ki
     assert tag(Tokens(pa.array([evidence, f"{FAR} {mention} {FAR}"])), tagger)[1] == []
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "def find(self, name) Called when the look-up fails, and then Called again",
+        "if there is no such name, KeyError is raised, and that KeyError has to be caught",
+        "it is bound to the name. See the next part, or else See the index",
+        "you can call str.format with a wild card e.g. a star, as str.format allows",
+        "buy " + 500 * "Cheap " + "today",
+    ],
+)
+def test_technical_prose_and_runs_of_capitals_are_left_alone(tagger, text):
+    assert mentions(tagger, text) == []
+
+
 def test_held_out_scenes_are_tagged_accurately(tagger):
     examples = stage_examples([sentences(n) for n in range(200, 300)], 520, seed=1)
     tagged = tag(Tokens(pa.array([example.text for example in examples])), tagger)
