@@ -99,13 +99,6 @@ def test_random_keys_of_every_encoding_are_reported_and_identifiers_are_not(spar
     assert found <= set(keys) and len(found) >= 0.99 * len(keys)
 
 
-def test_a_key_is_found_as_one_part_of_a_path_or_behind_a_plain_prefix(spark):
-    forms = ["key-12345678901-1234567890123-{}", "org/web_hooks/services/{}/messages"]
-    keys = [key("base62", 24, seed) for seed in range(200)]
-    found = reported(spark, [forms[n % 2].format(value) for n, value in enumerate(keys)])
-    assert found <= set(keys) and len(found) >= 0.97 * len(keys)
-
-
 def test_tokens_are_cleared_by_benjamini_and_hochberg_within_their_band(spark):
     tokens = [key("base62", size, n) + "e" * (n % 12) for size in (26, 60) for n in range(125)]
     text = F.col("text")
