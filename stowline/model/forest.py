@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +19,7 @@ from stowline.model.preprocessor import (
     Feature,
     Preprocessor,
 )
+from stowline.model.voting import Voters
 from stowline.operators.sizing import spread
 
 # The bootstrap is seeded per partition, so their number follows the data and never the cluster.
@@ -79,9 +80,8 @@ class PlacementModel:
         if self.forest is None:
             return rows.withColumn("probabilities", F.lit(None).cast("array<double>"))
         encoded = spread(self.preprocessor.encode(rows), "product_id")
-        scored = self.forest.transform(encoded.withColumn("features", self.preprocessor.vector()))
-        probabilities = F.slice(vector_to_array("probability"), 1, len(self.labels.entries))
-        return scored.select(*rows.columns, probabilities.alias("probabilities"))
+        probabilities = F.slice(self._voters.probabilities(), 1, len(self.labels.entries))
+        return encoded.select(*rows.columns, probabilities.alias("probabilities"))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the most probable class, ``predicted_warehouse_id``, and its ``probability``."""
@@ -105,6 +105,10 @@ class PlacementModel:
         weighed = zip(self.preprocessor.features, shares, strict=True)
         return sorted(weighed, key=lambda pair: -pair[1])
 
+    @cached_property
+    def _voters(self) -> Voters:
+        return Voters.of(self.forest.nodes())
+
 
 def most_probable() -> Column:
     """The label index of the highest of a row's ``probabilities``; the lowest on ties."""

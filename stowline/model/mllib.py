@@ -6,7 +6,13 @@ takes some hundred calls to the JVM per tree. As a plain property, it is left al
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+from itertools import batched
+from typing import NamedTuple
+
 from py4j.java_gateway import JavaObject
+from pyspark import SparkContext
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     RandomForestClassificationModel,
@@ -14,6 +20,18 @@ from pyspark.ml.classification import (
 )
 from pyspark.sql import SparkSession
 
+_NODE_DATA = "org.apache.spark.ml.tree.DecisionTreeModelReadWrite$NodeData$"
+_TREES_PER_CALL = 10
+
+
+class Node(NamedTuple):
+    """Rows go ``left`` if the feature of ``split`` is at most its threshold. A leaf has none."""
+
+    split: tuple[int, float] | None
+    left: int
+    right: int
+    class_counts: list[float]
+
 
 class Forest(RandomForestClassificationModel):
     @property
@@ -26,7 +44,24 @@ class Forest(RandomForestClassificationModel):
         forest._transfer_params_from_java()
         return forest
 
+    def nodes(self) -> Iterator[list[Node]]:
+        """Each tree's nodes by id, the root first. Whole trees leave the JVM in one call."""
+        jvm = SparkContext._jvm
+        lister = getattr(getattr(jvm, _NODE_DATA), "MODULE$")
+        as_list = jvm.scala.jdk.javaapi.CollectionConverters.asJava
+        writer = jvm.com.google.gson.Gson()
+        for trees in batched(self._java_obj.trees(), _TREES_PER_CALL):
+            listed = [as_list(lister.build(tree.rootNode(), 0)._1()) for tree in trees]
+            for nodes in json.loads(writer.toJson(listed)):
+                yield [_node(fields) for fields in nodes]
+
 
 class ForestClassifier(RandomForestClassifier):
     def _create_model(self, java_model: JavaObject) -> Forest:
         return Forest(java_model)
+
+
+def _node(fields: dict) -> Node:
+    left, right, split = fields["leftChild"], fields["rightChild"], fields["split"]
+    rule = None if left < 0 else (split["featureIndex"], split["leftCategoriesOrThreshold"][0])
+    return Node(rule, left, right, fields["impurityStats"])
