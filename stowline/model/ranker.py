@@ -23,7 +23,7 @@ from stowline.model.store import latest_version
 from stowline.operators import pairs, placement
 from stowline.operators.concurrency import side_by_side
 from stowline.operators.joins import join_skewed
-from stowline.operators.sizing import collect_at_most, local_frame
+from stowline.operators.sizing import broadcast_if_small, collect_at_most, local_frame, task_count
 from stowline.sources.commits import CommitLog
 from stowline.sources.files import read_parquet
 from stowline.sources.schemas import DOUBLE, LONG, PAIR, TEXT, schema_of
@@ -61,16 +61,17 @@ class ChoiceRanker:
         chosen = past.groupBy(*PAIR, "received_on").count()
         per_warehouse = F.map_from_entries(F.collect_list(F.struct("warehouse_id", "count")))
         days = chosen.groupBy(*_DAY).agg(per_warehouse.alias("chosen"))
-        # One row per product, day and accepting warehouse, however many receipts the day had.
-        options = days.join(_candidates(tables, past), "product_id")
-        options = options.withColumn("chosen", or_zero(F.col("chosen")[F.col("warehouse_id")]))
-        options = materialize(options.withColumn("product_choices", _earlier(PAIR)), "options")
-        examples = options.where("chosen > 0")
+        candidates = materialize(_candidates(tables, past), "candidates")
+        options = _options(materialize(days, "days"), candidates)
+        choices = materialize(options.select(*_DAY, *_BY_CATEGORY, "chosen"), "choices")
+        examples = choices.where("chosen > 0")
         if examples.isEmpty():
             raise NoExamplesError(f"There are no placements before {cut_off} to learn from")
 
-        daily = options.groupBy(*_BY_CATEGORY, "received_on").agg(F.sum("chosen").alias("chosen"))
+        daily = choices.groupBy(*_BY_CATEGORY, "received_on").agg(F.sum("chosen").alias("chosen"))
         daily = daily.withColumn("category_choices", _earlier(_BY_CATEGORY)).drop("chosen")
+        daily = broadcast_if_small(materialize(daily, "daily-choices"))
+        options = options.withColumn("product_choices", _earlier(PAIR))
         return cls(
             _fit_weights(join_skewed(options, daily, [*_BY_CATEGORY, "received_on"])),
             examples.groupBy(*PAIR).agg(F.sum("chosen").alias("product_choices")),
@@ -109,6 +110,18 @@ def _candidates(tables: Tables, receipts: DataFrame) -> DataFrame:
     return found.withColumn("category", category_key(F.col("category")))
 
 
+def _options(days: DataFrame, candidates: DataFrame) -> DataFrame:
+    """One row per product, day and accepting warehouse, however many receipts the day had.
+
+    They far outnumber both inputs. Made in partitions by product, they can be ordered by pair and
+    gathered by day where they are.
+    """
+    tasks = task_count(days, candidates)
+    days, candidates = (rows.repartition(tasks, "product_id") for rows in (days, candidates))
+    chosen = or_zero(F.col("chosen")[F.col("warehouse_id")])
+    return days.join(candidates, "product_id").withColumn("chosen", chosen)
+
+
 def _earlier(group: list[str]) -> Column:
     """How often a group was chosen on the days before a row's. It has one row per day."""
     days = Window.partitionBy(*group).orderBy("received_on")

@@ -67,3 +67,26 @@ def test_nothing_is_saved_without_examples(odd, tmp_path):
     with pytest.raises(NoExamplesError):
         train_and_rank(undated, str(tmp_path), CUT_OFF)
     assert not any(tmp_path.iterdir())
+
+
+def test_fitting_does_not_shuffle_every_option_of_every_day(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    products, days, warehouses = 100, 50, 30
+    data_dir = write_tables(
+        tmp_path,
+        products=[(number, None, "Ropa") for number in range(products)],
+        warehouses=[(number, "Ropa") for number in range(warehouses)],
+        receipts=[
+            (n, n % products, 1, CUT_OFF - timedelta(1 + n // products), n % warehouses)
+            for n in range(products * days)
+        ],
+    )
+    context = spark.sparkContext._jsc.sc()
+
+    def bytes_so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = bytes_so_far()
+    ChoiceRanker.fit(Tables.parquet(spark, data_dir), CUT_OFF)
+    assert bytes_so_far() - before < 8 * products * days * warehouses
