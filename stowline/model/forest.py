@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.model.dataset import Dataset
+from stowline.model.features import NUMERIC_FEATURES, TEXT_FEATURES
+from stowline.model.growing import grow
+from stowline.model.histograms import Grid
 from stowline.model.labels import SEED, TRAIN, Labels
 from stowline.model.mllib import Forest, ForestClassifier
 from stowline.model.preprocessor import (
@@ -26,6 +31,8 @@ from stowline.operators.sizing import spread
 _ROWS_PER_PARTITION = 250_000
 _MIN_PARTITIONS = 8
 
+_INPUTS = [*NUMERIC_FEATURES, *TEXT_FEATURES]
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -56,24 +63,30 @@ class PlacementModel:
     @classmethod
     def fit(cls, data: Dataset, settings: ForestSettings = DEFAULT_SETTINGS) -> PlacementModel:
         """Fit on the train rows, with balanced classes. Equal input gives an equal forest."""
+        return cls.fit_depths(data, [settings.max_depth], settings)[0]
+
+    @classmethod
+    def fit_depths(
+        cls, data: Dataset, depths: Sequence[int], settings: ForestSettings = DEFAULT_SETTINGS
+    ) -> list[PlacementModel]:
+        """What ``fit`` gives for each ``max_depth``. Work that the forests share is done once."""
         if data.labels.train_rows == 0:
-            return cls(None, data.preprocessor, data.labels)
-        classifier = ForestClassifier(
-            numTrees=settings.trees,
-            maxDepth=settings.max_depth,
-            seed=settings.seed,
-            featureSubsetStrategy="sqrt",
-            weightCol="weight",
-            cacheNodeIds=True,
-            rawPredictionCol="",
-            predictionCol="",
-        )
-        # MLlib evaluates its input several times before it caches a binned copy of its own.
+            return [cls(None, data.preprocessor, data.labels) for _ in depths]
+        classifier, weights = _classifier(settings), _class_weights(data.labels)
+        # The rows are read several times before they are binned.
         arranged = _arranged(data).persist()
         try:
-            return cls(classifier.fit(_examples(arranged, data)), data.preprocessor, data.labels)
+            thresholds = classifier.split_thresholds(_examples(arranged, data), len(weights))
+            columns = [_INPUTS.index(feature.source) for feature in data.preprocessor.features]
+            grid = Grid(list(map(np.array, thresholds)), np.array(columns), weights)
+            grown = grow(classifier, arranged, grid, depths)
         finally:
             arranged.unpersist()
+        forests = (
+            classifier.setMaxDepth(depth).model_of(nodes, data.preprocessor.width, len(weights))
+            for depth, nodes in zip(depths, grown, strict=True)
+        )
+        return [cls(forest, data.preprocessor, data.labels) for forest in forests]
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
         """Add the array ``probabilities`` to feature rows, one for each label index."""
@@ -115,6 +128,30 @@ def most_probable() -> Column:
     return F.array_position("probabilities", F.array_max("probabilities")) - 1
 
 
+def _classifier(settings: ForestSettings) -> ForestClassifier:
+    return ForestClassifier(
+        numTrees=settings.trees,
+        maxDepth=settings.max_depth,
+        seed=settings.seed,
+        featureSubsetStrategy="sqrt",
+        weightCol="weight",
+        rawPredictionCol="",
+        predictionCol="",
+    )
+
+
+def _weight_grid(labels: Labels) -> float:
+    """Weights on this binary grid add up exactly, in whatever order the tasks happen to finish."""
+    return 2.0 ** (48 - labels.train_rows.bit_length())
+
+
+def _class_weights(labels: Labels) -> np.ndarray:
+    """The weight of a row by its label index. MLlib's models have at least two classes."""
+    weights = np.zeros(max(len(labels.entries), 2))
+    weights[: len(labels.entries)] = [label.weight or 0.0 for label in labels.entries]
+    return np.rint(weights * _weight_grid(labels)) / _weight_grid(labels)
+
+
 def _arranged(data: Dataset) -> DataFrame:
     """The encoded train rows, in partitions and an order that depend on their content alone."""
     partitions = max(_MIN_PARTITIONS, math.ceil(data.labels.train_rows / _ROWS_PER_PARTITION))
@@ -129,8 +166,7 @@ def _arranged(data: Dataset) -> DataFrame:
 
 def _examples(arranged: DataFrame, data: Dataset) -> DataFrame:
     """The rows as MLlib takes them: ``label``, ``weight`` and ``features``."""
-    # Weights on this binary grid add up exactly, in whatever order the tasks happen to finish.
-    grid = 2.0 ** (48 - data.labels.train_rows.bit_length())
+    grid = _weight_grid(data.labels)
     # With the sizes declared, MLlib does not scan for them, and accepts over 100 classes.
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(data.labels.entries), 2)}}
     width = {"ml_attr": {"num_attrs": data.preprocessor.width}}

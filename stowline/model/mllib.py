@@ -1,4 +1,4 @@
-"""MLlib's random forest, without a needless cost.
+"""MLlib's random forest model, and the thresholds and bootstrap that its trees are grown from.
 
 Whenever PySpark lists a forest's parameters it also evaluates the cached ``trees`` attribute, which
 takes some hundred calls to the JVM per tree. As a plain property, it is left alone.
@@ -7,20 +7,27 @@ takes some hundred calls to the JVM per tree. As a plain property, it is left al
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import batched
 from typing import NamedTuple
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark import SparkContext
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-_NODE_DATA = "org.apache.spark.ml.tree.DecisionTreeModelReadWrite$NodeData$"
+from stowline.operators.concurrency import side_by_side
+from stowline.operators.sizing import local_frame
+from stowline.sources.scratch import scratch_folder, scratch_scope
+
+_NODE_DATA = "ml.tree.DecisionTreeModelReadWrite$NodeData"
+_ENCODERS = "sql.catalyst.encoders.AgnosticEncoders"
+_FOREST_ONLY = ["numTrees", "featureSubsetStrategy", "bootstrap", "subsamplingRate"]
 _TREES_PER_CALL = 10
 
 
@@ -47,7 +54,7 @@ class Forest(RandomForestClassificationModel):
     def nodes(self) -> Iterator[list[Node]]:
         """Each tree's nodes by id, the root first. Whole trees leave the JVM in one call."""
         jvm = SparkContext._jvm
-        lister = getattr(getattr(jvm, _NODE_DATA), "MODULE$")
+        lister = _spark_object(_NODE_DATA)
         as_list = jvm.scala.jdk.javaapi.CollectionConverters.asJava
         writer = jvm.com.google.gson.Gson()
         for trees in batched(self._java_obj.trees(), _TREES_PER_CALL):
@@ -60,6 +67,94 @@ class ForestClassifier(RandomForestClassifier):
     def _create_model(self, java_model: JavaObject) -> Forest:
         return Forest(java_model)
 
+    def split_thresholds(self, examples: DataFrame, classes: int) -> list[list[float]]:
+        """For each feature, the ascending thresholds that a tree may split it at."""
+        jvm, estimator = SparkContext._jvm, self._to_java()
+        rows = _spark_object("ml.util.DatasetUtils").extractInstances(
+            estimator, examples._jdf, jvm.scala.Option.apply(classes)
+        )
+        strategy = estimator.getOldStrategy(
+            jvm.PythonUtils.toScalaMap({}),
+            classes,
+            _spark_object("mllib.tree.configuration.Algo").Classification(),
+            estimator.getOldImpurity(),
+        )
+        summary = _spark_object("ml.tree.impl.DecisionTreeMetadata").buildMetadata(rows, strategy)
+        found = _spark_object("ml.tree.impl.RandomForest").findSplits(rows, summary, self.getSeed())
+        by_feature = json.loads(jvm.com.google.gson.Gson().toJson(found))
+        return [[split["threshold"] for split in splits] for splits in by_feature]
+
+    def with_draws(self, rows: DataFrame) -> DataFrame:
+        """Add ``draws``: how often each tree's sample holds the row."""
+        jvm, spark = SparkContext._jvm, rows.sparkSession
+        bagging, none = _spark_object("ml.tree.impl.BaggedPoint"), jvm.scala.Option.empty()
+        unweighted = getattr(bagging, "convertToBaggedRDD$default$5")()
+        sampling = self.getSubsamplingRate(), self.getNumTrees(), self.getBootstrap()
+        bagged = bagging.convertToBaggedRDD(rows._jdf.rdd(), *sampling, unweighted, self.getSeed())
+
+        def field(name: str, encoder: JavaObject) -> JavaObject:
+            plain = _spark_class("sql.types.Metadata").empty()
+            return _spark_class(f"{_ENCODERS}$EncoderField")(name, encoder, True, plain, none, none)
+
+        number = _spark_object(f"{_ENCODERS}$PrimitiveIntEncoder")
+        fields = [
+            field("datum", _spark_class("sql.Encoders").row(rows._jdf.schema())),
+            field("subsampleCounts", _spark_class(f"{_ENCODERS}$ArrayEncoder")(number, False)),
+        ]
+        encoder = _spark_class(f"{_ENCODERS}$ProductEncoder")(
+            bagged.elementClassTag(), jvm.PythonUtils.toSeq(fields), none
+        )
+        drawn = DataFrame(spark._jsparkSession.createDataset(bagged, encoder).toDF(), spark)
+        return drawn.select("datum.*", F.col("subsampleCounts").alias("draws"))
+
+    def model_of(self, nodes: DataFrame, width: int, classes: int) -> Forest:
+        """The forest of the given nodes, which have the columns of a saved one's."""
+        spark, trees = nodes.sparkSession, self.getNumTrees()
+        settings = [(param.name, value) for param, value in self.extractParamMap().items()]
+
+        def described(kind: str, *left_out: str, **figures: int) -> str:
+            description = {
+                "class": f"org.apache.spark.ml.classification.{kind}ClassificationModel",
+                "timestamp": 0,
+                "sparkVersion": spark.version,
+                "uid": self.uid,
+                "paramMap": {name: value for name, value in settings if name not in left_out},
+                "defaultParamMap": {},
+            }
+            return json.dumps(description | figures)
+
+        whole = described("RandomForest", numFeatures=width, numClasses=classes, numTrees=trees)
+        each = described("DecisionTree", *_FOREST_ONLY)
+        metadata = local_frame(spark, [(whole,)], "value string")
+        members = [(tree, each, 1.0) for tree in range(trees)]
+        listing = local_frame(spark, members, "treeID int, metadata string, weights double")
+        with scratch_scope(spark):
+            folder = scratch_folder(spark, "forest")
+            side_by_side(
+                spark,
+                lambda: metadata.write.text(f"{folder}/metadata"),
+                lambda: listing.coalesce(1).write.parquet(f"{folder}/treesMetadata"),
+                lambda: nodes.write.parquet(f"{folder}/data"),
+            )
+            return Forest.read_from(spark, folder)
+
+
+def in_turn(trees: Iterable[int]) -> list[int]:
+    """Tree numbers in the order in which MLlib lets their new nodes draw features."""
+    jvm = SparkContext._jvm
+    keyed = jvm.scala.collection.mutable.HashMap()
+    keyed.addAll(jvm.PythonUtils.toScalaMap(dict.fromkeys(trees, 0)))
+    ordered = getattr(jvm.scala.collection.immutable.Map, "from")(keyed)
+    return json.loads(ordered.keysIterator().mkString("[", ",", "]"))
+
+
+def _spark_class(name: str) -> JavaClass:
+    return getattr(SparkContext._jvm, f"org.apache.spark.{name}")
+
+
+def _spark_object(name: str) -> JavaObject:
+    return getattr(_spark_class(f"{name}$"), "MODULE$")
+
 
 def _node(fields: dict) -> Node:
     left, right, split = fields["leftChild"], fields["rightChild"], fields["split"]

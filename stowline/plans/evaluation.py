@@ -12,7 +12,7 @@ from stowline.functions.numbers import or_zero, share, total
 from stowline.jobs.rank import train_and_rank
 from stowline.model.dataset import Dataset
 from stowline.model.features import contender_rows
-from stowline.model.forest import ForestSettings, PlacementModel
+from stowline.model.forest import PlacementModel
 from stowline.model.labels import TEST, TRAIN
 from stowline.model.metrics import class_report, confusion_counts, is_correct
 from stowline.operators import pairs, placement
@@ -78,12 +78,12 @@ def forest_depth_search(spark: SparkSession, source: Source) -> DataFrame:
     data = Dataset.prepare(Tables.open(spark, source))
     train_rows, test_rows = data.labels.train_rows, data.labels.test_rows
 
-    def hits(depth: int) -> tuple[int, int]:
-        model = PlacementModel.fit(data, ForestSettings(max_depth=depth))
+    def hits(model: PlacementModel) -> tuple[int, int]:
         sides = (F.count_if(is_correct() & (F.col("split") == side)) for side in (TRAIN, TEST))
         return model.predict(data.with_split()).agg(*sides).first()
 
-    counted = side_by_side(spark, *(partial(hits, depth) for depth in DEPTHS))
+    models = PlacementModel.fit_depths(data, DEPTHS)
+    counted = side_by_side(spark, *(partial(hits, model) for model in models))
     results = dict(zip(DEPTHS, counted, strict=True))
     enough = max(test_hits for _, test_hits in results.values()) - ACCEPTABLE_LOSS * test_rows
     selected = min(depth for depth, (_, test_hits) in results.items() if test_hits >= enough)
