@@ -25,7 +25,7 @@ from stowline.model.preprocessor import (
     Preprocessor,
 )
 from stowline.model.voting import Voters
-from stowline.operators.sizing import spread
+from stowline.operators.sizing import task_count
 
 # The bootstrap is seeded per partition, so their number follows the data and never the cluster.
 _ROWS_PER_PARTITION = 250_000
@@ -92,7 +92,8 @@ class PlacementModel:
         """Add the array ``probabilities`` to feature rows, one for each label index."""
         if self.forest is None:
             return rows.withColumn("probabilities", F.lit(None).cast("array<double>"))
-        encoded = spread(self.preprocessor.encode(rows), "product_id")
+        # Voting costs far more than a row's bytes suggest, also when they come from large tables.
+        encoded = self.preprocessor.encode(rows).repartition(task_count(rows), "product_id")
         probabilities = F.slice(self._voters.probabilities(), 1, len(self.labels.entries))
         return encoded.select(*rows.columns, probabilities.alias("probabilities"))
 

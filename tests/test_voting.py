@@ -39,3 +39,11 @@ def test_rows_vote_in_batches_and_once_even_under_a_filter(trained):
     sure = voted.where(F.array_max("probabilities") > 0.5).select(F.explode("probabilities"))
     plan = plan_of(sure)
     assert plan.count("ArrowEvalPython") == 1 and "UDF(" not in plan
+
+
+def test_rows_from_one_partition_of_a_large_input_vote_on_all_cores(spark, trained):
+    cores = spark.sparkContext.defaultParallelism
+    products = spark.range(2**40, numPartitions=1).limit(100 * cores).toDF("product_id")
+    rows = products.crossJoin(F.broadcast(trained[0].data.rows.drop("product_id").limit(1)))
+    voted = trained[0].model.with_probabilities(rows).withColumn("task", F.spark_partition_id())
+    assert len({row.task for row in voted.collect()}) >= cores
