@@ -77,8 +77,7 @@ class PlacementModel:
         arranged = _arranged(data).persist()
         try:
             thresholds = classifier.split_thresholds(_examples(arranged, data), len(weights))
-            columns = [_INPUTS.index(feature.source) for feature in data.preprocessor.features]
-            grid = Grid(list(map(np.array, thresholds)), np.array(columns), weights)
+            grid = Grid(list(map(np.array, thresholds)), _columns(data.preprocessor), weights)
             grown = grow(classifier, arranged, grid, depths)
         finally:
             arranged.unpersist()
@@ -121,7 +120,7 @@ class PlacementModel:
 
     @cached_property
     def _voters(self) -> Voters:
-        return Voters.of(self.forest.nodes())
+        return Voters.of(self.forest.nodes(), _columns(self.preprocessor))
 
 
 def most_probable() -> Column:
@@ -141,6 +140,11 @@ def _classifier(settings: ForestSettings) -> ForestClassifier:
     )
 
 
+def _columns(preprocessor: Preprocessor) -> np.ndarray:
+    """By feature, the encoded column that holds it."""
+    return np.array([_INPUTS.index(feature.source) for feature in preprocessor.features])
+
+
 def _weight_grid(labels: Labels) -> float:
     """Weights on this binary grid add up exactly, in whatever order the tasks happen to finish."""
     return 2.0 ** (48 - labels.train_rows.bit_length())

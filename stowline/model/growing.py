@@ -109,7 +109,7 @@ def _frontier(nodes: list[_Node], chosen: _Chosen, grid: Grid) -> Frontier:
 
     return Frontier(
         np.array([route(node) for node in nodes], np.uint32).T.copy(),
-        max(node.depth for node, _ in chosen),
+        np.array([node.counts.sum() if node.children else 0 for node in nodes]),
         np.array([node.number for node, _ in chosen]),
         np.array([features for _, features in chosen]),
     )

@@ -17,9 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stowline.model.preprocessor import INDEX_COLUMNS, SCALED_COLUMNS
+from stowline.model.sieve import BinnedRows, Sieve
 
 # Cells are counted in blocks whose working arrays stay in the processor's cache.
 _BLOCK_CELLS = 20_000
+_SUMS_PER_CELL = 4
 _ROWS_PER_TASK = 250_000
 # A tree draws a row once on average, so the sums that are shuffled stay far within 16 bits.
 _ROWS_PER_SUM = 4096
@@ -33,7 +35,8 @@ _SPLIT_SCHEMA = (
 class Grid:
     """By feature, its ``thresholds`` and the encoded column that holds it; by class, its weight.
 
-    A *cell* is a row on this grid: each number's bin, each text's position, and the class.
+    A *cell* is a row on this grid: its class, each text's position, and each number's bin.
+    Cells of one *kind* differ only in their numbers.
     """
 
     thresholds: list[np.ndarray]
@@ -57,16 +60,30 @@ class Grid:
 class Frontier(NamedTuple):
     """A tree so far, with the ``nodes`` that are to be split and the ``features`` of each.
 
-    ``routes`` has four arrays by node: its left child, a column, a low value and a span. A cell
-    goes to the right child, the left one's neighbour, if its value is in that range.
+    ``routes`` and ``traffic`` are by node, as a ``Sieve`` takes them.
     """
 
     routes: np.ndarray
-    depth: int
+    traffic: np.ndarray
     nodes: np.ndarray
     features: np.ndarray
 
 
+class _Block(NamedTuple):
+    """What all trees need of a block's cells, worked out once for a pass.
+
+    ``kinds`` has each kind's class and positions. By number, a cell has a bit in ``exceeding`` if
+    it exceeds a threshold, and ``offsets`` leads from the number's first slot to the cell's count.
+    """
+
+    rows: BinnedRows
+    kinds: np.ndarray
+    kind_of: np.ndarray
+    exceeding: np.ndarray
+    offsets: np.ndarray
+    draws: np.ndarray
+
+
 def binned(bagged: DataFrame, grid: Grid, row_count: int) -> DataFrame:
     """Blocks of ``cells``, with how often each tree ``draws`` each of them.
 
@@ -105,11 +122,14 @@ def best_splits(blocks: DataFrame, grid: Grid, frontiers: Mapping[int, Frontier]
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [_unpacked(block) for batch in batches for block in batch.to_pylist()]
+        held = [_unpacked(block, grid) for batch in batches for block in batch.to_pylist()]
         for tree, frontier in frontiers.items() if held else ():
-            counts = _histogram([(cells, draws[tree]) for cells, draws in held], grid, frontier)
-            used = np.flatnonzero(counts)
-            found = {"slots": as_lists(used[None]), "counts": as_lists(counts[used][None])}
+            histogram = _Histogram(grid, frontier)
+            for block in held:
+                histogram.add(block, block.draws[tree])
+            used = np.flatnonzero(histogram.counts > 0)
+            counts = histogram.counts[used].astype(int)
+            found = {"slots": as_lists(used[None]), "counts": as_lists(counts[None])}
             yield pa.record_batch({"tree": [tree], **found})
 
     def choose(parts: pa.Table) -> pa.Table:
@@ -132,12 +152,12 @@ def _cells(batch: pa.RecordBatch, grid: Grid) -> np.ndarray:
     bins = [thresholds.searchsorted(batch[name].to_numpy()) for thresholds, name in numbers]
     # A text without an indicator gets the position after the last feature.
     positions = [batch[name].fill_null(len(grid.sizes)) for name in INDEX_COLUMNS.values()]
-    return np.column_stack([*bins, *positions, batch["label_index"]]).astype(np.uint32)
+    return np.column_stack([batch["label_index"], *positions, *bins]).astype(np.uint32)
 
 
 def _merged(cells: np.ndarray, draws: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     """Add up the draws of equal cells, of at ``most`` so many rows each."""
-    order = np.lexsort(cells.T)
+    order = np.lexsort(cells.T[::-1])
     cells = cells[order]
     begins = np.r_[True, (cells[1:] != cells[:-1]).any(axis=1)]
     begins[::most] = True
@@ -162,9 +182,18 @@ def _block(pieces: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([{**block, "draw_type": draws.dtype.str}])
 
 
-def _unpacked(block: dict) -> tuple[np.ndarray, np.ndarray]:
+def _unpacked(block: dict, grid: Grid) -> _Block:
     cells = np.frombuffer(block["cells"], np.uint32).reshape(block["size"], -1)
-    return cells, np.frombuffer(block["draws"], block["draw_type"]).reshape(-1, block["size"])
+    kinds, bins = np.split(cells.T.astype(np.int32, order="C"), [-len(SCALED_COLUMNS)])
+    begins = np.r_[True, (kinds[:, 1:] != kinds[:, :-1]).any(axis=0)]
+    return _Block(
+        BinnedRows.of(np.vstack([bins, kinds[1:]]).T),
+        kinds[:, begins].astype(int),
+        begins.cumsum() - 1,
+        np.packbits(bins > 0, axis=0, bitorder="little")[0],
+        (bins - 1) * len(grid.weights) + kinds[0],
+        np.frombuffer(block["draws"], block["draw_type"]).reshape(-1, block["size"]),
+    )
 
 
 def _slots(grid: Grid, frontier: Frontier) -> tuple[np.ndarray, np.ndarray]:
@@ -177,49 +206,47 @@ def _slots(grid: Grid, frontier: Frontier) -> tuple[np.ndarray, np.ndarray]:
     return ends - sizes, ends
 
 
-def _histogram(
-    blocks: list[tuple[np.ndarray, np.ndarray]], grid: Grid, frontier: Frontier
-) -> np.ndarray:
-    """The drawn rows by slot and class."""
-    starts, ends = _slots(grid, frontier)
-    count, classes, width = len(starts), len(grid.weights), len(grid.sizes) + 1
-    place_of = np.full(frontier.routes.shape[1], -1)
-    place_of[frontier.nodes] = np.arange(count)
-    start_of = np.zeros((count, width), np.uint32)
-    np.put_along_axis(start_of, frontier.features, starts * (ends > starts), axis=1)
-
-    counts = np.zeros(ends[-1, -1] * classes)
-    for cells, draws in blocks:
-        rows = np.flatnonzero(draws > 0)
-        places = place_of.take(_reached(cells, rows, frontier))
-        waiting = np.flatnonzero(places >= 0)
-        rows, places = rows.take(waiting), places.take(waiting)
-        (*columns, labels), times = cells.take(rows, axis=0).T, draws.take(rows).astype(float)
-        np.add.at(counts, places * classes + labels, times)
-        for column, values in enumerate(columns):
-            if column < len(SCALED_COLUMNS):
-                first = start_of[:, column].take(places)
-                asked = np.flatnonzero(first > 0)
-                asked = asked[values[asked] > 0]
-                slots = first.take(asked) + values[asked] - 1
-            else:
-                first = start_of.take(places * width + values)
-                asked = np.flatnonzero(first > 0)
-                slots = first.take(asked)
-            np.add.at(counts, slots.astype(int) * classes + labels[asked], times.take(asked))
-    return counts.astype(int)
-
-
-def _reached(cells: np.ndarray, rows: np.ndarray, frontier: Frontier) -> np.ndarray:
-    """The node that each of the rows has come to."""
-    left, columns = frontier.routes[:2].astype(int)
-    lows, spans = frontier.routes[2:]
-    starts, nodes = rows * cells.shape[1], np.zeros_like(rows)
-    for _ in range(frontier.depth):
-        # The values are unsigned, so those below the range wrap round to beyond it.
-        beyond = cells.take(starts + columns.take(nodes)) - lows.take(nodes)
-        nodes = left.take(nodes) + (beyond < spans.take(nodes))
-    return nodes
+class _Histogram:
+    """One tree's drawn rows by slot and class."""
+
+    def __init__(self, grid: Grid, frontier: Frontier):
+        starts, ends = _slots(grid, frontier)
+        self._count, self._classes = len(starts), len(grid.weights)
+        self._sieve = Sieve.of(frontier.routes, frontier.traffic)
+        # Nodes that are not to be split share one more place, which has no slots.
+        self._place_of = np.full(frontier.routes.shape[1], self._count)
+        self._place_of[frontier.nodes] = np.arange(self._count)
+        self._start_of = np.zeros((self._count + 1, len(grid.sizes) + 1), np.uint32)
+        np.put_along_axis(self._start_of[:-1], frontier.features, starts * (ends > starts), axis=1)
+        self._firsts = self._start_of.T[: len(SCALED_COLUMNS)].astype(int, "C") * self._classes
+        self._asking = np.packbits(self._firsts > 0, axis=0, bitorder="little")[0]
+        self.counts = np.zeros(ends[-1, -1] * self._classes)
+
+    def add(self, block: _Block, draws: np.ndarray) -> None:
+        places, times = self._sieve.look_up(self._place_of, block.rows), draws.astype(float)
+        self._add_kinds(block, places, times)
+        # A number is counted only in the nodes that may split on it.
+        wanted = self._asking.take(places) & block.exceeding * (draws > 0)
+        for number, (firsts, offsets) in enumerate(zip(self._firsts, block.offsets, strict=True)):
+            if firsts.any():
+                rows = np.flatnonzero(wanted & (1 << number) > 0)
+                slots = firsts.take(places.take(rows)) + offsets.take(rows)
+                np.add.at(self.counts, slots, times.take(rows))
+
+    def _add_kinds(self, block: _Block, places: np.ndarray, times: np.ndarray) -> None:
+        """Count the totals and the indicators. If kinds are few, their cells are added up first."""
+        kinds, span = block.kind_of, self._count + 1
+        if block.kinds.shape[1] * span <= _SUMS_PER_CELL * len(places):
+            sums = np.bincount(kinds * span + places, times)
+            used = np.flatnonzero(sums > 0)
+            (kinds, places), times = np.divmod(used, span), sums.take(used)
+        waiting = np.flatnonzero((places < self._count) & (times > 0))
+        places, times = places.take(waiting), times.take(waiting)
+        labels, *positions = block.kinds.take(kinds.take(waiting), axis=1)
+        np.add.at(self.counts, places * self._classes + labels, times)
+        for values in positions:
+            slots = self._start_of.take(places * self._start_of.shape[1] + values).astype(int)
+            np.add.at(self.counts, slots * self._classes + labels, times * (slots > 0))
 
 
 def _best(slots: np.ndarray, counted: np.ndarray, grid: Grid, frontier: Frontier) -> dict:

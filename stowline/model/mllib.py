@@ -18,14 +18,17 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowline.operators.concurrency import side_by_side
 from stowline.operators.sizing import local_frame
+from stowline.sources.schemas import schema_of
 from stowline.sources.scratch import scratch_folder, scratch_scope
 
 _NODE_DATA = "ml.tree.DecisionTreeModelReadWrite$NodeData"
+_SUMMARY = "ml.tree.impl.DecisionTreeMetadata"
 _ENCODERS = "sql.catalyst.encoders.AgnosticEncoders"
 _FOREST_ONLY = ["numTrees", "featureSubsetStrategy", "bootstrap", "subsamplingRate"]
 _TREES_PER_CALL = 10
@@ -70,8 +73,12 @@ class ForestClassifier(RandomForestClassifier):
     def split_thresholds(self, examples: DataFrame, classes: int) -> list[list[float]]:
         """For each feature, the ascending thresholds that a tree may split it at."""
         jvm, estimator = SparkContext._jvm, self._to_java()
-        rows = _spark_object("ml.util.DatasetUtils").extractInstances(
-            estimator, examples._jdf, jvm.scala.Option.apply(classes)
+        # The summary takes only the weights and the width, so no vector is built for it.
+        rows, blank_rows = (
+            _spark_object("ml.util.DatasetUtils").extractInstances(
+                estimator, frame._jdf, jvm.scala.Option.apply(classes)
+            )
+            for frame in (examples, _without_values(examples))
         )
         strategy = estimator.getOldStrategy(
             jvm.PythonUtils.toScalaMap({}),
@@ -79,7 +86,7 @@ class ForestClassifier(RandomForestClassifier):
             _spark_object("mllib.tree.configuration.Algo").Classification(),
             estimator.getOldImpurity(),
         )
-        summary = _spark_object("ml.tree.impl.DecisionTreeMetadata").buildMetadata(rows, strategy)
+        summary = _spark_object(_SUMMARY).buildMetadata(blank_rows, strategy)
         found = _spark_object("ml.tree.impl.RandomForest").findSplits(rows, summary, self.getSeed())
         by_feature = json.loads(jvm.com.google.gson.Gson().toJson(found))
         return [[split["threshold"] for split in splits] for splits in by_feature]
@@ -148,6 +155,14 @@ def in_turn(trees: Iterable[int]) -> list[int]:
     return json.loads(ordered.keysIterator().mkString("[", ",", "]"))
 
 
+def _without_values(examples: DataFrame) -> DataFrame:
+    """The examples with one constant, empty vector of the declared width as ``features``."""
+    width = examples.schema["features"].metadata["ml_attr"]["num_attrs"]
+    stored = json.dumps({"vector": {"type": 0, "size": width, "indices": [], "values": []}})
+    empty = F.from_json(F.lit(stored), schema_of(vector=VectorUDT()))["vector"]
+    return examples.withColumn("features", empty)
+
+
 def _spark_class(name: str) -> JavaClass:
     return getattr(SparkContext._jvm, f"org.apache.spark.{name}")
 

@@ -18,86 +18,103 @@ from pyspark.sql import functions as F
 
 from stowline.model.mllib import Node
 from stowline.model.preprocessor import ENCODED_COLUMNS, SCALED_COLUMNS
+from stowline.model.sieve import BinnedRows, Sieve
 
-# Rows vote in chunks whose working arrays stay in the processor's cache.
-_CHUNK_BYTES = 2**21
-_LEAST_CHUNK_ROWS = 256
+# Rows find their leaves, and add up their votes, in chunks that stay in the processor's cache.
+_CHUNK_ROWS = 10_000
+_VOTE_BYTES = 2**18
+_LEAST_VOTE_ROWS = 16
 
 
 class Tree(NamedTuple):
-    """Arrays by node. A node's two children are neighbours, and a leaf is its own left child."""
+    """By node, ``leaves`` has a leaf's row in ``leaf_shares``."""
 
-    splits: np.ndarray
-    left: np.ndarray
+    sieve: Sieve
     leaves: np.ndarray
     leaf_shares: np.ndarray
-    depth: int
+
+
+class _Layout(NamedTuple):
+    """Arrays by node. A node's two children are neighbours, and a leaf's feature is -1."""
+
+    left: np.ndarray
+    features: np.ndarray
+    thresholds: np.ndarray
+    weights: np.ndarray
+    leaf_shares: np.ndarray
 
 
 @dataclass(frozen=True)
 class Voters:
-    """The trees, and the feature and threshold of each distinct split that they use."""
+    """The trees, and for each number the ascending thresholds that they split it at."""
 
     trees: list[Tree]
-    features: np.ndarray
-    thresholds: np.ndarray
+    thresholds: list[np.ndarray]
 
     @classmethod
-    def of(cls, trees: Iterable[Sequence[Node]]) -> Voters:
-        # Leaves get the first split, which sends no row to the right.
-        numbers = {(0, np.inf): 0}
-        flat = [_flattened(nodes, numbers) for nodes in trees]
-        return cls(flat, *map(np.array, zip(*numbers, strict=True)))
+    def of(cls, trees: Iterable[Sequence[Node]], columns: np.ndarray) -> Voters:
+        """``columns`` gives, by feature, the encoded column that holds it."""
+        layouts = [_laid_out(nodes) for nodes in trees]
+        thresholds = [
+            np.unique(np.concatenate([each.thresholds[each.features == n] for each in layouts]))
+            for n in range(len(SCALED_COLUMNS))
+        ]
+        return cls([_tree(layout, thresholds, columns) for layout in layouts], thresholds)
 
     def probabilities(self) -> Column:
         """The array of class probabilities of an encoded row."""
         classes = self.trees[0].leaf_shares.shape[1]
-        step = max(_CHUNK_BYTES // (len(self.features) + 16 * classes), _LEAST_CHUNK_ROWS)
 
         @F.arrow_udf("array<double>")
         def vote(*encoded: pa.Array) -> pa.Array:
-            values = np.array([column.to_numpy(zero_copy_only=False) for column in encoded], float)
-            shares = np.empty((values.shape[1], classes))
-            for start in range(0, len(shares), step):
-                shares[start : start + step] = self._shares(values[:, start : start + step])
+            cells = self._cells(encoded)
+            shares = np.zeros((len(cells), classes))
+            for start in range(0, len(cells), _CHUNK_ROWS):
+                self._fill(shares[start : start + _CHUNK_ROWS], cells[start : start + _CHUNK_ROWS])
             offsets = pa.array(np.arange(len(shares) + 1) * classes, pa.int32())
             return pa.ListArray.from_arrays(offsets, shares.ravel())
 
         # So marked, the vote is not repeated in each filter that depends on it.
         return vote.asNondeterministic()(*ENCODED_COLUMNS)
 
-    def _shares(self, encoded: np.ndarray) -> np.ndarray:
-        goes_right = self._goes_right(encoded).ravel()
-        starts = np.arange(encoded.shape[1]) * len(self.features)
-        votes = np.zeros((len(starts), self.trees[0].leaf_shares.shape[1]))
-        for tree in self.trees:
-            nodes = np.zeros_like(starts)
-            for _ in range(tree.depth):
-                nodes = tree.left.take(nodes) + goes_right.take(starts + tree.splits.take(nodes))
-            votes += tree.leaf_shares.take(tree.leaves.take(nodes), axis=0)
-        return _normalised(votes)
-
-    def _goes_right(self, encoded: np.ndarray) -> np.ndarray:
-        """The outcome of every split, by row. An indicator is 1 if the row has its position."""
-        scaled, positions = np.split(encoded, [len(SCALED_COLUMNS)])
-        is_set = (positions[:, :, None] == self.features).any(axis=0)
-        outcomes = is_set > self.thresholds
-        numeric = self.features < len(scaled)
-        outcomes[:, numeric] = scaled[self.features[numeric]].T > self.thresholds[numeric]
-        return outcomes
-
-
-def _flattened(nodes: Sequence[Node], numbers: dict[tuple[int, float], int]) -> Tree:
-    """Lay a tree out level by level, and add its new splits to ``numbers``."""
-    queue, links, counts = [(nodes[0], 0)], [], []
-    for place, (node, depth) in enumerate(queue):
+    def _cells(self, encoded: Sequence[pa.Array]) -> np.ndarray:
+        """By row, each number's bin and each text's position; 0, which is no text's, if unseen."""
+        numbers = zip(self.thresholds, encoded, strict=False)
+        bins = [cuts.searchsorted(values.to_numpy(False)) for cuts, values in numbers]
+        positions = [values.fill_null(0) for values in encoded[len(bins) :]]
+        return np.column_stack([*bins, *positions]).astype(np.uint32)
+
+    def _fill(self, shares: np.ndarray, cells: np.ndarray) -> None:
+        rows = BinnedRows.of(cells)
+        reached = [tree.sieve.look_up(tree.leaves, rows) for tree in self.trees]
+        step = max(_VOTE_BYTES // shares[0].nbytes, _LEAST_VOTE_ROWS)
+        for start in range(0, len(shares), step):
+            votes = shares[start : start + step]
+            for tree, leaves in zip(self.trees, reached, strict=True):
+                votes += tree.leaf_shares.take(leaves[start : start + step], axis=0)
+            votes[:] = _normalised(votes)
+
+
+def _laid_out(nodes: Sequence[Node]) -> _Layout:
+    """Lay a tree out level by level."""
+    queue, links, counts = [nodes[0]], [], []
+    for place, node in enumerate(queue):
         if node.split is None:
-            links.append((0, place, len(counts)))
+            links.append((place, -1, 0.0, 0.0))
             counts.append(node.class_counts)
         else:
-            links.append((numbers.setdefault(node.split, len(numbers)), len(queue), 0))
-            queue += [(nodes[node.left], depth + 1), (nodes[node.right], depth + 1)]
-    return Tree(*map(np.array, zip(*links, strict=True)), _normalised(np.array(counts)), depth)
+            links.append((len(queue), *node.split, sum(node.class_counts)))
+            queue += [nodes[node.left], nodes[node.right]]
+    return _Layout(*map(np.array, zip(*links, strict=True)), _normalised(np.array(counts)))
+
+
+def _tree(layout: _Layout, thresholds: list[np.ndarray], columns: np.ndarray) -> Tree:
+    splits, features = layout.features >= 0, layout.features.clip(0)
+    routes = np.array([layout.left, columns[features], features, splits], np.uint32)
+    for number, cuts in enumerate(thresholds):
+        own = layout.features == number
+        routes[2, own], routes[3, own] = cuts.searchsorted(layout.thresholds[own]) + 1, len(cuts)
+    return Tree(Sieve.of(routes, layout.weights), np.cumsum(~splits) - 1, layout.leaf_shares)
 
 
 def _normalised(counts: np.ndarray) -> np.ndarray:

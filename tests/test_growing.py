@@ -4,6 +4,7 @@ from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
 
 from stowline.model import forest, growing
@@ -63,3 +64,20 @@ def test_rows_of_one_cell_are_kept_once_with_all_of_their_draws(spark):
     blocks = binned(bagged, grid, rows).collect()
     draws = np.hstack([np.frombuffer(b.draws, b.draw_type).reshape(3, -1) for b in blocks])
     assert sorted(draws.T.tolist()) == [[0, 74_999, 224_997], [0, 75_001, 225_003]]
+
+
+def test_finding_the_thresholds_builds_each_rows_vector_once(spark):
+    built = spark.sparkContext.accumulator(0)
+
+    @F.udf(VectorUDT())
+    def vector(number):
+        built.add(1)
+        return Vectors.dense(number % 2, number % 3)
+
+    examples = spark.range(60, numPartitions=1).select(
+        (F.col("id") % 2).cast("double").alias("label"),
+        F.lit(1.0).alias("weight"),
+        vector("id").alias("features", metadata={"ml_attr": {"num_attrs": 2}}),
+    )
+    assert forest._classifier(ForestSettings()).split_thresholds(examples, 2) == [[0.5], [0.5, 1.5]]
+    assert built.value == 60
