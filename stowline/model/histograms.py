@@ -2,6 +2,9 @@
 
 Each partition counts the classes beyond every threshold that a node may use. The counts are
 shuffled by tree, added up and compared there. Their size follows the trees and not the rows.
+
+Rows of one class with the same texts stay together until a tree splits them on a number. So they
+go down the tree as one, and only those that meet such a split are looked up singly.
 """
 
 from __future__ import annotations
@@ -9,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -19,8 +22,8 @@ from pyspark.sql import DataFrame
 from stowline.model.preprocessor import INDEX_COLUMNS, SCALED_COLUMNS
 from stowline.model.sieve import BinnedRows, Sieve
 
-# Cells are counted in blocks whose working arrays stay in the processor's cache.
-_BLOCK_CELLS = 20_000
+# A tree touches only some of a block's cells, and these stay in the processor's cache.
+_BLOCK_CELLS = 80_000
 _SUMS_PER_CELL = 4
 _ROWS_PER_TASK = 250_000
 # A tree draws a row once on average, so the sums that are shuffled stay far within 16 bits.
@@ -72,46 +75,41 @@ class Frontier(NamedTuple):
 class _Block(NamedTuple):
     """What all trees need of a block's cells, worked out once for a pass.
 
-    ``kinds`` has each kind's class and positions. By number, a cell has a bit in ``exceeding`` if
-    it exceeds a threshold, and ``offsets`` leads from the number's first slot to the cell's count.
+    ``kinds`` has each kind's class and positions, ``starts`` and ``lengths`` say where its cells
+    are, and ``leaders`` has the first of them. By number, a cell has a bit in ``exceeding`` if it
+    exceeds a threshold, and ``offsets`` leads from the number's first slot to the cell's count.
     """
 
     rows: BinnedRows
+    leaders: BinnedRows
     kinds: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
     kind_of: np.ndarray
     exceeding: np.ndarray
     offsets: np.ndarray
     draws: np.ndarray
 
+    def cells_of(self, kinds: np.ndarray) -> np.ndarray:
+        lengths = self.lengths.take(kinds)
+        skipped = (self.starts.take(kinds) - lengths.cumsum() + lengths).repeat(lengths)
+        return skipped + np.arange(len(skipped))
+
 
 def binned(bagged: DataFrame, grid: Grid, row_count: int) -> DataFrame:
     """Blocks of ``cells``, with how often each tree ``draws`` each of them.
 
     No split can part the rows of one cell, so they are brought together and their draws added up.
+    The partitions of ``bagged`` must be of bounded size: a task answers only when it has read all
+    of its own, because a worker's socket can stall if it is full in both directions.
     """
-
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cells, draws = _merged(_cells(batch, grid), as_matrix(batch["draws"]), _ROWS_PER_SUM)
-            yield pa.record_batch({"cell": _packed(cells), "draws": _packed(np.uint16(draws))})
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = []
-        for batch in batches:
-            found = _rows(batch["cell"], np.uint32), _rows(batch["draws"], np.uint16)
-            pieces.append(_merged(*found, len(batch)))
-            if sum(len(cells) for cells, _ in pieces) >= _BLOCK_CELLS:
-                yield _block(pieces)
-                pieces = []
-        if pieces:
-            yield _block(pieces)
-
     cores = bagged.sparkSession.sparkContext.defaultParallelism
     return (
-        bagged.mapInArrow(locate, "cell binary, draws binary")
+        bagged.withColumn("draws", bagged["draws"].cast("array<tinyint>"))
+        .mapInArrow(partial(_located, grid=grid), "cell binary, draws binary")
         .repartition(cores * math.ceil(row_count / (cores * _ROWS_PER_TASK)), "cell")
         .sortWithinPartitions("cell")
-        .mapInArrow(gather, "size long, cells binary, draws binary, draw_type string")
+        .mapInArrow(_gathered, "size long, cells binary, draws binary, draw_type string")
     )
 
 
@@ -147,6 +145,28 @@ def best_splits(blocks: DataFrame, grid: Grid, frontiers: Mapping[int, Frontier]
     )
 
 
+def _located(batches: Iterator[pa.RecordBatch], grid: Grid) -> Iterator[pa.RecordBatch]:
+    located = []
+    for batch in batches:
+        cells, draws = _merged(_cells(batch, grid), as_matrix(batch["draws"]), _ROWS_PER_SUM)
+        located.append({"cell": _packed(cells), "draws": _packed(np.uint16(draws))})
+    yield from map(pa.record_batch, located)
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    blocks, pieces = [], []
+    for batch in batches:
+        found = _rows(batch["cell"], np.uint32), _rows(batch["draws"], np.uint16)
+        cells, draws = _merged(*found, len(batch))
+        pieces.append((cells, draws.astype(np.min_scalar_type(draws.max()))))
+        if sum(len(cells) for cells, _ in pieces) >= _BLOCK_CELLS:
+            blocks.append(_block(pieces))
+            pieces = []
+    yield from blocks
+    if pieces:
+        yield _block(pieces)
+
+
 def _cells(batch: pa.RecordBatch, grid: Grid) -> np.ndarray:
     numbers = zip(grid.thresholds, SCALED_COLUMNS, strict=False)
     bins = [thresholds.searchsorted(batch[name].to_numpy()) for thresholds, name in numbers]
@@ -177,7 +197,6 @@ def _rows(packed: pa.Array, kind: type) -> np.ndarray:
 
 def _block(pieces: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     cells, draws = map(np.concatenate, zip(*pieces, strict=True))
-    draws = draws.astype(np.min_scalar_type(draws.max()))
     block = {"size": len(cells), "cells": cells.tobytes(), "draws": draws.T.tobytes()}
     return pa.RecordBatch.from_pylist([{**block, "draw_type": draws.dtype.str}])
 
@@ -186,9 +205,13 @@ def _unpacked(block: dict, grid: Grid) -> _Block:
     cells = np.frombuffer(block["cells"], np.uint32).reshape(block["size"], -1)
     kinds, bins = np.split(cells.T.astype(np.int32, order="C"), [-len(SCALED_COLUMNS)])
     begins = np.r_[True, (kinds[:, 1:] != kinds[:, :-1]).any(axis=0)]
+    rows, starts = BinnedRows.of(np.vstack([bins, kinds[1:]]).T), np.flatnonzero(begins)
     return _Block(
-        BinnedRows.of(np.vstack([bins, kinds[1:]]).T),
+        rows,
+        BinnedRows.of(rows.values[starts]),
         kinds[:, begins].astype(int),
+        starts,
+        np.diff(starts, append=len(cells)),
         begins.cumsum() - 1,
         np.packbits(bins > 0, axis=0, bitorder="little")[0],
         (bins - 1) * len(grid.weights) + kinds[0],
@@ -212,7 +235,11 @@ class _Histogram:
     def __init__(self, grid: Grid, frontier: Frontier):
         starts, ends = _slots(grid, frontier)
         self._count, self._classes = len(starts), len(grid.weights)
-        self._sieve = Sieve.of(frontier.routes, frontier.traffic)
+        self._frontier = frontier
+        left, columns, lows, spans = frontier.routes
+        self._on_number = (spans > 0) & (columns < len(SCALED_COLUMNS))
+        by_texts = np.array([left, columns, lows, spans * ~self._on_number])
+        self._text_sieve = Sieve.of(by_texts, frontier.traffic)
         # Nodes that are not to be split share one more place, which has no slots.
         self._place_of = np.full(frontier.routes.shape[1], self._count)
         self._place_of[frontier.nodes] = np.arange(self._count)
@@ -223,19 +250,44 @@ class _Histogram:
         self.counts = np.zeros(ends[-1, -1] * self._classes)
 
     def add(self, block: _Block, draws: np.ndarray) -> None:
-        places, times = self._sieve.look_up(self._place_of, block.rows), draws.astype(float)
-        self._add_kinds(block, places, times)
+        stops = self._text_sieve.look_up(np.arange(len(self._place_of)), block.leaders)
+        self._add_whole(block, self._place_of.take(stops), draws)
+        parted = block.cells_of(np.flatnonzero(self._on_number.take(stops)))
+        drawn = parted.take(np.flatnonzero(draws.take(parted) > 0))
+        if len(drawn):
+            self._add_singly(block, drawn, draws.take(drawn).astype(float))
+
+    @cached_property
+    def _sieve(self) -> Sieve:
+        return Sieve.of(self._frontier.routes, self._frontier.traffic)
+
+    def _add_whole(self, block: _Block, places: np.ndarray, draws: np.ndarray) -> None:
+        """Count the kinds whose cells all come to the same place; ``places`` is by kind."""
+        totals = np.add.reduceat(draws, block.starts, dtype=int).astype(float)
+        self._add_kinds(block, np.arange(len(places)), places, totals)
+        for firsts, offsets in zip(self._firsts.take(places, axis=1), block.offsets, strict=True):
+            if len(asked := np.flatnonzero(firsts)):
+                cells = block.cells_of(asked)
+                steps = offsets.take(cells)
+                slots = firsts.take(asked).repeat(block.lengths.take(asked)) + steps
+                np.add.at(self.counts, slots, (draws.take(cells) * (steps >= 0)).astype(float))
+
+    def _add_singly(self, block: _Block, cells: np.ndarray, times: np.ndarray) -> None:
+        places = self._sieve.look_up(self._place_of, block.rows.take(cells))
+        self._add_kinds(block, block.kind_of.take(cells), places, times)
         # A number is counted only in the nodes that may split on it.
-        wanted = self._asking.take(places) & block.exceeding * (draws > 0)
+        wanted = self._asking.take(places) & block.exceeding.take(cells)
         for number, (firsts, offsets) in enumerate(zip(self._firsts, block.offsets, strict=True)):
             if firsts.any():
                 rows = np.flatnonzero(wanted & (1 << number) > 0)
-                slots = firsts.take(places.take(rows)) + offsets.take(rows)
+                slots = firsts.take(places.take(rows)) + offsets.take(cells.take(rows))
                 np.add.at(self.counts, slots, times.take(rows))
 
-    def _add_kinds(self, block: _Block, places: np.ndarray, times: np.ndarray) -> None:
+    def _add_kinds(
+        self, block: _Block, kinds: np.ndarray, places: np.ndarray, times: np.ndarray
+    ) -> None:
         """Count the totals and the indicators. If kinds are few, their cells are added up first."""
-        kinds, span = block.kind_of, self._count + 1
+        span = self._count + 1
         if block.kinds.shape[1] * span <= _SUMS_PER_CELL * len(places):
             sums = np.bincount(kinds * span + places, times)
             used = np.flatnonzero(sums > 0)

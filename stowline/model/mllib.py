@@ -32,6 +32,7 @@ _SUMMARY = "ml.tree.impl.DecisionTreeMetadata"
 _ENCODERS = "sql.catalyst.encoders.AgnosticEncoders"
 _FOREST_ONLY = ["numTrees", "featureSubsetStrategy", "bootstrap", "subsamplingRate"]
 _TREES_PER_CALL = 10
+_LEAST_THRESHOLD_ROWS = 10_000
 
 
 class Node(NamedTuple):
@@ -73,24 +74,39 @@ class ForestClassifier(RandomForestClassifier):
     def split_thresholds(self, examples: DataFrame, classes: int) -> list[list[float]]:
         """For each feature, the ascending thresholds that a tree may split it at."""
         jvm, estimator = SparkContext._jvm, self._to_java()
-        # The summary takes only the weights and the width, so no vector is built for it.
-        rows, blank_rows = (
-            _spark_object("ml.util.DatasetUtils").extractInstances(
+
+        def instances(frame: DataFrame) -> JavaObject:
+            return _spark_object("ml.util.DatasetUtils").extractInstances(
                 estimator, frame._jdf, jvm.scala.Option.apply(classes)
             )
-            for frame in (examples, _without_values(examples))
-        )
+
         strategy = estimator.getOldStrategy(
             jvm.PythonUtils.toScalaMap({}),
             classes,
             _spark_object("mllib.tree.configuration.Algo").Classification(),
             estimator.getOldImpurity(),
         )
+        # The summary takes only the weights and the width, so no vector is built for it.
+        blank = _blank_vector(examples)
+        blank_rows = instances(examples.withColumn("features", blank))
         summary = _spark_object(_SUMMARY).buildMetadata(blank_rows, strategy)
+        needed = F.when(self._sets_thresholds(examples, summary.numExamples()), F.col("features"))
+        rows = instances(examples.withColumn("features", needed.otherwise(blank)))
         found = _spark_object("ml.tree.impl.RandomForest").findSplits(rows, summary, self.getSeed())
         by_feature = json.loads(jvm.com.google.gson.Gson().toJson(found))
         return [[split["threshold"] for split in splits] for splits in by_feature]
 
+    def _sets_thresholds(self, examples: DataFrame, count: int) -> Column:
+        """Whether a row is among those, of a fixed expected number, whose vector MLlib reads."""
+        share = max(self.getMaxBins() ** 2, _LEAST_THRESHOLD_ROWS) / count
+        if share >= 1:
+            return F.lit(True)
+        spark, ids = examples.sparkSession, examples.select(F.monotonically_increasing_id())._jdf
+        seed = _spark_class("util.random.XORShiftRandom")(self.getSeed()).nextInt()
+        drawn = ids.rdd().sample(False, share, seed)
+        read = DataFrame(spark._jsparkSession.createDataFrame(drawn, ids.schema()), spark).collect()
+        return F.expr(f"monotonically_increasing_id() IN ({','.join(f'{n}L' for (n,) in read)})")
+
     def with_draws(self, rows: DataFrame) -> DataFrame:
         """Add ``draws``: how often each tree's sample holds the row."""
         jvm, spark = SparkContext._jvm, rows.sparkSession
@@ -155,12 +171,11 @@ def in_turn(trees: Iterable[int]) -> list[int]:
     return json.loads(ordered.keysIterator().mkString("[", ",", "]"))
 
 
-def _without_values(examples: DataFrame) -> DataFrame:
-    """The examples with one constant, empty vector of the declared width as ``features``."""
+def _blank_vector(examples: DataFrame) -> Column:
+    """One constant, empty vector of the declared width of ``features``."""
     width = examples.schema["features"].metadata["ml_attr"]["num_attrs"]
     stored = json.dumps({"vector": {"type": 0, "size": width, "indices": [], "values": []}})
-    empty = F.from_json(F.lit(stored), schema_of(vector=VectorUDT()))["vector"]
-    return examples.withColumn("features", empty)
+    return F.from_json(F.lit(stored), schema_of(vector=VectorUDT()))["vector"]
 
 
 def _spark_class(name: str) -> JavaClass:

@@ -39,6 +39,10 @@ class BinnedRows(NamedTuple):
         couples = [(*np.divmod(distinct, 2**32), which) for distinct, which in found]
         return cls(np.ascontiguousarray(values, np.uint32), couples)
 
+    def take(self, rows: np.ndarray) -> BinnedRows:
+        couples = [(firsts, seconds, which.take(rows)) for firsts, seconds, which in self.couples]
+        return BinnedRows(self.values.take(rows, axis=0), couples)
+
 
 class Sieve(NamedTuple):
     """A tree with its ``landings``, of which the first ``unfinished`` ones are no leaves.

@@ -3,11 +3,13 @@
 from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
 
-from stowline.model import forest, growing
+from stowline.model import forest, growing, histograms
 from stowline.model.dataset import Dataset
 from stowline.model.forest import ForestSettings, PlacementModel
 from stowline.model.histograms import Grid, binned
@@ -81,3 +83,33 @@ def test_finding_the_thresholds_builds_each_rows_vector_once(spark):
     )
     assert forest._classifier(ForestSettings()).split_thresholds(examples, 2) == [[0.5], [0.5, 1.5]]
     assert built.value == 60
+
+
+def test_many_rows_give_the_same_thresholds_from_a_bounded_number_of_vectors(spark, monkeypatch):
+    def examples(number):
+        vector = array_to_vector(F.array(F.hash(number).cast("double"), F.sqrt("id")))
+        return spark.range(60_000, numPartitions=3).select(
+            "id",
+            (F.col("id") % 2).cast("double").alias("label"),
+            F.lit(1.0).alias("weight"),
+            vector.alias("features", metadata={"ml_attr": {"num_attrs": 2}}),
+        )
+
+    classifier, whole = forest._classifier(ForestSettings()), examples(F.col("id"))
+    marked = whole.select("id", classifier._sets_thresholds(whole, 60_000).alias("read"))
+    read = [str(row.id) for row in marked.collect() if row.read]
+    assert len(read) < 11_000
+    guarded = F.expr(f"IF(id IN ({','.join(read)}), id, raise_error('built needlessly'))")
+    found = classifier.split_thresholds(examples(guarded), 2)
+    monkeypatch.setattr(classifier, "_sets_thresholds", lambda *_: F.lit(True))
+    assert found == classifier.split_thresholds(whole, 2)
+
+
+def test_binning_reads_a_whole_partition_before_it_answers(monkeypatch):
+    monkeypatch.setattr(histograms, "_BLOCK_CELLS", 1)
+    row = dict.fromkeys([*SCALED_COLUMNS, *INDEX_COLUMNS.values(), "label_index"], 0)
+    grid = Grid([np.array([0.5])] * 4, np.arange(4), np.ones(2))
+    rows = iter([pa.RecordBatch.from_pylist([{**row, "draws": [1, 2]}])] * 3)
+    cells = iter([next(histograms._located(rows, grid))] * 3)
+    assert next(histograms._gathered(cells))["draws"].to_pylist() == [bytes([1, 2])]
+    assert list(rows) == list(cells) == []

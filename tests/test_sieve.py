@@ -75,3 +75,27 @@ def test_the_nodes_of_a_wide_tree_are_counted_as_by_hand(by_kind):
     histogram = histograms._Histogram(grid, frontier)
     histogram.add(histograms._unpacked(stored, grid), draws)
     assert histogram.counts.tolist() == expected.ravel().tolist()
+
+
+def test_only_cells_below_a_split_on_a_number_are_looked_up_singly(monkeypatch):
+    rows = random_rows(np.random.default_rng(2))
+    cells = np.column_stack([np.zeros_like(rows[:, 0]), rows[:, 4:], rows[:, :4]])
+    cells, draws = cells[np.lexsort(cells.T[::-1])].tobytes(), np.ones(len(rows), np.uint8)
+    stored = {"size": len(rows), "cells": cells, "draws": draws.tobytes(), "draw_type": "u1"}
+    grid = Grid([np.arange(BINS - 1)] * 4 + [np.array([0.5])] * 10, COLUMNS, np.ones(CLASSES))
+    # The root splits off one text, whose rows are then split on a number.
+    nodes = [(1, 4, 4, 1), (1, 0, 0, 0), (3, 0, 16, BINS - 1), (3, 0, 0, 0), (4, 0, 0, 0)]
+    routes, leaves = np.array(nodes, np.uint32).T, [1, 3, 4]
+    frontier = Frontier(routes, np.ones(len(nodes)), np.array(leaves), np.array([[0, 9]] * 3))
+    looked_up, look_up = [], Sieve.look_up
+
+    def recorded(sieve, by_node, asked):
+        looked_up.append(len(asked.values))
+        return look_up(sieve, by_node, asked)
+
+    monkeypatch.setattr(Sieve, "look_up", recorded)
+    histogram = histograms._Histogram(grid, frontier)
+    histogram.add(histograms._unpacked(stored, grid), draws)
+    reached = [walked(routes, row) for row in rows]
+    assert histogram.counts[::CLASSES][:3].tolist() == [reached.count(leaf) for leaf in leaves]
+    assert looked_up == [len(np.unique(rows[:, 4:], axis=0)), len(rows) - reached.count(1)]
