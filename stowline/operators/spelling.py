@@ -7,6 +7,8 @@ to leave out thus gives a *block* key, and only texts that share a block are com
 Texts that differ only in a short code all share one block. Where comparing a block's pairs would
 cost more than cutting its members again, they are blocked again by the same rule, on just the part
 that was left out. So no match is missed, and the pairs compared grow in step with the texts.
+
+Block keys are many, so they are made only for the texts that ``strands.screen`` leaves unsettled.
 """
 
 from itertools import combinations, product
@@ -17,9 +19,9 @@ from pyspark.sql import functions as F
 from stowline.functions.numbers import quotient
 from stowline.operators.joins import join_skewed
 from stowline.operators.sizing import spread
+from stowline.operators.strands import MAX_EDITS, screen
 from stowline.sources.scratch import materialize
 
-MAX_EDITS = 2
 SEGMENTS = 8
 # How many block keys can be made for the cost of comparing one pair.
 PAIR_COST = 4
@@ -51,8 +53,10 @@ def close_pairs(probes: DataFrame, targets: DataFrame, pair_cost: int = PAIR_COS
 
 def block_mates(probes: DataFrame, targets: DataFrame, pair_cost: int = PAIR_COST) -> DataFrame:
     """The pairs of ``probe_id`` and ``target_id`` that are worth comparing."""
-    probes, targets = (side.withColumn("block", F.lit(0)) for side in (probes, targets))
-    return _mates(probes, targets, pair_cost).select("probe_id", "target_id").distinct()
+    # A probe is settled if comparing its pairs costs no more than making its block keys.
+    settled, *unsettled = screen(probes, targets, most_pairs=len(_PROBE_CUTS) // pair_cost)
+    probes, targets = (side.withColumn("block", F.lit(0)) for side in unsettled)
+    return settled.union(_mates(probes, targets, pair_cost).select(*settled.columns)).distinct()
 
 
 def _mates(probes: DataFrame, targets: DataFrame, pair_cost: int) -> DataFrame:

@@ -5,7 +5,7 @@ import datetime
 import io
 import os
 import zlib
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import redirect_stdout
 from decimal import Decimal
 from pathlib import Path
@@ -14,7 +14,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from stowline.sources.schemas import SCHEMAS
@@ -102,6 +102,20 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def shuffled_by(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The bytes that some work writes to shuffles, or reads from them if that is more."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> tuple[int, int]:
+        context.listenerBus().waitUntilEmpty()
+        totals = context.statusStore().executorSummary("driver")
+        return totals.totalShuffleWrite(), totals.totalShuffleRead()
+
+    before = so_far()
+    work()
+    return max(now - then for now, then in zip(so_far(), before, strict=True))
+
+
 def receipt_text(name: str = "Botas", quantity: object = 10, day: str = "05-03-2024") -> str:
     return f"Producto: {name}\nCantidad: {quantity}\nFecha de Ingreso: {day}"
 

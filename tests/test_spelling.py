@@ -1,11 +1,13 @@
 """The edit-distance join against comparing every pair."""
 
 import random
+import string
 from functools import cache
 
 from stowline.operators import spelling
 from stowline.operators.sizing import local_frame
-from tests.support import assert_rows
+from stowline.plans.documents import unknown_name_suggestions
+from tests.support import assert_rows, receipt_text, shuffled_by, write_tables
 
 LETTERS = "abñé \U0001f4e6"
 
@@ -64,3 +66,52 @@ def test_names_that_differ_only_in_a_code_are_not_all_compared(spark):
     assert_complete(spark, probes, targets)
     compared = spelling.block_mates(*frames(spark, probes, targets)).count()
     assert compared < 5 * len(probes)
+
+
+def test_any_two_edits_leave_a_strand_whole(spark):
+    def edited(text: str) -> set[str]:
+        places = range(len(text) + 1)
+        steps = [("", 1), ("#", 0), ("#", 1)]
+        return {text[:at] + put + text[at + cut :] for at in places for put, cut in steps}
+
+    targets = [string.ascii_letters[-length:] for length in (1, 4, 8, 12, 17, 24, 29, 40)]
+    probes = {twice for target in targets for once in edited(target) for twice in edited(once)}
+    assert_complete(spark, sorted(probes), targets, pair_cost=1)
+
+
+def test_a_target_is_found_by_settled_and_unsettled_probes_alike(spark):
+    targets = [f"tornillo autorroscante galvanizado, serie nro {n:02d}" for n in range(100)]
+    # The first two share a strand with every target; the last keeps only the one with its code.
+    probes = [targets[7][:-1], f"x{targets[7][1:]}", f"x{targets[7][1:4]}x{targets[7][5:]}"]
+    assert_complete(spark, probes, targets)
+
+
+def test_a_catalogue_name_is_shuffled_with_few_keys(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rng = random.Random(5)
+    names = ["".join(rng.choices(string.ascii_lowercase, k=30)) for _ in range(10_000)]
+    folder = write_tables(
+        tmp_path,
+        products=[(n, name, "Ropa") for n, name in enumerate(names)],
+        receipt_texts=[(name, receipt_text(name[1:])) for name in names[:200]],
+    )
+    expected = [(name[1:], 1, n, 1) for n, name in enumerate(names[:200])]
+
+    def suggest() -> None:
+        assert_rows(unknown_name_suggestions(spark, folder), expected)
+
+    assert shuffled_by(spark, suggest) < 500 * len(names)
+
+
+def test_suggestions_with_null_empty_and_repeated_rows(spark, tmp_path):
+    # The misspelt names are made up for the test.
+    typed = ["BOTAS", "Botaz", "Botaz", "Gora", "Sandalia", "x", "Paraguas"]
+    names = [(2, "Botas"), (2, "Botas"), (2, "Gorra"), (1, "botas"), (3, None), (4, "")]
+    folder = write_tables(
+        tmp_path,
+        products=[(*named, "Ropa") for named in [*names, (None, "Sandalias")]],
+        receipt_texts=[("scan", text) for text in [None, "", *map(receipt_text, typed)]],
+    )
+    expected = [("BOTAS", 1, 1, 0), ("Botaz", 2, 1, 1), ("Gora", 1, 2, 1), ("x", 1, 4, 1)]
+    unmatched = [("Sandalia", 1, None, None), ("Paraguas", 1, None, None)]
+    assert_rows(unknown_name_suggestions(spark, folder), expected + unmatched)
