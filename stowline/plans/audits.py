Shuffle receipts once in duplicate_receipts

Symptom: duplicate_receipts wrote 105 MB and read 157 MB of shuffle for 14 MB of receipts.
Evidence: All receipts were shuffled to find the originals (43 MB) and again to join them (50 MB), and numbering ran that join twice.
Fix: One window finds and numbers the copies; only hot groups, told by a small bucket count, take the join and the sliced numbering.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 310 -> 194 s, shuffle 1.05 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.23 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 203 -> 168 MB; at 6 GB of input CPU 821 -> 529 s, shuffle 6.24 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 1.40 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 705 -> 302 MB; with hot keys, at 1 GB of input CPU 315 -> 182 s, shuffle 1.01 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.22 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 202 -> 168 MB.

@@ -1,6 +1,6 @@
 """Faults in the tables that the jobs would otherwise pass over in silence."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stowline.functions.capacity import room
@@ -12,8 +12,10 @@ from stowline.operators.joins import join_skewed
 from stowline.operators.numbering import number_within
 from stowline.operators.placement import INVALID_QUANTITY, NO_CAPACITY, NO_CATEGORY
 from stowline.operators.sizing import broadcast_if_small
+from stowline.operators.skew import has_hot_key
 from stowline.operators.updates import latest_requests
 from stowline.sources.schemas import DELIVERY, PAIR
+from stowline.sources.scratch import materialize
 from stowline.sources.tables import Source, Tables
 
 # The column that holds the units in each table that is keyed by product and warehouse.
@@ -73,22 +75,11 @@ def dangling_id_audit(spark: SparkSession, source: Source) -> DataFrame:
 def duplicate_receipts(spark: SparkSession, source: Source) -> DataFrame:
     """Receipts with the product, quantity and day of an earlier one: probably booked twice."""
     receipts = Tables.open(spark, source).receipts.dropna(subset=DELIVERY)
-    originals = (
-        receipts.groupBy(*DELIVERY)
-        .agg(
-            F.count("*").alias("bookings"),
-            F.min("receipt_id").alias("original_receipt_id"),
-            F.min_by("warehouse_id", "receipt_id").alias("original_warehouse_id"),
-        )
-        .where(F.col("bookings") > 1)
+    hot = has_hot_key(receipts, DELIVERY)
+    copies = _copies_in_small_groups(receipts.where(~hot)).unionByName(
+        _copies_in_large_groups(receipts.where(hot))
     )
-    elsewhere = F.coalesce(F.col("warehouse_id") != F.col("original_warehouse_id"), F.lit(False))
-    copies = (
-        join_skewed(receipts, originals, DELIVERY)
-        .where(F.col("receipt_id") != F.col("original_receipt_id"))
-        .select("receipt_id", *DELIVERY, "original_receipt_id", elsewhere.alias("other_warehouse"))
-    )
-    return number_within(copies, ["original_receipt_id"], "receipt_id", "copy_number").select(
+    return copies.select(
         "receipt_id", *DELIVERY, "original_receipt_id", "copy_number", "other_warehouse"
     )
 
@@ -163,6 +154,44 @@ def update_request_audit(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _copies_in_small_groups(receipts: DataFrame) -> DataFrame:
+    """Find and number the copies in one shuffle, which brings all of a group to one task."""
+    group = Window.partitionBy(*DELIVERY).orderBy("receipt_id")
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    original = {name: value.over(whole) for name, value in _original().items()}
+    copies = _copies(receipts.withColumns(original))
+    return copies.withColumn("copy_number", F.row_number().over(group).cast("long"))
+
+
+def _copies_in_large_groups(receipts: DataFrame) -> DataFrame:
+    """Find and number the copies in several shuffles, which spread a group over many tasks."""
+    receipts = materialize(receipts, "hot-receipts")
+    original = (value.alias(name) for name, value in _original().items())
+    originals = (
+        receipts.groupBy(*DELIVERY)
+        .agg(F.count("*").alias("bookings"), *original)
+        .where(F.col("bookings") > 1)
+    )
+    # If Spark learnt only after the shuffle that the originals are few, it would not split a group.
+    copies = _copies(join_skewed(receipts, materialize(originals, "originals"), DELIVERY))
+    return number_within(copies, ["original_receipt_id"], "receipt_id", "copy_number")
+
+
+def _original() -> dict[str, Column]:
+    """Aggregates: the id and the warehouse of a group's first receipt."""
+    return {
+        "original_receipt_id": F.min("receipt_id"),
+        "original_warehouse_id": F.min_by("warehouse_id", "receipt_id"),
+    }
+
+
+def _copies(with_original: DataFrame) -> DataFrame:
+    elsewhere = F.coalesce(F.col("warehouse_id") != F.col("original_warehouse_id"), F.lit(False))
+    return with_original.where(F.col("receipt_id") != F.col("original_receipt_id")).select(
+        "receipt_id", *DELIVERY, "original_receipt_id", elsewhere.alias("other_warehouse")
+    )
+
+
 def _with_category_fault(placements: DataFrame, tables: Tables) -> DataFrame:
     """Add ``fault``: why the warehouse may not hold the product at all, or null if it may."""
     lists = tables.warehouses.select(
