Shuffle receipts once in stream_daily_intake

Symptom: stream_daily_intake shuffled 70 MB to read 18 MB of receipts and products.
Evidence: Summing per product and day left 1.6 of 2 million rows (24 MB), which were shuffled again, wider, for the join (39 MB).
Fix: Ordinary receipts join the catalogue directly; a small bucket count keeps the early sum for best sellers and batches that it halves.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 275 -> 224 s, shuffle 0.67 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.34 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 240 -> 210 MB; at 6 GB of input CPU 852 -> 492 s, shuffle 4.07 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 1.98 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 705 -> 604 MB; with hot keys, at 1 GB of input CPU 275 -> 197 s, shuffle 0.56 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.32 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 207 -> 210 MB.

@@ -10,18 +10,29 @@ _BUCKETS_PER_PARTITION = 64
 _HOT_RATIO = 4
 # So many rows are no burden to a task, whatever their share of the table.
 _FEW_ROWS = 1000
+# Summing rows before a join costs a second shuffle, so it pays once it halves them.
+_ROWS_PER_SUM = 2
+# The errors of the buckets' estimates cancel out, so each can be rough and small.
+_BUCKET_ERROR = 0.2
 
 
-def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+def has_hot_key(rows: DataFrame, keys: Sequence[str], summed_by: Sequence[str] = ()) -> Column:
     """A condition that is true for the very frequent keys of ``rows``, and for a few others.
 
     It is never null. Where it is false, a key fills at most a sixteenth of a mean shuffle
     partition. Rows are counted by hash bucket, so little is shuffled, and what is collected follows
     the number of partitions, not that of keys.
+
+    ``summed_by`` may name the columns by which the rows of hot keys will be summed. If that would
+    pay for the other rows too, all keys count as hot.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = partitions * _BUCKETS_PER_PARTITION
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    most = max(_HOT_RATIO * sum(sizes.values()) / buckets, _FEW_ROWS)
-    return bucket.isin([number for number, size in sizes.items() if size > most])
+    bucket, size = F.pmod(F.xxhash64(*keys), F.lit(buckets)), F.count("*")
+    sums = F.approx_count_distinct(F.xxhash64(*summed_by), _BUCKET_ERROR) if summed_by else size
+    counted = rows.groupBy(bucket).agg(size, sums).toDF("bucket", "size", "sums").collect()
+    most = max(_HOT_RATIO * sum(row.size for row in counted) / buckets, _FEW_ROWS)
+    others = [row for row in counted if row.size <= most]
+    if sum(row.size for row in others) > _ROWS_PER_SUM * sum(row.sums for row in others):
+        return F.lit(True)
+    return bucket.isin([row.bucket for row in counted if row.size > most])

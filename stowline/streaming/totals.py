@@ -1,7 +1,7 @@
 """Streams that keep totals over all of history. There is no watermark: no row is ever too late.
 
 Totals with many keys live in Spark's state store. Those per category are few, so their written
-table is their state; that lets each batch be reduced per product before it meets the catalogue.
+table is their state; that lets a batch's best sellers be reduced before they meet the catalogue.
 """
 
 from collections.abc import Callable, Iterator, Mapping
@@ -17,6 +17,7 @@ from stowline.model.features import TRAINING_SCHEMA, training_rows_from
 from stowline.operators import pairs, updates
 from stowline.operators.joins import join_skewed
 from stowline.operators.placement import pending
+from stowline.operators.skew import has_hot_key
 from stowline.operators.warehouses import accepted_nowhere
 from stowline.sources.schemas import DATE, INT, LONG, PAIR, TEXT, schema_of
 from stowline.sources.tables import Tables
@@ -126,16 +127,18 @@ def keep_daily_intake(
     """Keep receipts and units per delivery day and lower-cased category."""
     target = WrittenTable(receipts.sparkSession, target_dir, DAILY_INTAKE)
     combine = {"receipt_count": F.sum, "pending_count": F.sum, "units": F.sum}
+    categories = products.drop("name").withColumn("category", category_key(F.col("category")))
 
     def add(batch: DataFrame, tag: str) -> None:
-        per_product = batch.groupBy("product_id", "received_on").agg(
-            F.count("*").alias("receipt_count"),
-            F.count_if(F.col("warehouse_id").isNull()).alias("pending_count"),
-            exact_total("quantity").alias("units"),
+        rows = batch.withColumn("pending", F.col("warehouse_id").isNull())
+        hot = has_hot_key(rows, ["product_id"], summed_by=["product_id", "received_on"])
+        # Only best sellers have so many receipts a day that summing them first is worth a shuffle.
+        best_sellers = _daily_intake(rows.where(hot), "product_id")
+        labelled = pairs.stack(
+            join_skewed(best_sellers, categories.where(hot), "product_id", "left"),
+            _daily_intake(rows.where(~hot).join(categories, "product_id", "left"), "category"),
         )
-        category = F.coalesce(category_key(F.col("category")), F.lit(""))
-        labelled = join_skewed(per_product, products.drop("name"), "product_id", "left")
-        _accumulate(target, labelled.withColumn("category", category), combine, tag)
+        _accumulate(target, labelled.fillna("", "category"), combine, tag)
 
     dated = receipts.where(F.col("received_on").isNotNull()).drop("receipt_id")
     run.for_each_batch(dated, target, add)
@@ -174,6 +177,14 @@ def _sales_totals(sales: DataFrame) -> DataFrame:
     return pairs.with_both_ids(sales).groupBy(*PAIR).agg(*sums)
 
 
+def _daily_intake(receipts: DataFrame, per: str) -> DataFrame:
+    return receipts.groupBy(per, "received_on").agg(
+        F.count("*").alias("receipt_count"),
+        F.count_if("pending").alias("pending_count"),
+        exact_total("quantity").alias("units"),
+    )
+
+
 def _accumulate(
     target: WrittenTable, parts: DataFrame, combine: Mapping[str, Callable[[str], Column]], tag: str
 ) -> None:

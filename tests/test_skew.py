@@ -1,12 +1,13 @@
 """Ordinary keys cost one shuffle, and hot keys give the same results by a way of their own."""
 
+import datetime
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from stowline.operators.skew import has_hot_key
-from stowline.plans import audits, audits_sql
+from stowline.plans import audits, audits_sql, streams, streams_sql
 from tests.support import DAY, assert_matches_sql, assert_rows, shuffled_by, write_tables
 
 ROWS = 20_000
@@ -23,6 +24,7 @@ def even_dir(tmp_path_factory):
     rng = random.Random(0)
     return write_tables(
         tmp_path_factory.mktemp("even"),
+        products=[(n, f"p{n}", "Ropa") for n in range(2000)],
         receipts=[(n, rng.randrange(2000), rng.randrange(200), DAY, n % 5) for n in range(ROWS)],
     )
 
@@ -72,3 +74,44 @@ def test_duplicates_with_nulls_and_repeated_ids(spark, tmp_path, more_copies):
     ]
     folder = write_tables(tmp_path, receipts=receipts)
     assert_rows(audits.duplicate_receipts(spark, folder), expected)
+
+
+def test_daily_intake_shuffles_a_receipt_once(spark, tmp_path):
+    rng = random.Random(0)
+    days = [DAY + datetime.timedelta(n) for n in range(60)]
+    folder = write_tables(
+        tmp_path,
+        products=[(n, f"p{n}", rng.choice(["Ropa", "Bazar"])) for n in range(2000)],
+        receipts=[(n, rng.randrange(2000), n % 200, rng.choice(days), n % 5) for n in range(ROWS)],
+    )
+
+    def count() -> None:
+        intake = streams.stream_daily_intake(spark, folder)
+        assert_matches_sql(intake, folder, streams_sql.DAILY_INTAKE)
+
+    assert shuffled_by(spark, count) < 25 * ROWS
+
+
+def test_daily_intake_sums_first_where_all_products_have_many_receipts_a_day(spark, even_dir):
+    def count() -> None:
+        intake = streams.stream_daily_intake(spark, even_dir)
+        assert_matches_sql(intake, even_dir, streams_sql.DAILY_INTAKE)
+
+    assert shuffled_by(spark, count) < 7 * ROWS
+
+
+@pytest.mark.parametrize("times", [1, 1500])
+def test_daily_intake_with_nulls_and_repeated_ids(spark, tmp_path, times):
+    products = [(1, "Ropa"), (1, "ROPA"), (2, None), (3, "ropa"), (None, "Bazar")]
+    receipts = [(1, 5, DAY, None), (1, 9, None, 1), (2, None, DAY, 1), (8, -2, DAY, 1)]
+    receipts = [*receipts, (None, 3, DAY, None)] * times + [(3, 7, DAY, 1), (9, None, DAY, 1)]
+    folder = write_tables(
+        tmp_path,
+        products=[(product_id, "Botas", category) for product_id, category in products],
+        receipts=[(n % 3, *receipt) for n, receipt in enumerate(receipts)],
+    )
+    expected = [
+        (DAY, "ropa", 2 * times + 1, 2 * times, 10 * times + 7),
+        (DAY, "", 3 * times + 1, times, times),
+    ]
+    assert_rows(streams.stream_daily_intake(spark, folder), expected)
